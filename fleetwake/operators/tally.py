@@ -1,0 +1,17 @@
+"""Counts rows of several tables side by side."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def tally(key: str, *tables: DataFrame) -> DataFrame:
+    """For each non-null key, how often each of the tables' other columns is true.
+
+    One aggregate over the union does the work of a full outer join of the tables' counts. It
+    needs a single shuffle, and a frequent key is reduced before that shuffle.
+    """
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    counts = (F.count_if(name).alias(name) for name in rows.columns if name != key)
+    return rows.where(F.isnotnull(key)).groupBy(key).agg(*counts)
