@@ -13,8 +13,10 @@ def flag_events(events: DataFrame) -> DataFrame:
 
 def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid events, and the others with their ``violations``."""
-    valid = is_valid()
-    return events.where(valid), events.where(~valid).withColumn("violations", violations())
+    # A negated range would be pushed down to Parquet statistics, which leave NaN out, and would
+    # skip files whose only fault is a NaN. The list of violations is never pushed down.
+    invalid = events.withColumn("violations", violations()).where(F.col("violations") != "")
+    return events.where(is_valid()), invalid
 
 
 def require_valid(events: DataFrame) -> DataFrame:

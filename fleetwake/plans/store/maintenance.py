@@ -1,7 +1,6 @@
 """Jobs that rewrite the stored table. Each publishes a new version and leaves its input alone."""
 
 import logging
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,8 +132,8 @@ def apply_retention(
     the same version, so a row is never in both or in neither.
     """
     latest = stored.agg(date_of(F.max("written_at"))).first()[0]
-    first_live = latest - timedelta(days=retention_days - 1) if latest else date.min
-    tier = F.when(F.col("written_date") >= first_live, "live").otherwise("archive")
+    age_days = F.date_diff(F.lit(latest), "written_date")
+    tier = F.when(age_days < retention_days, "live").otherwise("archive")
     tiered = stored.withColumn("written_date", date_of("written_at")).withColumn("tier", tier)
     return target.replace(tiered, ["tier", "written_date"])
 
