@@ -95,3 +95,8 @@ def iso_text(time: ColumnOrName) -> Column:
 def time_label(time: ColumnOrName) -> Column:
     """A time as ``yyyyMMdd_HHmmss``, the form used in file and folder names."""
     return F.translate(F.substring(as_column(time).cast("string"), 1, 19), " -:", "_")
+
+
+def from_time_label(label: ColumnOrName) -> Column:
+    """The time that a ``time_label`` stands for."""
+    return F.to_timestamp_ntz(label, F.lit("yyyyMMdd_HHmmss"))

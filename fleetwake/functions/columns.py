@@ -16,6 +16,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(**columns: Column) -> Column:
+    """The given columns, to be selected, behind a generator that filters cannot pass.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, once
+    for every use. That is ruinous for parsing or hashing, and this prevents it.
+    """
+    return F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(operator.and_, conditions)

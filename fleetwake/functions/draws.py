@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetwake.functions.columns import ColumnOrName
+
 _MANTISSA_BITS = 53
 
 
@@ -34,19 +36,19 @@ class Draws:
         position = F.floor(self.uniform(label, 0, len(options))).cast("int")
         return F.get(F.lit(list(options)), position)
 
-    def hex_digits(self, label: str, n_digits: int = 32) -> Column:
+    def hex_digits(self, label: str, n_digits: int) -> Column:
         """Up to 32 lower-case hexadecimal digits."""
         return F.substring(F.md5(F.concat_ws(":", *self._inputs(label))), 1, n_digits)
 
-    def uuid4(self, label: str) -> Column:
-        """A lower-case version-4 UUID with 122 drawn bits."""
-        digits = self.hex_digits(label)
-        variant = F.translate(F.substring(digits, 17, 1), "0123456789abcdef", "89ab" * 4)
-        return F.concat_ws(
-            "-",
-            F.substring(digits, 1, 8),
-            F.substring(digits, 9, 4),
-            F.concat(F.lit("4"), F.substring(digits, 14, 3)),
-            F.concat(variant, F.substring(digits, 18, 3)),
-            F.substring(digits, 21, 12),
-        )
+
+def uuid4_text(digits: ColumnOrName) -> Column:
+    """The version-4 UUID made from 32 lower-case hexadecimal digits, keeping 122 of their bits."""
+    variant = F.translate(F.substring(digits, 17, 1), "0123456789abcdef", "89ab" * 4)
+    return F.concat_ws(
+        "-",
+        F.substring(digits, 1, 8),
+        F.substring(digits, 9, 4),
+        F.concat(F.lit("4"), F.substring(digits, 14, 3)),
+        F.concat(variant, F.substring(digits, 18, 3)),
+        F.substring(digits, 21, 12),
+    )

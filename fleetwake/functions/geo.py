@@ -24,12 +24,12 @@ def great_circle_m(
 ) -> Column:
     """The distance in metres along the surface, by the haversine formula."""
     lat_a, lat_b = _double(latitude_a), _double(latitude_b)
-    north = F.sin(F.radians(lat_b - lat_a) / 2)
-    east = F.sin(F.radians(_double(longitude_b) - _double(longitude_a)) / 2)
-    haversine = north**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east**2
-    # Near the antipode the sum can come out a hair above 1. Unlike least(), this keeps nulls.
-    clamped = F.when(haversine > 1, 1.0).otherwise(haversine)
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(clamped))
+    north, east = F.radians(lat_b - lat_a), F.radians(_double(longitude_b) - _double(longitude_a))
+    narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
+    haversine = F.sin(north / 2) ** 2 + narrowing * F.sin(east / 2) ** 2
+    # Near the antipode the sum can come out a hair above 1.
+    angle = 2 * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    return F.when((north + east).isNotNull(), EARTH_RADIUS_M * angle)
 
 
 def wrap_longitude(degrees: Column) -> Column:

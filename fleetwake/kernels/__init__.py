@@ -1,7 +1,7 @@
 """The NumPy steps that run inside tasks, each on a group of bounded size that Spark has formed.
 
 They import nothing else from this library and are sent along with the tasks, so executors need
-NumPy, pandas and PyArrow but no copy of the library.
+NumPy and PyArrow but no copy of the library.
 """
 
 import sys

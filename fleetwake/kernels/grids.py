@@ -4,24 +4,26 @@ import heapq
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 # Together with their opposites, these are the eight steps to a touching cell.
 _STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
-def merge_labels(tile: pd.DataFrame, n_columns: int) -> pd.DataFrame:
-    """Add ``merged``: the smallest ``label`` that each cell's label is linked to in this tile.
+def merge_labels(tile: pa.Table, n_columns: int) -> pa.Table:
+    """Add ``merged``: the smallest ``label`` that each ``cell``'s label is linked to in this tile.
 
     Two labels are linked if cells that bear them touch. Columns wrap at ``n_columns``.
     """
-    cells = pd.Index(tile["cell"])
-    rows, columns = np.divmod(cells.to_numpy(), n_columns)
+    tile = tile.sort_by("cell")
+    cells = tile["cell"].to_numpy()
+    rows, columns = np.divmod(cells, n_columns)
     labels, node = np.unique(tile["label"].to_numpy(), return_inverse=True)
     links = []
     for row_step, column_step in _STEPS:
-        other = cells.get_indexer((rows + row_step) * n_columns + (columns + column_step) % n_columns)
-        links.append(np.stack([node[other >= 0], node[other[other >= 0]]]))
+        wanted = (rows + row_step) * n_columns + (columns + column_step) % n_columns
+        other = np.searchsorted(cells, wanted) % len(cells)
+        links.append(np.stack([node, node[other]])[:, cells[other] == wanted])
     ends = np.concatenate(links, axis=1)
 
     root = np.arange(len(labels))
@@ -29,15 +31,15 @@ def merge_labels(tile: pd.DataFrame, n_columns: int) -> pd.DataFrame:
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root[root] != root).any():
             root = root[root]
-    return tile.assign(merged=labels[root[node]])
+    return tile.append_column("merged", pa.array(labels[root[node]]))
 
 
-def relax_tile(edges: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+def relax_tile(key: tuple[pa.Scalar, ...], edges: pa.Table, known: pa.Table) -> pa.Table:
     """Run Dijkstra's algorithm from the ``known`` costs, and return the cells it improves."""
     onward = defaultdict(list)
-    for source, target, cost in edges[["source", "target", "cost"]].to_numpy().tolist():
+    for source, target, cost in _rows(edges, "source", "target", "cost"):
         onward[source].append((target, cost))
-    queue = sorted(zip(known["cost"].tolist(), known["cell"].tolist()))
+    queue = sorted(_rows(known, "cost", "cell"))
     best = {cell: cost for cost, cell in queue}
     improved = {}
     while queue:
@@ -48,5 +50,9 @@ def relax_tile(edges: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
             if target not in best or so_far + cost < best[target]:
                 best[target] = improved[target] = so_far + cost
                 heapq.heappush(queue, (so_far + cost, target))
-    found = pd.DataFrame(improved.items(), columns=["cell", "cost"], dtype="int64")
-    return found.assign(tile=known["tile"].iloc[0] if improved else 0)
+    cells, costs = np.array(list(improved.items()), dtype=np.int64).reshape(-1, 2).T
+    return pa.table({"cell": cells, "cost": costs, "tile": np.full_like(cells, key[0].as_py())})
+
+
+def _rows(table: pa.Table, *names: str) -> zip:
+    return zip(*(table[name].to_numpy().tolist() for name in names))

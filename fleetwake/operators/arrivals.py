@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.clock import event_time, interval
+from fleetwake.functions.columns import computed_once
 from fleetwake.operators.codec import decode_events
 from fleetwake.schema import MESSAGE_ADDRESS
 
@@ -16,11 +17,8 @@ MAX_DELAY_SECONDS = 600
 
 
 def with_event_time(events: DataFrame) -> DataFrame:
-    """Add ``event_time``, which is null where ``timestamp`` is not a usable time.
-
-    The column comes from a generator, so that a filter on it does not parse the text again.
-    """
-    return events.withColumn("event_time", F.explode_outer(F.array(event_time())))
+    """Add ``event_time``, which is null where ``timestamp`` is not a usable time."""
+    return events.select("*", computed_once(event_time=event_time()))
 
 
 def timed_events(messages: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import all_of
 from fleetwake.operators.joins import lookup_join
+from fleetwake.operators.slices import Transform, unchanged
 
 # Gives about one false positive in 2,500.
 BITS_PER_VALUE = 20
@@ -31,17 +32,25 @@ def build_filter(rows: DataFrame, column: str) -> DataFrame:
 
 
 def with_membership(
-    rows: DataFrame, column: str, bloom_filter: DataFrame, name: str, spread_by: Sequence[str]
+    source: DataFrame,
+    column: str,
+    bloom_filter: DataFrame,
+    spread_by: Sequence[str],
+    prepare: Transform = unchanged,
 ) -> DataFrame:
-    """Add a flag that is true for every value in the filter and for hardly any other.
+    """The rows ``prepare(source)`` with ``is_member``, true for every value in the filter.
 
     ``spread_by`` names columns that tell the rows of one frequent value apart.
     """
     any_block = bloom_filter.select("n_blocks").first()
-    probes = rows.withColumn("block", _block(column, any_block.n_blocks if any_block else 1))
-    joined = lookup_join(probes, bloom_filter.drop("n_blocks"), ["block"], "left", spread_by)
+    block = _block(column, any_block.n_blocks if any_block else 1)
+
+    def probes(rows: DataFrame) -> DataFrame:
+        return prepare(rows).withColumn("block", block)
+
+    joined = lookup_join(source, bloom_filter.drop("n_blocks"), ["block"], "left", spread_by, probes)
     all_set = all_of(F.col(word).bitwiseAND(mask) == mask for word, mask in _masks(column).items())
-    return joined.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(name))
+    return joined.withColumn("is_member", F.coalesce(all_set, F.lit(False))).drop("block", *_WORDS)
 
 
 def _block(column: str, n_blocks: int) -> Column:

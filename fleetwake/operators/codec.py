@@ -93,8 +93,7 @@ def diagnose_payloads(
 def _parse_once(text: ColumnOrName, schema: StructType, faulty_text: str) -> Column:
     """The fields as columns, plus a column that holds the text if its parse met a fault.
 
-    A filter is not pushed through ``inline``. It would be pushed through a plain projection, and
-    then parse the text again for every field that it tests.
+    As in ``computed_once``, the generator keeps filters from parsing the text again.
     """
     with_fault = StructType([*schema, StructField(faulty_text, StringType())])
     parsed = F.from_json(text, with_fault, {"columnNameOfCorruptRecord": faulty_text})

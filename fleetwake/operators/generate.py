@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.clock import iso_text, utc_now
-from fleetwake.functions.draws import Draws
+from fleetwake.functions.columns import computed_once
+from fleetwake.functions.draws import Draws, uuid4_text
 from fleetwake.schema import VEHICLE_TYPES
 from fleetwake.session import parallelism
 
@@ -52,13 +53,12 @@ def generate_events(requests: DataFrame, seed: str | None = None) -> DataFrame:
     Equal seeds give equal ids and values. Without a seed, every call draws a new one.
     """
     draws = Draws(seed or uuid.uuid4().hex, ["request_id", "seq"])
-    device_id = F.concat(F.lit(DEVICE_PREFIX), draws.hex_digits("device_id", DEVICE_DIGITS))
-    return number_events(requests).withColumns(
-        {
-            "id": draws.uuid4("id"),
-            "timestamp": iso_text(utc_now()),
-            **{name: draws.uniform(name, *bounds) for name, bounds in DRAWN_RANGES.items()},
-            "device_id": device_id,
-            "vehicle_type": draws.choice("vehicle_type", VEHICLE_TYPES),
-        }
+    drawn = computed_once(
+        id=uuid4_text("id_digits"),
+        timestamp=iso_text(utc_now()),
+        **{name: draws.uniform(name, *bounds) for name, bounds in DRAWN_RANGES.items()},
+        device_id=F.concat(F.lit(DEVICE_PREFIX), draws.hex_digits("device_id", DEVICE_DIGITS)),
+        vehicle_type=draws.choice("vehicle_type", VEHICLE_TYPES),
     )
+    numbered = number_events(requests).withColumn("id_digits", draws.hex_digits("id", 32))
+    return numbered.select("request_id", "seq", drawn)

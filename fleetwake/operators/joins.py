@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import or_zero
-from fleetwake.operators.slices import SLICE, KeySlices
+from fleetwake.operators.slices import SLICE, KeySlices, Transform, unchanged
 from fleetwake.sources.workspace import cut_lineage
 
 # The session setting that holds the most bytes to broadcast, and its default.
@@ -34,27 +34,33 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame,
+    source: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str,
     spread_by: Sequence[str],
-    rows_like: DataFrame | None = None,
+    prepare: Transform = unchanged,
 ) -> DataFrame:
-    """Join rows whose keys may be crowded to a table that has few rows per key.
+    """Join the rows ``prepare(source)``, whose keys may be crowded, to a table of distinct keys.
 
-    A small table is broadcast. Otherwise each crowded key is salted by a hash of the
-    ``spread_by`` columns, and only the table's rows for those keys are copied to every salt.
-    Crowded keys are found by sampling ``rows_like``, if that is cheaper to scan than ``rows``.
+    A small table is broadcast. Otherwise the keys that are crowded in a sample of the source are
+    salted by a hash of the ``spread_by`` columns, and only their rows of the table are copied to
+    every salt.
     """
+    rows = prepare(source)
     table, is_small = measure(table)
     if is_small:
+        if how == "inner":
+            # Spark moves a semi join ahead of any aggregate in the rows, but not an inner one.
+            rows = rows.join(F.broadcast(table.select(*keys)), list(keys), "semi")
         return rows.join(F.broadcast(table), list(keys), how)
-    salt = F.xxhash64(*spread_by)
-    sampled = rows if rows_like is None else rows_like
-    slices = KeySlices.fit(sampled.withColumn("_salt", salt), keys, "_salt")
-    salted = slices.label(rows.withColumn("_salt", salt)).drop("_salt")
-    return salted.join(slices.replicate(table), [*keys, SLICE], how).drop(SLICE)
+
+    def salted(unsalted: DataFrame) -> DataFrame:
+        return unsalted.withColumn("_salt", F.xxhash64(*spread_by))
+
+    slices = KeySlices.fit(source, keys, "_salt", lambda sample: salted(prepare(sample)))
+    spread = slices.label(salted(rows)).drop("_salt")
+    return spread.join(slices.replicate(table), [*keys, SLICE], how).drop(SLICE)
 
 
 def range_join(

@@ -39,18 +39,26 @@ def least_costs(
     tiled_edges = in_tiles(edges.select("source", "target", "cost"), "source")
     best = cut_lineage(starts.select("cell", F.lit(0).cast("long").alias("cost")))
     behind = in_tiles(best, "cell").select("tile").distinct()
-    while not behind.isEmpty():
+    while True:
         found = cut_lineage(
             tiled_edges.join(behind, "tile", "semi")
             .groupBy("tile")
             .cogroup(in_tiles(best, "cell").join(behind, "tile", "semi").groupBy("tile"))
-            .applyInPandas(relax_tile, "cell long, cost long, tile long")
+            .applyInArrow(relax_tile, "cell long, cost long, tile long")
         )
-        best = materialize(_lowest(best.unionByName(found.drop("tile"))))
+        # A tile also reports the cells just outside its view, whose costs it cannot know.
+        improved = (
+            _lowest(found)
+            .join(best.withColumnRenamed("cost", "known"), "cell", "left")
+            .where(F.isnull("known") | (F.col("cost") < F.col("known")))
+        )
+        best = _lowest(best.unionByName(found.drop("tile")))
         # A tile is behind if it sees a cell whose new cost it did not find by itself.
-        news = in_tiles(_lowest(found), "cell").join(found, ["tile", "cell", "cost"], "anti")
+        news = in_tiles(improved, "cell").join(found, ["tile", "cell", "cost"], "anti")
         behind = materialize(news.select("tile").distinct())
-    return best
+        if behind.isEmpty():
+            return best
+        best = materialize(best)
 
 
 def _tiles_seeing(index: Column, side: int, margin: int) -> Column:

@@ -2,7 +2,7 @@
 
 The globe is cut into bands of latitude, each band into as many columns as fit its girth, and
 time into slots. Cells therefore keep their size up to the poles, and columns wrap at the 180th
-meridian. Each fix is stored in one cell and looks into the eight or so that it can reach.
+meridian. Each fix is stored in one cell and looks into the three or four that it can reach.
 """
 
 import math
@@ -13,17 +13,32 @@ from pyspark.sql import functions as F
 from fleetwake.functions.clock import MICROS_PER_SECOND, epoch_micros
 from fleetwake.functions.columns import floor_div
 from fleetwake.functions.geo import EARTH_RADIUS_M, great_circle_m
+from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.operators.slices import SLICES_PER_TASK
+from fleetwake.session import parallelism
+from fleetwake.sources.workspace import materialize
 
 # The most fixes of one device that travel together as one row.
 BUNDLE_ROWS = 50_000
+# The pairs of fixes in one cell that are worth a task of their own.
+LANE_PAIRS = 1_000_000
 
 _CELL = ["slot", "band", "column"]
+# A cell's extent in multiples of the search distance and time. Smaller cells mean more copies of
+# each fix to shuffle, and larger ones more pairs to reject.
+_CELL_WIDTH = 4
+_CELL_DURATION = 2
 # Widens the search a little so that floating-point error cannot hide a cell.
 _SAFETY = 1.0001
+_SAMPLED_SHARE = 0.05
 
 
 def find_contacts(
-    fixes: DataFrame, max_metres: float, max_seconds: int, bundle_rows: int = BUNDLE_ROWS
+    fixes: DataFrame,
+    max_metres: float,
+    max_seconds: int,
+    bundle_rows: int = BUNDLE_ROWS,
+    lane_pairs: int = LANE_PAIRS,
 ) -> DataFrame:
     """Each pair of close fixes of two different devices, once.
 
@@ -33,52 +48,96 @@ def find_contacts(
 
     A device's fixes in one cell are bundled into one row. The join then rejects them all in one
     comparison when the device meets itself, which keeps a chatty device from costing the square
-    of its fixes.
+    of its fixes. A cell crowded with many devices is salted into lanes, each of which takes a
+    share of the fixes that look into it.
     """
     reach = math.degrees(max_metres / EARTH_RADIUS_M) * _SAFETY
     max_micros = max_seconds * MICROS_PER_SECOND
-    points = fixes.select(
-        "device_id", epoch_micros("event_time").alias("micros"), "latitude", "longitude"
+    points = materialize(
+        fixes.select(
+            "device_id",
+            epoch_micros("event_time").alias("micros"),
+            F.col("latitude").cast("double"),
+            F.col("longitude").cast("double"),
+        )
+    )
+    homes = _in_home_cells(points, reach, max_micros)
+    crowded = broadcast_if_small(_crowded_cells(homes, lane_pairs))
+    n_lanes = F.coalesce("n_lanes", F.lit(1))
+    bundles = (
+        _bundles(homes, bundle_rows)
+        .join(crowded, _CELL, "left")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+        .drop("n_lanes")
     )
     candidates = (
         _probes(points, reach, max_micros)
-        .join(_bundles(points, reach, max_micros, bundle_rows), _CELL)
+        .join(crowded, _CELL, "left")
+        .withColumn("lane", F.pmod(F.xxhash64("device_id", "micros"), n_lanes))
+        .join(bundles.hint("merge"), [*_CELL, "lane"])
         .where(F.col("device_id") != F.col("other_device_id"))
         .select(*points.columns, "other_device_id", F.inline("bundle"))
     )
     wait = F.col("other_micros") - F.col("micros")
     is_first = (wait > 0) | ((wait == 0) & (F.col("device_id") < F.col("other_device_id")))
-    distance = great_circle_m("latitude", "longitude", "other_latitude", "other_longitude")
-    contacts = candidates.where(is_first & (wait <= max_micros) & (distance <= max_metres))
+    is_near = (F.abs(F.col("other_latitude") - F.col("latitude")) <= reach) & (
+        great_circle_m("latitude", "longitude", "other_latitude", "other_longitude") <= max_metres
+    )
+    contacts = candidates.where(is_first & (wait <= max_micros) & is_near)
     return contacts.select("device_id", "micros", "other_device_id", "other_micros")
 
 
+def _slot(micros: Column, max_micros: int) -> Column:
+    return floor_div(micros, _CELL_DURATION * max_micros)
+
+
 def _band(latitude: Column, reach: float) -> Column:
-    return F.floor(latitude / (2 * reach))
+    return F.floor(latitude / (_CELL_WIDTH * reach))
 
 
 def _n_columns(reach: float) -> Column:
-    """How many columns, each at least twice the reach wide, fit into the row's ``band``."""
-    nearest_pole = F.abs(F.col("band") + 0.5) * (2 * reach) + 2 * reach
-    girth = 360 * F.cos(F.radians(F.least(nearest_pole, F.lit(90.0))))
-    return F.greatest(F.floor(girth / (2 * reach)), F.lit(1))
+    """How many columns, each about as wide as a band is high, fit into the row's ``band``."""
+    side = _CELL_WIDTH * reach
+    towards_pole = (F.abs(F.col("band") + 0.5) + 1) * side
+    girth = 360 * F.cos(F.radians(F.least(towards_pole, F.lit(90.0))))
+    return F.greatest(F.floor(girth / side), F.lit(1))
 
 
 def _column(longitude: Column) -> Column:
     return F.floor((longitude + 180) / 360 * F.col("n_columns"))
 
 
-def _bundles(points: DataFrame, reach: float, max_micros: int, bundle_rows: int) -> DataFrame:
-    latitude, longitude = F.col("latitude").cast("double"), F.col("longitude").cast("double")
+def _in_home_cells(points: DataFrame, reach: float, max_micros: int) -> DataFrame:
+    return (
+        points.withColumn("slot", _slot(F.col("micros"), max_micros))
+        .withColumn("band", _band(F.col("latitude"), reach))
+        .withColumn("n_columns", _n_columns(reach))
+        .withColumn("column", F.pmod(_column(F.col("longitude")), "n_columns"))
+    )
+
+
+def _crowded_cells(homes: DataFrame, lane_pairs: int) -> DataFrame:
+    """The cells whose pairs of fixes, going by a sample, need ``n_lanes`` tasks rather than one."""
+    n_fixes = F.col("count") / _SAMPLED_SHARE
+    n_pairs = F.sum(n_fixes) ** 2 - F.sum(n_fixes**2)
+    most_lanes = SLICES_PER_TASK * parallelism(homes.sparkSession)
+    return (
+        homes.sample(_SAMPLED_SHARE, seed=0)
+        .groupBy(*_CELL, "device_id")
+        .count()
+        .groupBy(*_CELL)
+        .agg(F.ceil(F.least(n_pairs / lane_pairs, F.lit(most_lanes))).alias("n_lanes"))
+        .where(F.col("n_lanes") > 1)
+    )
+
+
+def _bundles(homes: DataFrame, bundle_rows: int) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*_CELL, "device_id").orderBy("micros"))
     fix = F.struct(
         *(F.col(name).alias(f"other_{name}") for name in ("micros", "latitude", "longitude"))
     )
     return (
-        points.withColumns({"slot": floor_div("micros", max_micros), "band": _band(latitude, reach)})
-        .withColumn("n_columns", _n_columns(reach))
-        .withColumn("column", F.pmod(_column(longitude), "n_columns"))
-        .withColumn("part", floor_div(position, bundle_rows))
+        homes.withColumn("part", floor_div(position, bundle_rows))
         .groupBy(*_CELL, "device_id", "part")
         .agg(F.collect_list(fix).alias("bundle"))
         .select(*_CELL, F.col("device_id").alias("other_device_id"), "bundle")
@@ -87,21 +146,21 @@ def _bundles(points: DataFrame, reach: float, max_micros: int, bundle_rows: int)
 
 def _probes(points: DataFrame, reach: float, max_micros: int) -> DataFrame:
     """Each point once per cell that can hold a close fix of the same or a later time."""
-    latitude, longitude = F.col("latitude").cast("double"), F.col("longitude").cast("double")
+    micros, latitude, longitude = F.col("micros"), F.col("latitude"), F.col("longitude")
     # The degrees of longitude that the reach spans to either side; all of them around a pole.
     sideways = F.when(
         F.abs(latitude) + reach * _SAFETY < 90,
         F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(latitude)))),
     ).otherwise(180.0)
+    slots = F.sequence(_slot(micros, max_micros), _slot(micros + max_micros, max_micros))
     bands = F.sequence(_band(latitude - reach, reach), _band(latitude + reach, reach))
     west = _column(longitude - F.col("sideways"))
     east = F.least(_column(longitude + F.col("sideways")), west + F.col("n_columns") - 1)
-    slot = floor_div("micros", max_micros)
     return (
         points.withColumn("sideways", sideways)
         .withColumn("band", F.explode(bands))
         .withColumn("n_columns", _n_columns(reach))
         .withColumn("column", F.explode(F.sequence(west, east)))
         .withColumn("column", F.pmod("column", "n_columns"))
-        .select(*points.columns, "band", "column", F.explode(F.array(slot, slot + 1)).alias("slot"))
+        .select(*points.columns, "band", "column", F.explode(slots).alias("slot"))
     )

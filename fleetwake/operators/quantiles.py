@@ -1,6 +1,6 @@
 """Exact order statistics per group, without holding a group's values in one task."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +24,17 @@ def upper_median_position(n: Column) -> Column:
     return floor_div(n, 2) + 1
 
 
-def rank_values(rows: DataFrame, slices: KeySlices) -> DataFrame:
-    """One row per group and distinct value, with ``n_rows`` and what ``values_at`` needs.
+def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's values with what ``values_at`` needs. Null values have no position.
 
-    The groups are ``slices.keys`` and the values ``slices.order``. Null values have no position.
+    A row stands for ``n_rows`` input rows, as very frequent values are counted before the shuffle.
     """
-    counted = rows.groupBy(*slices.keys, slices.order).agg(F.count("*").alias("n_rows"))
-    weight = F.when(F.isnotnull(slices.order), F.col("n_rows")).otherwise(0)
+    slices = KeySlices.fit(rows, keys, value)
+    if slices.has_piles:
+        counted = slices.aggregate_ties(rows, F.count("*").alias("n_rows"))
+    else:
+        counted = rows.select(*keys, value, F.lit(1).alias("n_rows"))
+    weight = F.when(F.isnotnull(value), F.col("n_rows")).otherwise(0)
     return slices.with_running_sum(counted, weight)
 
 

@@ -30,7 +30,7 @@ def label_regions(cells: DataFrame, tile_sides: Sequence[int] = TILE_SIDES) -> D
             floor_div(GRID.row("cell"), side).alias("tile_row"),
             floor_div(GRID.column("cell"), side).alias("tile_column"),
         )
-        merged = tiles.applyInPandas(
+        merged = tiles.applyInArrow(
             lambda tile: merge_labels(tile, n_columns), "cell long, label long, merged long"
         )
         passes.append(cut_lineage(merged))

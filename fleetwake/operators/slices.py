@@ -6,7 +6,7 @@ one summary row across each cut. The cuts come from a sample, so they follow bur
 they are. They affect only the balance of the work, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -24,6 +24,13 @@ DEFAULT_MIN_SLICE_ROWS = 1_000
 
 _SAMPLED_ROWS_PER_SLICE = 32
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The transform that does nothing."""
+    return rows
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -57,35 +64,51 @@ class KeySlices:
 
     There are at most about ``SLICES_PER_TASK`` cuts per shuffle partition, whatever the size of
     the data. That bounds the cuts and the summaries that cross them, so both are broadcast.
+
+    Rows that are equal in keys and order cannot be cut apart. ``has_piles`` tells whether any
+    such pile is larger than a slice, and so must be aggregated before it is shuffled.
     """
 
     keys: tuple[str, ...]
     order: str
     cuts: DataFrame
+    cut_key_hashes: tuple[int, ...]
     max_cuts: int
+    has_piles: bool
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "KeySlices":
-        """Choose cuts from a sample of the rows, or of any rows distributed like them.
+    def fit(
+        cls, source: DataFrame, keys: Sequence[str], order: str, prepare: Transform = unchanged
+    ) -> "KeySlices":
+        """Choose cuts for the rows ``prepare(source)``.
 
-        The rows are counted and sampled, so pass a plain scan in preference to a shuffled result.
+        The source is counted and sampled, so it should be a plain scan. Only the sample is
+        prepared.
         """
-        spark = rows.sparkSession
+        spark = source.sparkSession
         fewest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        slice_rows = max(fewest, rows.count() // (SLICES_PER_TASK * parallelism(spark)))
+        slice_rows = max(fewest, source.count() // (SLICES_PER_TASK * parallelism(spark)))
         stride = min(slice_rows, _SAMPLED_ROWS_PER_SLICE)
-        sample = rows.select(*keys, order).sample(stride / slice_rows, seed=0)
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
         cuts = (
-            sample.withColumn("_position", position)
-            .where((F.col("_position") % stride == 0) & F.isnotnull(order))
+            prepare(source.sample(stride / slice_rows, seed=0))
+            .select(*keys, order, position.alias("_position"))
+            .where(F.col("_position") % stride == 0)
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(order)).alias("_cuts"))
+            .agg(F.sort_array(F.collect_set(order)).alias("_cuts"), F.count("*").alias("_n_wanted"))
+            .withColumn("_hash", F.xxhash64(*keys))
         )
         # Fetching the cuts fixes them, so every use and every retried task sees the same ones.
         fixed = cuts.toArrow()
-        max_cuts = max((len(of_key) for of_key in fixed["_cuts"]), default=0)
-        return cls(tuple(keys), order, spark.createDataFrame(fixed, cuts.schema), max_cuts)
+        n_cuts = [len(of_key) for of_key in fixed["_cuts"]]
+        return cls(
+            tuple(keys),
+            order,
+            spark.createDataFrame(fixed, cuts.schema).select(*keys, "_cuts"),
+            cut_key_hashes=tuple(fixed["_hash"].to_pylist()),
+            max_cuts=max(n_cuts, default=0),
+            has_piles=n_cuts != fixed["_n_wanted"].to_pylist(),
+        )
 
     @property
     def window(self) -> WindowSpec:
@@ -93,13 +116,31 @@ class KeySlices:
         return Window.partitionBy(*self.keys, SLICE).orderBy(self.order)
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``SLICE``, which never falls as ``order`` rises within a key."""
-        return self._label(rows, "left") if self.max_cuts else rows.withColumn(SLICE, F.lit(0))
+        """Add the column ``SLICE``, which never falls as ``order`` rises within a key.
+
+        Rows that have it keep it, so several steps in a row can share one shuffle.
+        """
+        if SLICE in rows.columns:
+            return rows
+        if not self.max_cuts:
+            return rows.withColumn(SLICE, F.lit(0))
+        with_cuts = join_null_safe(rows, F.broadcast(self.cuts), self.keys, "left")
+        return with_rank_among(with_cuts, SLICE, self.order, "_cuts", self.max_cuts).drop("_cuts")
+
+    def aggregate_ties(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Labelled rows, one for each value of the keys and the order.
+
+        Unless there are piles, the shuffle and sort of this aggregate also serve later windows.
+        """
+        if self.has_piles:
+            return self.label(rows.groupBy(self.order, *self.keys).agg(*aggregates))
+        in_slices = self.label(rows).repartition(*self.keys, SLICE)
+        return in_slices.groupBy(*self.keys, SLICE, self.order).agg(*aggregates)
 
     def label_with_margin(self, rows: DataFrame, n_rows: int) -> DataFrame:
         """``label``, and give each slice copies of the ``n_rows`` rows before and after it.
 
-        Windows that look no further than that are then exact. Copies have ``is_margin`` set.
+        Work that looks no further than that is then exact. Copies have ``is_margin`` set.
         """
         labelled = self.label(rows).withColumn("is_margin", F.lit(False))
         if not self.max_cuts:
@@ -109,7 +150,7 @@ class KeySlices:
         )
         nearby = Window.partitionBy(*self.keys).orderBy(self.order).rowsBetween(-n_rows, n_rows)
         copies = (
-            self._label(rows, "inner")
+            self._of_cut_keys(labelled)
             .withColumn("is_margin", is_near_cut)
             .where("is_margin")
             .withColumn("_nearby", F.collect_set(SLICE).over(nearby))
@@ -179,20 +220,20 @@ class KeySlices:
     def _across(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
-    def _label(self, rows: DataFrame, how: str) -> DataFrame:
-        with_cuts = join_null_safe(rows, F.broadcast(self.cuts), self.keys, how)
-        return with_rank_among(with_cuts, SLICE, self.order, "_cuts", self.max_cuts).drop("_cuts")
+    def _of_cut_keys(self, rows: DataFrame) -> DataFrame:
+        """The rows of keys that are cut. As a filter, not a join, this is pushed to the scan."""
+        hashes = ", ".join(map(str, self.cut_key_hashes)) or "NULL"
+        return rows.where(f"xxhash64({', '.join(self.keys)}) IN ({hashes})")
 
     def _carry(self, rows: DataFrame, summary: Column, **handed_over: Column) -> DataFrame:
         """Label the rows and add columns computed from the ``_summary`` of the key's slices."""
-        summaries = self._label(rows, "inner").groupBy(*self.keys, SLICE).agg(
-            summary.alias("_summary")
-        )
-        carries = summaries.withColumns(handed_over).drop("_summary")
+        labelled = self.label(rows)
+        slices = self._of_cut_keys(labelled).groupBy(*self.keys, SLICE)
+        carries = slices.agg(summary.alias("_summary")).withColumns(handed_over).drop("_summary")
         if not self.max_cuts:
             nulls = {name: F.lit(None).cast(carries.schema[name].dataType) for name in handed_over}
-            return self.label(rows).withColumns(nulls)
-        return join_null_safe(self.label(rows), F.broadcast(carries), [*self.keys, SLICE], "left")
+            return labelled.withColumns(nulls)
+        return join_null_safe(labelled, F.broadcast(carries), [*self.keys, SLICE], "left")
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -41,7 +41,7 @@ class ZoneIndex:
     def locate(self, positions: DataFrame, how: str = "inner") -> DataFrame:
         """One row per position and zone that contains it: even-odd rule, edges included.
 
-        With ``how="left"`` every position is kept, and may also have rows without a zone.
+        With ``how="left"`` every position is kept, and may also have rows with no zone.
         """
         y, x = F.col("latitude").cast("double"), F.col("longitude").cast("double")
         level = F.explode(F.lit(self.levels or [_MAX_LEVEL]))

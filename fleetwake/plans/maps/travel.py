@@ -8,10 +8,9 @@ from fleetwake.functions.columns import floor_div
 from fleetwake.functions.geo import CELLS_PER_DEGREE, grid_cell
 from fleetwake.operators.paths import GRID, least_costs
 from fleetwake.operators.quantiles import lower_median_position, rank_values, values_at
-from fleetwake.operators.slices import KeySlices
-from fleetwake.plans.tracks.fixes import device_fixes, is_unbroken, track_slices
+from fleetwake.plans.tracks.fixes import POSITION, device_tracks, is_unbroken
 from fleetwake.sources.tables import read_table
-from fleetwake.sources.workspace import cut_lineage, materialize
+from fleetwake.sources.workspace import cut_lineage
 
 
 def cell_moves(stored: DataFrame) -> DataFrame:
@@ -19,15 +18,11 @@ def cell_moves(stored: DataFrame) -> DataFrame:
 
     Its ``micros`` run from entering the one to entering the other.
     """
-    slices = track_slices(stored)
+    fixes, slices = device_tracks(stored)
     cell, previous = F.col("cell"), F.col("previous")
-    fixes = device_fixes(stored).select(
-        "device_id",
-        "event_time",
-        GRID.cell(grid_cell("latitude"), grid_cell("longitude")).alias("cell"),
-    )
-    entries = materialize(
-        slices.with_previous(fixes, ["cell"])
+    in_cells = fixes.withColumn("cell", GRID.cell(*map(grid_cell, POSITION))).drop(*POSITION)
+    entries = cut_lineage(
+        slices.with_previous(in_cells, ["cell"])
         .withColumn("continues", is_unbroken(previous.event_time, F.col("event_time")))
         .where(~F.col("continues") | (cell != previous.cell))
         .drop("previous")
@@ -51,7 +46,7 @@ def move_edges(moves: DataFrame) -> DataFrame:
     """One edge per source and target, with ``n_moves`` and their lower median as its ``cost``."""
     ends = ["source", "target"]
     return (
-        rank_values(moves, KeySlices.fit(moves, ends, "micros"))
+        rank_values(moves, ends, "micros")
         .groupBy(*ends)
         .agg(F.sum("n_rows").alias("n_moves"), *values_at("micros", {"cost": lower_median_position}))
     )
@@ -67,7 +62,7 @@ def busiest_cells(edges: DataFrame) -> DataFrame:
 
 def travel_times(stored: DataFrame) -> DataFrame:
     """The least time in which each cell can be reached from any of the busiest cells."""
-    edges = cut_lineage(move_edges(materialize(cell_moves(stored))))
+    edges = cut_lineage(move_edges(cut_lineage(cell_moves(stored))))
     return least_costs(edges, busiest_cells(edges)).select(
         GRID.lat_cell("cell").alias("lat_cell"),
         GRID.lon_cell("cell").alias("lon_cell"),

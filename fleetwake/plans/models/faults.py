@@ -13,8 +13,8 @@ from fleetwake.functions.columns import is_finite, or_zero
 from fleetwake.functions.rules import is_valid
 from fleetwake.operators.arrivals import MAX_CLOCK_LEAD_SECONDS, with_event_time
 from fleetwake.operators.slices import KeySlices
-from fleetwake.plans.tracks.fixes import MAX_GAP_SECONDS, device_legs
-from fleetwake.plans.tracks.legs import MAX_PLAUSIBLE_KMH, is_jump
+from fleetwake.plans.tracks.fixes import MAX_GAP_SECONDS, MAX_PLAUSIBLE_KMH, device_legs
+from fleetwake.plans.tracks.legs import is_jump
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.workspace import cut_lineage
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.clock import date_of
 from fleetwake.functions.columns import or_zero
 from fleetwake.operators.arrivals import with_event_time
-from fleetwake.plans.tracks.fixes import MOVING_KMH
-from fleetwake.plans.tracks.legs import MAX_PLAUSIBLE_KMH
+from fleetwake.plans.tracks.fixes import MAX_PLAUSIBLE_KMH, MOVING_KMH
 from fleetwake.schema import VEHICLE_TYPES
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.workspace import cut_lineage

@@ -2,10 +2,10 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwake.functions.clock import epoch_micros, hour_start
+from fleetwake.functions.clock import epoch_micros, hour_start, slot_number, slot_start
 from fleetwake.functions.rules import is_valid
 from fleetwake.operators.codec import header, key_text
 from fleetwake.operators.joins import lookup_join
@@ -20,6 +20,11 @@ from fleetwake.sources.workspace import cut_lineage, work_folder
 
 logger = logging.getLogger(__name__)
 
+# An outage is a run of slots that each have this share of failures, and this many in all.
+OUTAGE_SLOT_SECONDS = 300
+OUTAGE_SHARE = 0.25
+OUTAGE_MIN_FAILURES = 3
+
 
 def hourly_failures(reports: DataFrame) -> DataFrame:
     """Failed deliveries by hour and error, and how many of their events never got through."""
@@ -45,6 +50,30 @@ def hourly_failures(reports: DataFrame) -> DataFrame:
     )
 
 
+def outages(reports: DataFrame) -> DataFrame:
+    """Each unbroken run of slots in which a large share of deliveries failed."""
+    slots = (
+        reports.distinct()
+        .groupBy(slot_number("reported_at", OUTAGE_SLOT_SECONDS).alias("slot"))
+        .agg(F.count("*").alias("n_reports"), F.count("error").alias("n_failures"))
+        .where(F.col("n_failures") >= OUTAGE_SHARE * F.col("n_reports"))
+    )
+    # The window is not partitioned, as there are at most 288 slots a day.
+    run = F.col("slot") - F.row_number().over(Window.orderBy("slot"))
+    return (
+        slots.withColumn("run", run)
+        .groupBy("run")
+        .agg(
+            slot_start(F.min("slot"), OUTAGE_SLOT_SECONDS).alias("start_time"),
+            slot_start(F.max("slot") + 1, OUTAGE_SLOT_SECONDS).alias("end_time"),
+            F.sum("n_reports").alias("n_reports"),
+            F.sum("n_failures").alias("n_failures"),
+        )
+        .where(F.col("n_failures") >= OUTAGE_MIN_FAILURES)
+        .drop("run")
+    )
+
+
 def delivery_states(events: DataFrame, reports: DataFrame, messages: DataFrame) -> DataFrame:
     """For each event id, how far it came: rejected, unsent, failed, lost or in the topic."""
     counts = tally(
@@ -89,9 +118,7 @@ def republish_owed(
     """
     owed = cut_lineage(owed_ids(reports))
     valid = events.where(is_valid())
-    due = cut_lineage(
-        lookup_join(valid.distinct(), owed, ["id"], "inner", EVENT_FIELDS, rows_like=valid)
-    )
+    due = cut_lineage(lookup_join(valid, owed, ["id"], "inner", EVENT_FIELDS, lambda rows: rows.distinct()))
     missing = RowCounter(owed.join(due.select("id").distinct(), "id", "anti"))
     unmatched.replace(missing.rows)
     report = send_events(due, topic, headers=["n_failures", "last_error"])
@@ -104,6 +131,11 @@ def delivery_failures_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_failures(read_table(spark, data_dir, "delivery_reports"))
 
 
+def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when the topic was unreachable, as opposed to the odd failed delivery."""
+    return outages(read_table(spark, data_dir, "delivery_reports"))
+
+
 def trace_event_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each event that was handed to the producer as far as the topic."""
     return delivery_states(

@@ -99,6 +99,17 @@ def read_published(spark: SparkSession, topic: Topic, details: Mapping[str, Colu
     return decode_events(messages, carry=list(details), number_type=PRODUCED_NUMBER)
 
 
+def generate_requested_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the events that the produce requests ask for, as a table and without publishing."""
+    return generate_events(parse_requests(read_table(spark, data_dir, "produce_requests")))
+
+
+def encode_location_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the key and payload that each valid event would be published with."""
+    valid, _ = split_events(read_table(spark, data_dir, "location_events"))
+    return encode_events(valid).select(key_text().alias("key"), payload_text().alias("value"))
+
+
 def produce_requested_events(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.clock import exact_seconds_between, seconds_between
-from fleetwake.functions.columns import or_zero
+from fleetwake.functions.columns import computed_once, or_zero
 from fleetwake.functions.jsontext import STRING_TAG, json_type, tag_strings, untag
 from fleetwake.sources.tables import read_table
 
@@ -29,14 +29,13 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     is_object = json_type(body) == "object"
     entries = F.map_entries(F.from_json(body, "map<string, string>"))
     counts = F.filter(entries, lambda entry: entry.key == STRING_TAG + _COUNT)
-    read = requests.select("*", _standard_json(F.col("body"))).withColumn(
-        "count", F.when(F.col("is_json") & is_object, F.try_element_at(counts, F.lit(-1)))
-    )
+    last_count = F.when(F.col("is_json") & is_object, F.try_element_at(counts, F.lit(-1)))
+    read = _with_json_value(requests).select("*", computed_once(count=last_count))
 
     is_empty = body.isNull() | body.isin(*_EMPTY_BODIES) | (is_object & count.isNull())
     used_default = F.col("is_json") & is_empty
     asked = F.when(used_default, DEFAULT_NUM_MESSAGES).otherwise(_whole_number(count.value))
-    decided = read.select(*others, asked.alias("asked"), used_default.alias("used_default"))
+    decided = read.select(*others, computed_once(asked=asked, used_default=used_default))
     accepted = or_zero("asked") > 0
     return decided.select(
         *others,
@@ -46,17 +45,19 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _standard_json(text: Column) -> Column:
-    """The columns ``is_json`` and ``value``, the latter in compact and tagged form.
+def _with_json_value(requests: DataFrame) -> DataFrame:
+    """Add ``is_json`` and the body's ``value``, the latter in compact and tagged form.
 
     Spark ignores whatever follows a JSON value. Read as the first item of an array whose second
-    item is the text's own digest, anything but exactly one value gives itself away.
+    item is the body's own digest, anything but exactly one value gives itself away.
     """
-    digest = F.md5(text)
-    wrapped = F.concat(F.lit("["), tag_strings(text), F.lit(',"'), digest, F.lit('"]'))
+    digest = F.md5("body")
+    wrapped = F.concat(F.lit("["), tag_strings("body"), F.lit(',"'), digest, F.lit('"]'))
     items = F.from_json(wrapped, "array<string>", _STANDARD_JSON)
-    is_json = F.coalesce(F.get(items, 1) == digest, F.lit(False))
-    return F.inline(F.array(F.struct(is_json.alias("is_json"), F.get(items, 0).alias("value"))))
+    is_json = F.coalesce(F.get("items", 1) == digest, F.lit(False))
+    return requests.select("*", computed_once(items=items)).withColumns(
+        {"is_json": is_json, "value": F.get("items", 0)}
+    )
 
 
 def _whole_number(tagged: Column) -> Column:

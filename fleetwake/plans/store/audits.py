@@ -6,9 +6,17 @@ from pyspark.sql import functions as F
 from fleetwake.operators.codec import decode_events
 from fleetwake.operators.tally import tally
 from fleetwake.plans.topic.progress import with_consumed_flag
+from fleetwake.sources.landed import batch_file_name
 from fleetwake.sources.tables import read_table
 
 
+def batch_files(stored: DataFrame) -> DataFrame:
+    """The name and number of rows of each file that a batch left."""
+    files = stored.groupBy("batch_id", "written_at").agg(F.count("*").alias("n_rows"))
+    name = batch_file_name("written_at", "batch_id").alias("file_name")
+    return files.select("batch_id", "written_at", name, "n_rows")
+
+
 def batch_statuses(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """For each batch, the rows it planned beside the rows and files it left."""
     planned = batches.groupBy("batch_id").agg(
@@ -52,6 +60,11 @@ def id_statuses(messages: DataFrame, stored: DataFrame, batches: DataFrame) -> D
     return counts.withColumn("status", status)
 
 
+def list_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the file behind each stored batch, so that a faulty one can be found."""
+    return batch_files(read_table(spark, data_dir, "stored_locations"))
+
+
 def audit_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the batches that were lost, doubled or cut short."""
     return batch_statuses(

@@ -8,7 +8,6 @@ from fleetwake.functions.columns import is_finite, or_zero
 from fleetwake.operators.arrivals import MAX_DELAY_SECONDS
 from fleetwake.operators.joins import lookup_join
 from fleetwake.operators.quantiles import percentile_position, rank_values, values_at
-from fleetwake.operators.slices import KeySlices
 from fleetwake.schema import EVENT_FIELDS, NUMBER_FIELDS
 from fleetwake.sources.tables import read_table
 
@@ -62,13 +61,15 @@ def id_conflicts(stored: DataFrame) -> DataFrame:
     fields = EVENT_FIELDS[1:]
     with_id = stored.where(F.isnotnull("id"))
     repeated = with_id.groupBy("id").count().where(F.col("count") > 1).select("id")
-    copies = with_id.groupBy(*stored.columns).agg(F.count("*").alias("n_rows"))
-    copies = lookup_join(copies, repeated, ["id"], "semi", stored.columns, rows_like=with_id)
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
 
     def differs(field: str) -> Column:
         is_partly_null = F.count(field).between(1, F.count("*") - 1)
         return F.when(is_partly_null | (F.min(field) != F.max(field)), field)
 
+    copies = lookup_join(with_id, repeated, ["id"], "semi", stored.columns, count_copies)
     return copies.groupBy("id").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count_distinct("batch_id").alias("n_batches"),
@@ -85,7 +86,7 @@ def hourly_latency(stored: DataFrame) -> DataFrame:
         hour_start("written_at").alias("hour_start"),
         seconds_between(event_time(), "written_at").alias("delay"),
     )
-    ranked = rank_values(delays, KeySlices.fit(delays, ["hour_start"], "delay"))
+    ranked = rank_values(delays, ["hour_start"], "delay")
     positions = {f"p{p}_seconds": percentile_position(p) for p in LATENCY_PERCENTILES}
     return ranked.groupBy("hour_start").agg(
         F.sum("n_rows").alias("n_rows"),

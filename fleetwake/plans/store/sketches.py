@@ -68,8 +68,12 @@ def speed_quantiles(stored: DataFrame) -> DataFrame:
 
 def screen_messages(messages: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """For each message with an id, whether the Bloom filter ``stored_ids`` may hold that id."""
-    events = decode_events(messages, ["id"], carry=MESSAGE_ADDRESS).where(F.isnotnull("id"))
-    return with_membership(events, "id", stored_ids, "maybe_stored", spread_by=MESSAGE_ADDRESS)
+
+    def with_id(rows: DataFrame) -> DataFrame:
+        return decode_events(rows, ["id"], carry=MESSAGE_ADDRESS).where(F.isnotnull("id"))
+
+    screened = with_membership(messages, "id", stored_ids, MESSAGE_ADDRESS, with_id)
+    return screened.withColumnRenamed("is_member", "maybe_stored")
 
 
 def approx_active_devices(

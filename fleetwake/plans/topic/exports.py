@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.clock import slot_number, slot_start, time_label
+from fleetwake.functions.clock import slot_number, slot_start
 from fleetwake.functions.columns import all_null
 from fleetwake.operators.codec import decode_events
-from fleetwake.schema import DEFAULT_TOPIC, EVENT_FIELDS, MESSAGE_ADDRESS, event_schema
+from fleetwake.schema import EVENT_FIELDS, MESSAGE_ADDRESS, event_schema
+from fleetwake.sources.landed import batch_file_name
 from fleetwake.sources.parquet import export_parquet, write_named_files
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.workspace import work_folder
@@ -20,10 +21,9 @@ def write_period_files(messages: DataFrame, path: str, period_seconds: int = 360
     period whose messages suit one file.
     """
     events = decode_events(messages, carry=["message_time"])
-    batches = events.select(slot_number("message_time", period_seconds).alias("batch_id"), *EVENT_FIELDS)
-    label = time_label(slot_start("batch_id", period_seconds))
-    file_name = F.concat(F.concat_ws("_", F.lit(DEFAULT_TOPIC), label, "batch_id"), F.lit(".parquet"))
-    write_named_files(batches.select(file_name.alias("file_name"), *EVENT_FIELDS), path)
+    batch_id = slot_number("message_time", period_seconds)
+    file_name = batch_file_name(slot_start(batch_id, period_seconds), batch_id)
+    write_named_files(events.select(file_name.alias("file_name"), *EVENT_FIELDS), path)
 
 
 def list_period_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,13 +1,21 @@
-"""The state of the topic itself: gaps, traffic, keys and the order in which events arrive."""
+"""The state of the topic itself: gaps, traffic, keys, arrival order and device clocks."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwake.functions.clock import hour_start, seconds_between, slot_number, slot_start
+from fleetwake.functions.clock import date_of, hour_start, seconds_between, slot_number, slot_start
 from fleetwake.functions.columns import or_zero
-from fleetwake.operators.arrivals import has_credible_clock, timed_events
+from fleetwake.operators.arrivals import (
+    MAX_CLOCK_LEAD_SECONDS,
+    MAX_DELAY_SECONDS,
+    has_credible_clock,
+    timed_events,
+)
 from fleetwake.operators.codec import decode_events, key_text
 from fleetwake.operators.joins import lookup_join
+from fleetwake.operators.quantiles import percentile_position, rank_values, values_at
 from fleetwake.operators.slices import KeySlices
 from fleetwake.schema import MESSAGE_ADDRESS
 from fleetwake.sources.tables import read_table
@@ -15,6 +23,8 @@ from fleetwake.sources.workspace import materialize
 
 # The consumer's default interval, and so the length of the bursts that it must absorb.
 BURST_SECONDS = 5
+# A delay in transit only ever makes a clock look slow, so its offset is read above the median.
+CLOCK_PERCENTILE = 75
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -63,13 +73,13 @@ def key_faults(messages: DataFrame) -> DataFrame:
         .agg((F.min("partition") < F.max("partition")).alias("is_split"))
         .where("is_split")
     )
-    events = decode_events(messages, ["id"], carry=[*MESSAGE_ADDRESS, "key"])
+    with_id = partial(decode_events, fields=["id"], carry=[*MESSAGE_ADDRESS, "key"])
     faults = F.array(
         F.when(F.isnull("key"), "no_key").when(key_text() != F.col("id"), "wrong_key"),
         F.when(F.col("is_split"), "split_key"),
     )
     return (
-        lookup_join(events, split_keys, ["key"], "left", MESSAGE_ADDRESS, rows_like=messages)
+        lookup_join(messages, split_keys, ["key"], "left", MESSAGE_ADDRESS, with_id)
         .select(*MESSAGE_ADDRESS, F.explode(faults).alias("fault"), "id")
         .where(F.isnotnull("fault"))
     )
@@ -96,6 +106,26 @@ def arrival_disorder(messages: DataFrame) -> DataFrame:
     )
 
 
+def clock_offsets(messages: DataFrame) -> DataFrame:
+    """Per device and message date, how many seconds its clock runs ahead, or behind if negative."""
+    group = ["device_id", "message_date"]
+    leads = materialize(
+        timed_events(messages, ["device_id"])
+        .where(F.isnotnull("device_id") & F.isnotnull("event_time"))
+        .withColumn("message_date", date_of("message_time"))
+        .select(*group, seconds_between("message_time", "event_time").alias("lead"))
+    )
+    offset = F.col("offset_seconds")
+    status = (
+        F.when(offset > MAX_CLOCK_LEAD_SECONDS, "ahead")
+        .when(offset < -MAX_DELAY_SECONDS, "behind")
+        .otherwise("ok")
+    )
+    estimate = values_at("lead", {"offset_seconds": percentile_position(CLOCK_PERCENTILE)})
+    ranked = rank_values(leads, group, "lead").groupBy(*group)
+    return ranked.agg(F.sum("n_rows").alias("n_events"), *estimate).withColumn("status", status)
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing offsets that the consumer passes over in silence."""
     return offset_gaps(read_table(spark, data_dir, "topic_messages"))
@@ -114,3 +144,8 @@ def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far out of order each device's events arrive."""
     return arrival_disorder(read_table(spark, data_dir, "topic_messages"))
+
+
+def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how far each device's clock is off, so that its event times can be corrected."""
+    return clock_offsets(read_table(spark, data_dir, "topic_messages"))

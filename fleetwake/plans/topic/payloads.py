@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.clock import date_of
-from fleetwake.functions.columns import none_null
+from fleetwake.functions.columns import computed_once, none_null
 from fleetwake.functions.jsontext import (
     NON_FINITE_WORDS,
     is_blank,
@@ -54,11 +54,11 @@ def salvage(messages: DataFrame) -> DataFrame:
     """
     first_reading = decode_events(messages, carry=[*MESSAGE_ADDRESS, "value"])
     entries = F.map_entries(members(unwrap(payload_text())))
-    fields = F.struct(*(_salvaged_field(F.col("entries"), name) for name in EVENT_FIELDS))
+    fields = {name: _salvaged_field(F.col("entries"), name) for name in EVENT_FIELDS}
     return (
         first_reading.where(~none_null(EVENT_FIELDS))
         .select(*MESSAGE_ADDRESS, entries.alias("entries"))
-        .select(*MESSAGE_ADDRESS, F.inline(F.array(fields)))
+        .select(*MESSAGE_ADDRESS, computed_once(**fields))
         .where(none_null(EVENT_FIELDS))
     )
 
@@ -70,11 +70,11 @@ def _salvaged_field(entries: Column, name: str) -> Column:
     exact_last = F.concat(F.filter(entries, is_alike), F.filter(entries, lambda e: e.key == name))
     text = F.try_element_at(exact_last, F.lit(-1))["value"]
     if name not in NUMBER_FIELDS:
-        return text.alias(name)
+        return text
     # A bare NaN or Infinity comes back from the parser with quotes around it.
     words = [*NON_FINITE_WORDS, *(f'"{word}"' for word in NON_FINITE_WORDS)]
     is_number = text.rlike(_DECIMAL_NUMBER) | text.isin(words)
-    return F.when(is_number, F.btrim(text, F.lit('"')).try_cast(STORED_NUMBER)).alias(name)
+    return F.when(is_number, F.btrim(text, F.lit('"')).try_cast(STORED_NUMBER))
 
 
 def field_usage(messages: DataFrame) -> DataFrame:
@@ -110,6 +110,11 @@ def field_usage(messages: DataFrame) -> DataFrame:
     )
 
 
+def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each retained message as the consumer would read it, without landing anything."""
+    return decode_events(read_table(spark, data_dir, "topic_messages"), carry=MESSAGE_ADDRESS)
+
+
 def classify_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why each message does or does not give a full event."""
     return payload_statuses(read_table(spark, data_dir, "topic_messages"))

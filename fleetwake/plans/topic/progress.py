@@ -28,6 +28,11 @@ def with_consumed_flag(messages: DataFrame, batches: DataFrame) -> DataFrame:
     return joined.select(*messages.columns, is_consumed.alias("is_consumed"))
 
 
+def unconsumed(messages: DataFrame, batches: DataFrame) -> DataFrame:
+    """The messages from each partition's committed position on; all of them if it has none."""
+    return with_consumed_flag(messages, batches).where(~F.col("is_consumed")).drop("is_consumed")
+
+
 def hourly_lag(messages: DataFrame, batches: DataFrame) -> DataFrame:
     """Per partition, the messages waiting at the end of each hour and the age of the oldest.
 

@@ -1,45 +1,60 @@
 """Fixes and legs, the terms in which all track jobs are defined.
 
-A fix is where a device was at one time. A leg joins two consecutive fixes of a device.
+A fix is where a device was at one time. A leg joins two consecutive fixes of a device. Where a
+device reported several places at one instant, the smallest latitude and longitude counts.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.clock import event_time, interval, seconds_between
+from fleetwake.functions.clock import interval, seconds_between
 from fleetwake.functions.geo import KMH_PER_METRE_PER_SECOND, great_circle_m
 from fleetwake.functions.rules import has_position
 from fleetwake.operators.arrivals import with_event_time
-from fleetwake.operators.slices import KeySlices
+from fleetwake.operators.slices import SLICE, KeySlices
 
 POSITION = ("latitude", "longitude")
 # A longer gap between two fixes is a pause in reporting.
 MAX_GAP_SECONDS = 600
 # A vehicle that reports less than this speed is standing still.
 MOVING_KMH = 1.0
+MAX_PLAUSIBLE_KMH = 300
+
+
+class Tracks(NamedTuple):
+    """All fixes, and the cuts in time that spread very busy devices over many tasks."""
+
+    fixes: DataFrame
+    slices: KeySlices
+
+
+def device_fixes(stored: DataFrame) -> DataFrame:
+    """One row per ``device_id`` and ``event_time``, for work that does not follow their order."""
+    # Time goes first because rows are sorted to be grouped, and device ids all start alike.
+    fixes = _reports(stored).groupBy("event_time", "device_id").agg(_smallest())
+    return fixes.select("device_id", "event_time", "fix.*")
 
 
-def device_fixes(stored: DataFrame, **details: Column) -> DataFrame:
-    """One row per ``device_id`` and ``event_time`` that has a position on earth.
+def device_tracks(stored: DataFrame, **details: Column) -> Tracks:
+    """The same fixes, laid out for work in time order.
 
-    Where a device reported several places at one instant, the smallest counts. The ``details``
-    become further columns, taken from the smallest of the rows at that place.
+    The ``details`` become further columns, taken from the smallest of the rows at a fix's place.
     """
-    smallest = F.min(F.struct(*POSITION, *(value.alias(name) for name, value in details.items())))
-    return (
-        with_event_time(stored.where(F.isnotnull("device_id") & has_position()))
-        .where(F.isnotnull("event_time"))
-        # Time goes first because rows are sorted to be grouped, and ids all start alike.
-        .groupBy("event_time", "device_id")
-        .agg(smallest.alias("fix"))
-        .select("device_id", "event_time", "fix.*")
-    )
+    slices = KeySlices.fit(stored, ["device_id"], "event_time", _reports)
+    fixes = slices.aggregate_ties(_reports(stored), _smallest(**details))
+    return Tracks(fixes.select("device_id", SLICE, "event_time", "fix.*"), slices)
+
+
+def _reports(stored: DataFrame) -> DataFrame:
+    placed = stored.where(F.isnotnull("device_id") & has_position())
+    return with_event_time(placed).where(F.isnotnull("event_time"))
 
 
-def track_slices(stored: DataFrame) -> KeySlices:
-    """Cuts in time that spread the tracks of very busy devices over many tasks."""
-    times = stored.select("device_id", event_time().alias("event_time"))
-    return KeySlices.fit(times, ["device_id"], "event_time")
+def _smallest(**details: Column) -> Column:
+    named = (value.alias(name) for name, value in details.items())
+    return F.min(F.struct(*POSITION, *named)).alias("fix")
 
 
 def is_unbroken(earlier: Column, later: Column) -> Column:
@@ -48,13 +63,16 @@ def is_unbroken(earlier: Column, later: Column) -> Column:
 
 
 def device_legs(stored: DataFrame) -> DataFrame:
-    """Each fix with the leg that ends in it: ``previous``, ``seconds``, ``distance_m`` and
-    ``implied_kmh``. These are null at a device's first fix.
+    """Each fix with the leg that ends in it.
+
+    ``previous``, ``seconds``, ``distance_m`` and ``implied_kmh`` are null at a device's first fix.
     """
-    legs = track_slices(stored).with_previous(device_fixes(stored), POSITION)
-    return legs.withColumns(
+    fixes, slices = device_tracks(stored)
+    legs = slices.with_previous(fixes, POSITION).withColumns(
         {
             "seconds": seconds_between("previous.event_time", "event_time"),
             "distance_m": great_circle_m("previous.latitude", "previous.longitude", *POSITION),
         }
-    ).withColumn("implied_kmh", F.col("distance_m") / F.col("seconds") * KMH_PER_METRE_PER_SECOND)
+    )
+    implied_kmh = F.col("distance_m") / F.col("seconds") * KMH_PER_METRE_PER_SECOND
+    return legs.withColumn("implied_kmh", implied_kmh).drop(SLICE)

@@ -1,156 +1,54 @@
-"""Estimates where each device really was, from noisy positions, speeds and directions.
+"""Estimates where each device really was, from noisy positions, speeds and directions."""
 
-First, a fix is marked as stray if most of its neighbours in time could not have reached it.
-Then every trusted neighbour is carried to the time of the fix along the reported velocities,
-and these predictions are averaged with the fix itself, each weighted by its precision. Positions
-are vectors in metres from the earth's centre, so the poles and the 180th meridian are no
-special cases.
-"""
+from functools import partial
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.clock import MICROS_PER_SECOND, epoch_micros
-from fleetwake.functions.columns import or_zero
-from fleetwake.functions.geo import (
-    EARTH_RADIUS_M,
-    KMH_PER_METRE_PER_SECOND,
-    great_circle_m,
-    unit_vector,
-)
+from fleetwake.functions.clock import epoch_micros
+from fleetwake.functions.geo import EARTH_RADIUS_M, KMH_PER_METRE_PER_SECOND, great_circle_m
 from fleetwake.functions.rules import in_range
-from fleetwake.plans.tracks.fixes import MAX_GAP_SECONDS, POSITION, device_fixes, track_slices
-from fleetwake.plans.tracks.legs import MAX_PLAUSIBLE_KMH
+from fleetwake.kernels.smoothing import CONTEXT_ROWS, smooth_batches
+from fleetwake.operators.slices import SLICE
+from fleetwake.plans.tracks.fixes import MAX_GAP_SECONDS, MAX_PLAUSIBLE_KMH, POSITION, device_tracks
 from fleetwake.sources.tables import read_table
 
-# The fixes to each side that take part in an estimate.
-NEIGHBOURS = 3
-# Standard errors of a position in metres, and of a velocity in metres per second.
-POSITION_ERROR = 8.0
-VELOCITY_ERROR = 0.7
-# How fast a vehicle's course typically drifts between two reports, in metres per second squared.
-COURSE_DRIFT = 0.02
-# A fix can reach another at twice its reported speed plus this, give or take this many metres.
-SPEED_ALLOWANCE = 10.0
-DISTANCE_ALLOWANCE = 100.0
-
-_AXES = "xyz"
-_OFFSETS = [offset for offset in range(-NEIGHBOURS, NEIGHBOURS + 1) if offset]
-_NEIGHBOUR_COLUMNS = [f"neighbour_{index}" for index in range(len(_OFFSETS))]
+_SMOOTHED = ("smoothed_latitude", "smoothed_longitude")
 
 
 def smoothed_fixes(stored: DataFrame) -> DataFrame:
-    """Each fix with its estimated position, how far that lies from it, and ``is_stray``."""
-    slices = track_slices(stored)
-    fixes = device_fixes(stored, speed=F.col("speed"), direction=F.col("direction"))
-    # Marking strays and averaging each look NEIGHBOURS far, one after the other.
-    rows = slices.label_with_margin(fixes, 2 * NEIGHBOURS).withColumn("state", _state())
-    rows = _mark_strays(_with_neighbours(rows, F.col("state"), slices.window))
-    trusted = F.when(~F.col("is_stray"), F.col("state"))
-    rows = _with_neighbours(rows, trusted, slices.window).where(~F.col("is_margin"))
-    smoothed = [f"smoothed_{name}" for name in POSITION]
-    return _estimate(rows).select(
+    """Each fix with its estimated position, how far that lies from it, and ``is_stray``.
+
+    An estimate rests on a fixed number of neighbours. Each slice of a busy device gets that many
+    from the slices beside it, so the result does not depend on where the cuts fall.
+    """
+    speed = F.when(F.col("speed").between(0, MAX_PLAUSIBLE_KMH), F.col("speed"))
+    fixes, slices = device_tracks(
+        stored,
+        metres_per_second=speed / KMH_PER_METRE_PER_SECOND,
+        heading=F.when(in_range("direction"), F.col("direction")),
+    )
+    track = ["device_id", SLICE]
+    in_order = (
+        slices.label_with_margin(fixes, CONTEXT_ROWS)
+        .repartition(*track)
+        .sortWithinPartitions(*track, "event_time")
+        .withColumn("micros", epoch_micros("event_time"))
+    )
+    smoothed = in_order.mapInArrow(
+        partial(smooth_batches, track_columns=track, radius=EARTH_RADIUS_M, max_gap=MAX_GAP_SECONDS),
+        f"{in_order.schema.toDDL()}, {_SMOOTHED[0]} double, {_SMOOTHED[1]} double, is_stray boolean",
+    )
+    return smoothed.where(~F.col("is_margin")).select(
         "device_id",
         "event_time",
         *POSITION,
-        *smoothed,
-        great_circle_m(*POSITION, *smoothed).alias("shift_m"),
+        *_SMOOTHED,
+        great_circle_m(*POSITION, *_SMOOTHED).alias("shift_m"),
         "is_stray",
     )
 
 
-def _total(terms) -> Column:
-    return reduce(lambda left, right: left + right, terms)
-
-
-def _state() -> Column:
-    """A fix's time, position and velocity. Speed and velocity are null if they are unusable."""
-    phi, lam = (F.radians(F.col(name).cast("double")) for name in POSITION)
-    is_plausible = F.col("speed").between(0, MAX_PLAUSIBLE_KMH)
-    speed = F.when(is_plausible, F.col("speed") / KMH_PER_METRE_PER_SECOND)
-    heading = F.when(in_range("direction"), F.radians("direction"))
-    north, east = speed * F.cos(heading), speed * F.sin(heading)
-    return F.struct(
-        epoch_micros("event_time").alias("micros"),
-        speed.alias("speed"),
-        *((value * EARTH_RADIUS_M).alias(axis) for axis, value in unit_vector(*POSITION).items()),
-        (-north * F.sin(phi) * F.cos(lam) - east * F.sin(lam)).alias("vx"),
-        (-north * F.sin(phi) * F.sin(lam) + east * F.cos(lam)).alias("vy"),
-        (north * F.cos(phi)).alias("vz"),
-    )
-
-
-def _seconds_since(neighbour: str) -> Column:
-    return (F.col("state.micros") - F.col(f"{neighbour}.micros")) / MICROS_PER_SECOND
-
-
-def _with_neighbours(rows: DataFrame, state: Column, window: WindowSpec) -> DataFrame:
-    """Add the states of the surrounding fixes; null for those that are too long ago or ahead."""
-    shifted = {
-        name: F.lead("shared", offset).over(window)
-        for name, offset in zip(_NEIGHBOUR_COLUMNS, _OFFSETS)
-    }
-    timely = {
-        name: F.when(F.abs(_seconds_since(name)) <= MAX_GAP_SECONDS, F.col(name))
-        for name in _NEIGHBOUR_COLUMNS
-    }
-    return rows.withColumn("shared", state).withColumns(shifted).withColumns(timely)
-
-
-def _squared_difference(neighbour: str, prefix: str = "") -> Column:
-    names = [prefix + axis for axis in _AXES]
-    return _total((F.col(f"state.{name}") - F.col(f"{neighbour}.{name}")) ** 2 for name in names)
-
-
-def _mark_strays(rows: DataFrame) -> DataFrame:
-    def vote(neighbour: str) -> Column:
-        reported = F.greatest("state.speed", f"{neighbour}.speed")
-        fastest = F.least(
-            2 * reported + SPEED_ALLOWANCE, F.lit(MAX_PLAUSIBLE_KMH / KMH_PER_METRE_PER_SECOND)
-        )
-        reach = DISTANCE_ALLOWANCE + fastest * F.abs(_seconds_since(neighbour))
-        return or_zero(F.signum(reach**2 - _squared_difference(neighbour)))
-
-    # The fix votes for itself, so one lone neighbour cannot outvote it.
-    return rows.withColumn("is_stray", 1 + _total(map(vote, _NEIGHBOUR_COLUMNS)) < 0)
-
-
-def _estimate(rows: DataFrame) -> DataFrame:
-    """Add the smoothed coordinates. A fix with nothing to go by stays where it is."""
-
-    def precision(neighbour: str) -> Column:
-        seconds = _seconds_since(neighbour)
-        # Without both velocities, the vehicle may have gone anywhere at a town's pace.
-        velocity_variance = F.coalesce(
-            VELOCITY_ERROR**2 + _squared_difference(neighbour, "v") / 12, F.lit(SPEED_ALLOWANCE**2)
-        )
-        drift = (COURSE_DRIFT * seconds**2) ** 2
-        return or_zero(1 / (POSITION_ERROR**2 + velocity_variance * seconds**2 + drift))
-
-    def weighted_prediction(neighbour: str, axis: str) -> Column:
-        velocity = or_zero((F.col(f"state.v{axis}") + F.col(f"{neighbour}.v{axis}")) / 2)
-        predicted = F.col(f"{neighbour}.{axis}") + velocity * _seconds_since(neighbour)
-        return or_zero(F.col(f"{neighbour}_weight") * predicted)
-
-    own_weight = F.when(F.col("is_stray"), 0.0).otherwise(1 / POSITION_ERROR**2)
-    weights = {f"{name}_weight": precision(name) for name in _NEIGHBOUR_COLUMNS}
-    # Only the direction of the weighted sum matters, so it is not divided by the weights.
-    sums = {
-        axis: own_weight * F.col(f"state.{axis}")
-        + _total(weighted_prediction(name, axis) for name in _NEIGHBOUR_COLUMNS)
-        for axis in _AXES
-    }
-    angles = {"latitude": F.atan2("z", F.hypot("x", "y")), "longitude": F.atan2("y", "x")}
-    is_informed = F.greatest(*weights) > 0
-    smoothed = {
-        f"smoothed_{name}": F.when(is_informed, F.degrees(angle)).otherwise(F.col(name))
-        for name, angle in angles.items()
-    }
-    return rows.withColumns(weights).withColumns(sums).withColumns(smoothed)
-
-
 def smooth_noisy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each device's true path, discounting stray fixes."""
     return smoothed_fixes(read_table(spark, data_dir, "stored_locations"))

@@ -16,14 +16,8 @@ from fleetwake.operators.quantiles import (
     values_at,
 )
 from fleetwake.operators.runs import find_runs
-from fleetwake.operators.slices import KeySlices
-from fleetwake.plans.tracks.fixes import (
-    MOVING_KMH,
-    POSITION,
-    device_fixes,
-    is_unbroken,
-    track_slices,
-)
+from fleetwake.operators.slices import SLICE
+from fleetwake.plans.tracks.fixes import MOVING_KMH, POSITION, device_tracks, is_unbroken
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.workspace import cut_lineage, materialize
 
@@ -34,9 +28,10 @@ SIMPLIFY_TOLERANCE_DEGREES = 0.0002
 
 def device_trips(stored: DataFrame, **details: Column) -> DataFrame:
     """Each trip with its number, size, and first and last fix, plus ``details`` of the first."""
+    fixes, slices = device_tracks(stored, **details)
     trips = find_runs(
-        device_fixes(stored, **details),
-        track_slices(stored),
+        fixes,
+        slices,
         [*POSITION, *details],
         lambda earlier, later: is_unbroken(earlier.event_time, later.event_time),
     )
@@ -56,10 +51,10 @@ def device_trips(stored: DataFrame, **details: Column) -> DataFrame:
 
 def trip_fixes(stored: DataFrame) -> DataFrame:
     """The fixes of all trips, with ``trip_no`` and whether each ``opens`` or ``closes`` its trip."""
-    slices = track_slices(stored)
+    fixes, slices = device_tracks(stored)
     time, opens, closes = F.col("event_time"), F.col("opens"), F.col("closes")
     flagged = (
-        slices.with_adjacent_orders(device_fixes(stored))
+        slices.with_adjacent_orders(fixes)
         .withColumns(
             {
                 "opens": ~is_unbroken(F.col("before"), time),
@@ -70,7 +65,7 @@ def trip_fixes(stored: DataFrame) -> DataFrame:
         .drop("before", "after")
     )
     numbered = slices.with_running_sum(flagged, opens.cast("long"))
-    return numbered.withColumnRenamed("running_sum", "trip_no").drop("total")
+    return numbered.withColumnRenamed("running_sum", "trip_no").drop("total", SLICE)
 
 
 def origin_destination(trips: DataFrame) -> DataFrame:
@@ -88,7 +83,7 @@ def origin_destination(trips: DataFrame) -> DataFrame:
         F.count("*").alias("n_trips"), F.count_distinct("device_id").alias("n_devices")
     )
     middles = (
-        rank_values(journeys, KeySlices.fit(journeys, route, "micros"))
+        rank_values(journeys, route, "micros")
         .groupBy(*route)
         .agg(*values_at("micros", {"lower": lower_median_position, "upper": upper_median_position}))
     )
@@ -103,8 +98,8 @@ def device_stops(stored: DataFrame) -> DataFrame:
         are_still = F.greatest(earlier.speed, later.speed) < MOVING_KMH
         return are_still & is_unbroken(earlier.event_time, later.event_time)
 
-    fixes = device_fixes(stored, speed=F.coalesce(usable_speed(), F.lit(math.inf)))
-    runs = find_runs(fixes, track_slices(stored), [*POSITION, "speed"], stays_still)
+    fixes, slices = device_tracks(stored, speed=F.coalesce(usable_speed(), F.lit(math.inf)))
+    runs = find_runs(fixes, slices, [*POSITION, "speed"], stays_still)
     start, end = F.col("first.event_time"), F.col("last.event_time")
     return runs.where(end >= start + interval(MIN_STOP_SECONDS)).select(
         "device_id",

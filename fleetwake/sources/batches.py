@@ -4,19 +4,18 @@ A batch's place in the table follows from its id, so writing a batch again after
 the first copy and adds nothing.
 """
 
-import math
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from fleetwake.functions.clock import from_time_label
 from fleetwake.sources.folders import Folder
-from fleetwake.sources.parquet import no_rows, write_parquet
+from fleetwake.sources.parquet import RowCounter, no_rows, read_parquet, write_parquet
 
-# About 100 MB of location events.
-ROWS_PER_FILE = 2_000_000
+# About 50 MB of location events.
+SINGLE_FILE_ROWS = 1_000_000
 
 _BATCH_ID = StructField("batch_id", LongType())
 
@@ -24,29 +23,45 @@ _BATCH_ID = StructField("batch_id", LongType())
 class BatchTable:
     """A Parquet table laid out as ``batch_id=<id>/written_at=<yyyyMMdd_HHmmss>/``.
 
-    A batch is one file. Only a batch of more than ``rows_per_file`` rows, such as a backlog, is
-    split into several, so that it does not pass through a single task.
+    A batch is one file. Only a batch of more than ``single_file_rows`` rows, such as a backlog,
+    keeps one file per task, so that it never passes through a single one.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, rows_per_file: int = ROWS_PER_FILE
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        single_file_rows: int = SINGLE_FILE_ROWS,
     ):
         self._folder = Folder(spark, path)
         self._schema = schema
-        self._rows_per_file = rows_per_file
+        self._single_file_rows = single_file_rows
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch is in the table."""
         return not (self._folder / f"batch_id={batch_id}").is_empty()
 
-    def append(self, rows: DataFrame, batch_id: int, n_rows: int) -> None:
-        """Add a batch of ``n_rows`` rows, which should be cached. An empty one leaves no trace."""
-        if n_rows == 0:
-            return
-        files = rows.select(*self._schema.names).coalesce(math.ceil(n_rows / self._rows_per_file))
+    def append(self, rows: DataFrame, batch_id: int) -> int:
+        """Add a batch and return its number of rows. An empty one leaves no trace.
+
+        The rows are computed once, with no cache or shuffle, and counted as they are written.
+        If they turn out to be few, their files are then merged.
+        """
+        written_at = f"written_at={datetime.now(UTC):%Y%m%d_%H%M%S}"
+        batch = RowCounter(rows.select(*self._schema.names))
         with self._folder.staging() as staged:
-            write_parquet(files, f"{staged.path}/written_at={datetime.now(UTC):%Y%m%d_%H%M%S}")
-            staged.publish_as(self._folder / f"batch_id={batch_id}")
+            ready = staged / "parts"
+            parts = ready / written_at
+            write_parquet(batch.rows, parts.path)
+            if not batch.count:
+                return 0
+            if batch.count <= self._single_file_rows and len(parts.names("part-")) > 1:
+                ready = staged / "merged"
+                merged = read_parquet(rows.sparkSession, self._schema, [parts.path]).coalesce(1)
+                write_parquet(merged, (ready / written_at).path)
+            ready.publish_as(self._folder / f"batch_id={batch_id}")
+        return batch.count
 
     def read(self) -> DataFrame:
         """All rows, each with the ``batch_id`` and ``written_at`` of its batch."""
@@ -56,8 +71,7 @@ class BatchTable:
             rows = no_rows(spark, schema)
         else:
             rows = spark.read.schema(schema).parquet(self._folder.path)
-        written_at = F.to_timestamp_ntz("written_at", F.lit("yyyyMMdd_HHmmss"))
-        return rows.withColumn("written_at", written_at)
+        return rows.withColumn("written_at", from_time_label("written_at"))
 
 
 class DatedTable:

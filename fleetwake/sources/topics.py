@@ -142,10 +142,12 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(address: str, name: str = DEFAULT_TOPIC) -> Topic:
+def open_topic(
+    address: str, name: str = DEFAULT_TOPIC, kafka_options: Mapping[str, str] | None = None
+) -> Topic:
     """The topic at ``kafka://host:port[,host:port]`` or in the folder at any other address."""
     if address.startswith(KAFKA_SCHEME):
-        return KafkaTopic(address.removeprefix(KAFKA_SCHEME), name)
+        return KafkaTopic(address.removeprefix(KAFKA_SCHEME), name, kafka_options or {})
     return FolderTopic(address, name)
 
 

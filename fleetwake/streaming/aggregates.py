@@ -27,7 +27,7 @@ WINDOW_SLIDE = "5 minutes"
 # Devices are listed from this estimated share of all messages. The sketch is off by under 0.1%
 # of them, so every device above 0.5% is listed and none below 0.25%.
 HEAVY_SHARE = 0.00375
-SKETCH_COUNTERS = 10_000
+SKETCH_COUNTERS = 3_000
 
 
 def _start_upserts(changes: DataFrame, keys: Sequence[str], settings: StreamSettings) -> StreamJob:

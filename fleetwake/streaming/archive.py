@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.clock import date_of
-from fleetwake.sources.topics import stream_messages
+from fleetwake.schema import EVENT_FIELDS, MESSAGE_ADDRESS
+from fleetwake.sources.topics import FolderTopic, stream_messages
+from fleetwake.sources.workspace import work_folder
+from fleetwake.streaming.consumer import start_consumer
 from fleetwake.streaming.runner import StreamJob, StreamSettings, start_writer
 
 
@@ -38,3 +41,15 @@ def archive_raw_topic(spark: SparkSession, data_dir: str, work_dir: str | None =
         F.octet_length("value").cast("long").alias("value_bytes"),
         F.md5("value").alias("value_md5"),
     )
+
+
+def ingest_from_archive(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Bring the archive up to date, then rebuild the event table from the archive alone."""
+    folder = work_folder(spark, work_dir)
+    archive = StreamSettings.catch_up(spark, folder)
+    start_archiver(stream_messages(spark, data_dir), archive).wait()
+    replay = StreamSettings.catch_up(spark, f"{folder}/replay")
+    job = start_consumer(FolderTopic(archive.output).stream(spark), replay, carry=MESSAGE_ADDRESS)
+    return job.wait().select(*MESSAGE_ADDRESS, *EVENT_FIELDS)

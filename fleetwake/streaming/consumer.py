@@ -5,15 +5,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetwake.operators.codec import decode_events
-from fleetwake.plans.topic.progress import with_consumed_flag
+from fleetwake.plans.topic.progress import unconsumed
 from fleetwake.schema import EVENT_FIELDS, MESSAGE_ADDRESS
-from fleetwake.sources.batches import ROWS_PER_FILE, BatchTable
+from fleetwake.sources.batches import SINGLE_FILE_ROWS, BatchTable
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.topics import stream_messages
-from fleetwake.sources.workspace import cached
 from fleetwake.streaming.runner import StreamJob, StreamSettings, claim_output, start_batches
 
 logger = logging.getLogger(__name__)
@@ -41,27 +39,19 @@ class BatchLander:
     report: BatchReporter = log_batch
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting fills the cache with all tasks, so the few that write files need not parse.
-        with cached(batch):
-            n_rows = batch.count()
-            destination = self._write(batch, batch_id, n_rows)
-        self.report(batch_id, {destination: n_rows})
+        self.report(batch_id, self._write(batch, batch_id))
 
-    def _write(self, batch: DataFrame, batch_id: int, n_rows: int) -> str:
+    def _write(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
         # A replayed batch stays where its first attempt put it.
-        if self.table.has_batch(batch_id):
-            return "table"
         if self.quarantine and self.quarantine.has_batch(batch_id):
-            return "quarantine"
+            return {"quarantine": batch.count()}
         try:
-            self.table.append(batch, batch_id, n_rows)
+            return {"table": self.table.append(batch, batch_id)}
         except Exception:
             logger.exception("batch %d: writing to the table failed", batch_id)
             if not self.quarantine or self.table.has_batch(batch_id):
                 raise
-            self.quarantine.append(batch, batch_id, n_rows)
-            return "quarantine"
-        return "table"
+        return {"quarantine": self.quarantine.append(batch, batch_id)}
 
 
 def start_consumer(
@@ -70,7 +60,7 @@ def start_consumer(
     *,
     carry: Sequence[str] = (),
     quarantine: str | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
+    single_file_rows: int = SINGLE_FILE_ROWS,
     report: BatchReporter = log_batch,
 ) -> StreamJob:
     """Parse a stream of messages and land one row for each, readable or not, exactly once.
@@ -80,11 +70,11 @@ def start_consumer(
     """
     spark = messages.sparkSession
     events = decode_events(messages, carry=carry)
-    table = BatchTable(spark, settings.output, events.schema, rows_per_file)
+    table = BatchTable(spark, settings.output, events.schema, single_file_rows)
     aside = None
     if quarantine:
         claim_output(spark, replace(settings, output=quarantine))
-        aside = BatchTable(spark, quarantine, events.schema, rows_per_file)
+        aside = BatchTable(spark, quarantine, events.schema, single_file_rows)
     return StreamJob(start_batches(events, BatchLander(table, aside, report), settings), table.read)
 
 
@@ -95,7 +85,7 @@ def consume_from_positions(
 
     Returns the table. Calling this again with the same settings lands only what is new by then.
     """
-    unread = with_consumed_flag(messages, batches).where(~F.col("is_consumed"))
+    unread = unconsumed(messages, batches)
     job = start_consumer(unread, replace(settings, interval_seconds=None), carry=MESSAGE_ADDRESS)
     try:
         table = job.wait()

@@ -61,7 +61,7 @@ class ProgressRecorder(StreamingQueryListener):
             "write_ms": progress.durationMs["addBatch"],
         }
         row = self._session.createDataFrame(pa.Table.from_pylist([record]), self._schema)
-        self._table.append(row, progress.batchId, n_rows=1)
+        self._table.append(row, progress.batchId)
 
     def onQueryTerminated(self, event) -> None:
         if event.runId == self._run_id:

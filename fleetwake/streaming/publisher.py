@@ -25,8 +25,7 @@ def start_publisher(
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             valid, invalid = split_events(batch)
-            n_rejected = invalid.count()
-            rejects.append(invalid, batch_id, n_rejected)
+            n_rejected = rejects.append(invalid, batch_id)
             sent = send_events(valid, topic, delivery_id=f"{stream_id}-{batch_id}")
         report(batch_id, {topic.name: sent.n_published, "rejected": n_rejected})
 

@@ -60,10 +60,11 @@ def start_validating_consumer(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            counts = batch.agg(*(F.count_if(belongs[name]).alias(name) for name in tables)).first()
-            for name, table in tables.items():
-                table.append(batch.where(belongs[name]), batch_id, counts[name])
-        report(batch_id, counts.asDict())
+            counts = {
+                name: table.append(batch.where(belongs[name]), batch_id)
+                for name, table in tables.items()
+            }
+        report(batch_id, counts)
 
     def read() -> DataFrame:
         valid, dead = (
@@ -105,10 +106,10 @@ def start_late_event_router(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            n_punctual, n_other = batch.agg(F.count_if(is_punctual), F.count_if(~is_punctual)).first()
+            n_rows = batch.count()
             on_time.append(batch.where(is_punctual), batch_id)
-            aside.append(batch.where(~is_punctual), batch_id, n_other)
-        report(batch_id, {"on_time": n_punctual, "aside": n_other})
+            n_other = aside.append(batch.where(~is_punctual), batch_id)
+        report(batch_id, {"on_time": n_rows - n_other, "aside": n_other})
 
     def read() -> DataFrame:
         return on_time.read().unionByName(aside.read().select(*routed.columns))

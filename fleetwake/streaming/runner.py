@@ -4,11 +4,13 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetwake.sources.folders import Folder
+from fleetwake.sources.topics import Topic
 from fleetwake.sources.workspace import work_folder
 
 DEFAULT_INTERVAL_SECONDS = 5.0
@@ -30,11 +32,13 @@ class StreamSettings:
     """Where a stream writes and saves its progress, and how often it looks for new input.
 
     With ``interval_seconds=None`` it reads what is there at the start and then stops by itself.
+    Input that is deleted after it was planned is passed over, unless ``fail_on_data_loss`` is set.
     """
 
     output: str
     progress: str
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS
+    fail_on_data_loss: bool = False
 
     @classmethod
     def catch_up(cls, spark: SparkSession, work_dir: str | None = None) -> "StreamSettings":
@@ -64,6 +68,13 @@ class StreamJob:
         return self.read()
 
 
+def subscribe(
+    spark: SparkSession, topic: Topic, settings: StreamSettings, max_per_batch: int | None = None
+) -> DataFrame:
+    """A topic's messages as the stream for a job with the given settings."""
+    return topic.stream(spark, settings.fail_on_data_loss, max_per_batch)
+
+
 def claim_output(spark: SparkSession, settings: StreamSettings) -> str:
     """Tie the output folder to the progress folder, and return the id that they share.
 
@@ -97,8 +108,15 @@ def start_batches(
     stream: DataFrame, handle: BatchHandler, settings: StreamSettings, output_mode: str = "append"
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handle``. A batch is replayed unless ``handle`` returns."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return start_writer(stream.sparkSession, writer, settings)
+    spark = stream.sparkSession
+
+    def check_and_handle(batch: DataFrame, batch_id: int) -> None:
+        if settings.fail_on_data_loss:
+            _require_planned_files(spark, settings.progress, batch_id)
+        handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(check_and_handle)
+    return start_writer(spark, writer, settings)
 
 
 def query_name(spark: SparkSession, settings: StreamSettings) -> str:
@@ -106,6 +124,22 @@ def query_name(spark: SparkSession, settings: StreamSettings) -> str:
     return f"fleetwake_{claim_output(spark, settings)}"
 
 
+def _require_planned_files(spark: SparkSession, progress: str, batch_id: int) -> None:
+    """Raise if a file that the batch planned is gone. Spark's file source would only warn."""
+    sources = Folder(spark, progress) / "sources"
+    logs = [
+        sources / source / f"{batch_id}{suffix}"
+        for source in sources.names()
+        for suffix in ("", ".compact")
+    ]
+    entries = spark.read.schema("path string, batchId long").json(
+        [log.path for log in logs if log.is_file()]
+    )
+    for planned in entries.where(entries.batchId == batch_id).toLocalIterator():
+        if not Folder(spark, unquote(planned.path)).is_file():
+            raise FileNotFoundError(f"batch {batch_id} has lost its input {planned.path}")
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Set the options that the user has not. A query keeps those it was started with."""

@@ -71,10 +71,17 @@ def frame(spark, name, rows):
     return spark.createDataFrame(_arrow_table(name, rows), _schema(name))
 
 
+def write_table(file, name, rows):
+    """Writes one file, which appears only when whole so that a running stream can watch for it."""
+    hidden = Path(file).with_name(f".{Path(file).name}.partial")
+    pq.write_table(_arrow_table(name, rows), hidden)
+    hidden.rename(file)
+
+
 def write_tables(folder, **tables):
     """Writes every input table as one file, empty unless given, and returns the folder."""
     for name in TABLE_SCHEMAS:
-        pq.write_table(_arrow_table(name, tables.get(name, [])), table_path(folder, name))
+        write_table(table_path(folder, name), name, tables.get(name, []))
     return str(folder)
 
 
@@ -84,5 +91,5 @@ def add_files(folder, **tables):
         table = Path(table_path(folder, name))
         table.mkdir(parents=True, exist_ok=True)
         file = table / f"arrival-{len(list(table.iterdir()))}.parquet"
-        pq.write_table(_arrow_table(name, tables.get(name, [])), file)
+        write_table(file, name, tables.get(name, []))
     return str(folder)

@@ -32,8 +32,10 @@ BATCH_JOBS = {
     "narrowing_loss": checks.float_narrowing_loss,
     "published_events": publish.publish_location_events,
     "hourly_failures": deliveries.delivery_failures_by_hour,
+    "outages": deliveries.delivery_outages,
     "delivery_states": deliveries.trace_event_delivery,
     "republished_events": deliveries.retry_failed_deliveries,
+    "decoded_messages": payloads.decode_topic_messages,
     "payload_statuses": payloads.classify_payloads,
     "salvaged_events": payloads.salvage_rejected_payloads,
     "field_usage": payloads.payload_schema_drift,
@@ -41,6 +43,7 @@ BATCH_JOBS = {
     "hourly_traffic": health.partition_traffic,
     "key_faults": health.message_key_audit,
     "arrival_disorder": health.out_of_order_events,
+    "clock_offsets": health.device_clock_offsets,
     "hourly_lag": progress.consumer_lag,
     "hourly_files": exports.backfill_hourly_files,
     "latest_by_key": exports.topic_snapshot_by_key,
@@ -48,6 +51,7 @@ BATCH_JOBS = {
     "merged_events": maintenance.merge_topic_into_store,
     "repaired_batches": maintenance.repair_lost_and_doubled_batches,
     "tier_summary": maintenance.expire_old_locations,
+    "batch_files": audits.list_batch_files,
     "batch_statuses": audits.audit_batch_files,
     "id_statuses": audits.reconcile_topic_and_store,
     "column_profile": quality.stored_column_profile,
