@@ -71,7 +71,8 @@ def _produce(args: argparse.Namespace) -> None:
     """Make synthetic events and publish them."""
     spark = build_session(args.master)
     if args.data:
-        print(serve_requests(read_table(spark, args.data, "produce_requests"), _topic(args), args.seed))
+        requests = read_table(spark, args.data, "produce_requests")
+        print(serve_requests(requests, _topic(args), args.seed))
     else:
         print(produce(spark, _topic(args), args.num_messages, args.seed))
 
@@ -239,7 +240,7 @@ def _add_consume_options(parser: argparse.ArgumentParser) -> None:
     add("--max-per-batch", type=_positive_int, metavar="N", help="Kafka messages, or folder files")
     add("--fail-on-data-loss", action="store_true", help="stop if planned input has been deleted")
     add("--with-offsets", action="store_true", help="store partition and offset with each event")
-    add("--quarantine", help="folder for batches that cannot be written; without it they stop the job")
+    add("--quarantine", help="folder for batches that cannot be written, instead of stopping")
     add("--record-batches", metavar="FOLDER", help="keep each batch's rows and duration here")
     add("--data", help="folder that holds geofences, delivery_reports or consumer_batches")
     add("--take-over", action="store_true", help="skip what consumer_batches records as committed")

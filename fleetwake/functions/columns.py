@@ -22,7 +22,8 @@ def computed_once(**columns: Column) -> Column:
     Spark pushes a filter below a projection by copying the projected expressions into it, once
     for every use. That is ruinous for parsing or hashing, and this prevents it.
     """
-    return F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    fields = (value.alias(name) for name, value in columns.items())
+    return F.inline_outer(F.array(F.struct(*fields)))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

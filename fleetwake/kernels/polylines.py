@@ -7,14 +7,16 @@ import pyarrow as pa
 
 
 def segment_distance(x, y, head_x, head_y, tail_x, tail_y) -> np.ndarray:
-    """The distance from each point to its segment, or to its head if head and tail coincide."""
-    dx, dy = tail_x - head_x, tail_y - head_y
-    length_squared = dx * dx + dy * dy
-    along = (x - head_x) * dx + (y - head_y) * dy
-    share = np.divide(along, length_squared, out=np.zeros_like(along), where=length_squared > 0)
-    share = np.clip(share, 0.0, 1.0)
-    off_x, off_y = x - head_x - share * dx, y - head_y - share * dy
-    return np.sqrt(off_x * off_x + off_y * off_y)
+    """The distance from each point to its segment, or to its head if head and tail coincide.
+
+    It goes by the cross product, which is exact for nearby 32-bit coordinates, so that points
+    which are equally far also come out equal.
+    """
+    dx, dy, px, py = tail_x - head_x, tail_y - head_y, x - head_x, y - head_y
+    length_squared, along, across = dx * dx + dy * dy, px * dx + py * dy, px * dy - py * dx
+    squared = np.where(along <= 0, px**2 + py**2, (x - tail_x) ** 2 + (y - tail_y) ** 2)
+    is_beside = (along > 0) & (along < length_squared)
+    return np.sqrt(np.divide(across**2, length_squared, out=squared, where=is_beside))
 
 
 def douglas_peucker(x: np.ndarray, y: np.ndarray, kept: np.ndarray, tolerance: float) -> np.ndarray:
@@ -37,7 +39,9 @@ def douglas_peucker(x: np.ndarray, y: np.ndarray, kept: np.ndarray, tolerance: f
     return kept
 
 
-def simplify_batches(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
+def simplify_batches(
+    batches: Iterator[pa.RecordBatch], tolerance: float
+) -> Iterator[pa.RecordBatch]:
     """Filter sorted points to those kept. Flags ``opens`` and ``closes`` delimit the lines.
 
     A line that runs past the end of a batch waits for its remaining points.

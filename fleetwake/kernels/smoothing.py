@@ -24,7 +24,7 @@ VELOCITY_ERROR = 0.7
 UNKNOWN_VELOCITY_ERROR = 10.0
 # How fast a vehicle typically drifts off its reported course, in m/s².
 COURSE_DRIFT = 0.02
-# A vehicle can move at twice its reported speed plus this, but no faster than the top speed, in m/s.
+# A vehicle can move at twice its reported speed plus the allowance, up to the top speed, in m/s.
 SPEED_ALLOWANCE = 10.0
 TOP_SPEED = 85.0
 # Two fixes this many metres apart always agree.
@@ -87,7 +87,7 @@ def _to_vectors(rows: pa.RecordBatch, track_columns: list[str], radius: float) -
 
 
 def _pairs(fixes: _Fixes, max_gap: float) -> Iterator[tuple[slice, slice, np.ndarray, np.ndarray]]:
-    """For each distance in rows: the earlier and later fixes, their gap and if they are neighbours."""
+    """For each distance in rows: the earlier and later fixes, their gap, and which are related."""
     for offset in range(1, NEIGHBOURS + 1):
         early, late = slice(None, -offset), slice(offset, None)
         seconds = (fixes.micros[late] - fixes.micros[early]) / 1e6

@@ -1 +1 @@
-"""Building blocks from DataFrame to DataFrame. They know nothing of tables or folders."""
+"""Building blocks from DataFrame to DataFrame. They know nothing of the input tables."""

@@ -48,7 +48,8 @@ def with_membership(
     def probes(rows: DataFrame) -> DataFrame:
         return prepare(rows).withColumn("block", block)
 
-    joined = lookup_join(source, bloom_filter.drop("n_blocks"), ["block"], "left", spread_by, probes)
+    blocks = bloom_filter.drop("n_blocks")
+    joined = lookup_join(source, blocks, ["block"], "left", spread_by, probes)
     all_set = all_of(F.col(word).bitwiseAND(mask) == mask for word, mask in _masks(column).items())
     return joined.withColumn("is_member", F.coalesce(all_set, F.lit(False))).drop("block", *_WORDS)
 

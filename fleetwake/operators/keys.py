@@ -1,10 +1,22 @@
-"""Counts rows of several tables side by side."""
+"""Two ways of matching tables by key that the plain join does not offer."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.functions.columns import all_of
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on equal keys, where null equals null, and keep the left side's key columns."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    same = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
+    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+
 
 def tally(key: str, *tables: DataFrame) -> DataFrame:
     """For each non-null key, how often each of the tables' other columns is true.

@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.columns import or_zero
 from fleetwake.kernels.polylines import simplify_batches
 from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.sources.workspace import materialize
@@ -96,9 +95,12 @@ def _split(points: DataFrame, part: list[str], tolerance: float) -> DataFrame:
 
 def _distance() -> Column:
     """``segment_distance`` with the same operations in the same order, so that ties agree."""
-    x, y, head_x, head_y = F.col("x"), F.col("y"), F.col("head_x"), F.col("head_y")
-    dx, dy = F.col("tail_x") - head_x, F.col("tail_y") - head_y
-    share = or_zero(F.try_divide((x - head_x) * dx + (y - head_y) * dy, dx * dx + dy * dy))
-    share = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
-    off_x, off_y = x - head_x - share * dx, y - head_y - share * dy
-    return F.sqrt(off_x * off_x + off_y * off_y)
+    dx, dy = (F.col(f"tail_{axis}") - F.col(f"head_{axis}") for axis in "xy")
+    px, py = (F.col(axis) - F.col(f"head_{axis}") for axis in "xy")
+    qx, qy = (F.col(axis) - F.col(f"tail_{axis}") for axis in "xy")
+    length_squared, along, across = dx * dx + dy * dy, px * dx + py * dy, px * dy - py * dx
+    return F.sqrt(
+        F.when(along <= 0, px * px + py * py)
+        .when(along >= length_squared, qx * qx + qy * qy)
+        .otherwise(across * across / length_squared)
+    )

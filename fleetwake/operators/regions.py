@@ -38,7 +38,7 @@ def label_regions(cells: DataFrame, tile_sides: Sequence[int] = TILE_SIDES) -> D
 
     labels = passes[0].select("cell", F.col("merged").alias("label"))
     for later in passes[1:]:
-        renamed = later.where(F.col("label") != F.col("merged")).select("label", "merged").distinct()
+        renamed = later.where(F.col("label") != F.col("merged")).drop("cell").distinct()
         labels = labels.join(renamed, "label", "left").select(
             "cell", F.coalesce("merged", "label").alias("label")
         )

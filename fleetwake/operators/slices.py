@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetwake.functions.columns import ColumnOrName, all_of, as_column, or_zero
+from fleetwake.functions.columns import ColumnOrName, as_column, or_zero
+from fleetwake.operators.keys import join_null_safe
 from fleetwake.session import parallelism
 
 SLICE = "_slice"
@@ -32,15 +33,6 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on equal keys, where null equals null, and keep the left side's key columns."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    same = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
-
-
 def with_rank_among(
     rows: DataFrame, name: str, value: ColumnOrName, bounds: str, max_bounds: int
 ) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from fleetwake.functions.clock import interval, slot_number
 
 
-def to_spans(rows: DataFrame, key: str, time: str, gap_seconds: int, *measures: Column) -> DataFrame:
+def to_spans(
+    rows: DataFrame, key: str, time: str, gap_seconds: int, *measures: Column
+) -> DataFrame:
     """Reduce rows to spans ``(key, first_time, last_time, measures)``.
 
     No gap inside a slot of ``gap_seconds`` can be longer than that, so each slot is one span.

@@ -45,17 +45,15 @@ def cell_moves(stored: DataFrame) -> DataFrame:
 def move_edges(moves: DataFrame) -> DataFrame:
     """One edge per source and target, with ``n_moves`` and their lower median as its ``cost``."""
     ends = ["source", "target"]
-    return (
-        rank_values(moves, ends, "micros")
-        .groupBy(*ends)
-        .agg(F.sum("n_rows").alias("n_moves"), *values_at("micros", {"cost": lower_median_position}))
-    )
+    cost = values_at("micros", {"cost": lower_median_position})
+    ranked = rank_values(moves, ends, "micros")
+    return ranked.groupBy(*ends).agg(F.sum("n_rows").alias("n_moves"), *cost)
 
 
 def busiest_cells(edges: DataFrame) -> DataFrame:
     """In each whole-degree square, the ``cell`` that most moves leave; on ties the smallest."""
     departures = edges.groupBy("source").agg(F.sum("n_moves").alias("n_moves"))
-    square = (floor_div(index, CELLS_PER_DEGREE) for index in (GRID.row("source"), GRID.column("source")))
+    square = (floor_div(index("source"), CELLS_PER_DEGREE) for index in (GRID.row, GRID.column))
     busiest = F.min(F.struct(-F.col("n_moves"), "source"))["source"]
     return departures.groupBy(*square).agg(busiest.alias("cell")).select("cell")
 

@@ -1,10 +1,13 @@
 """Ranks devices by how unusual their clocks, gaps, positions and values are.
 
-Each symptom is a share of a device's rows or legs. Its normal rate is learnt from the fleet, and
-a device scores the log-likelihood ratio of its own rate against that one, summed over the
-symptoms. One bad row in one therefore scores low, and thirty in a hundred score high.
+Each symptom is a share of a device's rows or legs. Two things are learnt from the fleet: its
+normal rate, and how strongly it comes in bunches, as late uploads do. A device scores the
+log-likelihood ratio of its own rate against the normal one, with bunched rows counting for less,
+summed over the symptoms. One bad row in one therefore scores low, and thirty in a hundred high.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +25,11 @@ from fleetwake.sources.workspace import cut_lineage
 STALE_SECONDS = 3_000
 # A gap of this length, short of a pause between trips, suggests that reports were dropped.
 DROPOUT_SECONDS = 180
-# Devices differ a little by nature, so rows beyond this many add no further certainty.
+# Rows beyond this many add no certainty, so that a chatty device does not define what is normal.
 MAX_EVIDENCE = 200
-# Devices that score more than this on a symptom are left out when its normal rate is refitted.
-OUTLIER_SCORE = 10.0
+# Normal is learnt without the devices above this percentile among those with enough rows.
+NORMAL_PERCENTILE = 0.97
+MIN_ROWS_FOR_PERCENTILE = 10
 
 # Each symptom, and the count of which it is a share.
 SYMPTOMS = {
@@ -64,43 +68,61 @@ def symptom_shares(stored: DataFrame) -> DataFrame:
 
 
 def _shares(rows: DataFrame, count: str, **symptoms: Column) -> DataFrame:
-    return rows.groupBy("device_id").agg(
-        F.count("*").alias(count),
-        *((F.count_if(has) / F.count("*")).alias(f"{name}_share") for name, has in symptoms.items()),
-    )
+    n_rows = F.count("*")
+    shares = ((F.count_if(has) / n_rows).alias(f"{name}_share") for name, has in symptoms.items())
+    return rows.groupBy("device_id").agg(n_rows.alias(count), *shares)
+
+
+@dataclass(frozen=True)
+class Norm:
+    """A symptom's usual rate, and the correlation between two rows of one device."""
+
+    rate: float
+    bunching: float
 
 
 def _evidence(symptom: str) -> Column:
     return F.least(SYMPTOMS[symptom], F.lit(MAX_EVIDENCE))
 
 
-def _surprise(symptom: str, normal: float) -> Column:
-    """The log-likelihood ratio of a device's rate if that is above the normal one, else 0."""
-    share = F.col(f"{symptom}_share")
-    divergence = share * F.log(share / normal) + or_zero((1 - share) * F.log((1 - share) / (1 - normal)))
-    return F.when(share > normal, _evidence(symptom) * divergence).otherwise(0.0)
+def learn_norms(shares: DataFrame) -> dict[str, Norm]:
+    """Each symptom's norm by the method of moments, leaving out the devices that show it most."""
 
+    def ceiling(symptom: str) -> Column:
+        share = F.when(_evidence(symptom) >= MIN_ROWS_FOR_PERCENTILE, F.col(f"{symptom}_share"))
+        return F.coalesce(F.percentile_approx(share, NORMAL_PERCENTILE), F.lit(1.0))
 
-def normal_rates(shares: DataFrame) -> dict[str, float]:
-    """The fleet's rate of each symptom, fitted once on all devices and again without outliers."""
+    def moments(symptom: str, highest: float) -> Column:
+        share = F.col(f"{symptom}_share")
+        rows = F.when(share <= highest, _evidence(symptom))
+        cases = rows * share
+        terms = (rows, cases, rows * (rows - 1), cases * (cases - 1))
+        return F.array(*(or_zero(F.sum(term)) for term in terms))
 
-    def fit(weights: dict[str, Column]) -> dict[str, float]:
-        # Half a case either way keeps a rate strictly between 0 and 1.
-        rates = (
-            ((or_zero(F.sum(w * F.col(f"{name}_share"))) + 0.5) / (or_zero(F.sum(w)) + 1)).alias(name)
-            for name, w in weights.items()
-        )
-        return shares.agg(*rates).first().asDict()
+    ceilings = shares.agg(*map(ceiling, SYMPTOMS)).first()
+    sums = shares.agg(*map(moments, SYMPTOMS, ceilings)).first()
+    norms = {}
+    for symptom, (rows, cases, row_pairs, case_pairs) in zip(SYMPTOMS, sums):
+        # Half a case either way keeps the rate strictly between 0 and 1.
+        rate = (cases + 0.5) / (rows + 1)
+        covariance = case_pairs / max(row_pairs, 1) - rate**2
+        norms[symptom] = Norm(rate, min(max(covariance / (rate * (1 - rate)), 0.0), 1.0))
+    return norms
 
-    rough = fit({name: _evidence(name) for name in SYMPTOMS})
-    is_usual = {name: _surprise(name, rough[name]) <= OUTLIER_SCORE for name in SYMPTOMS}
-    return fit({name: F.when(is_usual[name], _evidence(name)) for name in SYMPTOMS})
+
+def _surprise(symptom: str, norm: Norm) -> Column:
+    """The log-likelihood ratio of a device's rate if that is above the normal one, else 0."""
+    share, rows = F.col(f"{symptom}_share"), _evidence(symptom)
+    rest = 1 - share
+    divergence = share * F.log(share / norm.rate) + or_zero(rest * F.log(rest / (1 - norm.rate)))
+    independent_rows = rows / (1 + (rows - 1) * norm.bunching)
+    return F.when(share > norm.rate, independent_rows * divergence).otherwise(0.0)
 
 
 def fault_scores(stored: DataFrame) -> DataFrame:
     """Each device's ``fault_rank`` (1 is the worst), ``score``, ``main_symptom`` and shares."""
     shares = cut_lineage(symptom_shares(stored))
-    surprises = {name: _surprise(name, rate) for name, rate in normal_rates(shares).items()}
+    surprises = {name: _surprise(name, norm) for name, norm in learn_norms(shares).items()}
     # Fixing the decimals keeps equal devices tied, whatever order the rates were summed in.
     score = F.round(sum(F.col(name) for name in SYMPTOMS), 6)
     worst = F.greatest(

@@ -50,7 +50,7 @@ def _features() -> Column:
 
 
 def predicted_durations(stored: DataFrame, first_date: date = FIRST_PREDICTED_DATE) -> DataFrame:
-    """Learn from the trips before ``first_date``, and predict each trip that starts from then on."""
+    """Learn from the trips before ``first_date``, and predict those that start from then on."""
     trips = cut_lineage(device_trips(stored, vehicle_type=F.col("vehicle_type"))).withColumns(
         {"actual_seconds": seconds_between("start_time", "end_time"), "features": _features()}
     )

@@ -27,13 +27,14 @@ def device_days(stored: DataFrame) -> DataFrame:
     """
     speed = F.when(F.col("speed").between(0, MAX_PLAUSIBLE_KMH), F.col("speed").cast("double"))
     pace = F.when(speed >= MOVING_KMH, F.log(speed))
+    votes = (F.count_if(F.col("vehicle_type") == name) for name in CLASSES)
     days = (
         with_event_time(stored.where(F.isnotnull("device_id")))
         .where(F.isnotnull("event_time"))
         .groupBy("device_id", date_of("event_time").alias("event_date"))
         .agg(
             F.count("*").alias("n_rows"),
-            F.array(*(F.count_if(F.col("vehicle_type") == name) for name in CLASSES)).alias("votes"),
+            F.array(*votes).alias("votes"),
             F.percentile_approx(pace, [0.1, 0.25, 0.5, 0.75, 0.9], 1_000).alias("paces"),
             F.avg((speed < MOVING_KMH).cast("int")).alias("still_share"),
             F.avg((~F.hour("event_time").between(6, 20)).cast("int")).alias("night_share"),

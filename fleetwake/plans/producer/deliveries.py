@@ -9,7 +9,7 @@ from fleetwake.functions.clock import epoch_micros, hour_start, slot_number, slo
 from fleetwake.functions.rules import is_valid
 from fleetwake.operators.codec import header, key_text
 from fleetwake.operators.joins import lookup_join
-from fleetwake.operators.tally import tally
+from fleetwake.operators.keys import tally
 from fleetwake.plans.producer.publish import PublishReport, read_published, send_events
 from fleetwake.schema import EVENT_FIELDS
 from fleetwake.sources.parquet import RowCounter
@@ -30,9 +30,8 @@ def hourly_failures(reports: DataFrame) -> DataFrame:
     """Failed deliveries by hour and error, and how many of their events never got through."""
     distinct = reports.distinct().withColumn("hour_start", hour_start("reported_at"))
     totals = distinct.groupBy("hour_start").agg(F.count("*").alias("n_reports"))
-    delivered = (
-        reports.where(F.isnull("error")).select("event_id", F.lit(True).alias("delivered")).distinct()
-    )
+    delivered_ids = reports.where(F.isnull("error")).select("event_id").distinct()
+    delivered = delivered_ids.withColumn("delivered", F.lit(True))
     return (
         distinct.where(F.isnotnull("error"))
         .groupBy("hour_start", "error", "event_id")
@@ -118,7 +117,9 @@ def republish_owed(
     """
     owed = cut_lineage(owed_ids(reports))
     valid = events.where(is_valid())
-    due = cut_lineage(lookup_join(valid, owed, ["id"], "inner", EVENT_FIELDS, lambda rows: rows.distinct()))
+    due = cut_lineage(
+        lookup_join(valid, owed, ["id"], "inner", EVENT_FIELDS, lambda rows: rows.distinct())
+    )
     missing = RowCounter(owed.join(due.select("id").distinct(), "id", "anti"))
     unmatched.replace(missing.rows)
     report = send_events(due, topic, headers=["n_failures", "last_error"])

@@ -1,6 +1,7 @@
 -- Runs of five-minute slots in which a quarter of deliveries failed, with three failures or more.
 WITH slots AS (
-    SELECT time_bucket(INTERVAL 5 MINUTE, reported_at) AS slot, count(*) AS n, count(error) AS failed
+    SELECT time_bucket(INTERVAL 5 MINUTE, reported_at) AS slot, count(*) AS n,
+           count(error) AS failed
     FROM (SELECT DISTINCT * FROM delivery_reports)
     GROUP BY slot
     HAVING 4 * failed >= n

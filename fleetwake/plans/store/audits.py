@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.operators.codec import decode_events
-from fleetwake.operators.tally import tally
+from fleetwake.operators.keys import tally
 from fleetwake.plans.topic.progress import with_consumed_flag
 from fleetwake.sources.landed import batch_file_name
 from fleetwake.sources.tables import read_table
@@ -46,7 +46,9 @@ def id_statuses(messages: DataFrame, stored: DataFrame, batches: DataFrame) -> D
     events = decode_events(with_consumed_flag(messages, batches), ["id"], carry=["is_consumed"])
     counts = tally(
         "id",
-        events.select("id", F.lit(True).alias("n_messages"), F.col("is_consumed").alias("n_consumed")),
+        events.select(
+            "id", F.lit(True).alias("n_messages"), F.col("is_consumed").alias("n_consumed")
+        ),
         stored.select("id", F.lit(True).alias("n_stored")),
     )
     n_messages, n_consumed, n_stored = F.col("n_messages"), F.col("n_consumed"), F.col("n_stored")

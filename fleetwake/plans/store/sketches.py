@@ -38,7 +38,8 @@ def active_devices(sketches: DataFrame) -> DataFrame:
     by_date = Window.orderBy(F.unix_date("written_date"))
 
     def since(first_day: int) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg("devices").over(by_date.rangeBetween(first_day, 0)))
+        period = by_date.rangeBetween(first_day, Window.currentRow)
+        return F.hll_sketch_estimate(F.hll_union_agg("devices").over(period))
 
     return sketches.select(
         "written_date",

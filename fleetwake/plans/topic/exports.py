@@ -70,6 +70,6 @@ def backfill_hourly_files(
 def topic_snapshot_by_key(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Export the current state of every key to ``<work_dir>/snapshot``, replacing the last export."""
+    """Export the state of every key to ``<work_dir>/snapshot``, replacing the last export."""
     snapshot = latest_by_key(read_table(spark, data_dir, "topic_messages"))
     return export_parquet(snapshot, f"{work_folder(spark, work_dir)}/snapshot")

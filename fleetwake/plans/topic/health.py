@@ -49,7 +49,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 def hourly_traffic(messages: DataFrame) -> DataFrame:
     """Messages, bytes, the largest burst and the share of the hour, per partition and hour."""
     size = or_zero(F.octet_length("key")).cast("long") + or_zero(F.octet_length("value"))
-    bursts = messages.groupBy("partition", slot_number("timestamp", BURST_SECONDS).alias("slot")).agg(
+    slot = slot_number("timestamp", BURST_SECONDS).alias("slot")
+    bursts = messages.groupBy("partition", slot).agg(
         F.count("*").alias("n_messages"),
         F.sum(size).alias("n_bytes"),
         F.max(size).alias("max_bytes"),
@@ -66,7 +67,7 @@ def hourly_traffic(messages: DataFrame) -> DataFrame:
 
 
 def key_faults(messages: DataFrame) -> DataFrame:
-    """One row per message and fault: no key, a key other than the id, or a key in two partitions."""
+    """One row per message and fault: no key, a key other than the id, or a key that is split."""
     split_keys = (
         messages.where(F.isnotnull("key"))
         .groupBy("key")
@@ -90,7 +91,8 @@ def arrival_disorder(messages: DataFrame) -> DataFrame:
     arrivals = materialize(
         timed_events(messages, ["device_id"])
         .where(F.isnotnull("device_id") & has_credible_clock())
-        .select("device_id", F.struct("message_time", *MESSAGE_ADDRESS).alias("arrival"), "event_time")
+        .withColumn("arrival", F.struct("message_time", *MESSAGE_ADDRESS))
+        .select("device_id", "arrival", "event_time")
     )
     slices = KeySlices.fit(arrivals, ["device_id"], "arrival")
     is_behind = F.col("event_time") < F.col("latest")
@@ -107,7 +109,10 @@ def arrival_disorder(messages: DataFrame) -> DataFrame:
 
 
 def clock_offsets(messages: DataFrame) -> DataFrame:
-    """Per device and message date, how many seconds its clock runs ahead, or behind if negative."""
+    """Per device and message date, how many seconds its clock runs ahead, or behind if negative.
+
+    A device that delivers nearly all of a day's events late looks just like a slow clock.
+    """
     group = ["device_id", "message_date"]
     leads = materialize(
         timed_events(messages, ["device_id"])

@@ -103,9 +103,8 @@ def _backlog_changes(messages: DataFrame, commits: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("n_messages"), F.min("timestamp").alias("oldest"))
     arrival = ("arrived", "n_messages", F.lit(None))
     departure = (F.greatest("arrived", "passed"), -F.col("n_messages"), "oldest")
-    return cohorts.select(
-        "partition", F.stack(F.lit(2), *arrival, *departure).alias("hour", "change", "oldest_leaving")
-    )
+    changes = F.stack(F.lit(2), *arrival, *departure).alias("hour", "change", "oldest_leaving")
+    return cohorts.select("partition", changes)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

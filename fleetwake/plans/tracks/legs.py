@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from fleetwake.functions.clock import date_of, micros_between, slot_number, slot_start
 from fleetwake.functions.columns import or_zero
 from fleetwake.functions.geo import wrap_longitude
-from fleetwake.plans.tracks.fixes import MAX_GAP_SECONDS, MAX_PLAUSIBLE_KMH, device_legs, is_unbroken
+from fleetwake.plans.tracks.fixes import (
+    MAX_GAP_SECONDS,
+    MAX_PLAUSIBLE_KMH,
+    device_legs,
+    is_unbroken,
+)
 from fleetwake.sources.tables import read_table
 
 # A shorter leg may be receiver noise, however fast it seems.

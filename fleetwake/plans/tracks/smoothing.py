@@ -35,10 +35,11 @@ def smoothed_fixes(stored: DataFrame) -> DataFrame:
         .sortWithinPartitions(*track, "event_time")
         .withColumn("micros", epoch_micros("event_time"))
     )
-    smoothed = in_order.mapInArrow(
-        partial(smooth_batches, track_columns=track, radius=EARTH_RADIUS_M, max_gap=MAX_GAP_SECONDS),
-        f"{in_order.schema.toDDL()}, {_SMOOTHED[0]} double, {_SMOOTHED[1]} double, is_stray boolean",
+    smooth = partial(
+        smooth_batches, track_columns=track, radius=EARTH_RADIUS_M, max_gap=MAX_GAP_SECONDS
     )
+    added = "smoothed_latitude double, smoothed_longitude double, is_stray boolean"
+    smoothed = in_order.mapInArrow(smooth, f"{in_order.schema.toDDL()}, {added}")
     return smoothed.where(~F.col("is_margin")).select(
         "device_id",
         "event_time",

@@ -50,7 +50,7 @@ def device_trips(stored: DataFrame, **details: Column) -> DataFrame:
 
 
 def trip_fixes(stored: DataFrame) -> DataFrame:
-    """The fixes of all trips, with ``trip_no`` and whether each ``opens`` or ``closes`` its trip."""
+    """The fixes of all trips, with ``trip_no`` and whether each ``opens`` or ``closes`` it."""
     fixes, slices = device_tracks(stored)
     time, opens, closes = F.col("event_time"), F.col("opens"), F.col("closes")
     flagged = (

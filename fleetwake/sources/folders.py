@@ -4,8 +4,9 @@ Output is written to a hidden staging folder and then renamed, so readers see al
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -33,25 +34,28 @@ class Folder:
         return file_system.isFile(path)
 
     def names(self, prefix: str = "") -> list[str]:
-        """The sorted names of the entries that start with ``prefix``; none if there is no folder."""
+        """The sorted names that start with the glob ``prefix``; none if there is no folder."""
         file_system, path = self._locate()
         if not file_system.exists(path):
             return []
-        name_filter = self._hadoop_class("GlobFilter")(f"{prefix}*")
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path, name_filter))
+        entries = file_system.listStatus(path, self._hadoop_class("GlobFilter")(f"{prefix}*"))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def is_empty(self) -> bool:
         """Whether the folder is absent or has no entries."""
         file_system, path = self._locate()
         return not (file_system.exists(path) and file_system.listStatusIterator(path).hasNext())
 
-    def holds(self, other: str) -> bool:
-        """Whether ``other`` is this path or lies below it."""
-        outer, inner = (
-            f"{file_system.makeQualified(path).toString()}/"
-            for file_system, path in (self._locate(), Folder(self.spark, other)._locate())
-        )
-        return inner.startswith(outer)
+    def parent(self) -> "Folder":
+        """The folder that this one lies in."""
+        file_system, path = self._locate()
+        return Folder(self.spark, file_system.makeQualified(path).getParent().toString())
+
+    def holds_any(self, uris: Iterable[str]) -> bool:
+        """Whether any of the URIs, as ``DataFrame.inputFiles`` gives them, is at or below this."""
+        file_system, path = self._locate()
+        own = _comparable(file_system.makeQualified(path).toUri().toString())
+        return any(_comparable(uri).startswith(own) for uri in uris)
 
     def touch(self) -> None:
         """Make an empty file at this path, with any missing parents, unless there is one."""
@@ -60,26 +64,25 @@ class Folder:
 
     def publish_as(self, target: "Folder") -> bool:
         """Rename this folder to ``target``. If that folder exists, leave it and return False."""
-        file_system, source = self._locate()
-        _, destination = target._locate()
+        file_system, destination = target._locate()
         if file_system.isDirectory(destination):
             return False
+        self._move_to(target)
+        return True
+
+    def publish_over(self, target: "Folder", set_aside: "Folder") -> None:
+        """Rename this file or folder to ``target``. What was there is kept as ``set_aside``."""
+        file_system, destination = target._locate()
+        if file_system.exists(destination):
+            target._move_to(set_aside)
+        self._move_to(target)
+
+    def _move_to(self, target: "Folder") -> None:
+        file_system, source = self._locate()
+        _, destination = target._locate()
         file_system.mkdirs(destination.getParent())
         if not file_system.rename(source, destination):
             raise OSError(f"could not rename {self.path} to {target.path}")
-        return True
-
-    def publish_file(self, name: str, target: "Folder", new_name: str) -> None:
-        """Move one file into ``target`` in a single step, in place of any file of that name."""
-        rename = self._hadoop_class("Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        file_system, source = (self / name)._locate()
-        _, destination = (target / new_name)._locate()
-        context = self._hadoop_class("FileContext").getFileContext(
-            file_system.getUri(), file_system.getConf()
-        )
-        context.rename(source, destination, options)
 
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
@@ -90,3 +93,8 @@ class Folder:
         finally:
             file_system, path = hidden._locate()
             file_system.delete(path, True)
+
+
+def _comparable(uri: str) -> str:
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"

@@ -1,7 +1,7 @@
 """Snappy Parquet in and out."""
 
+import uuid
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,31 +47,42 @@ def write_parquet(
 
 
 def export_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows in Spark's overwrite mode and return them read back.
+    """Write the rows in place of whatever is at the path, and return them read back.
 
-    A target that holds any of the input files is refused.
+    The old content stays until the new is complete, and is then kept in ``<path>.replaced``. A
+    path that holds any of the input files is refused.
     """
     spark = rows.sparkSession
     target = Folder(spark, path)
-    input_folders = {unquote(file).rpartition("/")[0] for file in rows.inputFiles()}
-    if target.is_file() or any(target.holds(folder) for folder in input_folders):
-        raise ValueError(f"{path} is a file or holds the input, and cannot take the export")
-    write_parquet(rows, path, mode="overwrite")
+    if target.holds_any(rows.inputFiles()):
+        raise ValueError(f"{path} holds the input, and cannot take the export")
+    with target.parent().staging() as staged:
+        write_parquet(rows, staged.path)
+        staged.publish_over(target, _place_for_replaced(target))
     return read_parquet(spark, rows.schema, [path])
 
 
 def write_named_files(rows: DataFrame, path: str) -> None:
-    """Write the rows of each ``file_name`` as one file of that name, which appears when whole."""
+    """Write the rows of each ``file_name`` as one file of that name, which appears when whole.
+
+    An earlier file of that name is kept in ``<path>.replaced``.
+    """
     spark = rows.sparkSession
     output = Folder(spark, path)
+    replaced = _place_for_replaced(output)
     with output.staging() as staged:
         writer = rows.repartition(parallelism(spark), "file_name").write
         writer.option("maxRecordsPerFile", 0).parquet(
             staged.path, partitionBy="file_name", compression="snappy"
         )
         for folder in staged.names("file_name="):
+            name = folder.removeprefix("file_name=")
             (part,) = (staged / folder).names("part-")
-            (staged / folder).publish_file(part, output, folder.removeprefix("file_name="))
+            (staged / folder / part).publish_over(output / name, replaced / name)
+
+
+def _place_for_replaced(output: Folder) -> Folder:
+    return Folder(output.spark, f"{output.path}.replaced/{uuid.uuid4().hex}")
 
 
 class RowCounter:

@@ -103,7 +103,7 @@ class FolderTopic:
     def stream(
         self, spark: SparkSession, fail_on_data_loss: bool = False, max_per_batch: int | None = None
     ) -> DataFrame:
-        """The messages as a stream, oldest file first, at most ``max_per_batch`` files at a time."""
+        """The messages as a stream, oldest first, at most ``max_per_batch`` files at a time."""
         options = {"recursiveFileLookup": True, "ignoreMissingFiles": not fail_on_data_loss}
         if max_per_batch:
             options["maxFilesPerTrigger"] = max_per_batch

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from fleetwake.operators.keys import join_null_safe
 from fleetwake.sources.folders import Folder
 from fleetwake.sources.parquet import read_parquet, write_parquet
 
@@ -37,9 +38,8 @@ class UpsertTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the given batch."""
         live = self._live_folders(before)
-        changes = self._read_changes(live)
-        latest = self._latest(changes) if len(live) > 1 else changes
-        return latest.where(~F.col("_deleted")).select(*self._schema.names)
+        current = self._apply(self._read_folders(live[1:]), self._read_folders(live[:1]))
+        return current.select(*self._schema.names)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert rows with distinct keys, each in place of any stored row with its key."""
@@ -67,8 +67,8 @@ class UpsertTable:
         live = self._live_folders(batch_id)
         kind = "snapshot" if len(live) >= self._snapshot_every else "changes"
         if kind == "snapshot":
-            rows = self._latest(rows.unionByName(self._read_changes(live)))
-            rows = rows.where(~F.col("_deleted"))
+            since_last = rows.unionByName(self._read_folders(live[1:]))
+            rows = self._apply(since_last, self._read_folders(live[:1]))
         # A replayed batch is written too: Spark saves a query's state only as the batch is read.
         with self._folder.staging() as staged:
             write_parquet(rows, staged.path)
@@ -82,12 +82,15 @@ class UpsertTable:
                 live = [name] if kind == "snapshot" else [*live, name]
         return live
 
-    def _read_changes(self, names: Sequence[str]) -> DataFrame:
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
         schema = StructType([*self._schema, *_BOOKKEEPING])
         paths = [(self._folder / name).path for name in names]
         return read_parquet(self._folder.spark, schema, paths)
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
+    def _apply(self, changes: DataFrame, base: DataFrame) -> DataFrame:
+        """The base with the changes made. Only the changes are ranked, as the base may be large."""
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_batch_id"))
         ranked = changes.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age")
+        latest = ranked.where(F.col("_age") == 1).drop("_age")
+        untouched = join_null_safe(base, changes.select(*self._keys), self._keys, "anti")
+        return untouched.unionByName(latest).where(~F.col("_deleted"))

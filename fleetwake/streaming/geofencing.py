@@ -69,12 +69,14 @@ class TransitionTracker:
 
     def _with_context(self, new_fixes: DataFrame, known_days: DataFrame) -> DataFrame:
         """The new fixes among enough old ones. ``is_checked`` if a fix's predecessor is there."""
-        falls_inside = F.col("event_time").between(F.col("first.event_time"), F.col("last.event_time"))
-        reopened = known_days.join(new_fixes, _DAY_KEY).where(falls_inside).select(_DAY_KEY).distinct()
+        start, end = F.col("first.event_time"), F.col("last.event_time")
+        late = known_days.join(new_fixes, _DAY_KEY).where(F.col("event_time").between(start, end))
+        reopened = late.select(*_DAY_KEY).distinct()
         dates = reopened.agg(F.collect_set("event_date")).first()[0]
         whole_days = self._fixes.read(dates).join(reopened, _DAY_KEY, "semi")
 
-        checked = known_days.select(*_DAY_KEY, "first.*").unionByName(new_fixes).unionByName(whole_days)
+        day_starts = known_days.select(*_DAY_KEY, "first.*")
+        checked = day_starts.unionByName(new_fixes).unionByName(whole_days)
         unchecked = known_days.select(*_DAY_KEY, "last.*")
         return (
             checked.withColumn("is_checked", F.lit(True))

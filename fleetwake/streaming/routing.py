@@ -97,7 +97,7 @@ def route_by_delay(messages: DataFrame) -> DataFrame:
 def start_late_event_router(
     messages: DataFrame, settings: StreamSettings, report: BatchReporter = log_batch
 ) -> StreamJob:
-    """Land punctual events in ``<output>/on_time`` by event date, the rest in ``<output>/aside``."""
+    """Land punctual events in ``<output>/on_time`` by date, and the rest in ``<output>/aside``."""
     spark = messages.sparkSession
     routed = route_by_delay(messages)
     on_time = DatedTable(spark, f"{settings.output}/on_time", routed.schema, "event_date")

@@ -13,7 +13,7 @@ from fleetwake.functions.clock import MICROS_PER_SECOND, epoch_micros
 from fleetwake.functions.rules import usable_speed
 from fleetwake.operators.arrivals import timed_events
 from fleetwake.operators.codec import decode_events
-from fleetwake.operators.slices import join_null_safe
+from fleetwake.operators.keys import join_null_safe
 from fleetwake.operators.spans import merge_spans, to_spans
 from fleetwake.sources.topics import stream_messages
 from fleetwake.sources.upserts import UpsertTable
@@ -45,7 +45,8 @@ def start_device_sessions(
     events = (
         timed_events(messages, ["device_id", "speed"])
         .where(F.isnotnull("device_id") & F.isnotnull("event_time"))
-        .select("device_id", "event_time", F.lit(1).alias("n_events"), usable_speed().alias("max_speed"))
+        .withColumns({"n_events": F.lit(1), "max_speed": usable_speed()})
+        .select("device_id", "event_time", "n_events", "max_speed")
     )
     return StreamJob(start_batches(events, update, settings), table.read)
 
@@ -74,7 +75,8 @@ def start_silence_alerts(
             newly_due = stored.where(~F.col("is_alert") & is_due)
             devices = spans.select("device_id").union(newly_due.select("device_id")).distinct()
             old = join_null_safe(stored, devices, ["device_id"], "semi")
-            periods = merge_spans(old.select(*spans.columns).union(spans), "device_id", silence_seconds)
+            known = old.select(*spans.columns).union(spans)
+            periods = merge_spans(known, "device_id", silence_seconds)
             new = periods.withColumns({"heard_again": next_start, "is_alert": is_due})
             table.exchange(old, new, batch_id)
 

@@ -12,13 +12,15 @@ def test_distances_across_meridian_pole_and_globe(spark):
         (12.0, 20.0, -12.0, -160.0),
         (5.0, 5.0, 5.0, 5.0),
     ]
-    rows = spark.createDataFrame([*pairs, (None, 0.0, 1.0, 1.0)], "a double, b double, c double, d double")
+    unknown = (None, 0.0, 1.0, 1.0)
+    rows = spark.createDataFrame([*pairs, unknown], "a double, b double, c double, d double")
     found = [row[0] for row in rows.select(geo.great_circle_m("a", "b", "c", "d")).collect()]
     assert found[:-1] == pytest.approx([metres_between(pair[:2], pair[2:]) for pair in pairs])
     assert found[-1] is None
 
 
 def test_cells_and_tiles_at_their_edges(spark):
-    rows = spark.createDataFrame([(85.05, -180.0), (-0.001, 0.0), (-85.05, 180.0)], "y double, x double")
+    places = [(85.05, -180.0), (-0.001, 0.0), (-85.05, 180.0)]
+    rows = spark.createDataFrame(places, "y double, x double")
     placed = rows.select(geo.grid_cell("y"), geo.tile_x("x", 4), geo.tile_y("y", 4))
     assert [tuple(row) for row in placed.collect()] == [(8505, 0, 0), (-1, 8, 8), (-8505, 15, 15)]

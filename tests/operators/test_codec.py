@@ -36,7 +36,8 @@ PAYLOADS = [
     ('{"speed": 1, "id": {"k": tru}, "z": 1}', None, None),
     ('{"id": "a", "speed": "x", "pad": "' + '\\"' * 100_000 + '"}', "a", None),
     (b'{"id": "v\xe9lo"}', "v�lo", None),
-    *((value, None, None) for value in (None, "", " ", "null", "{}", "ping", '"a"', '[{"id": "a"}]')),
+    ('[{"id": "a"}]', None, None),
+    *((value, None, None) for value in (None, "", " ", "null", "{}", "ping", '"a"')),
 ]
 
 
@@ -59,7 +60,10 @@ def test_a_payload_cut_off_anywhere_gives_only_nulls(spark):
 
 
 EVENTS = st.fixed_dictionaries(
-    {name: st.none() | (st.floats() if name in NUMBER_FIELDS else st.text()) for name in EVENT_FIELDS}
+    {
+        name: st.none() | (st.floats() if name in NUMBER_FIELDS else st.text())
+        for name in EVENT_FIELDS
+    }
 )
 
 
@@ -70,7 +74,10 @@ def test_decoding_undoes_encoding(spark, events):
     exact = [tuple(fields[name] for name in EVENT_FIELDS) for fields in events]
     assert_same_rows(decode_events(messages, number_type=PRODUCED_NUMBER), exact)
     with np.errstate(over="ignore"):
-        narrowed = [[float(np.float32(v)) if isinstance(v, float) else v for v in row] for row in exact]
+        narrowed = [
+            [float(np.float32(value)) if isinstance(value, float) else value for value in row]
+            for row in exact
+        ]
     assert_same_rows(decode_events(messages), narrowed)
 
 

@@ -6,6 +6,7 @@ import math
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from fleetwake.operators import paths, regions
@@ -13,11 +14,12 @@ from fleetwake.operators.polylines import simplify_lines
 from fleetwake.operators.proximity import find_contacts
 from fleetwake.operators.zones import ZoneIndex
 from tests.support.compare import assert_same_rows
-from tests.support.geometry import kept_indexes, metres_between
+from tests.support.geometry import kept_indexes, metres_between, squared_distance_to_segment
 from tests.support.session import session_settings
 from tests.support.tables import at, frame, zone
 
 STEPS = [step for step in itertools.product((-1, 0, 1), repeat=2) if any(step)]
+CIRCLE = [(9 * math.cos(i % 200 / 32), 9 * math.sin(i % 200 / 32)) for i in range(201)]
 
 
 def contains(corners, y, x):
@@ -34,8 +36,8 @@ def contains(corners, y, x):
 def test_zones_follow_the_even_odd_rule_with_edges_included(spark):
     rng = random.Random(5)
     rings = [[(rng.randint(-n, n), rng.randint(-n, n)) for _ in range(7)] for n in (2, 9, 9, 40)]
-    star = [(8 + 3 * (i % 2), i * math.tau / 400) for i in range(400)]
-    rings.append([(int(r * math.sin(a) * 64) / 64, int(r * math.cos(a) * 64) / 64) for r, a in star])
+    star = [(512 + 192 * (i % 2), i * math.tau / 400) for i in range(400)]
+    rings.append([(int(r * math.sin(a)) / 64, int(r * math.cos(a)) / 64) for r, a in star])
     places = [(y / 2, x / 2) for y in range(-24, 25) for x in range(-24, 25)]
     index = ZoneIndex.build(frame(spark, "geofences", itertools.starmap(zone, enumerate(rings))))
     found = index.locate(spark.createDataFrame(places, "latitude float, longitude float"))
@@ -45,7 +47,8 @@ def test_zones_follow_the_even_odd_rule_with_edges_included(spark):
 
 def test_contacts_at_the_poles_the_meridian_and_elsewhere(spark):
     rng = random.Random(6)
-    areas = [(0, 0, 0.002), (60, 180, 0.004), (89.999, 0, 180), (-89.99, 179, 12), (-89.996, 0, 180)]
+    areas = [(0, 0, 0.002), (60, 180, 0.004)]
+    areas += [(89.999, 0, 180), (-89.99, 179, 12), (-89.996, 0, 180)]
     fixes = {}
     for latitude, longitude, spread in areas * 130:
         north = min(90.0, latitude + rng.uniform(-0.002, 0.002))
@@ -64,7 +67,8 @@ def test_contacts_at_the_poles_the_meridian_and_elsewhere(spark):
     ]
     found = find_contacts(rows, 100, 30, bundle_rows=2, lane_pairs=100)
     assert len(expected) > 500
-    assert_same_rows(found.selectExpr("device_id", "other_device_id", "other_micros - micros"), expected)
+    waits = found.selectExpr("device_id", "other_device_id", "other_micros - micros")
+    assert_same_rows(waits, expected)
 
 
 @pytest.mark.parametrize("tile_sides", [regions.TILE_SIDES, (4, 16)])
@@ -110,27 +114,42 @@ def test_least_costs_whatever_the_tiles(spark, side, margin):
     assert_same_rows(found, list(best.items()))
 
 
+def line_points(spark, lines):
+    return spark.createDataFrame(
+        [
+            (name, i * i, *point, i == 0, i == len(line) - 1)
+            for name, line in lines.items()
+            for i, point in enumerate(line)
+        ],
+        "line string, step long, x double, y double, opens boolean, closes boolean",
+    )
+
+
 @pytest.mark.parametrize("max_task_points", [10_000, 60])
 def test_lines_simplify_alike_in_one_task_or_split_by_spark(spark, max_task_points):
     rng = random.Random(9)
-    walk = [[float(at) for at in itertools.accumulate(rng.choices((-1, 0, 1), k=400))] for _ in "xy"]
+    walk = [list(itertools.accumulate(rng.choices((-1.0, 0.0, 1.0), k=400))) for _ in "xy"]
     lines = {
         "walk with ties": list(zip(*walk)),
-        "loop": [(9 * math.cos(i % 200 / 32), 9 * math.sin(i % 200 / 32)) for i in range(201)],
+        "loop": np.float32(CIRCLE).tolist(),
         "straight": [(float(i), 0.0) for i in range(150)],
         "there and back": [(float(70 - abs(70 - i)), 0.0) for i in range(130)],
         "parked": [(3.0, 3.0)] * 100,
         "pair": [(0.0, 0.0), (1.0, 1.0)],
     }
-    points = spark.createDataFrame(
-        [
-            (name, i * i, *point, i == 0, i == len(line) - 1)
-            for name, line in lines.items()
-            for i, point in enumerate(line)
-        ],
-        "line string, step long, x double, y double, opens boolean, closes boolean",
-    )
     expected = [(name, i * i) for name, line in lines.items() for i in kept_indexes(line, 1.0)]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
-        kept = simplify_lines(points, ["line"], 1.0, max_task_points)
+        kept = simplify_lines(line_points(spark, lines), ["line"], 1.0, max_task_points)
         assert_same_rows(kept.select("line", "step"), expected)
+
+
+def test_spark_and_numpy_agree_where_distances_differ_in_the_last_bit(spark):
+    points = line_points(spark, {"loop": CIRCLE})
+    in_one_task, split = (
+        sorted(math.isqrt(row.step) for row in simplify_lines(points, ["line"], 1.0, n).collect())
+        for n in (10_000, 20)
+    )
+    assert in_one_task == split and len(split) == len(kept_indexes(CIRCLE, 1.0))
+    for head, tail in itertools.pairwise(split):
+        ends = CIRCLE[head], CIRCLE[tail]
+        assert all(squared_distance_to_segment(point, *ends) <= 1 for point in CIRCLE[head:tail])

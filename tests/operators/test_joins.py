@@ -38,7 +38,8 @@ def test_ranges_of_any_length_may_overlap(spark):
     spans = [(0, 1), (63, 65), (5, 5), (9, 2), (0, 64), (60, 2**40), (-top, top), (2**62, top)]
     positions = [-1, 0, 1, 5, 63, 64, 65, 2**40 - 1, 2**40, top - 1, top]
     ranges = spark.createDataFrame([(1, *span) for span in spans], "key int, start long, end long")
-    points = spark.createDataFrame([(k, at) for at in positions for k in (1, 2)], "key int, at long")
+    keyed = [(key, at) for at in positions for key in (1, 2)]
+    points = spark.createDataFrame(keyed, "key int, at long")
     joined = range_join(points, ranges, ["key"], "at", "start", "end")
     expected = [(1, at, *span) for at in positions for span in spans if span[0] <= at < span[1]]
     assert_same_rows(joined, expected)

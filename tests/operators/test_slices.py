@@ -33,7 +33,11 @@ def slices(rows):
 
 
 def for_each_row(compute):
-    return [(key, i, *compute(values, i)) for key, values in VALUES.items() for i in range(len(values))]
+    return [
+        (key, step, *compute(values, step))
+        for key, values in VALUES.items()
+        for step in range(len(values))
+    ]
 
 
 def test_previous_row(rows, slices):
@@ -59,8 +63,9 @@ def test_running_sum(rows, slices):
 @pytest.mark.parametrize("n_rows", [2, 25])
 def test_margins_reach_across_any_number_of_slices(rows, slices, n_rows):
     own = F.when(~F.col("is_margin"), F.col("step"))
-    summaries = slices.label_with_margin(rows, n_rows).groupBy("key", SLICE)
-    for key, _, steps, first, last in summaries.agg(F.collect_list("step"), F.min(own), F.max(own)).collect():
+    in_slices = slices.label_with_margin(rows, n_rows).groupBy("key", SLICE)
+    summaries = in_slices.agg(F.collect_list("step"), F.min(own), F.max(own))
+    for key, _, steps, first, last in summaries.collect():
         wanted = range(max(0, first - n_rows), min(len(VALUES[key]), last + n_rows + 1))
         assert sorted(steps) == list(wanted)
 

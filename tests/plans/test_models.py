@@ -15,19 +15,8 @@ from tests.support.geometry import on_sphere
 from tests.support.tables import at, frame, stored_row
 
 ANY_TABLES = pytest.mark.parametrize("tables", ["large_sample_dir", "awkward_dir", "empty_dir"])
-TIMED_ROWS = f"(SELECT *, {load_sql('event_time')} AS event_time FROM stored_locations)"
-DEVICE_DAYS = f"""
-    SELECT device_id, event_date, sum(n)::BIGINT AS n_rows,
-           first(vehicle_type ORDER BY n DESC, vehicle_type)
-               FILTER (vehicle_type IN {VEHICLE_TYPES}) AS label
-    FROM (SELECT device_id, event_time::DATE AS event_date, vehicle_type, count(*) AS n
-          FROM {TIMED_ROWS} WHERE device_id IS NOT NULL GROUP BY ALL)
-    GROUP BY ALL
-"""
-DURATIONS = f"""
-    SELECT *, (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS actual_seconds
-    FROM ({load_sql("device_trips")})
-"""
+DEVICE_DAYS = load_sql("device_days")
+DURATIONS = load_sql("trip_durations")
 
 
 def scalar(sql, data_dir):
@@ -46,7 +35,8 @@ def assert_well_clustered(places):
 
     def best_cost(members):
         total = weights[members] @ points[members]
-        return weights[members] @ ((points[members] - total / np.linalg.norm(total)) ** 2).sum(axis=1)
+        centre = total / np.linalg.norm(total)
+        return weights[members] @ ((points[members] - centre) ** 2).sum(axis=1)
 
     cost = weights @ chords**2
     assert cost <= best_cost(clusters >= 0) / 4 + 1e-20
@@ -57,10 +47,7 @@ def assert_well_clustered(places):
 def test_standstill_clusters(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     clusters = standstills.cluster_standstill_positions(spark, data_dir)
-    sql = f"""
-        SELECT latitude, longitude, count(*) AS n_rows FROM stored_locations
-        WHERE {load_sql("has_position")} AND isfinite(speed) AND speed >= 0 AND speed < 1 GROUP BY ALL
-    """
+    sql = load_sql("standstill_places")
     if assert_matches_sql(clusters.select(clusters.columns[:3]), sql, data_dir):
         assert_well_clustered(clusters.collect())
 
@@ -75,7 +62,8 @@ def test_standstill_clusters(spark, request, tables):
 )
 def test_standstill_clusters_of_few_or_tightly_packed_places(spark, places):
     rows = [stored_row(latitude=y, longitude=x, speed=0.0) for y, x in places]
-    assert_well_clustered(standstills.standstill_clusters(frame(spark, "stored_locations", rows)).collect())
+    clusters = standstills.standstill_clusters(frame(spark, "stored_locations", rows))
+    assert_well_clustered(clusters.collect())
 
 
 @ANY_TABLES
@@ -93,7 +81,9 @@ def test_types_beat_the_commonest_label_without_seeing_labels(spark, large_sampl
     blind = vehicle_type.predicted_types(stored.withColumn("vehicle_type", hidden))
     assert_same_rows(blind.drop("label"), as_tuples(days.drop("label").toArrow()))
 
-    past = f"SELECT mode(label) FROM ({DEVICE_DAYS}) WHERE event_date < '2025-03-10' AND n_rows >= 10"
+    past = f"""
+        SELECT mode(label) FROM ({DEVICE_DAYS}) WHERE event_date < '2025-03-10' AND n_rows >= 10
+    """
     scored = days.where("label IS NOT NULL AND n_rows >= 10").toPandas()
     baseline = (scored["label"] == scalar(past, large_sample_dir)).mean()
     assert (scored["label"] == scored["predicted_type"]).mean() >= baseline + 0.2
@@ -110,11 +100,12 @@ def test_a_single_known_type_is_predicted_for_all(spark, name):
 def test_every_recent_trip_gets_a_duration(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     trips = trip_duration.predict_trip_duration(spark, data_dir)
-    timed = trips.where("predicted_seconds > 0 AND predicted_seconds < 1e9").drop("predicted_seconds")
+    timed = trips.where("predicted_seconds > 0 AND predicted_seconds < 1e9")
     sql = f"""
-        SELECT device_id, start_time, actual_seconds FROM ({DURATIONS}) WHERE start_time >= '2025-03-10'
+        SELECT device_id, start_time, actual_seconds FROM ({DURATIONS})
+        WHERE start_time >= '2025-03-10'
     """
-    assert_matches_sql(timed, sql, data_dir)
+    assert_matches_sql(timed.drop("predicted_seconds"), sql, data_dir)
 
 
 def test_durations_beat_the_median(spark, large_sample_dir):
@@ -135,12 +126,7 @@ def test_durations_from_little_or_no_history(spark, earlier):
 def test_every_hour_gets_a_forecast(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     hours = volume.forecast_hourly_volume(spark, data_dir).where("forecast_rows BETWEEN 0 AND 1e9")
-    sql = f"""
-        SELECT range AS hour_start, count(event_time) AS actual_rows
-        FROM range(TIMESTAMP '2025-03-11', TIMESTAMP '2025-03-12', INTERVAL 1 HOUR)
-        LEFT JOIN {TIMED_ROWS} ON date_trunc('hour', event_time) = range GROUP BY range
-    """
-    assert_matches_sql(hours.drop("forecast_rows"), sql, data_dir)
+    assert_matches_sql(hours.drop("forecast_rows"), load_sql("hourly_volume"), data_dir)
 
 
 @pytest.mark.parametrize("day", [date(2025, 3, 11), date(2025, 3, 9)])
@@ -168,7 +154,8 @@ def test_faulty_devices_rank_above_healthy_ones_and_one_off_slips(spark):
     rows = [row for name, fault in faulty.items() for row in reports(name, fault=fault)]
     rows += [row for number in range(100) for row in reports(f"healthy-{number}")]
     rows += reports("chatty", 3000) + reports("one-off", 1, {"speed": None})
-    ranked = faults.fault_scores(frame(spark, "stored_locations", rows)).orderBy("fault_rank").collect()
+    scores = faults.fault_scores(frame(spark, "stored_locations", rows))
+    ranked = scores.orderBy("fault_rank").collect()
     assert [device.fault_rank for device in ranked] == list(range(1, 107))
     assert {(d.device_id, d.main_symptom) for d in ranked[:4]} == {(name, name) for name in faulty}
     assert ranked[4].device_id == "one-off" and ranked[5].score == 0

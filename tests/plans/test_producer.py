@@ -49,7 +49,9 @@ def test_unusual_requests(spark):
     assert [row.used_default for row in decided] == [n == 10 for n in cases.values()]
 
 
-@pytest.mark.parametrize("job", [publish.produce_requested_events, publish.generate_requested_events])
+@pytest.mark.parametrize(
+    "job", [publish.produce_requested_events, publish.generate_requested_events]
+)
 def test_each_accepted_request_gets_exactly_its_events(spark, awkward_dir, job):
     made = job(spark, awkward_dir).dropna().groupBy("request_id")
     counts = made.agg(
@@ -88,7 +90,8 @@ def test_a_failed_delivery_is_reported_and_fails_the_run(spark, caplog):
 
 def test_published_and_rejected_events_add_up(spark, awkward_dir, tmp_path):
     events = read_table(spark, awkward_dir, "location_events")
-    report = publish.publish_events(events, FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/rejected")
+    topic = FolderTopic(f"{tmp_path}/topic")
+    report = publish.publish_events(events, topic, f"{tmp_path}/rejected")
     rejected = spark.read.parquet(f"{tmp_path}/rejected").where("violations <> ''")
     assert report.n_rejected == rejected.count() > 0
     assert report.n_published == publish.encode_location_events(spark, awkward_dir).count()

@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 
 from fleetwake.plans.store import sketches
+from fleetwake.sources.tables import read_table
 from fleetwake.sqltext import load_sql
 from fleetwake.streaming.aggregates import approx_heavy_devices
-from tests.support.compare import as_tuples, run_sql
+from tests.support.compare import as_tuples, assert_same_rows, run_sql
+from tests.support.tables import frame, stored_row
 
 
 @pytest.fixture(params=["large_sample_dir", "awkward_dir", "empty_dir"])
@@ -23,26 +25,23 @@ def exact(sql, data_dir):
 
 
 def test_active_devices(spark, data_dir):
-    sql = """
-        SELECT day, count(*) FILTER (age = 0), count(DISTINCT device_id) FILTER (age = 0),
-               count(DISTINCT device_id) FILTER (age < 7), count(DISTINCT device_id)
-        FROM (SELECT *, day - written_at::DATE AS age
-              FROM (SELECT DISTINCT written_at::DATE AS day FROM stored_locations)
-              JOIN stored_locations ON written_at::DATE <= day)
-        GROUP BY day ORDER BY day
-    """
+    sql = load_sql("exact_active_devices")
     found = sorted(sketches.approx_active_devices(spark, data_dir).collect())
     for got, wanted in zip(found, exact(sql, data_dir), strict=True):
         assert got[:2] == wanted[:2]
         assert got[2:] == pytest.approx(wanted[2:], rel=0.03)
 
 
+def test_days_with_no_device_or_only_the_empty_id(spark):
+    devices = {0: None, 1: "", 8: None}
+    rows = [stored_row(day * 86_400, device_id=device) for day, device in devices.items()]
+    daily = sketches.daily_device_sketches(frame(spark, "stored_locations", rows))
+    estimates = sketches.active_devices(daily).drop("written_date", "n_rows")
+    assert_same_rows(estimates, [(0, 0, 0), (1, 1, 1), (0, 0, 1)])
+
+
 def test_speed_quantiles(spark, data_dir):
-    sql = f"""
-        SELECT vehicle_type, hour({load_sql("event_time")}) AS hour, list(speed ORDER BY speed)
-        FROM stored_locations WHERE hour IS NOT NULL AND isfinite(speed) AND speed >= 1 GROUP BY ALL
-    """
-    groups = {row[:2]: row[2] for row in exact(sql, data_dir)}
+    groups = {row[:2]: row[2] for row in exact(load_sql("moving_speeds"), data_dir)}
     found = {row[:2]: row[2:] for row in sketches.approx_speed_quantiles(spark, data_dir).collect()}
     assert found.keys() == groups.keys()
     for group, (n, *estimates) in found.items():
@@ -54,22 +53,21 @@ def test_speed_quantiles(spark, data_dir):
 
 
 def test_screening_misses_no_stored_id_and_flags_few_others(spark, data_dir, tmp_path):
-    stored = {row[0] for row in exact("SELECT id FROM stored_locations", data_dir)}
-    sql = f'SELECT partition, "offset", id FROM ({load_sql("message_events")}) WHERE id IS NOT NULL'
+    truth = exact(load_sql("exactly_screened_messages"), data_dir)
     found = as_tuples(sketches.approx_already_stored(spark, data_dir, str(tmp_path)).toArrow())
-    assert sorted(row[:3] for row in found) == sorted(exact(sql, data_dir))
-    answers = {row[2:] for row in found}
-    assert len(answers) == len(dict(answers))
-    assert all(maybe for name, maybe in answers if name in stored)
-    others = [maybe for name, maybe in answers if name not in stored]
+    assert sorted(row[:3] for row in found) == sorted(row[:3] for row in truth)
+    is_stored, answers = dict(row[2:] for row in truth), {row[2:] for row in found}
+    assert len(answers) == len(is_stored)
+    assert all(maybe for name, maybe in answers if is_stored[name])
+    others = [maybe for name, maybe in answers if not is_stored[name]]
     assert sum(others) <= max(3, 0.002 * len(others))
     saved_bytes = sum(file.stat().st_size for file in Path(tmp_path).rglob("*.parquet"))
-    assert saved_bytes < 4 * len(stored) + 5_000
+    n_ids = read_table(spark, data_dir, "stored_locations").select("id").distinct().count()
+    assert saved_bytes < 4 * n_ids + 5_000
 
 
 def test_heavy_devices(spark, data_dir):
-    sql = f"SELECT device_id, count(device_id) FROM ({load_sql('message_events')}) GROUP BY ALL"
-    counts = dict(exact(sql, data_dir))
+    counts = dict(exact(load_sql("device_message_counts"), data_dir))
     total = sum(counts.values())
     listed = approx_heavy_devices(spark, data_dir).collect()
     assert {name for name, n in counts.items() if n > 0.005 * total} <= {row[0] for row in listed}

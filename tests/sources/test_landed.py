@@ -18,8 +18,9 @@ def test_both_layouts_are_read_and_leftovers_are_not(spark, tmp_path):
     events = frame(spark, "stored_locations", [stored_row()]).select(*EVENT_FIELDS)
     BatchTable(spark, tmp_path, events.schema).append(events, 5)
     pq.write_table(events.toArrow(), tmp_path / "locations_20250309_023000_3.parquet")
-    (tmp_path / "locations_20250309_023005_4_temp").mkdir()
-    pq.write_table(events.toArrow(), tmp_path / "locations_20250309_023005_4_temp" / "part-0.parquet")
+    leftover = tmp_path / "locations_20250309_023005_4_temp"
+    leftover.mkdir()
+    pq.write_table(events.toArrow(), leftover / "part-0.parquet")
     landed = read_landed_events(spark, str(tmp_path)).orderBy("batch_id").collect()
     assert [(row.batch_id, row.id) for row in landed] == [(3, "event"), (5, "event")]
     assert landed[0].written_at == datetime(2025, 3, 9, 2, 30)

@@ -20,7 +20,8 @@ def data_files(folder):
 
 
 def failing_halfway(spark):
-    return spark.range(100, numPartitions=4).where(F.assert_true(F.col("id") < 90, "broken").isNull())
+    fails_late = F.assert_true(F.col("id") < 90, "broken").isNull()
+    return spark.range(100, numPartitions=4).where(fails_late)
 
 
 def test_a_batch_is_one_snappy_file_named_by_id_and_time(spark, tmp_path):
@@ -97,4 +98,7 @@ def test_an_export_replaces_the_last_one_but_never_its_input(spark, tmp_path):
     for holder in (target, str(tmp_path)):
         with pytest.raises(ValueError, match="holds the input"):
             export_parquet(exported, holder)
-    assert exported.count() == 2
+    with pytest.raises(Exception, match="broken"):
+        export_parquet(failing_halfway(spark), target)
+    assert spark.read.parquet(target).count() == 2
+    assert spark.read.parquet(f"{target}.replaced/*").count() == 9

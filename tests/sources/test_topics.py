@@ -11,7 +11,7 @@ from tests.support.tables import event, frame
 
 def test_an_address_names_brokers_or_a_folder():
     assert open_topic("kafka://a:1,b:2") == KafkaTopic("a:1,b:2", "locations")
-    assert open_topic("hdfs://host/messages", "other") == FolderTopic("hdfs://host/messages", "other")
+    assert open_topic("hdfs://host/topic", "other") == FolderTopic("hdfs://host/topic", "other")
 
 
 def test_kafka_is_read_from_the_start_and_past_lost_messages():

@@ -47,14 +47,16 @@ def test_a_running_consumer_lands_backlog_and_news_and_skips_empty_batches(inbox
     assert StreamSettings("output", "progress").interval_seconds == 5
     reported = {}
     inbox.add(message(0, event(id="a")), message(1, None))
-    job = start_consumer(inbox.stream(), replace(settings, interval_seconds=0.1), report=reported.__setitem__)
+    on_a_timer = replace(settings, interval_seconds=0.1)
+    job = start_consumer(inbox.stream(), on_a_timer, report=reported.__setitem__)
     job.query.processAllAvailable()
     assert job.query.isActive
     inbox.add()
     inbox.add(message(2, event(id="a")))
     assert_same_rows(ids_by_batch(job.stop()), [(0, "a"), (0, None), (2, "a")])
     assert reported == {0: {"table": 2}, 1: {"table": 0}, 2: {"table": 1}}
-    assert sorted(p.name for p in Path(settings.output).glob("[!_.]*")) == ["batch_id=0", "batch_id=2"]
+    visible = sorted(path.name for path in Path(settings.output).glob("[!_.]*"))
+    assert visible == ["batch_id=0", "batch_id=2"]
 
 
 def test_a_restart_carries_on_and_rewrites_nothing(three_batches, settings):
@@ -90,7 +92,9 @@ def test_a_crash_between_write_and_commit_lands_the_batch_once(three_batches, se
     assert_same_rows(ids_by_batch(table), THREE_BATCHES)
 
 
-def test_a_failed_batch_is_quarantined(spark, three_batches, settings, tmp_path, monkeypatch, caplog):
+def test_a_failed_batch_is_quarantined(
+    spark, three_batches, settings, tmp_path, monkeypatch, caplog
+):
     fail_writes(monkeypatch, lambda attempt: attempt == 0)
     quarantine = str(tmp_path / "quarantine")
     with caplog.at_level(logging.ERROR):
@@ -138,19 +142,25 @@ def test_a_crash_between_two_outputs_loses_and_repeats_nothing(inbox, settings,
     assert reported == {1: {"table": 1, "dead_letter": 1}}
     assert_same_rows(
         landed.select("offset", "destination", "key", "value"),
-        [(0, "table", None, None), (1, "table", None, None), (2, "dead_letter", b"key", b"\xff junk")],
+        [
+            (0, "table", None, None),
+            (1, "table", None, None),
+            (2, "dead_letter", b"key", b"\xff junk"),
+        ],
     )
 
 
-def test_every_batch_is_recorded_and_slow_ones_are_flagged(spark, three_batches, settings, tmp_path):
+def test_every_batch_is_recorded_and_slow_ones_flagged(spark, three_batches, settings, tmp_path):
+    folder = str(tmp_path / "batches")
     hurried = replace(settings, interval_seconds=0.001)
-    with ProgressRecorder(spark, hurried, str(tmp_path / "batches")) as recorder:
+    with ProgressRecorder(spark, hurried, folder) as recorder:
         start_consumer(three_batches.stream(), hurried).stop()
     report = recorder.report()
-    assert_same_rows(report.select("batch_id", "n_rows", "overran"), [(i, 1, True) for i in range(3)])
+    all_overran = [(batch_id, 1, True) for batch_id in range(3)]
+    assert_same_rows(report.select("batch_id", "n_rows", "overran"), all_overran)
     for batch in report.collect():
         assert 0 < batch.write_seconds <= batch.seconds == pytest.approx(1 / batch.rows_per_second)
-    patient = ProgressRecorder(spark, replace(settings, interval_seconds=600), str(tmp_path / "batches"))
+    patient = ProgressRecorder(spark, replace(settings, interval_seconds=600), folder)
     assert patient.report().where("overran").count() == 0
 
 

@@ -66,7 +66,8 @@ def awkward_tables(seed):
         "delivery_reports": _reports(rng, events, messages),
         "consumer_batches": _batches(rng, messages),
         "produce_requests": [
-            {"request_id": i, "received_at": at(i), "body": body} for i, body in enumerate(REQUEST_BODIES)
+            {"request_id": number, "received_at": at(number), "body": body}
+            for number, body in enumerate(REQUEST_BODIES)
         ],
         "producer_runs": _runs(rng),
         "geofences": _zones(rng),
@@ -111,7 +112,8 @@ def _stored(rng, events):
     for _, fields in rng.sample(events, len(events) * 9 // 10):
         batch_id = rng.choice([0, 1, 2, 4, 5, 7, 8, 99])
         for again in (0, 7) if batch_id == 4 else (0,):
-            rows.append(fields | {"batch_id": batch_id, "written_at": at(batch_id**3 * 1800 + again)})
+            written_at = at(batch_id**3 * 1800 + again)
+            rows.append(fields | {"batch_id": batch_id, "written_at": written_at})
     return rows
 
 
@@ -131,7 +133,8 @@ def _payload(rng, fields):
         *(json.dumps(fields | {"elevation": odd}) for odd in ("1.5", True, [1], {"m": 1})),
         json.dumps(fields | {"device_id": 7, "unit": {"id": 1}, "flags": [], "on": False}),
     ]
-    return rng.choice([None, text.encode().replace(b"car", b"v\xe9lo"), *map(str.encode, corrupted)])
+    not_utf8 = text.encode().replace(b"car", b"v\xe9lo")
+    return rng.choice([None, not_utf8, *map(str.encode, corrupted)])
 
 
 def _messages(rng, events):
@@ -216,13 +219,14 @@ def _runs(rng):
 
 def _zones(rng):
     """Random rings on the lattice, often self-crossing, beside huge ones and drafts."""
-    rings = [None, [], [(0, 0), (1, 1)], [(0, 0), (1, 1), (0, 0)], [(-1, -1), (1, None), (1, 1), (-1, 1)]]
+    rings = [None, [], [(0, 0), (1, 1)], [(0, 0), (1, 1), (0, 0)]]
+    rings += [[(-1, -1), (1, None), (1, 1), (-1, 1)]]
     rings += [[(-1, -1), None, (1, 0), (-1, 1)], [(0, 0), (0, 1), (0, 2)], [(0, 0)] * 4]
     rings += [[(-90, -180), (-90, 180), (90, 180), (90, -180)], [(-5, -5), (60, 10), (40, 30)]]
-    for latitude, longitude in TOWNS * 4:
+    for y, x in TOWNS * 4:
         size = rng.choice([2, 4, 20])
         corners = [
-            (latitude + rng.randint(-size, size) * STEP, longitude + rng.randint(-size, size) * STEP)
+            (y + rng.randint(-size, size) * STEP, x + rng.randint(-size, size) * STEP)
             for _ in range(rng.choice([3, 4, 12]))
         ]
         rings.append(corners + corners[: rng.choice([0, 1])])

@@ -37,7 +37,8 @@ def _is_same(left, right):
 
 def assert_same_rows(actual, expected):
     """``actual`` is a DataFrame, and ``expected`` a list of tuples in any order."""
-    actual, expected = sorted(as_tuples(actual.toArrow()), key=_sort_key), sorted(expected, key=_sort_key)
+    actual = sorted(as_tuples(actual.toArrow()), key=_sort_key)
+    expected = sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_is_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"

@@ -1,6 +1,7 @@
 """Plain, slow geometry to check the jobs against."""
 
 import math
+from fractions import Fraction
 
 
 def metres_between(a, b):
@@ -13,21 +14,22 @@ def on_sphere(latitude, longitude):
     return math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), math.sin(phi)
 
 
-def distance_to_segment(point, head, tail):
+def squared_distance_to_segment(point, head, tail):
     px, py, dx, dy = point[0] - head[0], point[1] - head[1], tail[0] - head[0], tail[1] - head[1]
     share = min(1, max(0, (px * dx + py * dy) / (dx * dx + dy * dy))) if dx or dy else 0
-    off_x, off_y = px - share * dx, py - share * dy
-    return math.sqrt(off_x * off_x + off_y * off_y)
+    return (px - share * dx) ** 2 + (py - share * dy) ** 2
 
 
-def kept_indexes(points, tolerance):
-    """The Douglas-Peucker rule, one segment at a time."""
+def kept_indexes(line, tolerance):
+    """The Douglas-Peucker rule, one segment at a time and in exact arithmetic."""
+    points = [(Fraction(x), Fraction(y)) for x, y in line]
     kept, segments = {0, len(points) - 1}, [(0, len(points) - 1)]
     while segments:
         head, tail = segments.pop()
-        distances = [distance_to_segment(p, points[head], points[tail]) for p in points[head + 1 : tail]]
-        if distances and max(distances) > tolerance:
-            split = head + 1 + distances.index(max(distances))
+        ends, inner = (points[head], points[tail]), points[head + 1 : tail]
+        squares = [squared_distance_to_segment(point, *ends) for point in inner]
+        if squares and max(squares) > Fraction(tolerance) ** 2:
+            split = head + 1 + squares.index(max(squares))
             kept.add(split)
             segments += [(head, split), (split, tail)]
     return sorted(kept)

@@ -54,7 +54,7 @@ def message(offset, value, seconds=0, **changes):
 
 
 def zone(zone_id, corners, speed_limit=None):
-    ring = corners and [corner and {"latitude": corner[0], "longitude": corner[1]} for corner in corners]
+    ring = corners and [yx and {"latitude": yx[0], "longitude": yx[1]} for yx in corners]
     return {"zone_id": zone_id, "zone_name": None, "speed_limit": speed_limit, "ring": ring}
 
 

@@ -11,12 +11,14 @@ def run(command):
 
 
 def test_produce_consume_gather_and_report(spark, tmp_path, capsys):
-    consume = f"consume --source {tmp_path}/topic --output {tmp_path}/out --progress {tmp_path}/p --once"
+    folders = f"--output {tmp_path}/out --progress {tmp_path}/p"
+    consume = f"consume --once --source {tmp_path}/topic {folders}"
     assert run(f"produce --to {tmp_path}/topic") == run(consume) == 0
     assert run(f"produce --to {tmp_path}/topic -n 5") == run(consume) == run(consume) == 0
     assert "published 5 messages" in capsys.readouterr().out
 
-    assert run(f"gather --source {tmp_path}/topic --output {tmp_path}/out --data {tmp_path}/data") == 0
+    gather = f"gather --source {tmp_path}/topic --output {tmp_path}/out --data {tmp_path}/data"
+    assert run(gather) == 0
     assert run(f"run list_batch_files --data {tmp_path}/data --save {tmp_path}/report") == 0
     report = spark.read.parquet(f"{tmp_path}/report").select("batch_id", "n_rows")
     assert dict(report.collect()) == {0: 10, 1: 5}
@@ -26,13 +28,15 @@ def test_produce_consume_gather_and_report(spark, tmp_path, capsys):
 def test_publish(spark, tmp_path, as_stream):
     write_tables(tmp_path, location_events=[event(), event(), event(speed=None)])
     pace = f"--progress {tmp_path}/p --once" if as_stream else ""
-    assert run(f"publish --data {tmp_path} --to {tmp_path}/topic --rejected {tmp_path}/bad {pace}") == 0
+    folders = f"--data {tmp_path} --to {tmp_path}/topic --rejected {tmp_path}/bad"
+    assert run(f"publish {folders} {pace}") == 0
     assert spark.read.parquet(f"{tmp_path}/topic/delivery-*").count() == 2
     assert spark.read.parquet(f"{tmp_path}/bad").count() == 1
 
 
 @pytest.mark.parametrize(
-    "options", ["--keep sessions", "--keep zones", "--keep confirmations", "--take-over --with-offsets"]
+    "options",
+    ["--keep sessions", "--keep zones", "--keep confirmations", "--take-over --with-offsets"],
 )
 def test_other_consumers(spark, awkward_dir, tmp_path, options):
     source = f"--source {awkward_dir}/topic_messages.parquet --data {awkward_dir}"
