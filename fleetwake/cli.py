@@ -4,6 +4,8 @@ import argparse
 import inspect
 import logging
 import os
+import signal
+import threading
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import replace
@@ -82,7 +84,7 @@ def _publish(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     if args.progress:
         events = stream_table(spark, args.data, "location_events")
-        start_publisher(events, _topic(args), _settings(args, args.rejected)).wait()
+        _follow(start_publisher(events, _topic(args), _settings(args, args.rejected)))
     else:
         events = read_table(spark, args.data, "location_events")
         print(publish_events(events, _topic(args), args.rejected))
@@ -102,8 +104,26 @@ def _consume(args: argparse.Namespace) -> None:
     with ExitStack() as recording:
         if args.record_batches:
             recording.enter_context(ProgressRecorder(spark, settings, args.record_batches))
-        _start_consumer(spark, messages, settings, args).wait()
-    print(f"{args.output} is up to date")
+        _follow(_start_consumer(spark, messages, settings, args))
+
+
+def _follow(job: StreamJob) -> None:
+    """Wait for a stream to end by itself, or stop it when the process is told to end."""
+    told_to_end = threading.Event()
+    handlers = {
+        number: signal.signal(number, lambda *_: told_to_end.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        while not job.query.awaitTermination(1):
+            if told_to_end.is_set():
+                job.query.stop()
+                print("stopped; the next start carries on from the last complete batch")
+                return
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+    print("caught up")
 
 
 def _start_consumer(

@@ -30,9 +30,11 @@ HEAVY_SHARE = 0.00375
 SKETCH_COUNTERS = 3_000
 
 
-def _start_upserts(changes: DataFrame, keys: Sequence[str], settings: StreamSettings) -> StreamJob:
+def _start_upserts(
+    kind: str, changes: DataFrame, keys: Sequence[str], settings: StreamSettings
+) -> StreamJob:
     table = UpsertTable(changes.sparkSession, settings.output, changes.schema, keys)
-    return StreamJob(start_batches(changes, table.upsert, settings, "update"), table.read)
+    return StreamJob(start_batches(kind, changes, table.upsert, settings, "update"), table.read)
 
 
 def start_latest_positions(messages: DataFrame, settings: StreamSettings) -> StreamJob:
@@ -46,7 +48,7 @@ def start_latest_positions(messages: DataFrame, settings: StreamSettings) -> Str
         .select("device_id", "newest.*")
         .select("device_id", "event_time", *POSITION_FIELDS)
     )
-    return _start_upserts(positions, ["device_id"], settings)
+    return _start_upserts("positions", positions, ["device_id"], settings)
 
 
 def start_window_activity(messages: DataFrame, settings: StreamSettings) -> StreamJob:
@@ -62,7 +64,7 @@ def start_window_activity(messages: DataFrame, settings: StreamSettings) -> Stre
         )
     )
     flat = activity.select(F.col("window.start").alias("window_start"), "*").drop("window")
-    return _start_upserts(flat, ["window_start", "vehicle_type"], settings)
+    return _start_upserts("activity", flat, ["window_start", "vehicle_type"], settings)
 
 
 def start_deduplicating_consumer(messages: DataFrame, settings: StreamSettings) -> StreamJob:
@@ -82,7 +84,8 @@ def start_deduplicating_consumer(messages: DataFrame, settings: StreamSettings)
         .drop("is_new")
     )
     table = BatchTable(messages.sparkSession, settings.output, new_events.schema)
-    return StreamJob(start_batches(new_events, BatchLander(table), settings, "update"), table.read)
+    query = start_batches("distinct-events", new_events, BatchLander(table), settings, "update")
+    return StreamJob(query, table.read)
 
 
 def start_heavy_devices(messages: DataFrame, settings: StreamSettings) -> StreamJob:
@@ -92,8 +95,9 @@ def start_heavy_devices(messages: DataFrame, settings: StreamSettings) -> Stream
         decode_events(messages, ["device_id"])
         .where(F.isnotnull("device_id"))
         .agg(F.expr(top).alias("top"), F.count("*").alias("n_total"))
+        .withColumn("scope", F.lit("topic"))
     )
-    job = _start_upserts(summary.withColumn("scope", F.lit("topic")), ["scope"], settings)
+    job = _start_upserts("heavy-devices", summary, ["scope"], settings)
 
     def read() -> DataFrame:
         estimates = job.read().select(F.inline("top").alias("device_id", "est_messages"), "n_total")

@@ -23,7 +23,7 @@ def start_archiver(messages: DataFrame, settings: StreamSettings) -> StreamJob:
         .partitionBy("message_date")
         .options(path=settings.output, compression="snappy")
     )
-    query = start_writer(spark, writer, settings)
+    query = start_writer("archive", spark, writer, settings)
     return StreamJob(query, lambda: spark.read.schema(dated.schema).parquet(settings.output))
 
 

@@ -56,7 +56,7 @@ def start_delivery_confirmation(
                 result.upsert(_confirm(open_acks, seen), batch_id)
 
     both = acks.unionByName(sent, allowMissingColumns=True)
-    return StreamJob(start_batches(both, update, settings), result.read)
+    return StreamJob(start_batches("confirmations", both, update, settings), result.read)
 
 
 def _confirm(acks: DataFrame, seen: DatedTable) -> DataFrame:

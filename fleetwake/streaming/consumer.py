@@ -1,6 +1,7 @@
 """The consumer: lands every message of a topic as a typed row in a Parquet table."""
 
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -19,6 +20,9 @@ logger = logging.getLogger(__name__)
 # Is told a batch's id and its number of rows per destination, once they are written.
 BatchReporter = Callable[[int, Mapping[str, int]], None]
 
+# How a write ends when its query is stopped, which says nothing against the batch or the table.
+_STOPPING = re.compile(r"SPARK_JOB_CANCELLED|Interrupted(IO)?Exception|ClosedByInterruptException")
+
 
 def log_batch(batch_id: int, counts: Mapping[str, int]) -> None:
     """Report a batch in the log."""
@@ -47,7 +51,9 @@ class BatchLander:
             return {"quarantine": batch.count()}
         try:
             return {"table": self.table.append(batch, batch_id)}
-        except Exception:
+        except Exception as error:
+            if _STOPPING.search(str(error)):
+                raise
             logger.exception("batch %d: writing to the table failed", batch_id)
             if not self.quarantine or self.table.has_batch(batch_id):
                 raise
@@ -75,7 +81,8 @@ def start_consumer(
     if quarantine:
         claim_output(spark, replace(settings, output=quarantine))
         aside = BatchTable(spark, quarantine, events.schema, single_file_rows)
-    return StreamJob(start_batches(events, BatchLander(table, aside, report), settings), table.read)
+    query = start_batches("events", events, BatchLander(table, aside, report), settings)
+    return StreamJob(query, table.read)
 
 
 def consume_from_positions(

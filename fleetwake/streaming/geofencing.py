@@ -115,7 +115,7 @@ def start_zone_transitions(
     """Keep every entry into and exit from a zone. The zones are read once, at the start."""
     tracker = TransitionTracker(geofences, settings.output)
     events = decode_events(messages, ["device_id", "timestamp", *POSITION])
-    return StreamJob(start_batches(events, tracker, settings), tracker.transitions.read)
+    return StreamJob(start_batches("zones", events, tracker, settings), tracker.transitions.read)
 
 
 def stream_zone_transitions(

@@ -29,7 +29,7 @@ def start_publisher(
             sent = send_events(valid, topic, delivery_id=f"{stream_id}-{batch_id}")
         report(batch_id, {topic.name: sent.n_published, "rejected": n_rejected})
 
-    return StreamJob(start_batches(events, publish, settings), rejects.read)
+    return StreamJob(start_batches("publishing", events, publish, settings), rejects.read)
 
 
 def publish_and_ingest_stream(

@@ -72,7 +72,7 @@ def start_validating_consumer(
         )
         return valid.unionByName(dead, allowMissingColumns=True)
 
-    return StreamJob(start_batches(judged, land, settings), read)
+    return StreamJob(start_batches("valid-events", judged, land, settings), read)
 
 
 def route_by_delay(messages: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def start_late_event_router(
     def read() -> DataFrame:
         return on_time.read().unionByName(aside.read().select(*routed.columns))
 
-    return StreamJob(start_batches(routed, land, settings), read)
+    return StreamJob(start_batches("punctual-events", routed, land, settings), read)
 
 
 def ingest_with_dead_letters(

@@ -17,7 +17,9 @@ DEFAULT_INTERVAL_SECONDS = 5.0
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# The prefixes of the empty files that mark whose folders these are.
 _OWNER = "_owner-"
+_KIND = "_kind-"
 # State that is never evicted belongs on disk, and should be saved as changes rather than whole.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -92,20 +94,29 @@ def claim_output(spark: SparkSession, settings: StreamSettings) -> str:
 
 
 def start_writer(
-    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
+    kind: str, spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
 ) -> StreamingQuery:
-    """Start a writer with the settings' progress folder and pace."""
+    """Start a writer at the settings' pace, unless their progress is that of another ``kind``."""
+    progress = Folder(spark, settings.progress)
+    for marker in progress.names(_KIND):
+        if marker != _KIND + kind:
+            raise ValueError(f"{progress.path} is for {marker.removeprefix(_KIND)}, not for {kind}")
+    writer = writer.queryName(query_name(spark, settings))
+    (progress / (_KIND + kind)).touch()
     if settings.interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.interval_seconds:.3f} seconds")
-    writer = writer.queryName(query_name(spark, settings))
     with _session_defaults(spark, _STATE_DEFAULTS):
         return writer.option("checkpointLocation", settings.progress).start()
 
 
 def start_batches(
-    stream: DataFrame, handle: BatchHandler, settings: StreamSettings, output_mode: str = "append"
+    kind: str,
+    stream: DataFrame,
+    handle: BatchHandler,
+    settings: StreamSettings,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handle``. A batch is replayed unless ``handle`` returns."""
     spark = stream.sparkSession
@@ -116,7 +127,7 @@ def start_batches(
         handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(check_and_handle)
-    return start_writer(spark, writer, settings)
+    return start_writer(kind, spark, writer, settings)
 
 
 def query_name(spark: SparkSession, settings: StreamSettings) -> str:

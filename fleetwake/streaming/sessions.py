@@ -48,7 +48,7 @@ def start_device_sessions(
         .withColumns({"n_events": F.lit(1), "max_speed": usable_speed()})
         .select("device_id", "event_time", "n_events", "max_speed")
     )
-    return StreamJob(start_batches(events, update, settings), table.read)
+    return StreamJob(start_batches("sessions", events, update, settings), table.read)
 
 
 def start_silence_alerts(
@@ -85,7 +85,7 @@ def start_silence_alerts(
         return alerts.select("device_id", F.col("last_time").alias("last_heard"), "heard_again")
 
     heard = decode_events(messages, ["device_id"], carry=["message_time"])
-    return StreamJob(start_batches(heard, update, settings), read)
+    return StreamJob(start_batches("silence", heard, update, settings), read)
 
 
 def stream_device_sessions(

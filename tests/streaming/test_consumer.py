@@ -1,4 +1,5 @@
 import logging
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -77,6 +78,12 @@ def test_other_progress_is_refused_on_used_output(three_batches, settings, tmp_p
         start_consumer(three_batches.stream(), other)
 
 
+def test_another_kind_of_job_cannot_use_the_folders(three_batches, settings):
+    start_consumer(three_batches.stream(), settings).wait()
+    with pytest.raises(ValueError, match="is for events, not for valid-events"):
+        start_validating_consumer(three_batches.stream(), settings)
+
+
 def test_a_crash_between_write_and_commit_lands_the_batch_once(three_batches, settings):
     def crash(batch_id, counts):
         if batch_id == 1:
@@ -117,6 +124,16 @@ def test_a_batch_that_cannot_be_saved_is_not_committed(
     assert_same_rows(ids_by_batch(table), THREE_BATCHES)
 
 
+def test_stopping_in_the_middle_of_a_write_quarantines_nothing(spark, inbox, settings, tmp_path):
+    inbox.add(message(0, event()))
+    slow = inbox.stream().selectExpr("*", "reflect('java.lang.Thread', 'sleep', 2000L) AS pause")
+    job = start_consumer(slow, settings, carry=["pause"], quarantine=str(tmp_path / "quarantine"))
+    while job.query.isActive and not spark.sparkContext.statusTracker().getActiveStageIds():
+        time.sleep(0.01)
+    job.query.stop()
+    assert not list(tmp_path.glob("*/batch_id=*"))
+
+
 @pytest.mark.parametrize("fail_on_data_loss", [False, True])
 def test_input_that_expires_after_it_was_listed(spark, three_batches, settings, fail_on_data_loss):
     three_batches.add(message(3, event(id="d")))
