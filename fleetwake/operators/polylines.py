@@ -1,23 +1,35 @@
 """Exact Douglas-Peucker simplification of lines of any length.
 
-The rule splits a line at its farthest point and then treats the two parts independently. A line
-too long for one task is therefore split by Spark, one aggregate per level for all such lines
-together, until its parts are short. Short lines and parts are finished in NumPy.
+The rule splits a line at its farthest point and then treats the two parts independently. Short
+parts are finished in NumPy. A part too long for one task is first broken down in one of two ways:
+
+By its outline
+    A point inside the hull of the points before it, and inside that of the points after it, is
+    never the farthest. A vehicle that keeps to one area leaves few other points, and these alone
+    give all splits down to the size of a block, however deep the recursion goes.
+By halving
+    Otherwise one aggregate finds the farthest point of every long part, and the halves go again.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.kernels.polylines import simplify_batches
+from fleetwake.kernels.polylines import outline_batches, simplify_batches
 from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.sources.workspace import materialize
 
 # The most points of one line that a task holds at a time.
 MAX_TASK_POINTS = 200_000
 
+# Finding outlines takes a sort, so it is tried again only after this many halvings.
+_HALVINGS_PER_OUTLINE = 4
+# Parts and blocks are numbered by their first step. This number is below all steps.
+_UNDIVIDED = -(2**63)
+
 
 def simplify_lines(
     points: DataFrame,
@@ -25,79 +37,114 @@ def simplify_lines(
     tolerance: float,
     max_task_points: int = MAX_TASK_POINTS,
 ) -> DataFrame:
-    """The points to keep of each line, which the ``keys`` identify.
+    """The points to keep of each line, which the ``keys`` identify, without their flags.
 
-    ``points`` has an integer ``step`` that orders a line, the doubles ``x`` and ``y``, and the
-    flags ``opens`` and ``closes`` on a line's first and last point. It is read several times.
-    Among equally far points the earliest is kept.
+    ``points`` has a long ``step`` that orders a line, the doubles ``x`` and ``y``, and the flags
+    ``opens`` and ``closes`` on a line's first and last point. It is read several times. Among
+    equally far points the earliest is kept.
     """
     part = [*keys, "part"]
-    pending = points.withColumns({"part": F.lit(0).cast("long"), "is_copy": F.lit(False)})
-    short_parts = []
-    while True:
-        outlines = pending.groupBy(*part).agg(
-            F.count("*").alias("n_points"),
-            *(
-                F.max(F.when(F.col(flag), F.col(axis))).alias(f"{end}_{axis}")
-                for end, flag in (("head", "opens"), ("tail", "closes"))
-                for axis in "xy"
-            ),
-        )
-        too_long = outlines.where(F.col("n_points") > max(max_task_points, 2)).drop("n_points")
-        too_long = broadcast_if_small(too_long)
+    whole = F.lit(_UNDIVIDED)
+    pending = points.withColumns({"part": whole, "block": whole, "is_copy": F.lit(False)})
+    short = []
+    for depth in count():
+        too_long = _parts_longer_than(pending, part, max_task_points)
         if too_long.isEmpty():
             break
-        short_parts.append(pending.join(too_long, part, "anti"))
-        halves = _split(pending.join(too_long, part), part, tolerance)
-        pending = materialize(halves.select(*pending.columns))
+        short.append(pending.join(too_long, part, "anti"))
+        long = pending.join(too_long, part, "semi")
+        if depth % _HALVINGS_PER_OUTLINE == 0:
+            blocks, long = _break_by_outline(long, part, tolerance, max_task_points)
+            short.append(blocks)
+        pending = materialize(_halve(long, part, tolerance))
+
+    pieces = reduce(DataFrame.unionByName, short, pending)
+    kept = _simplify_in_tasks(pieces, [*part, "block"], tolerance, across_blocks=False)
+    return kept.where(~F.col("is_copy")).select(*points.columns).drop("opens", "closes")
+
+
+def _parts_longer_than(points: DataFrame, part: list[str], n_points: int) -> DataFrame:
+    sizes = points.groupBy(*part).count()
+    return broadcast_if_small(sizes.where(F.col("count") > max(n_points, 2)).drop("count"))
+
+
+def _simplify_in_tasks(
+    points: DataFrame, piece: list[str], tolerance: float, across_blocks: bool
+) -> DataFrame:
+    in_order = points.repartition(*piece).sortWithinPartitions(F.xxhash64(*piece), *piece, "step")
+    simplify = partial(simplify_batches, tolerance=tolerance, across_blocks=across_blocks)
+    return in_order.mapInArrow(simplify, points.schema)
+
+
+def _break_by_outline(
+    points: DataFrame, part: list[str], tolerance: float, max_task_points: int
+) -> tuple[DataFrame, DataFrame]:
+    """The blocks of the parts whose outline fits into a task, and the points of all other parts.
+
+    Within a block, each point that the outline has settled as kept ``opens`` a line.
+    """
+    in_order = points.repartitionByRange(*part, "step").sortWithinPartitions(*part, "step")
+    mark = partial(outline_batches, block_points=max_task_points)
+    marked = materialize(in_order.mapInArrow(mark, f"{points.schema.toDDL()}, on_outline boolean"))
+    unwieldy = _parts_longer_than(marked.where("on_outline"), part, max_task_points)
+    wieldy = marked.join(unwieldy, part, "anti")
 
-    parts = reduce(DataFrame.unionByName, short_parts, pending)
-    in_order = parts.repartition(*part).sortWithinPartitions(F.xxhash64(*part), *part, "step")
-    kept = in_order.mapInArrow(lambda batches: simplify_batches(batches, tolerance), parts.schema)
-    return kept.where(~F.col("is_copy")).select(*points.columns)
+    settled = _simplify_in_tasks(wieldy.where("on_outline"), part, tolerance, across_blocks=True)
+    step, block = F.col("step"), Window.partitionBy(*part, "block")
+    # What lies outside a block's settled points was found close enough to a longer segment.
+    blocks = (
+        wieldy.join(settled.select(*part, step, step.alias("settled")), [*part, "step"], "left")
+        .withColumns({"first": F.min("settled").over(block), "last": F.max("settled").over(block)})
+        .where(step.between(F.col("first"), F.col("last")))
+        .withColumns({"opens": F.isnotnull("settled"), "closes": step == F.col("last")})
+    )
+    rest = marked.join(unwieldy, part, "semi").withColumn("block", F.lit(_UNDIVIDED))
+    return blocks.select(*points.columns), rest.select(*points.columns)
 
 
-def _split(points: DataFrame, part: list[str], tolerance: float) -> DataFrame:
+def _halve(points: DataFrame, part: list[str], tolerance: float) -> DataFrame:
     """Cut each part in two at its farthest point, or reduce it to its ends if none is too far.
 
-    That point closes the first half, and a copy of it opens the second.
+    That point closes the first half, and a copy of it opens the second and gives it its number.
     """
     step, at = F.col("step"), F.col("split_step")
     opens, closes, is_later = F.col("opens"), F.col("closes"), F.col("is_later")
-    farthest = F.min(F.struct((-_distance()).alias("negated_distance"), step)).alias("farthest")
+    ends = points.where(opens | closes).groupBy(*part).agg(
+        F.max(F.when(opens, F.struct("x", "y"))).alias("head"),
+        F.max(F.when(closes, F.struct("x", "y"))).alias("tail"),
+    )
     splits = (
         points.where(~opens & ~closes)
+        .join(broadcast_if_small(ends), part)
         .groupBy(*part)
-        .agg(farthest, F.min(step).alias("first_inner_step"))
+        .agg(F.min(F.struct((-_distance()).alias("negated_distance"), step)).alias("farthest"))
         .where(-F.col("farthest.negated_distance") > tolerance)
-        .select(*part, F.col("farthest.step").alias("split_step"), "first_inner_step")
-    )
-    sides = F.when(step == at, F.array(F.lit(False), F.lit(True))).otherwise(
-        F.array(F.coalesce(step > at, F.lit(False)))
+        .select(*part, F.col("farthest.step").alias("split_step"))
     )
-    # Numbering a half by how far into its parent it starts keeps the parts of a line distinct.
-    later_part = F.col("part") + (at - F.col("first_inner_step") + 1)
     is_split_point = step.eqNullSafe(at)
+    own_side = F.array(F.coalesce(step > at, F.lit(False)))
+    sides = F.when(is_split_point, F.lit([False, True])).otherwise(own_side)
     return (
         points.join(broadcast_if_small(splits), part, "left")
         .where(at.isNotNull() | opens | closes)
         .withColumn("is_later", F.explode(sides))
         .withColumns(
             {
-                "part": F.when(is_later, later_part).otherwise(F.col("part")),
+                "part": F.when(is_later, at).otherwise(F.col("part")),
                 "opens": opens | (is_split_point & is_later),
                 "closes": closes | (is_split_point & ~is_later),
                 "is_copy": F.col("is_copy") | (is_split_point & is_later),
             }
         )
+        .select(*points.columns)
     )
 
 
 def _distance() -> Column:
     """``segment_distance`` with the same operations in the same order, so that ties agree."""
-    dx, dy = (F.col(f"tail_{axis}") - F.col(f"head_{axis}") for axis in "xy")
-    px, py = (F.col(axis) - F.col(f"head_{axis}") for axis in "xy")
-    qx, qy = (F.col(axis) - F.col(f"tail_{axis}") for axis in "xy")
+    dx, dy = (F.col(f"tail.{axis}") - F.col(f"head.{axis}") for axis in "xy")
+    px, py = (F.col(axis) - F.col(f"head.{axis}") for axis in "xy")
+    qx, qy = (F.col(axis) - F.col(f"tail.{axis}") for axis in "xy")
     length_squared, along, across = dx * dx + dy * dy, px * dx + py * dy, px * dy - py * dx
     return F.sqrt(
         F.when(along <= 0, px * px + py * py)

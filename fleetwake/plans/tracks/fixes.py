@@ -30,18 +30,18 @@ class Tracks(NamedTuple):
     slices: KeySlices
 
 
-def device_fixes(stored: DataFrame) -> DataFrame:
-    """One row per ``device_id`` and ``event_time``, for work that does not follow their order."""
+def device_fixes(stored: DataFrame, **details: Column) -> DataFrame:
+    """One row per ``device_id`` and ``event_time``, for work that does not follow their order.
+
+    The ``details`` become further columns, taken from the smallest of the rows at a fix's place.
+    """
     # Time goes first because rows are sorted to be grouped, and device ids all start alike.
-    fixes = _reports(stored).groupBy("event_time", "device_id").agg(_smallest())
+    fixes = _reports(stored).groupBy("event_time", "device_id").agg(_smallest(**details))
     return fixes.select("device_id", "event_time", "fix.*")
 
 
 def device_tracks(stored: DataFrame, **details: Column) -> Tracks:
-    """The same fixes, laid out for work in time order.
-
-    The ``details`` become further columns, taken from the smallest of the rows at a fix's place.
-    """
+    """The same fixes, laid out for work in time order."""
     slices = KeySlices.fit(stored, ["device_id"], "event_time", _reports)
     fixes = slices.aggregate_ties(_reports(stored), _smallest(**details))
     return Tracks(fixes.select("device_id", SLICE, "event_time", "fix.*"), slices)

@@ -4,18 +4,20 @@ A transition depends on a fix and the one before it. A new fix therefore changes
 transitions and those of the next fix, and three tables in the output folder find these:
 
 ``days``
-    each device's first and last fix of each date, which is all that a fix in order needs;
+    each device's first and last fix of each date, which is all that a fix in order needs, and
+    the dates on which that day's fixes arrived;
 ``fixes``
-    every fix by date, read only for a device and date where a fix fell between those two;
+    every fix, read only for a day in which a new fix fell between those two. It is filed by
+    date of arrival, so wrong clocks cannot scatter a batch over thousands of folders;
 ``transitions``
     the result.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetwake.functions.clock import date_of
+from fleetwake.functions.clock import date_of, epoch_micros
 from fleetwake.operators.codec import decode_events
 from fleetwake.operators.slices import KeySlices
 from fleetwake.operators.zones import ZoneIndex
@@ -40,15 +42,17 @@ class TransitionTracker:
     def __init__(self, geofences: DataFrame, output: str):
         spark, ddl = geofences.sparkSession, StructType.fromDDL
         self._zones = ZoneIndex.build(geofences.select("zone_id", "ring"))
-        self._fixes = DatedTable(spark, f"{output}/fixes", ddl(f"{_FIX}, {_DAY}"), "event_date")
-        day = ddl(f"{_DAY}, first struct<{_FIX}>, last struct<{_FIX}>")
+        fix = ddl(f"{_FIX}, {_DAY}, arrived_on date")
+        self._fixes = DatedTable(spark, f"{output}/fixes", fix, "arrived_on")
+        day = ddl(f"{_DAY}, first struct<{_FIX}>, last struct<{_FIX}>, arrivals array<date>")
         self._days = UpsertTable(spark, f"{output}/days", day, _DAY_KEY)
         self.transitions = UpsertTable(
             spark, f"{output}/transitions", ddl(_TRANSITION), ["device_id", "event_time", "zone_id"]
         )
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
-        with cached(self._locate(device_fixes(events))) as new_fixes:
+        fixes = device_fixes(events, arrived_on=date_of("message_time"))
+        with cached(self._locate(fixes)) as new_fixes:
             self._fixes.append(new_fixes, batch_id)
             devices = new_fixes.select("device_id").distinct()
             known_days = self._days.read(before=batch_id).join(devices, "device_id", "semi")
@@ -56,13 +60,13 @@ class TransitionTracker:
                 checked = tracks.where("is_checked").select("device_id", "event_time")
                 old = self.transitions.read(before=batch_id).join(checked, checked.columns, "semi")
                 self.transitions.exchange(old, _transitions(tracks), batch_id)
-                self._days.exchange(known_days, _day_ends(tracks), batch_id)
+                self._days.exchange(known_days, _extend_days(known_days, new_fixes), batch_id)
 
     def _locate(self, fixes: DataFrame) -> DataFrame:
         """Add the sorted list of the ``zones`` that contain each fix, and its date."""
         return (
             self._zones.locate(fixes, "left")
-            .groupBy("event_time", "device_id", *POSITION)
+            .groupBy("event_time", "device_id", *POSITION, "arrived_on")
             .agg(F.sort_array(F.collect_list("zone_id")).alias("zones"))
             .withColumn("event_date", date_of("event_time"))
         )
@@ -71,12 +75,12 @@ class TransitionTracker:
         """The new fixes among enough old ones. ``is_checked`` if a fix's predecessor is there."""
         start, end = F.col("first.event_time"), F.col("last.event_time")
         late = known_days.join(new_fixes, _DAY_KEY).where(F.col("event_time").between(start, end))
-        reopened = late.select(*_DAY_KEY).distinct()
-        dates = reopened.agg(F.collect_set("event_date")).first()[0]
+        reopened = late.select(*_DAY_KEY, F.explode("arrivals").alias("arrival")).distinct()
+        dates = reopened.agg(F.collect_set("arrival")).first()[0]
         whole_days = self._fixes.read(dates).join(reopened, _DAY_KEY, "semi")
 
         day_starts = known_days.select(*_DAY_KEY, "first.*")
-        checked = day_starts.unionByName(new_fixes).unionByName(whole_days)
+        checked = day_starts.unionByName(new_fixes.unionByName(whole_days).drop("arrived_on"))
         unchecked = known_days.select(*_DAY_KEY, "last.*")
         return (
             checked.withColumn("is_checked", F.lit(True))
@@ -102,11 +106,19 @@ def _transitions(tracks: DataFrame) -> DataFrame:
     )
 
 
-def _day_ends(tracks: DataFrame) -> DataFrame:
+def _extend_days(known_days: DataFrame, new_fixes: DataFrame) -> DataFrame:
+    def ends(first: Column, last: Column) -> list[Column]:
+        # Of two places at the same time the smaller counts, at either end of the day.
+        latest = F.min(F.struct(-epoch_micros(last["event_time"]), last.alias("fix")))
+        return [F.min(first).alias("first"), latest["fix"].alias("last")]
+
     fix = F.struct(*_FIX_COLUMNS)
-    return tracks.groupBy("device_id", date_of("event_time").alias("event_date")).agg(
-        F.min(fix).alias("first"), F.max(fix).alias("last")
+    new_days = new_fixes.groupBy(*_DAY_KEY).agg(
+        *ends(fix, fix), F.collect_set("arrived_on").alias("arrivals")
     )
+    arrivals = F.sort_array(F.array_distinct(F.flatten(F.collect_list("arrivals"))))
+    days = known_days.unionByName(new_days).groupBy(*_DAY_KEY)
+    return days.agg(*ends(F.col("first"), F.col("last")), arrivals.alias("arrivals"))
 
 
 def start_zone_transitions(
@@ -114,7 +126,7 @@ def start_zone_transitions(
 ) -> StreamJob:
     """Keep every entry into and exit from a zone. The zones are read once, at the start."""
     tracker = TransitionTracker(geofences, settings.output)
-    events = decode_events(messages, ["device_id", "timestamp", *POSITION])
+    events = decode_events(messages, ["device_id", "timestamp", *POSITION], ["message_time"])
     return StreamJob(start_batches("zones", events, tracker, settings), tracker.transitions.read)
 
 

@@ -5,15 +5,16 @@ import itertools
 import math
 import random
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from fleetwake.operators import paths, regions
+from fleetwake.operators import paths, polylines, regions
 from fleetwake.operators.polylines import simplify_lines
 from fleetwake.operators.proximity import find_contacts
 from fleetwake.operators.zones import ZoneIndex
-from tests.support.compare import assert_same_rows
+from tests.support.compare import as_tuples, assert_same_rows
 from tests.support.geometry import kept_indexes, metres_between, squared_distance_to_segment
 from tests.support.session import session_settings
 from tests.support.tables import at, frame, zone
@@ -143,6 +144,18 @@ def test_lines_simplify_alike_in_one_task_or_split_by_spark(spark, max_task_poin
         assert_same_rows(kept.select("line", "step"), expected)
 
 
+def test_a_long_line_that_keeps_returning_to_its_extremes_needs_one_pass(spark, monkeypatch):
+    rng = random.Random(10)
+    lap = [(float(rng.randint(-9, 9)), float(rng.randint(-9, 9))) for _ in range(96)]
+    lap[::24] = [(90.0, 0.0), (0.0, 90.0), (-90.0, 0.0), (0.0, -90.0)]
+    points = line_points(spark, {"laps": lap * 60, "backwards": lap[::-1] * 40})
+    expected = as_tuples(simplify_lines(points, ["line"], 6.0).toArrow())
+    halve = Mock(wraps=polylines._halve)
+    monkeypatch.setattr(polylines, "_halve", halve)
+    assert_same_rows(simplify_lines(points, ["line"], 6.0, max_task_points=1000), expected)
+    assert halve.call_count == 1
+
+
 def test_spark_and_numpy_agree_where_distances_differ_in_the_last_bit(spark):
     points = line_points(spark, {"loop": CIRCLE})
     in_one_task, split = (
