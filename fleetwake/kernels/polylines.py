@@ -1,15 +1,10 @@
-"""Douglas-Peucker simplification of many short lines at once, and the outlines of long ones."""
+"""Douglas-Peucker simplification of many short lines at once, and convex hulls."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-_HULL_DIRECTIONS = 16
-# How deep inside a hull a point must lie, so that floating-point error cannot make it the farthest.
-_HULL_MARGIN = 1e-9
-
 
 def segment_distance(x, y, head_x, head_y, tail_x, tail_y) -> np.ndarray:
     """The distance from each point to its segment, or to its head if head and tail coincide.
@@ -25,11 +20,11 @@ def segment_distance(x, y, head_x, head_y, tail_x, tail_y) -> np.ndarray:
 
 
 def douglas_peucker(
-    x: np.ndarray, y: np.ndarray, kept: np.ndarray, block: np.ndarray, tolerance: float
+    x: np.ndarray, y: np.ndarray, kept: np.ndarray, is_stand_in: np.ndarray, tolerance: float
 ) -> np.ndarray:
     """Extend the mask ``kept``, which marks the ends of lines laid one after another.
 
-    A segment with both ends in the same ``block`` is left as it is.
+    A segment is left as it is if its farthest point only stands in for points that are not here.
     """
     kept = kept.copy()
     anchors, points = np.flatnonzero(kept), np.flatnonzero(~kept)
@@ -41,7 +36,7 @@ def douglas_peucker(
         starts, segment = np.flatnonzero(opens), np.cumsum(opens) - 1
         largest = np.maximum.reduceat(distance, starts)[segment]
         split = np.minimum.reduceat(np.where(distance == largest, points, len(x)), starts)[segment]
-        is_split = (largest > tolerance) & (block[head] != block[tail])
+        is_split = (largest > tolerance) & ~is_stand_in[split]
         kept[split[is_split]] = True
         head, tail = np.where(points > split, split, head), np.where(points < split, split, tail)
         remains = is_split & (points != split)
@@ -50,12 +45,11 @@ def douglas_peucker(
 
 
 def simplify_batches(
-    batches: Iterator[pa.RecordBatch], tolerance: float, across_blocks: bool
+    batches: Iterator[pa.RecordBatch], tolerance: float
 ) -> Iterator[pa.RecordBatch]:
     """Filter sorted points to those kept. Flags ``opens`` and ``closes`` delimit the lines.
 
-    A line that runs past the end of a batch waits for its remaining points. With
-    ``across_blocks``, only segments that reach from one ``block`` into another are split.
+    A line that runs past the end of a batch waits for its remaining points.
     """
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
@@ -66,54 +60,22 @@ def simplify_batches(
         lines = pa.Table.from_batches([*waiting, batch.slice(0, closing[-1] + 1)])
         waiting = [batch.slice(closing[-1] + 1)]
         x, y, opens, closes = (lines[name].to_numpy() for name in ("x", "y", "opens", "closes"))
-        block = lines["block"].to_numpy() if across_blocks else np.arange(len(lines))
-        kept = douglas_peucker(x, y, opens | closes, block, tolerance)
+        kept = douglas_peucker(x, y, opens | closes, lines["is_stand_in"].to_numpy(), tolerance)
         yield from lines.filter(kept).to_batches()
 
 
-def outline_batches(
-    batches: Iterator[pa.RecordBatch], block_points: int
-) -> Iterator[pa.RecordBatch]:
-    """Number the blocks of sorted lines by their first ``step``, and add ``on_outline``.
-
-    The flag is set on every point that can be the farthest of a stretch of its block which
-    reaches the block's start or its end.
-    """
-    for block in _blocks(batches, block_points):
-        x, y = block["x"].to_numpy(), block["y"].to_numpy()
-        is_hidden = _is_inside_earlier(x, y) & _is_inside_earlier(x[::-1], y[::-1])[::-1]
-        number = pa.repeat(block["step"][0], len(block))
-        numbered = block.set_column(block.schema.get_field_index("block"), "block", number)
-        yield numbered.append_column("on_outline", pa.array(~is_hidden))
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], block_points: int) -> Iterator[pa.RecordBatch]:
-    """The same rows, regrouped into runs of at most ``block_points`` points of one line."""
-    rest = None
-    for batch in batches:
-        rest = batch if rest is None else pa.concat_batches([rest, batch])
-        while True:
-            closing = np.flatnonzero(rest["closes"].to_numpy(zero_copy_only=False))
-            end = min([block_points, *(closing[:1] + 1)])
-            if end > len(rest):
-                break
-            yield rest[:end]
-            rest = rest[end:]
-    if rest:
-        yield rest
-
-
-def _is_inside_earlier(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Whether each point is well inside the polygon of the outermost points up to it."""
-    corners = []
-    for angle in np.linspace(0, 2 * np.pi, _HULL_DIRECTIONS, endpoint=False):
-        reach = x * np.cos(angle) + y * np.sin(angle)
-        is_outermost = reach == np.maximum.accumulate(reach)
-        corners.append(np.maximum.accumulate(np.arange(len(x)) * is_outermost))
-    depth = np.full(len(x), np.nan)
-    for start, end in pairwise([*corners, corners[0]]):
+def hull_corners(points: pa.Table) -> pa.Table:
+    """The rows at the corners of the points' convex hull, found by Quickhull."""
+    x, y = points["x"].to_numpy(), points["y"].to_numpy()
+    order = np.lexsort((y, x))
+    corners = {order[0], order[-1]}
+    edges = [(order[0], order[-1], order), (order[-1], order[0], order)]
+    while edges:
+        start, end, near = edges.pop()
         dx, dy = x[end] - x[start], y[end] - y[start]
-        # An edge of no length gives NaN, which fmin passes over.
-        with np.errstate(invalid="ignore"):
-            depth = np.fmin(depth, (dx * (y - y[start]) - dy * (x - x[start])) / np.hypot(dx, dy))
-    return depth > _HULL_MARGIN
+        beyond = dx * (y[near] - y[start]) - dy * (x[near] - x[start])
+        if beyond.max() > 0:
+            corner, outside = near[beyond.argmax()], near[beyond > 0]
+            corners.add(corner)
+            edges += [(start, corner, outside), (corner, end, outside)]
+    return points.take(sorted(corners))

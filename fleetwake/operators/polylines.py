@@ -1,34 +1,30 @@
 """Exact Douglas-Peucker simplification of lines of any length.
 
 The rule splits a line at its farthest point and then treats the two parts independently. Short
-parts are finished in NumPy. A part too long for one task is first broken down in one of two ways:
-
-By its outline
-    A point inside the hull of the points before it, and inside that of the points after it, is
-    never the farthest. A vehicle that keeps to one area leaves few other points, and these alone
-    give all splits down to the size of a block, however deep the recursion goes.
-By halving
-    Otherwise one aggregate finds the farthest point of every long part, and the halves go again.
+parts are finished in NumPy. Parts too long for one task are halved by Spark, one aggregate per
+level for all of them together.
+
+A line that repeats itself, such as a bus route, loses only a sliver at each level. When that
+happens its ends are peeled: one task gets both ends in full and, standing in for the middle, the
+corners of its convex hull, where the middle's farthest point must lie. The task makes every split
+up to the first that falls in the middle.
 """
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.kernels.polylines import outline_batches, simplify_batches
+from fleetwake.kernels.polylines import hull_corners, simplify_batches
 from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.sources.workspace import materialize
 
 # The most points of one line that a task holds at a time.
 MAX_TASK_POINTS = 200_000
 
-# Finding outlines takes a sort, so it is tried again only after this many halvings.
-_HALVINGS_PER_OUTLINE = 4
-# Parts and blocks are numbered by their first step. This number is below all steps.
-_UNDIVIDED = -(2**63)
+# The share of a peeling task's room that each end gets. The rest is left for the hull.
+_END_SHARE = 0.4
 
 
 def simplify_lines(
@@ -43,63 +39,76 @@ def simplify_lines(
     ``opens`` and ``closes`` on a line's first and last point. It is read several times. Among
     equally far points the earliest is kept.
     """
-    part = [*keys, "part"]
-    whole = F.lit(_UNDIVIDED)
-    pending = points.withColumns({"part": whole, "block": whole, "is_copy": F.lit(False)})
-    short = []
-    for depth in count():
+    part, no = [*keys, "part"], F.lit(False)
+    # A later half is numbered by its first step, so a whole line needs a number below all steps.
+    pending = points.withColumns({"part": F.lit(-(2**63)), "is_copy": no, "is_stand_in": no})
+    short, peeled, longest_before = [], [], None
+    while True:
         too_long = _parts_longer_than(pending, part, max_task_points)
-        if too_long.isEmpty():
+        longest = too_long.agg(F.max("n_points")).first()[0]
+        if longest is None:
             break
         short.append(pending.join(too_long, part, "anti"))
         long = pending.join(too_long, part, "semi")
-        if depth % _HALVINGS_PER_OUTLINE == 0:
-            blocks, long = _break_by_outline(long, part, tolerance, max_task_points)
-            short.append(blocks)
-        pending = materialize(_halve(long, part, tolerance))
+        if longest_before and longest_before - longest < _END_SHARE * max_task_points:
+            ends, long = _peel(long, part, tolerance, max_task_points)
+            peeled.append(ends)
+        pending, longest_before = materialize(_halve(long, part, tolerance)), longest
 
-    pieces = reduce(DataFrame.unionByName, short, pending)
-    kept = _simplify_in_tasks(pieces, [*part, "block"], tolerance, across_blocks=False)
-    return kept.where(~F.col("is_copy")).select(*points.columns).drop("opens", "closes")
+    finished = _simplify_in_tasks(reduce(DataFrame.unionByName, short, pending), part, tolerance)
+    kept = reduce(DataFrame.unionByName, peeled, finished).where(~F.col("is_copy"))
+    return kept.select(*points.columns).drop("opens", "closes")
 
 
 def _parts_longer_than(points: DataFrame, part: list[str], n_points: int) -> DataFrame:
-    sizes = points.groupBy(*part).count()
-    return broadcast_if_small(sizes.where(F.col("count") > max(n_points, 2)).drop("count"))
+    sizes = points.groupBy(*part).agg(F.count("*").alias("n_points"))
+    return broadcast_if_small(sizes.where(F.col("n_points") > max(n_points, 2)))
 
 
-def _simplify_in_tasks(
-    points: DataFrame, piece: list[str], tolerance: float, across_blocks: bool
-) -> DataFrame:
-    in_order = points.repartition(*piece).sortWithinPartitions(F.xxhash64(*piece), *piece, "step")
-    simplify = partial(simplify_batches, tolerance=tolerance, across_blocks=across_blocks)
-    return in_order.mapInArrow(simplify, points.schema)
+def _simplify_in_tasks(points: DataFrame, part: list[str], tolerance: float) -> DataFrame:
+    in_order = points.repartition(*part).sortWithinPartitions(F.xxhash64(*part), *part, "step")
+    return in_order.mapInArrow(partial(simplify_batches, tolerance=tolerance), points.schema)
 
 
-def _break_by_outline(
+def _peel(
     points: DataFrame, part: list[str], tolerance: float, max_task_points: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The blocks of the parts whose outline fits into a task, and the points of all other parts.
+    """The kept points that each part's ends settle, and what is left of the part between them.
 
-    Within a block, each point that the outline has settled as kept ``opens`` a line.
+    A part is left whole if its ends and hull turn out not to fit into a task.
     """
-    in_order = points.repartitionByRange(*part, "step").sortWithinPartitions(*part, "step")
-    mark = partial(outline_batches, block_points=max_task_points)
-    marked = materialize(in_order.mapInArrow(mark, f"{points.schema.toDDL()}, on_outline boolean"))
-    unwieldy = _parts_longer_than(marked.where("on_outline"), part, max_task_points)
-    wieldy = marked.join(unwieldy, part, "anti")
-
-    settled = _simplify_in_tasks(wieldy.where("on_outline"), part, tolerance, across_blocks=True)
-    step, block = F.col("step"), Window.partitionBy(*part, "block")
-    # What lies outside a block's settled points was found close enough to a longer segment.
-    blocks = (
-        wieldy.join(settled.select(*part, step, step.alias("settled")), [*part, "step"], "left")
-        .withColumns({"first": F.min("settled").over(block), "last": F.max("settled").over(block)})
-        .where(step.between(F.col("first"), F.col("last")))
-        .withColumns({"opens": F.isnotnull("settled"), "closes": step == F.col("last")})
+    step, start, end = F.col("step"), F.col("middle_start"), F.col("middle_end")
+    n_points = F.count("*")
+    reach = (F.max(step) - F.min(step)) * (_END_SHARE * max_task_points / n_points)
+    middles = broadcast_if_small(
+        points.groupBy(*part).agg(
+            (F.min(step) + reach.cast("long") + 1).alias("middle_start"),
+            (F.max(step) - reach.cast("long") - 1).alias("middle_end"),
+            F.ceil(n_points / max_task_points).alias("n_lots"),
+        )
+    )
+    placed = points.join(middles, part).withColumn("is_stand_in", step.between(start, end))
+    lots = placed.where("is_stand_in").withColumn("lot", F.pmod(F.xxhash64(step), "n_lots"))
+    hulls = lots.groupBy(*part, "lot").applyInArrow(hull_corners, lots.schema).drop("lot")
+    abridged = materialize(placed.where(~F.col("is_stand_in")).unionByName(hulls))
+    fitting = abridged.join(_parts_longer_than(abridged, part, max_task_points), part, "anti")
+    kept = materialize(_simplify_in_tasks(fitting, part, tolerance))
+
+    unsettled = broadcast_if_small(
+        kept.groupBy(*part).agg(
+            F.max(F.when(step < start, step)).alias("new_head"),
+            F.min(F.when(step > end, step)).alias("new_tail"),
+        )
+    )
+    head, tail = F.col("new_head"), F.col("new_tail")
+    settled = kept.join(unsettled, part).where(~step.between(head, tail))
+    rest = (
+        points.join(unsettled, part, "left")
+        .where(head.isNull() | step.between(head, tail))
+        .withColumn("opens", F.coalesce(step == head, "opens"))
+        .withColumn("closes", F.coalesce(step == tail, "closes"))
     )
-    rest = marked.join(unwieldy, part, "semi").withColumn("block", F.lit(_UNDIVIDED))
-    return blocks.select(*points.columns), rest.select(*points.columns)
+    return settled.select(*points.columns), rest.select(*points.columns)
 
 
 def _halve(points: DataFrame, part: list[str], tolerance: float) -> DataFrame:

@@ -7,6 +7,7 @@ from fleetwake.operators.joins import BROADCAST_LIMIT_SETTING
 from fleetwake.operators.slices import MIN_SLICE_ROWS_SETTING
 from fleetwake.session import build_session
 from tests.support.awkward import awkward_tables
+from tests.support.extreme import extreme_tables
 from tests.support.session import session_settings
 from tests.support.tables import write_tables
 
@@ -33,6 +34,11 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

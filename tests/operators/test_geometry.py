@@ -9,6 +9,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwake.operators import paths, polylines, regions
 from fleetwake.operators.polylines import simplify_lines
@@ -144,16 +145,21 @@ def test_lines_simplify_alike_in_one_task_or_split_by_spark(spark, max_task_poin
         assert_same_rows(kept.select("line", "step"), expected)
 
 
-def test_a_long_line_that_keeps_returning_to_its_extremes_needs_one_pass(spark, monkeypatch):
+def test_repeating_lines_do_not_need_a_pass_for_every_lap(spark, monkeypatch):
     rng = random.Random(10)
-    lap = [(float(rng.randint(-9, 9)), float(rng.randint(-9, 9))) for _ in range(96)]
-    lap[::24] = [(90.0, 0.0), (0.0, 90.0), (-90.0, 0.0), (0.0, -90.0)]
-    points = line_points(spark, {"laps": lap * 60, "backwards": lap[::-1] * 40})
+    lap = [(float(rng.randint(-9, 9)), float(rng.randint(-9, 9))) for _ in range(12)]
+    lap[::3] = [(90.0, 0.0), (0.0, 90.0), (-90.0, 0.0), (0.0, -90.0)]
+    lines = {
+        "laps": lap * 200,
+        "wave": [(float(i), 20 * math.sin(i / 3)) for i in range(2400)],
+        "spiral": [(i * math.cos(i / 3), i * math.sin(i / 3)) for i in range(2400)],
+    }
+    points = line_points(spark, lines).withColumn("step", F.sqrt("step").cast("long"))
     expected = as_tuples(simplify_lines(points, ["line"], 6.0).toArrow())
     halve = Mock(wraps=polylines._halve)
     monkeypatch.setattr(polylines, "_halve", halve)
     assert_same_rows(simplify_lines(points, ["line"], 6.0, max_task_points=1000), expected)
-    assert halve.call_count == 1
+    assert halve.call_count <= 5
 
 
 def test_spark_and_numpy_agree_where_distances_differ_in_the_last_bit(spark):

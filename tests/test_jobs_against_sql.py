@@ -100,6 +100,11 @@ def test_on_awkward_data(spark, awkward_dir, result):
     assert assert_matches_sql(JOBS[result](spark, awkward_dir), load_sql(result), awkward_dir) > 0
 
 
+@pytest.mark.parametrize("result", JOBS)
+def test_on_extreme_values(spark, extreme_dir, result):
+    assert_matches_sql(JOBS[result](spark, extreme_dir), load_sql(result), extreme_dir)
+
+
 @pytest.mark.parametrize("result", JOBS)
 def test_on_empty_tables(spark, empty_dir, result):
     assert_matches_sql(JOBS[result](spark, empty_dir), load_sql(result), empty_dir)
