@@ -50,7 +50,7 @@ def simplify_lines(
             break
         short.append(pending.join(too_long, part, "anti"))
         long = pending.join(too_long, part, "semi")
-        if longest_before and longest_before - longest < _END_SHARE * max_task_points:
+        if longest_before and longest_before - longest < max_task_points:
             ends, long = _peel(long, part, tolerance, max_task_points)
             peeled.append(ends)
         pending, longest_before = materialize(_halve(long, part, tolerance)), longest

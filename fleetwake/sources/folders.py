@@ -21,13 +21,6 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _hadoop_class(self, name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
-
-    def _locate(self):
-        path = self._hadoop_class("Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
     def is_file(self) -> bool:
         """Whether the path names a plain file."""
         file_system, path = self._locate()
@@ -77,13 +70,6 @@ class Folder:
             target._move_to(set_aside)
         self._move_to(target)
 
-    def _move_to(self, target: "Folder") -> None:
-        file_system, source = self._locate()
-        _, destination = target._locate()
-        file_system.mkdirs(destination.getParent())
-        if not file_system.rename(source, destination):
-            raise OSError(f"could not rename {self.path} to {target.path}")
-
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
         """A new path below this folder that readers ignore. What is left there is removed."""
@@ -91,8 +77,26 @@ class Folder:
         try:
             yield hidden / "data"
         finally:
-            file_system, path = hidden._locate()
-            file_system.delete(path, True)
+            hidden.discard()
+
+    def discard(self) -> None:
+        """Remove a folder that the caller made itself, in this run."""
+        file_system, path = self._locate()
+        file_system.delete(path, True)
+
+    def _move_to(self, target: "Folder") -> None:
+        file_system, source = self._locate()
+        _, destination = target._locate()
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(source, destination):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def _hadoop_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+    def _locate(self):
+        path = self._hadoop_class("Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
 def _comparable(uri: str) -> str:

@@ -20,6 +20,9 @@ class UpsertTable:
     one writes the whole table to ``<batch id>-snapshot`` instead, and reading starts at the last
     snapshot, so no key is ever read more often than that. A replayed batch finds its folder and
     changes nothing.
+
+    The folders that this object wrote are removed once two newer snapshots exist, which keeps a
+    long run from piling them up and still leaves readers time to finish.
     """
 
     def __init__(
@@ -34,6 +37,7 @@ class UpsertTable:
         self._schema = schema
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._written_here: list[str] = []
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the given batch."""
@@ -72,7 +76,15 @@ class UpsertTable:
         # A replayed batch is written too: Spark saves a query's state only as the batch is read.
         with self._folder.staging() as staged:
             write_parquet(rows, staged.path)
-            staged.publish_as(self._folder / f"{batch_id:012d}-{kind}")
+            name = f"{batch_id:012d}-{kind}"
+            if staged.publish_as(self._folder / name):
+                self._written_here.append(name)
+        if kind == "snapshot":
+            self._discard_before(live[0])
+
+    def _discard_before(self, name: str) -> None:
+        while self._written_here and self._written_here[0] < name:
+            (self._folder / self._written_here.pop(0)).discard()
 
     def _live_folders(self, before: int | None) -> list[str]:
         live = []

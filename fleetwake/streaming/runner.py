@@ -61,8 +61,11 @@ class StreamJob:
         self.query.awaitTermination()
         return self.read()
 
-    def stop(self) -> DataFrame:
-        """Let the query finish the input that has arrived, stop it, and read its output."""
+    def drain(self) -> DataFrame:
+        """Wait until the query finds no new input, stop it, and read its output.
+
+        On a topic that never pauses, use ``query.stop()``, which is just as safe.
+        """
         try:
             self.query.processAllAvailable()
         finally:

@@ -91,6 +91,17 @@ def test_upserts_deletes_and_replays_across_snapshots(spark, tmp_path):
     assert folders == {"3-snapshot", "4-changes", "5-changes"}
 
 
+def test_a_run_removes_its_own_superseded_folders_and_no_others(spark, tmp_path):
+    schema = spark.range(0).schema
+    earlier_run, this_run = (UpsertTable(spark, tmp_path, schema, ["id"], 2) for _ in range(2))
+    for batch_id in range(7):
+        table = this_run if batch_id else earlier_run
+        table.upsert(spark.range(batch_id, batch_id + 1), batch_id)
+    remaining = sorted(int(folder.name.split("-")[0]) for folder in tmp_path.glob("0*"))
+    assert remaining == [0, 4, 5, 6]
+    assert (this_run.read().count(), this_run.read(before=6).count()) == (7, 6)
+
+
 def test_an_export_replaces_the_last_one_but_never_its_input(spark, tmp_path):
     target = str(tmp_path / "my export")
     export_parquet(spark.range(9), target)

@@ -54,7 +54,7 @@ def test_a_running_consumer_lands_backlog_and_news_and_skips_empty_batches(inbox
     assert job.query.isActive
     inbox.add()
     inbox.add(message(2, event(id="a")))
-    assert_same_rows(ids_by_batch(job.stop()), [(0, "a"), (0, None), (2, "a")])
+    assert_same_rows(ids_by_batch(job.drain()), [(0, "a"), (0, None), (2, "a")])
     assert reported == {0: {"table": 2}, 1: {"table": 0}, 2: {"table": 1}}
     visible = sorted(path.name for path in Path(settings.output).glob("[!_.]*"))
     assert visible == ["batch_id=0", "batch_id=2"]
@@ -171,7 +171,7 @@ def test_every_batch_is_recorded_and_slow_ones_flagged(spark, three_batches, set
     folder = str(tmp_path / "batches")
     hurried = replace(settings, interval_seconds=0.001)
     with ProgressRecorder(spark, hurried, folder) as recorder:
-        start_consumer(three_batches.stream(), hurried).stop()
+        start_consumer(three_batches.stream(), hurried).drain()
     report = recorder.report()
     all_overran = [(batch_id, 1, True) for batch_id in range(3)]
     assert_same_rows(report.select("batch_id", "n_rows", "overran"), all_overran)

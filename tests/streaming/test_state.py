@@ -82,5 +82,5 @@ def test_publisher_and_consumer_run_side_by_side(spark, settings, tmp_path):
     publisher = start_publisher(stream_table(spark, data_dir, "location_events"), topic, sending)
     consumer = start_consumer(topic.stream(spark), replace(settings, interval_seconds=0.1))
     add_files(data_dir, location_events=[event(id="good"), event(id="bad", speed=-1.0)])
-    assert_same_rows(publisher.stop().select("id", "violations"), [("bad", "speed:range")])
-    assert_same_rows(consumer.stop().select("id"), [("good",)])
+    assert_same_rows(publisher.drain().select("id", "violations"), [("bad", "speed:range")])
+    assert_same_rows(consumer.drain().select("id"), [("good",)])
