@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetwake.functions.columns import ColumnOrName, as_column, or_zero
+from fleetwake.functions.columns import ColumnOrName, as_column, computed_once, or_zero
 from fleetwake.operators.keys import join_null_safe
 from fleetwake.session import parallelism
 
@@ -115,7 +115,8 @@ class KeySlices:
         if SLICE in rows.columns:
             return rows
         if not self.max_cuts:
-            return rows.withColumn(SLICE, F.lit(0))
+            # A bare constant is folded out of some sort orders and not others, which adds sorts.
+            return rows.select("*", computed_once(**{SLICE: F.lit(0)}))
         with_cuts = join_null_safe(rows, F.broadcast(self.cuts), self.keys, "left")
         return with_rank_among(with_cuts, SLICE, self.order, "_cuts", self.max_cuts).drop("_cuts")
 

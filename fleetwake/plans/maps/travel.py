@@ -1,5 +1,7 @@
 """Travel times between grid cells, learnt from how vehicles really moved."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def cell_moves(stored: DataFrame) -> DataFrame:
         .drop("previous")
     )
 
-    def is_near(index_of) -> Column:
+    def is_near(index_of: Callable[[Column], Column]) -> Column:
         return F.abs(index_of(cell) - index_of(previous.cell)) <= 1
 
     return (

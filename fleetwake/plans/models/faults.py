@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.clock import interval
-from fleetwake.functions.columns import is_finite, or_zero
+from fleetwake.functions.columns import computed_once, is_finite, or_zero
 from fleetwake.functions.rules import is_valid
 from fleetwake.operators.arrivals import MAX_CLOCK_LEAD_SECONDS, with_event_time
 from fleetwake.operators.slices import KeySlices
@@ -128,6 +128,7 @@ def fault_scores(stored: DataFrame) -> DataFrame:
     worst = F.greatest(
         *(F.struct(F.col(name).alias("score"), F.lit(name).alias("symptom")) for name in SYMPTOMS)
     )
+    worst_first = F.struct((-F.col("score")).alias("negated"), "device_id")
     scored = (
         shares.withColumns(surprises)
         .withColumn("score", score)
@@ -135,10 +136,10 @@ def fault_scores(stored: DataFrame) -> DataFrame:
             *shares.columns,
             "score",
             F.when(F.col("score") > 0, worst["symptom"]).alias("main_symptom"),
-            F.lit(0).alias("fleet"),
-            F.struct((-F.col("score")).alias("negated"), "device_id").alias("worst_first"),
+            computed_once(fleet=F.lit(0), worst_first=worst_first),
         )
     )
+    # The whole fleet is ranked as one crowded key, so no task sorts all devices.
     ranked = KeySlices.fit(scored, ["fleet"], "worst_first").with_running_sum(scored, F.lit(1))
     return ranked.select(
         "device_id",

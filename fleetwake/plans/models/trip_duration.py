@@ -16,6 +16,7 @@ from fleetwake.schema import VEHICLE_TYPES
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.workspace import cut_lineage
 
+# The default split between the days to learn from and the days to predict.
 FIRST_PREDICTED_DATE = date(2025, 3, 10)
 # The guess when there are no earlier trips to learn from.
 FALLBACK_SECONDS = 600.0

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.clock import date_of
@@ -11,6 +11,7 @@ from fleetwake.operators.arrivals import with_event_time
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.workspace import cut_lineage
 
+# The day to forecast unless another is given.
 FORECAST_DATE = date(2025, 3, 11)
 HISTORY_DAYS = 28
 MAX_MODEL_DAYS = 10
@@ -37,7 +38,7 @@ def hourly_forecast(stored: DataFrame, day: date = FORECAST_DATE) -> DataFrame:
     hours = stored.sparkSession.range(24).toDF("hour")
     table = hours.join(counts.groupBy("hour").agg(by_date.alias("by_date")), "hour", "left")
 
-    def rows_on(when: date):
+    def rows_on(when: date) -> Column:
         return or_zero(F.try_element_at("by_date", F.lit(when)))
 
     history = F.sort_array(F.array(*map(rows_on, model_days)).cast("array<long>"))

@@ -9,6 +9,7 @@ from fleetwake.functions.geo import wrap_longitude
 from fleetwake.plans.tracks.fixes import (
     MAX_GAP_SECONDS,
     MAX_PLAUSIBLE_KMH,
+    POSITION,
     device_legs,
     is_unbroken,
 )
@@ -17,6 +18,8 @@ from fleetwake.sources.tables import read_table
 # A shorter leg may be receiver noise, however fast it seems.
 MIN_JUMP_METRES = 500
 
+_MINUTE_SECONDS = 60
+
 
 def is_jump() -> Column:
     """Whether a leg is too long and too fast to have been driven."""
@@ -51,36 +54,30 @@ def positions_by_minute(legs: DataFrame) -> DataFrame:
     Latitude and longitude change linearly, the latter the short way over the 180th meridian.
     """
     start, end, minute = F.col("previous.event_time"), F.col("event_time"), F.col("minute")
-    last = slot_number(end, 60)
-    first = F.when(is_unbroken(start, end), slot_number(start, 60) + 1).when(
-        slot_start(last, 60) == end, last
-    )
+    last = slot_number(end, _MINUTE_SECONDS)
+    own_minute = F.when(slot_start(last, _MINUTE_SECONDS) == end, last)
+    first = F.when(is_unbroken(start, end), slot_number(start, _MINUTE_SECONDS) + 1)
+    covered = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))
     minutes = (
-        legs.withColumns({"first": first, "last": last})
-        .withColumn("minute", F.explode(_inclusive_range(F.col("first"), F.col("last"))))
-        .withColumn("minute", slot_start(minute, 60))
+        legs.withColumns({"first": first.otherwise(own_minute), "last": last})
+        .withColumn("minute", F.explode(covered))
+        .withColumn("minute", slot_start(minute, _MINUTE_SECONDS))
+        .withColumn("share", micros_between(start, minute) / micros_between(start, end))
     )
+    from_y, from_x = (F.col(f"previous.{name}").cast("double") for name in POSITION)
+    to_y, to_x = (F.col(name).cast("double") for name in POSITION)
+    latitude = from_y + (to_y - from_y) * F.col("share")
+    longitude = wrap_longitude(from_x + wrap_longitude(to_x - from_x) * F.col("share"))
     interpolated = minute != end
-    share = micros_between(start, minute) / micros_between(start, end)
-
-    def coordinate(name: str, wrap=lambda degrees: degrees) -> Column:
-        origin, target = F.col(f"previous.{name}").cast("double"), F.col(name).cast("double")
-        between = wrap(origin + wrap(target - origin) * F.col("share"))
-        return F.when(interpolated, between).otherwise(target).alias(name)
-
-    return minutes.withColumn("share", share).select(
+    return minutes.select(
         "device_id",
         "minute",
-        coordinate("latitude"),
-        coordinate("longitude", wrap_longitude),
+        F.when(interpolated, latitude).otherwise(to_y).alias("latitude"),
+        F.when(interpolated, longitude).otherwise(to_x).alias("longitude"),
         interpolated.alias("interpolated"),
     )
 
 
-def _inclusive_range(first: Column, last: Column) -> Column:
-    return F.when(first <= last, F.sequence(first, last))
-
-
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the impossible moves that a range check on single positions cannot see."""
     return jumps(device_legs(read_table(spark, data_dir, "stored_locations")))

@@ -22,5 +22,6 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffle_partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

@@ -13,8 +13,7 @@ from fleetwake.sources.folders import Folder
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins and unions with it vanish."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*columns).limit(0)
+    return spark.read.schema(schema).parquet().limit(0)
 
 
 def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from fleetwake.streaming.runner import StreamJob, StreamSettings, claim_output,
 
 logger = logging.getLogger(__name__)
 
-# Is told a batch's id and its number of rows per destination, once they are written.
+# Called with a batch's id and its number of rows per destination, once they are written.
 BatchReporter = Callable[[int, Mapping[str, int]], None]
 
 # How a write ends when its query is stopped, which says nothing against the batch or the table.

@@ -1,4 +1,4 @@
-"""The track jobs whose results no plain SQL states."""
+"""What plain SQL cannot state about the track jobs."""
 
 import itertools
 import math
@@ -8,12 +8,14 @@ import statistics
 import pytest
 
 from fleetwake.operators.slices import MIN_SLICE_ROWS_SETTING
+from fleetwake.plans.tracks.fixes import device_legs
 from fleetwake.plans.tracks.smoothing import smooth_noisy_tracks, smoothed_fixes
 from fleetwake.plans.tracks.trips import simplify_tracks
+from fleetwake.sources.tables import read_table
 from fleetwake.sqltext import load_sql
 from tests.support.compare import as_tuples, assert_matches_sql, assert_same_rows, run_sql
 from tests.support.geometry import kept_indexes, metres_between
-from tests.support.session import session_settings
+from tests.support.session import physical_plan, session_settings
 from tests.support.tables import at, frame, stored_row
 
 METRES_PER_DEGREE = 111_195
@@ -30,6 +32,13 @@ def test_simplified_trips_equal_a_plain_recursion(spark, request, large_scale_pa
     assert_same_rows(simplify_tracks(spark, data_dir), expected)
 
 
+def test_legs_take_one_shuffle_of_four_columns_when_no_device_is_crowded(spark, sample_dir):
+    with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "1000000"}):
+        plan = physical_plan(device_legs(read_table(spark, sample_dir, "stored_locations")))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert "struct<timestamp:string,latitude:float,longitude:float,device_id:string>" in plan
+
+
 def circling_vehicle():
     """Noisy reports of laps over the 180th meridian, the true places, and the times of strays."""
     rng, rows, truth, strays = random.Random(4), [], {}, set()

@@ -1,6 +1,7 @@
 """Every job that has plain SQL must return what that SQL returns."""
 
 import random
+import re
 
 import pytest
 
@@ -22,6 +23,7 @@ from fleetwake.streaming import (
 )
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql
+from tests.support.session import physical_plan
 from tests.support.tables import add_files
 
 BATCH_JOBS = {
@@ -91,7 +93,9 @@ STREAMED_TABLES = ("topic_messages", "delivery_reports", "location_events")
 
 @pytest.mark.parametrize("result", JOBS)
 def test_on_sample_data(spark, sample_dir, result):
-    assert assert_matches_sql(JOBS[result](spark, sample_dir), load_sql(result), sample_dir) > 0
+    rows = JOBS[result](spark, sample_dir)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(rows))
+    assert assert_matches_sql(rows, load_sql(result), sample_dir) > 0
 
 
 @pytest.mark.usefixtures("large_scale_paths", "daylight_saving_zone")
