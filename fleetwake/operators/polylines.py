@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from fleetwake.kernels.polylines import hull_corners, simplify_batches
 from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.session import parallelism
 from fleetwake.sources.workspace import materialize
 
-# The most points of one line that a task holds at a time.
-MAX_TASK_POINTS = 200_000
+# A line is split if it is longer than an even share of all points, kept within these bounds.
+MIN_TASK_POINTS = 200_000
+MAX_TASK_POINTS = 1_000_000
 
 # The share of a peeling task's room that each end gets. The rest is left for the hull.
 _END_SHARE = 0.4
@@ -31,7 +33,7 @@ def simplify_lines(
     points: DataFrame,
     keys: Sequence[str],
     tolerance: float,
-    max_task_points: int = MAX_TASK_POINTS,
+    max_task_points: int | None = None,
 ) -> DataFrame:
     """The points to keep of each line, which the ``keys`` identify, without their flags.
 
@@ -39,6 +41,9 @@ def simplify_lines(
     ``opens`` and ``closes`` on a line's first and last point. It is read several times. Among
     equally far points the earliest is kept.
     """
+    if max_task_points is None:
+        even_share = points.count() // parallelism(points.sparkSession)
+        max_task_points = min(max(even_share, MIN_TASK_POINTS), MAX_TASK_POINTS)
     part, no = [*keys, "part"], F.lit(False)
     # A later half is numbered by its first step, so a whole line needs a number below all steps.
     pending = points.withColumns({"part": F.lit(-(2**63)), "is_copy": no, "is_stand_in": no})

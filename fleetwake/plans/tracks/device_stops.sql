@@ -1,6 +1,6 @@
 -- Unbroken runs of still fixes that last at least three minutes.
 WITH runs AS (
-    SELECT *, count(*) FILTER ((usable_speed < 1 AND from_speed < 1 AND seconds <= 600) IS NOT TRUE)
+    SELECT *, sum(if(usable_speed < 1 AND from_speed < 1 AND seconds <= 600, 0, 1))
                   OVER (PARTITION BY device_id ORDER BY event_time) AS run
     FROM ({{device_legs}})
 )

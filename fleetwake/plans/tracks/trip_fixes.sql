@@ -1,6 +1,6 @@
 -- The fixes of all trips, with the number of their trip.
 WITH stretches AS (
-    SELECT *, count(*) FILTER (seconds > 600)
+    SELECT *, sum(if(seconds > 600, 1, 0))
                   OVER (PARTITION BY device_id ORDER BY event_time) AS stretch
     FROM ({{device_legs}})
 )

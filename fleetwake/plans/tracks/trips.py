@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.clock import MICROS_PER_SECOND, epoch_micros, interval, micros_between
 from fleetwake.functions.geo import grid_cell
 from fleetwake.functions.rules import usable_speed
-from fleetwake.operators.polylines import MAX_TASK_POINTS, simplify_lines
+from fleetwake.operators.polylines import simplify_lines
 from fleetwake.operators.quantiles import (
     lower_median_position,
     rank_values,
@@ -111,11 +111,7 @@ def device_stops(stored: DataFrame) -> DataFrame:
     )
 
 
-def simplified_trips(
-    stored: DataFrame,
-    tolerance: float = SIMPLIFY_TOLERANCE_DEGREES,
-    max_task_points: int = MAX_TASK_POINTS,
-) -> DataFrame:
+def simplified_trips(stored: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE_DEGREES) -> DataFrame:
     """The fixes needed to draw each trip to within ``tolerance`` plain degrees."""
     points = materialize(trip_fixes(stored)).withColumns(
         {
@@ -124,7 +120,7 @@ def simplified_trips(
             "y": F.col("latitude").cast("double"),
         }
     )
-    kept = simplify_lines(points, ["device_id", "trip_no"], tolerance, max_task_points)
+    kept = simplify_lines(points, ["device_id", "trip_no"], tolerance)
     return kept.select("device_id", "trip_no", "event_time", *POSITION)
 
 
