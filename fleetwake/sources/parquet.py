@@ -29,7 +29,9 @@ def stream_parquet(
         # The file source refuses the path of a file but accepts a pattern that matches only it.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    # By default, a file that arrives a week older than the newest one is skipped in silence.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.options(**options).parquet(path)
 
 
 def write_parquet(

@@ -74,9 +74,9 @@ class KafkaTopic:
         Waits for every acknowledgement and raises if a delivery fails. Kafka has no use for
         ``delivery_id``: work that is run again sends its messages again.
         """
-        sent = RowCounter(messages)
-        sent.rows.write.format("kafka").options(**self.write_options()).save()
-        return sent.count
+        messages.write.format("kafka").options(**self.write_options()).save()
+        # The connector runs its own copy of the plan, where a RowCounter would never be told.
+        return messages.count()
 
 
 def from_connector(messages: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 import threading
+from dataclasses import replace
 from datetime import datetime
 
 import pyarrow as pa
@@ -11,7 +12,12 @@ from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.types import StructType
 
 from fleetwake.sources.batches import BatchTable
-from fleetwake.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamSettings, query_name
+from fleetwake.streaming.runner import (
+    DEFAULT_INTERVAL_SECONDS,
+    StreamSettings,
+    claim_output,
+    query_name,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +36,7 @@ class ProgressRecorder(StreamingQueryListener):
         self._name = query_name(spark, settings)
         self._interval_seconds = settings.interval_seconds or DEFAULT_INTERVAL_SECONDS
         self._schema = StructType.fromDDL(_RECORD)
+        claim_output(spark, replace(settings, output=path))
         self._table = BatchTable(spark, path, self._schema)
         self._run_id = None
         self._drained = threading.Event()

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetwake.operators.codec import encode_events
 from fleetwake.sources.topics import FolderTopic, KafkaTopic, from_connector, open_topic
@@ -31,6 +32,19 @@ def test_kafka_settings_reach_the_connector():
     assert writing.items() <= topic.write_options().items()
 
 
+def test_publishing_hands_keys_and_values_to_the_connector(spark, monkeypatch):
+    handed_over, choose_format = [], DataFrameWriter.format
+
+    def discard_instead(writer, name):
+        handed_over.append((name, writer._df.dtypes))
+        return choose_format(writer, "noop").mode("append")
+
+    monkeypatch.setattr(DataFrameWriter, "format", discard_instead)
+    messages = encode_events(frame(spark, "location_events", [event(), event()]))
+    assert KafkaTopic("a:1").publish(messages) == 2
+    assert handed_over == [("kafka", [("key", "binary"), ("value", "binary")])]
+
+
 @pytest.mark.usefixtures("daylight_saving_zone")
 def test_connector_times_become_utc(spark):
     rows = spark.sql("SELECT TIMESTAMP '2025-03-09 02:30:00Z' AS timestamp, 0 AS timestampType")

@@ -1,4 +1,5 @@
 import logging
+import os
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -68,6 +69,14 @@ def test_a_restart_carries_on_and_rewrites_nothing(three_batches, settings):
     assert_same_rows(ids_by_batch(table), [*THREE_BATCHES, (3, "d")])
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_read(three_batches, settings):
+    os.utime(three_batches.files[-1])
+    start_consumer(three_batches.stream(), settings).wait()
+    three_batches.add(message(3, event(id="d")))
+    table = start_consumer(three_batches.stream(), settings).wait()
+    assert_same_rows(ids_by_batch(table), [*THREE_BATCHES, (3, "d")])
+
+
 def test_other_progress_is_refused_on_used_output(three_batches, settings, tmp_path):
     start_consumer(three_batches.stream(), settings).wait()
     other = replace(settings, progress=str(tmp_path / "other progress"))
