@@ -1,5 +1,6 @@
 """Starts streaming queries with saved progress."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -27,6 +28,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# These defaults are set on the shared session while a query starts, so starts take turns.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -110,7 +113,7 @@ def start_writer(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.interval_seconds:.3f} seconds")
-    with _session_defaults(spark, _STATE_DEFAULTS):
+    with _STARTING, _session_defaults(spark, _STATE_DEFAULTS):
         return writer.option("checkpointLocation", settings.progress).start()
 
 

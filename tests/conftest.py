@@ -3,12 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from fleetwake.operators.joins import BROADCAST_LIMIT_SETTING
-from fleetwake.operators.slices import MIN_SLICE_ROWS_SETTING
 from fleetwake.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.extreme import extreme_tables
-from tests.support.session import session_settings
+from tests.support.session import DAYLIGHT_SAVING_ZONE, LARGE_SCALE_PATHS, session_settings
 from tests.support.tables import write_tables
 
 
@@ -46,18 +44,11 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def large_scale_paths(spark):
-    """Sends small tables down the paths meant for huge ones: many slices and no broadcast."""
-    settings = {
-        MIN_SLICE_ROWS_SETTING: "2",
-        BROADCAST_LIMIT_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_SCALE_PATHS):
         yield
 
 
 @pytest.fixture
 def daylight_saving_zone(spark):
-    """A session zone in which 2025-03-09T02:30 does not exist."""
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with session_settings(spark, DAYLIGHT_SAVING_ZONE):
         yield

@@ -2,6 +2,18 @@
 
 from contextlib import contextmanager
 
+from fleetwake.operators.joins import BROADCAST_LIMIT_SETTING
+from fleetwake.operators.slices import MIN_SLICE_ROWS_SETTING
+
+# Sends small tables down the paths meant for huge ones: many slices and no broadcast.
+LARGE_SCALE_PATHS = {
+    MIN_SLICE_ROWS_SETTING: "2",
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+# A session zone in which 2025-03-09T02:30 does not exist.
+DAYLIGHT_SAVING_ZONE = {"spark.sql.session.timeZone": "America/New_York"}
+
 
 @contextmanager
 def session_settings(spark, settings):

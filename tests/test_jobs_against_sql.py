@@ -2,6 +2,7 @@
 
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,7 +24,12 @@ from fleetwake.streaming import (
 )
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql
-from tests.support.session import physical_plan
+from tests.support.session import (
+    DAYLIGHT_SAVING_ZONE,
+    LARGE_SCALE_PATHS,
+    physical_plan,
+    session_settings,
+)
 from tests.support.tables import add_files
 
 BATCH_JOBS = {
@@ -91,41 +97,59 @@ JOBS = BATCH_JOBS | STREAM_JOBS
 STREAMED_TABLES = ("topic_messages", "delivery_reports", "location_events")
 
 
-@pytest.mark.parametrize("result", JOBS)
-def test_on_sample_data(spark, sample_dir, result):
-    rows = JOBS[result](spark, sample_dir)
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(rows))
-    assert assert_matches_sql(rows, load_sql(result), sample_dir) > 0
+def side_by_side(request, check):
+    """Runs ``check(result)`` for every selected test of a fixture, and returns the outcomes.
 
+    On such small tables a job mostly waits, so several at a time take little longer than one.
+    """
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    results = sorted({item.callspec.params["result"] for item in selected}, reverse=True)
+    with ThreadPoolExecutor(5) as pool:
+        return {result: pool.submit(check, result) for result in results}
 
-@pytest.mark.usefixtures("large_scale_paths", "daylight_saving_zone")
-@pytest.mark.parametrize("result", JOBS)
-def test_on_awkward_data(spark, awkward_dir, result):
-    assert assert_matches_sql(JOBS[result](spark, awkward_dir), load_sql(result), awkward_dir) > 0
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "extreme", "empty"])
+def comparisons(request, spark):
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
 
-@pytest.mark.parametrize("result", JOBS)
-def test_on_extreme_values(spark, extreme_dir, result):
-    assert_matches_sql(JOBS[result](spark, extreme_dir), load_sql(result), extreme_dir)
+    def compare(result):
+        rows = JOBS[result](spark, data_dir)
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(rows))
+        n_rows = assert_matches_sql(rows, load_sql(result), data_dir)
+        assert n_rows > 0 or request.param in ("extreme", "empty")
+
+    settings = LARGE_SCALE_PATHS | DAYLIGHT_SAVING_ZONE if request.param == "awkward" else {}
+    with session_settings(spark, settings):
+        return side_by_side(request, compare)
 
 
 @pytest.mark.parametrize("result", JOBS)
-def test_on_empty_tables(spark, empty_dir, result):
-    assert_matches_sql(JOBS[result](spark, empty_dir), load_sql(result), empty_dir)
+def test_job_returns_what_its_sql_does(comparisons, result):
+    comparisons[result].result()
 
 
-@pytest.mark.parametrize("result", STREAM_JOBS)
-def test_stream_across_shuffled_arrivals_restarts_and_replays(spark, tmp_path, result):
+@pytest.fixture(scope="module")
+def disturbed_runs(request, spark, tmp_path_factory):
     """Rows arrive in any order, and after each run the last batch loses its commit."""
-    tables = awkward_tables(seed=2)
+    tables, folder = awkward_tables(seed=2), tmp_path_factory.mktemp("disturbed")
     for name in STREAMED_TABLES:
         random.Random(name).shuffle(tables[name])
     arrivals = [{name: tables[name][part::3] for name in STREAMED_TABLES} for part in range(3)]
-    for arrival in (tables | arrivals[0], arrivals[1], {}, arrivals[2]):
-        data_dir = add_files(tmp_path / "data", **arrival)
-        rows = STREAM_JOBS[result](spark, data_dir, str(tmp_path / "work"))
-        assert_matches_sql(rows, load_sql(result), data_dir)
-        forget_last_commits(tmp_path / "work")
+
+    def run(result):
+        work_dir = folder / result / "work"
+        for arrival in (tables | arrivals[0], arrivals[1], {}, arrivals[2]):
+            data_dir = add_files(folder / result / "data", **arrival)
+            rows = STREAM_JOBS[result](spark, data_dir, str(work_dir))
+            assert_matches_sql(rows, load_sql(result), data_dir)
+            forget_last_commits(work_dir)
+
+    return side_by_side(request, run)
+
+
+@pytest.mark.parametrize("result", STREAM_JOBS)
+def test_stream_across_shuffled_arrivals_restarts_and_replays(disturbed_runs, result):
+    disturbed_runs[result].result()
 
 
 def forget_last_commits(work_dir):
