@@ -44,6 +44,11 @@ class Folder:
         file_system, path = self._locate()
         return Folder(self.spark, file_system.makeQualified(path).getParent().toString())
 
+    def qualified(self) -> str:
+        """The absolute path, with the scheme of the file system on which Spark finds it."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toString()
+
     def holds_any(self, uris: Iterable[str]) -> bool:
         """Whether any of the URIs, as ``DataFrame.inputFiles`` gives them, is at or below this."""
         file_system, path = self._locate()

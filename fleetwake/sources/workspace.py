@@ -5,8 +5,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from fleetwake.sources.folders import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +53,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@dataclass(frozen=True)
+class SavedTable:
+    """An intermediate table, and what was measured while it was written."""
+
+    rows: DataFrame
+    n_rows: int
+    metrics: dict[str, Any]
+    _folder: Folder
+
+    def discard(self) -> None:
+        """Remove the table's files, once nothing will read its rows again."""
+        self._folder.discard()
+
+
+def save(rows: DataFrame, **metrics: Column) -> SavedTable:
+    """Like ``materialize``, but also count the rows and take the given aggregates in that pass."""
+    spark = rows.sparkSession
+    path = work_folder(spark)
+    seen = Observation()
+    named = (metric.alias(name) for name, metric in metrics.items())
+    rows.observe(seen, F.count("*").alias("n_rows"), *named).write.parquet(path, compression="zstd")
+    measured = dict(seen.get)
+    saved = spark.read.schema(rows.schema).parquet(path)
+    return SavedTable(saved, measured.pop("n_rows"), measured, Folder(spark, path))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Lost parts are recomputed from their lineage."""
