@@ -12,6 +12,7 @@ The search shuffles hashes only. Texts move once, to meet the numbers of their d
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.functions.columns import or_zero
 from fleetwake.llm.frames import document_key, indices, keyed_rows, let, summarize
 from fleetwake.sources.workspace import save
 
@@ -20,8 +21,10 @@ MIN_LINES = 3
 _PADDING = " \t\r"
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Every row, with repeated runs deleted from ``text`` and counted in ``n_lines_removed``.
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, count_as: str | None = None
+) -> DataFrame:
+    """Every row, with repeated runs deleted from its ``text``.
 
     A line goes if it lies in a run of ``min_lines`` non-blank lines that also starts earlier: in a
     document with a smaller ``doc_id``, or further up in the same one. Null ids come first, and a
@@ -30,7 +33,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFram
 
     Null and empty texts stay as they are, and a text that loses all its lines becomes empty. Rows
     with the same id and text count as one document and get the same result. Other columns pass
-    through, except that an existing ``n_lines_removed`` is replaced.
+    through. If ``count_as`` names a column, it is added or replaced to count the deleted lines.
     """
     deleted = (
         repeated_runs(docs, min_lines)
@@ -41,7 +44,8 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFram
     shortened = let(F.split("row.text", "\n"), lambda lines: _without(lines, F.col("deleted")))
     text = F.when(F.isnull("deleted"), F.col("row.text")).otherwise(shortened)
     row = F.col("row").withField("text", text)
-    row = row.withField("n_lines_removed", F.coalesce(F.array_size("deleted"), F.lit(0)))
+    if count_as:
+        row = row.withField(count_as, or_zero(F.array_size("deleted")))
     return keyed_rows(docs).join(deleted, "doc", "left").select(row.alias("row")).select("row.*")
 
 

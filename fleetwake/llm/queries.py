@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.llm.decontamination import find_contamination
+from fleetwake.llm.embedding_dedup import embedding_groups
 from fleetwake.llm.frames import read_corpus_table
+from fleetwake.llm.html_extraction import extract_main_text
 from fleetwake.llm.line_dedup import drop_repeated_lines
 from fleetwake.llm.piece_model import PieceModel
 from fleetwake.llm.simhash import simhash_groups
 from fleetwake.llm.suffix_dedup import remove_repeated_passages
 from fleetwake.llm.tokenization import decode, encode
+from fleetwake.llm.toxicity import THRESHOLD, fit_toxicity, is_held_out
 from fleetwake.llm.warc import list_captures, read_warc, write_warc
 from fleetwake.sources.workspace import work_folder
 
@@ -38,10 +41,23 @@ def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None =
     )
 
 
+def near_copy_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.98 within its label, and whether it is kept."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of three or more lines that occurred before."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return drop_repeated_lines(docs.select("doc_id", "text"))
+    return drop_repeated_lines(docs.select("doc_id", "text"), count_as="n_lines_removed")
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,6 +67,17 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     return list_captures(read_warc(spark, output))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the held-out fifth of the labels."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    scored = fit_toxicity(docs, labels).score(docs)
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that each document quotes."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
