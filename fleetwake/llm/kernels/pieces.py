@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from fleetwake.llm.kernels.arrays import cut_bytes, flat_bytes, text_portions
+from fleetwake.llm.kernels.arrays import bounds_of, cut_bytes, flat_bytes, portions, text_portions
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # No piece holds this character, so it is always a word of its own and can separate the others.
@@ -21,8 +21,9 @@ SEPARATOR = "\0"
 # The fold over a word's lattice takes time in the square of its length.
 MAX_LATTICE_BYTES = 256
 
-_BLOCK_BYTES = 2**24
+_BLOCK_BYTES = 2**23
 _BYTES_AT_ONCE = 2**20
+_ITEMS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -86,25 +87,34 @@ def answer_requests(requests: pa.Table, lexicon: pa.Table) -> pa.Table:
 
 def assemble(blocks: pa.Table, answers: pa.Table, spelling: Spelling, n_shards: int) -> pa.Table:
     """The rows of a block, as often as it occurs, with the ``token_ids`` of their texts."""
+    pa.default_memory_pool().release_unused()
     rows = _unpack(blocks["rows"][0])
     words, firsts = _split(rows["text"], spelling)
-    coded = words.combine_chunks().dictionary_encode()
-    order, shards, listed = _by_shard(coded.dictionary, n_shards)
+    words = words.dictionary_encode().combine_chunks()
+    order, shards, listed = _by_shard(words.dictionary, n_shards)
     answer_of = dict(zip(answers["shard"].to_pylist(), answers["ids"]))
     parts = [_unpack(answer_of[shard])["ids"].combine_chunks() for shard in shards]
-    unlisted = coded.dictionary.take(order[len(listed.values) :])
-    parts.append(_encode_directly(unlisted, spelling))
+    parts.append(_encode_directly(words.dictionary.take(order[len(listed.values) :]), spelling))
     lexicon = pa.concat_arrays([part.cast(pa.list_(pa.int32())) for part in parts])
-    ids = lexicon.take(np.argsort(order)).take(coded.indices)
-    token_ids = pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
-    return pa.concat_tables([rows.append_column("token_ids", token_ids)] * len(blocks))
+    lexicon = lexicon.take(np.argsort(order))
+
+    token_ids = []
+    for texts in portions(np.diff(firsts), _ITEMS_AT_ONCE):
+        bounds = firsts[texts.start : texts.stop + 1]
+        ids = lexicon.take(words.indices[bounds[0] : bounds[-1]])
+        token_ids.append(pa.ListArray.from_arrays(ids.offsets.take(bounds - bounds[0]), ids.values))
+    rows = rows.append_column("token_ids", pa.chunked_array(token_ids))
+    return pa.concat_tables([rows] * len(blocks))
 
 
 def spell(token_ids: pa.Array, surfaces: pa.Array) -> pa.Array:
     """The bytes that each list of ids stands for."""
     lengths = pc.list_value_length(token_ids).fill_null(0).to_numpy()
-    data, bounds = flat_bytes(surfaces.take(token_ids.flatten()))
-    return cut_bytes(data, bounds[np.append(0, np.cumsum(lengths))])
+    texts = []
+    for rows in portions(lengths, _ITEMS_AT_ONCE):
+        data, bounds = flat_bytes(surfaces.take(token_ids[rows].flatten()))
+        texts.append(cut_bytes(data, bounds[bounds_of(lengths[rows])]))
+    return pa.concat_arrays(texts)
 
 
 def _split(texts: pa.ChunkedArray, spelling: Spelling) -> tuple[pa.ChunkedArray, np.ndarray]:

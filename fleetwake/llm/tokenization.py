@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from fleetwake.llm.frames import indices
+from fleetwake.functions.columns import computed_once
 from fleetwake.llm.kernels import pieces
 from fleetwake.llm.piece_model import PieceModel
 from fleetwake.session import parallelism
@@ -19,8 +19,9 @@ from fleetwake.sources.workspace import materialize
 # A word has dozens of edges, so its tasks are cut finer than the size of their input suggests.
 _TASKS_PER_PARTITION = 2
 _SHARDS_PER_TASK = 4
-# Ends every list of merges, so that having one more merge comes first.
-_NO_MORE_MERGES = 2**62
+# A piece on a path is numbered _FIRST_STEP + (position << _ID_BITS) + id, above any merge.
+_FIRST_STEP = 2**62
+_ID_BITS = 32
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -36,6 +37,9 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     n_tasks = _TASKS_PER_PARTITION * parallelism(docs.sparkSession)
     n_shards, spelling = _SHARDS_PER_TASK * n_tasks, model.spelling()
     docs = docs.drop("token_ids").withColumn("text", F.make_valid_utf8("text"))
+    # mapInArrow would read a dot in a column's name as a path.
+    names = docs.columns
+    docs = docs.toDF(*(name if name == "text" else f"_{n}" for n, name in enumerate(names)))
     blocks = docs.mapInArrow(pieces.pack_blocks, "block binary, rows binary")
     blocks = blocks.repartition(n_tasks, "block")
     requests = blocks.mapInArrow(
@@ -54,7 +58,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return answered.applyInArrow(
         lambda block, ids: pieces.assemble(block, ids, spelling, n_shards), schema
-    )
+    ).toDF(*names, "token_ids")
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -62,20 +66,23 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     spark = words.sparkSession
     # The vocabulary bounds this table, whatever the size of the corpus.
     piece_table = F.broadcast(materialize(spark.createDataFrame(model.edges()).coalesce(1)))
-    start, stop, length = F.col("start"), F.col("stop"), F.length("word")
-    stops = F.sequence(start + 1, F.least(start + model.longest_piece, length))
+    start, stop = F.col("start"), F.col("stop")
+    starts = F.sequence(F.greatest(stop - model.longest_piece, F.lit(0)), stop - 1)
     substrings = (
-        words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-        .withColumn("stop", F.explode(stops))
+        words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("start", F.explode(starts))
         .withColumn("piece", F.substring("word", start + 1, stop - start))
     )
     edges = substrings.join(piece_table, "piece", "left")
     edges = edges.where(F.isnotnull("id") | (stop == start + 1))
-    ids = F.when(F.isnull("id"), _unknown(F.col("piece"), model)).otherwise(F.array("id"))
+    step = _FIRST_STEP + start * 2**_ID_BITS + F.coalesce("id", F.lit(model.unknown_id))
     no_cost = F.array().cast("array<long>") if model.is_bpe else F.lit(model.unknown_cost)
-    edge = F.struct(stop, start, ids.alias("ids"), F.coalesce("cost", no_cost).alias("cost"))
-    lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select(*words.columns, _viterbi(F.col("edges"), model).alias("ids"))
+    edge = F.struct(stop, start, step.alias("step"), F.coalesce("cost", no_cost).alias("cost"))
+    lattices = edges.select(*words.columns, computed_once(edge=edge)).groupBy(*words.columns)
+    lattices = lattices.agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    steps = _viterbi(F.col("edges"), model)
+    ids = F.flatten(F.transform(steps, lambda taken: _ids_of(taken - _FIRST_STEP, model)))
+    return lattices.select(*words.columns, ids.alias("ids"))
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -92,33 +99,44 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     return F.make_valid_utf8(spelt.cast("string"))
 
 
-def _unknown(character: Column, model: PieceModel) -> Column:
-    if model.first_byte_id is None:
-        return F.array(F.lit(model.unknown_id))
-    return F.transform(
-        indices(F.octet_length(character)),
-        lambda n: F.conv(F.substring(F.hex(character), 2 * n + 1, 2), 16, 10).cast("int")
-        + model.first_byte_id,
-    )
-
-
 def _viterbi(edges: Column, model: PieceModel) -> Column:
-    """Fold edges, sorted by their end, into the best path to each position; return the last."""
+    """The steps of the best path. Edges, sorted by their end, relax the best path to that end.
+
+    A BPE path is one sorted array of its merges and steps, which is also its cost.
+    """
 
-    def path(cost: Column, last_start: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), last_start.alias("last_start"), ids.alias("ids"))
+    def extend(path: Column, edge: Column) -> Column:
+        if not model.is_bpe:
+            return _costed(path["cost"] + edge["cost"], F.array_append(path["steps"], edge["step"]))
+        merges = F.transform(edge["cost"], lambda merge: merge + edge["start"])
+        merged = F.sort_array(F.flatten(F.array(merges, path)))
+        is_character = edge["stop"] == edge["start"] + 1
+        return F.array_append(F.when(is_character, path).otherwise(merged), edge["step"])
 
     def relax(best: Column, edge: Column) -> Column:
-        before = best[edge["start"]]
-        if model.is_bpe:
-            merges = F.transform(edge["cost"], lambda merge: merge + edge["start"])
-            cost = F.sort_array(F.concat(before["cost"], merges))
-        else:
-            cost = before["cost"] + edge["cost"]
-        extended = path(cost, edge["start"], F.concat(before["ids"], edge["ids"]))
-        winner = F.least(F.get(best, edge["stop"]), extended)
-        return F.concat(F.slice(best, 1, edge["stop"]), F.array(winner))
-
-    no_cost = F.array(F.lit(_NO_MORE_MERGES)) if model.is_bpe else F.lit(0.0)
-    origin = F.array(path(no_cost, F.lit(0), F.array().cast("array<int>")))
-    return F.aggregate(edges, origin, relax, lambda best: F.element_at(best, -1)["ids"])
+        winner = F.least(F.get(best, edge["stop"]), extend(best[edge["start"]], edge))
+        is_first = F.size(best) == edge["stop"]
+        settled = F.when(is_first, best).otherwise(F.slice(best, 1, edge["stop"]))
+        return F.array_append(settled, winner)
+
+    nothing = F.array().cast("array<long>")
+    origin = nothing if model.is_bpe else _costed(F.lit(0.0), nothing)
+    whole = F.aggregate(edges, F.array(origin), relax, lambda best: F.element_at(best, -1))
+    return F.filter(whole, lambda mark: mark >= _FIRST_STEP) if model.is_bpe else whole["steps"]
+
+
+def _costed(cost: Column, steps: Column) -> Column:
+    return F.struct(cost.alias("cost"), steps.alias("steps"))
+
+
+def _ids_of(step: Column, model: PieceModel) -> Column:
+    """A step's id, or those of the bytes of its character if that is not in the vocabulary."""
+    piece_id = (step % 2**_ID_BITS).cast("int")
+    if model.first_byte_id is None:
+        return F.array(piece_id)
+    digits = F.hex(F.substring("word", F.shiftright(step, _ID_BITS).cast("int") + 1, 1))
+    as_bytes = F.transform(
+        F.regexp_extract_all(digits, F.lit("(..)")),
+        lambda byte: F.conv(byte, 16, 10).cast("int") + model.first_byte_id,
+    )
+    return F.when(piece_id == model.unknown_id, as_bytes).otherwise(F.array(piece_id))
