@@ -14,6 +14,7 @@ from fleetwake.llm.frames import document_key, lot_count, stacked, summarize, ut
 from fleetwake.llm.kernels import suffixes
 from fleetwake.llm.suffix_index import MIN_BYTES, PLACE, SORT_DEPTH, SuffixIndex
 from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.session import parallelism
 from fleetwake.sources.workspace import SavedTable, save
 
 N_BATCHES = 4
@@ -57,7 +58,8 @@ def remove_matches(
     """``remove_repeated_passages``, given all regions that a ``SuffixIndex`` found in the docs."""
     texts = docs.select(document_key().alias("doc"), utf8("text").alias("text"))
     # Both joins read this one shuffle. What does not fit in memory is fetched from it again.
-    texts = texts.repartition("doc").persist(StorageLevel.MEMORY_ONLY)
+    texts = texts.repartition(parallelism(docs.sparkSession), "doc")
+    texts = texts.persist(StorageLevel.MEMORY_ONLY)
     stretches = texts.join(_by_document(regions, "regions"), "doc").mapInArrow(
         lambda batches: suffixes.cut_stretches(batches, min_bytes, depth),
         f"{PLACE}, text binary, lead int",
