@@ -37,6 +37,8 @@ _FURNITURE_WORDS = frozenset(
     " replies reply share side sidebar social sponsor sponsored subscribe widget".split()
 )
 
+_FAIR_SHARE = 0.2
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)""",
@@ -163,10 +165,7 @@ def text_blocks(page: str) -> list[dict]:
     if wrapper and 2 * sum(plain[wrapper.first_block : wrapper.end_block]) <= sum(plain):
         wrapper = None
     is_furniture = [block.place.furniture not in (None, wrapper) for block in flat.blocks]
-    amounts = Counter()
-    for block, amount, skipped in zip(flat.blocks, plain, is_furniture):
-        amounts[block.place.container] += 0 if skipped else amount
-    densest = max(amounts, key=amounts.get, default=None)
+    densest = _densest(flat, [0 if skip else amount for amount, skip in zip(plain, is_furniture)])
     return [
         {
             "text": " ".join(words[n]),
@@ -175,7 +174,27 @@ def text_blocks(page: str) -> list[dict]:
             "is_heading": block.place.in_heading,
             "in_furniture": is_furniture[n],
             "in_main": block.place.main is not None and not is_furniture[n],
-            "in_densest": densest.first_block <= n < densest.end_block,
+            "in_densest": n in densest,
         }
         for n, block in enumerate(flat.blocks)
     ]
+
+
+def _densest(flat: _Flattener, amounts: list[int]) -> range:
+    """The blocks of the container with the most text of its own, and a title just before it.
+
+    If the title's own container holds a fair share of all text, only that is searched.
+    """
+    searched, title = range(len(amounts)), flat.title
+    if title:
+        beside = range(title.end_block, title.container.end_block)
+        if sum(amounts[n] for n in beside) > _FAIR_SHARE * sum(amounts):
+            searched = beside
+    totals = Counter()
+    for n in searched:
+        totals[flat.blocks[n].place.container] += amounts[n]
+    if not totals.total():
+        return range(0)
+    best = max(totals, key=totals.get)
+    is_titled = title and title.end_block == best.first_block
+    return range((title if is_titled else best).first_block, best.end_block)
