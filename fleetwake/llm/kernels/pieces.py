@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from fleetwake.llm.kernels.arrays import bounds_of, cut_bytes, flat_bytes, portions, text_portions
+from fleetwake.llm.kernels.arrays import cut_bytes, flat_bytes, portions, text_portions
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # No piece holds this character, so it is always a word of its own and can separate the others.
@@ -30,7 +30,6 @@ _ITEMS_AT_ONCE = 2**18
 class Spelling:
     """The parts of a model that tasks need."""
 
-    surfaces: pa.Array
     joinable: np.ndarray
     leading_space: bool
     first_byte_id: int | None
@@ -107,16 +106,6 @@ def assemble(blocks: pa.Table, answers: pa.Table, spelling: Spelling, n_shards:
     return pa.concat_tables([rows] * len(blocks))
 
 
-def spell(token_ids: pa.Array, surfaces: pa.Array) -> pa.Array:
-    """The bytes that each list of ids stands for."""
-    lengths = pc.list_value_length(token_ids).fill_null(0).to_numpy()
-    texts = []
-    for rows in portions(lengths, _ITEMS_AT_ONCE):
-        data, bounds = flat_bytes(surfaces.take(token_ids[rows].flatten()))
-        texts.append(cut_bytes(data, bounds[bounds_of(lengths[rows])]))
-    return pa.concat_arrays(texts)
-
-
 def _split(texts: pa.ChunkedArray, spelling: Spelling) -> tuple[pa.ChunkedArray, np.ndarray]:
     """The words of all texts, and the number of each text's first word, then that of all."""
     words, firsts, n_words = [], [], 0

@@ -40,6 +40,7 @@ class PieceModel:
         ):
             raise ValueError(f"{path} is not a plain unigram or BPE model")
         self.is_bpe = trainer.model_type == TrainerSpec.BPE
+        self.adds_leading_space = proto.normalizer_spec.add_dummy_prefix
         self._ids, self._scores = {}, {}
         for piece_id, piece in enumerate(proto.pieces):
             if piece.type == _Piece.NORMAL:
@@ -63,8 +64,12 @@ class PieceModel:
         ids = pa.array(self._ids.values(), pa.int32())
         return pa.table({"piece": list(self._ids), "id": ids, "cost": costs}).drop_null()
 
+    def surfaces(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        return [_surface(piece) for piece in self._proto.pieces]
+
     def spelling(self) -> Spelling:
-        """What tasks need in order to cut texts into words and to turn ids back into text."""
+        """What tasks need in order to cut texts into words."""
         normalizer = self._proto.normalizer_spec
         rewrites = bool(normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces)
         verbatim = ModelProto.FromString(self._proto.SerializeToString())
@@ -72,9 +77,8 @@ class PieceModel:
         verbatim.normalizer_spec.add_dummy_prefix = False
         verbatim.normalizer_spec.remove_extra_whitespaces = False
         return Spelling(
-            surfaces=pa.array(map(_surface, self._proto.pieces), pa.binary()),
             joinable=joinable_bytes(self._ids),
-            leading_space=normalizer.add_dummy_prefix,
+            leading_space=self.adds_leading_space,
             first_byte_id=self.first_byte_id,
             normalizing_model=self._proto.SerializeToString() if rewrites else None,
             verbatim_model=verbatim.SerializeToString(),

@@ -6,11 +6,15 @@ distinct word of the corpus. The texts wait in compressed blocks meanwhile: a bl
 each word that it uses, however frequent, and is put together when the answers are back.
 """
 
+import base64
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from fleetwake.functions.columns import computed_once
+from fleetwake.llm.frames import let
 from fleetwake.llm.kernels import pieces
 from fleetwake.llm.piece_model import PieceModel
 from fleetwake.session import parallelism
@@ -91,12 +95,13 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     Control ids and null ids stand for nothing, the unknown id and bytes that are not UTF-8 give
     U+FFFD, and an id outside the vocabulary fails the job.
     """
-    spelling = model.spelling()
-    surfaces = spelling.surfaces
-    spelt = F.arrow_udf(lambda ids: pieces.spell(ids, surfaces), "binary")(token_ids)
-    if spelling.leading_space:
-        spelt = F.substr(spelt, F.when(F.startswith(spelt, F.lit(b" ")), 2).otherwise(1))
-    return F.make_valid_utf8(spelt.cast("string"))
+    encoded = json.dumps([base64.b64encode(surface).decode() for surface in model.surfaces()])
+    surfaces = F.from_json(F.lit(encoded), "array<binary>").cast("array<string>")
+    spelt = F.array_join(F.transform(token_ids, lambda piece_id: surfaces[piece_id]), "")
+    spelt = F.make_valid_utf8(F.coalesce(spelt, F.lit("")))
+    if not model.adds_leading_space:
+        return spelt
+    return let(spelt, lambda text: F.substr(text, text.startswith(" ").cast("int") + 1))
 
 
 def _viterbi(edges: Column, model: PieceModel) -> Column:
