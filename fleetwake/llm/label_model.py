@@ -1,10 +1,11 @@
 """A generative model of noisy voters, which turns their votes into the probability of a label.
 
 Given the hidden label, each voter fires with a probability that may also depend on one other
-voter. These dependencies form the tree of greatest conditional mutual information (Chow and Liu,
-1968), so two voters that echo each other do not count twice. Tree and probabilities are estimated
-by expectation maximization from the counts of the distinct patterns of votes, which number at most
-two to the power of the voters however large the corpus is.
+voter, so two that echo each other do not count twice. Such pairs show as large entries in the
+inverse covariance of the votes (Varma et al., 2019); weaker agreement is left for the label to
+explain, which is what reveals the accuracies. Those are estimated by expectation maximization from
+the counts of the distinct patterns of votes, which number at most two to the power of the voters
+however large the corpus is.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 
 _PSEUDO_COUNT = 0.5
-_N_STEPS = 30
+# The guess counts as so many texts, and decides where the votes cannot.
+_GUESS_WEIGHT = 200
+_MIN_DEPENDENCE = 0.5
+_N_STEPS = 60
 
 
 @dataclass(frozen=True)
@@ -32,14 +36,16 @@ class LabelModel:
         settles which of the two hidden classes is the positive one.
         """
         states = np.stack([~votes, votes], axis=-1).astype(float)
-        belief = guess
+        belief, parents = guess, _dependencies(votes, counts)
         for _ in range(_N_STEPS):
             belief = np.where(np.isnan(labels), belief, labels)
             weights = np.stack([1 - belief, belief]) * counts
             joint = np.einsum("yn,nia,njb->yijab", weights, states, states, optimize=True)
-            joint = (joint + _PSEUDO_COUNT) / (counts.sum() + 8 * _PSEUDO_COUNT)
-            model = cls(joint, _strongest_tree(joint))
-            belief = model.posterior(votes)
+            # Smoothing by each class's share keeps silent voters from favouring the larger one.
+            shares = (weights.sum(axis=1) + 1) / (counts.sum() + 2)
+            joint += _PSEUDO_COUNT * shares.reshape(2, 1, 1, 1, 1)
+            model = cls(joint / joint[:, 0, 0].sum(), parents)
+            belief = np.average([model.posterior(votes), guess], 0, [counts.sum(), _GUESS_WEIGHT])
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -77,14 +83,14 @@ class LabelModel:
         return self.joint[:, :, 0].sum(axis=-1)
 
 
-def _strongest_tree(joint: np.ndarray) -> tuple[int | None, ...]:
-    """Each voter's parent in the maximum spanning tree that is rooted at the first."""
-    apart = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
-    apart /= joint.sum(axis=(3, 4), keepdims=True)
-    information = (joint * np.log(joint / apart)).sum(axis=(0, 3, 4))
-    voters, parents = range(len(information)), {0: None}
+def _dependencies(votes: np.ndarray, counts: np.ndarray) -> tuple[int | None, ...]:
+    """Each voter's parent, if any, in the spanning forest of the strong partial correlations."""
+    centred = votes - counts @ votes / max(counts.sum(), 1)
+    precision = np.linalg.inv((centred.T * counts) @ centred + np.eye(votes.shape[1]))
+    strength = np.abs(precision) / np.sqrt(np.outer(precision.diagonal(), precision.diagonal()))
+    voters, parents = range(len(strength)), {0: None}
     while len(parents) < len(voters):
         links = [(new, known) for new in voters if new not in parents for known in parents]
-        new, known = max(links, key=lambda link: information[link])
-        parents[new] = known
+        new, known = max(links, key=lambda link: strength[link])
+        parents[new] = known if strength[new, known] >= _MIN_DEPENDENCE else None
     return tuple(parents[voter] for voter in voters)
