@@ -32,7 +32,7 @@ _TILE = [*_CELL, "query_block", "stored_block"]
 def embedding_groups(
     embeddings: DataFrame, rule: CollisionRule = CollisionRule(), block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each ``(vec_id, embedding, label)``.
+    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` per ``(vec_id, embedding, label)``.
 
     Vectors of the same label and length link if their cosine, in double precision, is at least
     the rule's. Exact copies always link. A row whose label is null, or whose vector is null, empty,

@@ -27,7 +27,7 @@ class CollisionRule:
 
     def __post_init__(self):
         if not (0 < self.min_cosine < 1 and 0 < self.recall < 1 and 0 < self.n_projections < 256):
-            raise ValueError("cosine and recall must lie between 0 and 1, and projections below 256")
+            raise ValueError("need a cosine and recall between 0 and 1, and 1 to 255 projections")
 
     @property
     def half_width(self) -> float:

@@ -28,7 +28,7 @@ Voter = Lexicon | Pattern
 
 # Common English words of abuse.
 INSULTS = tuple(
-    "clown creep cretin fool freak idiot idiots imbecile jerk loser losers moron morons scum".split()
+    "clown creep cretin fool freak idiot idiots imbecile jerk loser losers moron scum".split()
 )
 CONTEMPT = tuple(
     "disgusting dumb filthy garbage pathetic stupid trash ugly useless vile worthless".split()

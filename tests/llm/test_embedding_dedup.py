@@ -23,7 +23,8 @@ def brute_force(rows):
     units = {
         n: np.array(vector) / math.hypot(*vector)
         for n, (_, vector, label) in enumerate(rows)
-        if label is not None and vector and None not in vector and 0 < math.hypot(*vector) < math.inf
+        if label is not None and vector and None not in vector
+        if 0 < math.hypot(*vector) < math.inf
     }
     links = [
         (a, b)

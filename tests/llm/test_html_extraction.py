@@ -73,7 +73,8 @@ def test_odd_pages(spark):
 
 def test_a_tree_learns_from_the_neighbours(spark):
     page = '<p>aa</p><p><a href="/">more</a></p><p>{}</p><p>zz</p>'
-    rows = [(page.format(word), word) for word in ("bb", "cc", "dd")] + [(None, "x"), ("<p>x", None)]
+    rows = [(page.format(word), word) for word in ("bb", "cc", "dd")]
+    rows += [(None, "x"), ("<p>x", None)]
     tree = train_block_classifier(frame(spark, rows, html=pa.string(), main_text=pa.string()))
     assert tree == Split("previous_link_density", 0.5, False, True)
     assert extracted(spark, [page.format("new")], tree) == ["new"]

@@ -81,7 +81,8 @@ def test_a_unigram_model_gets_its_likeliest_path(spark, rng, model_path, tmp_pat
 def test_odd_ids_decode(spark, model):
     lists = [(None,), ([],), ([1, 2],), ([0],), ([model.first_byte_id + 0xFF, None],)]
     table = frame(spark, lists, ids=pa.list_(pa.int32()))
-    assert [row[0] for row in table.select(decode("ids", model)).collect()] == ["", "", "", "�", "�"]
+    decoded = table.select(decode("ids", model)).collect()
+    assert [row[0] for row in decoded] == ["", "", "", "�", "�"]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])

@@ -72,7 +72,8 @@ def test_empty_tables(spark):
 def test_the_label_model_finds_accuracies_and_echoes():
     rng = np.random.default_rng(5)
     truth = rng.random(100_000) < 0.2
-    chances = np.where(truth[:, None], [0.8, 0.7, 0.6, 0.7, 0.5, 0.1], [0.02, 0.05, 0.05, 0.1, 0.2, 0.1])
+    if_true, if_false = [0.8, 0.7, 0.6, 0.7, 0.5, 0.1], [0.02, 0.05, 0.05, 0.1, 0.2, 0.1]
+    chances = np.where(truth[:, None], if_true, if_false)
     votes = rng.random(chances.shape) < chances
     echo = votes[:, 4] ^ (rng.random(len(truth)) < 0.02)
     votes = np.column_stack([votes, echo])

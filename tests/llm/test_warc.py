@@ -38,7 +38,8 @@ def member(block, level=6):
 def scan(data, split):
     archive = Archive(pa.BufferReader(data), "archive")
     ranges = ((start, min(start + split, len(data))) for start in range(0, len(data), split))
-    return [(at, found.block) for part in ranges for at, found in archive.records_starting_in(*part)]
+    found = (placed for part in ranges for placed in archive.records_starting_in(*part))
+    return [(offset, record.block) for offset, record in found]
 
 
 def test_sample_pages_round_trip(spark, sample_dir):
