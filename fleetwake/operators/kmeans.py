@@ -1,8 +1,8 @@
 """Weighted k-means on the unit sphere.
 
 MLlib's k-means seeds without regard to weight, and a single place may carry a third of it. So
-the seeds are chosen on a lightweight coreset (Bachem, Lucic and Krause, 2018), a weighted sample
-of bounded size, and Lloyd passes over all points then run until they stop paying.
+the seeds are drawn here, in weighted passes over all points (Bahmani et al., 2012): each pass
+favours the points that the earlier ones serve worst. Lloyd passes then run until they stop paying.
 """
 
 from typing import NamedTuple
@@ -11,11 +11,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.functions.columns import computed_once
+
 AXES = ("x", "y", "z")
-CORESET_SIZE = 5_000
 # Passes stop when moving the centres would lower the cost by less than this share.
 MIN_GAIN = 0.005
 
+_DRAWS = 5
 _SEEDINGS = 4
 _SEEDING_STEPS = 15
 # Squared distances below this, about a micrometre on earth, are floating-point noise.
@@ -35,11 +37,12 @@ def fit_centres(points: DataFrame, k: int, seed: int = 0) -> np.ndarray:
 
     The points are read once per pass, so they should be a checkpoint or a table.
     """
-    anywhere = np.array([[1.0, 0.0, 0.0]])
-    whole = _sum_clusters(points, anywhere)
-    if not whole.weight:
-        return anywhere
-    vectors, weights = _coreset(points, whole.vectors[0] / whole.weight, whole.weight, seed)
+    candidates = _draw_candidates(points, k, seed)
+    if not len(candidates):
+        return np.array([[1.0, 0.0, 0.0]])
+    # Every point is counted in the candidate nearest to it.
+    gathered = _sum_clusters(points, candidates).vectors
+    vectors, weights = _directions(gathered, candidates), np.linalg.norm(gathered, axis=1)
     random = np.random.default_rng(seed)
     centres = min(
         (_seed_centres(vectors, weights, k, random) for _ in range(_SEEDINGS)),
@@ -85,25 +88,26 @@ def _sum_clusters(points: DataFrame, centres: np.ndarray) -> _Sums:
     return _Sums(vectors, sum(c.weight for c in clusters), sum(c.cost for c in clusters))
 
 
-def _coreset(
-    points: DataFrame, mean: np.ndarray, total_weight: float, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """About ``CORESET_SIZE`` points, drawn half by weight and half by their part in the cost."""
-    weight = F.col("weight")
-    spread = weight * (F.expr(_squared_distance_sql(mean)) + _NOISE)
-    total_spread = points.agg(F.sum(spread)).first()[0]
-    importance = (weight / total_weight + spread / total_spread) / 2
-    chance = F.least(importance * CORESET_SIZE, F.lit(1.0))
-    draw = F.xxhash64(F.lit(seed), *AXES) / 2.0**64 + 0.5
-    drawn = points.where(draw <= chance).select(*AXES, weight / chance).collect()
-    sample = np.array(sorted(drawn))
-    return sample[:, :3], sample[:, 3]
+def _draw_candidates(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Several times ``k`` points, drawn by weight times squared distance from the earlier ones."""
+    candidates = np.empty((0, len(AXES)))
+    for draw in range(_DRAWS):
+        apart = nearest_centre(candidates)["squared_distance"] if draw else F.lit(1.0)
+        uniform = F.xxhash64(F.lit(seed), F.lit(draw), *AXES) / 2.0**64 + 0.5
+        # The first of independent exponential clocks to ring are a weighted draw.
+        clock = -F.log(uniform) / (F.col("weight") * F.col("apart"))
+        unserved = points.select("*", computed_once(apart=apart)).where(F.col("apart") > _NOISE)
+        drawn = unserved.select(clock.alias("clock"), *AXES).orderBy("clock").limit(k).collect()
+        candidates = np.vstack([candidates, *(row[1:] for row in drawn)])
+        if len(drawn) < k:
+            break
+    return candidates
 
 
 def _seed_centres(
     vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
-    """Weighted k-means++ and a few Lloyd steps on the coreset."""
+    """Weighted k-means++ and a few Lloyd steps on the candidates."""
     chosen, pull = [], weights
     while len(chosen) < k and pull.any():
         chosen.append(random.choice(len(vectors), p=pull / pull.sum()))

@@ -25,11 +25,10 @@ from fleetwake.sources.workspace import cut_lineage
 STALE_SECONDS = 3_000
 # A gap of this length, short of a pause between trips, suggests that reports were dropped.
 DROPOUT_SECONDS = 180
-# Rows beyond this many add no certainty, so that a chatty device does not define what is normal.
-MAX_EVIDENCE = 200
 # Normal is learnt without the devices above this percentile among those with enough rows.
 NORMAL_PERCENTILE = 0.97
 MIN_ROWS_FOR_PERCENTILE = 10
+_REWEIGHTINGS = 3
 
 # Each symptom, and the count of which it is a share.
 SYMPTOMS = {
@@ -81,42 +80,54 @@ class Norm:
     bunching: float
 
 
-def _evidence(symptom: str) -> Column:
-    return F.least(SYMPTOMS[symptom], F.lit(MAX_EVIDENCE))
+def _independent_rows(symptom: str, norm: Norm) -> Column:
+    """How many unrelated rows would tell as much about a symptom as a device's bunched ones."""
+    rows = F.col(SYMPTOMS[symptom])
+    return or_zero(F.try_divide(rows, 1 + (rows - 1) * norm.bunching))
 
 
 def learn_norms(shares: DataFrame) -> dict[str, Norm]:
-    """Each symptom's norm by the method of moments, leaving out the devices that show it most."""
+    """Each symptom's norm by the method of moments, leaving out the devices that show it most.
+
+    Devices count alike at first, and then by their independent rows under the bunching found so
+    far, which keeps a chatty device from defining what is normal.
+    """
 
     def ceiling(symptom: str) -> Column:
-        share = F.when(_evidence(symptom) >= MIN_ROWS_FOR_PERCENTILE, F.col(f"{symptom}_share"))
+        has_enough = F.col(SYMPTOMS[symptom]) >= MIN_ROWS_FOR_PERCENTILE
+        share = F.when(has_enough, F.col(f"{symptom}_share"))
         return F.coalesce(F.percentile_approx(share, NORMAL_PERCENTILE), F.lit(1.0))
 
-    def moments(symptom: str, highest: float) -> Column:
-        share = F.col(f"{symptom}_share")
-        rows = F.when(share <= highest, _evidence(symptom))
-        cases = rows * share
-        terms = (rows, cases, rows * (rows - 1), cases * (cases - 1))
+    def moments(symptom: str, highest: float, norm: Norm) -> Column:
+        share, rows = F.col(f"{symptom}_share"), F.col(SYMPTOMS[symptom])
+        weight = F.when((share <= highest) & (rows > 0), _independent_rows(symptom, norm))
+        one_row = F.try_divide(F.lit(1), rows)
+        pairs, case_pairs = weight**2 * (1 - one_row), weight**2 * share * (share - one_row)
+        terms = (weight, weight * share, pairs, pairs * share, case_pairs)
         return F.array(*(or_zero(F.sum(term)) for term in terms))
 
     ceilings = shares.agg(*map(ceiling, SYMPTOMS)).first()
-    sums = shares.agg(*map(moments, SYMPTOMS, ceilings)).first()
-    norms = {}
-    for symptom, (rows, cases, row_pairs, case_pairs) in zip(SYMPTOMS, sums):
-        # Half a case either way keeps the rate strictly between 0 and 1.
-        rate = (cases + 0.5) / (rows + 1)
-        covariance = case_pairs / max(row_pairs, 1) - rate**2
-        norms[symptom] = Norm(rate, min(max(covariance / (rate * (1 - rate)), 0.0), 1.0))
-    return norms
+    norms = [Norm(rate=0.5, bunching=1.0)] * len(SYMPTOMS)
+    for _ in range(_REWEIGHTINGS):
+        sums = shares.agg(*map(moments, SYMPTOMS, ceilings, norms)).first()
+        norms = [_norm(*of_symptom) for of_symptom in sums]
+    return dict(zip(SYMPTOMS, norms))
+
+
+def _norm(rows: float, cases: float, pairs: float, led_by_case: float, case_pairs: float) -> Norm:
+    # Half a case either way keeps the rate strictly between 0 and 1, and one imagined pair of
+    # rows that agree keeps the bunching above 0.
+    rate = (cases + 0.5) / (rows + 1)
+    excess = (case_pairs - 2 * rate * led_by_case + rate**2 * pairs) / (rate * (1 - rate))
+    return Norm(rate, min((max(excess, 0) + 1) / (pairs + 1), 1.0))
 
 
 def _surprise(symptom: str, norm: Norm) -> Column:
     """The log-likelihood ratio of a device's rate if that is above the normal one, else 0."""
-    share, rows = F.col(f"{symptom}_share"), _evidence(symptom)
+    share = F.col(f"{symptom}_share")
     rest = 1 - share
     divergence = share * F.log(share / norm.rate) + or_zero(rest * F.log(rest / (1 - norm.rate)))
-    independent_rows = rows / (1 + (rows - 1) * norm.bunching)
-    return F.when(share > norm.rate, independent_rows * divergence).otherwise(0.0)
+    return F.when(share > norm.rate, _independent_rows(symptom, norm) * divergence).otherwise(0.0)
 
 
 def fault_scores(stored: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Forecasts a day's events hour by hour, to plan the capacity of topic and consumer."""
 
-from datetime import date, timedelta
+from calendar import SATURDAY
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.clock import date_of
@@ -13,56 +14,66 @@ from fleetwake.sources.workspace import cut_lineage
 
 # The day to forecast unless another is given.
 FORECAST_DATE = date(2025, 3, 11)
-HISTORY_DAYS = 28
-MAX_MODEL_DAYS = 10
+# A day this old counts half as much as a fresh one, and one twice as old a third.
+HALF_WEIGHT_DAYS = 14
 
 
-def hourly_forecast(stored: DataFrame, day: date = FORECAST_DATE) -> DataFrame:
-    """For each hour of ``day``, its rows and a forecast made from earlier days only.
+def hourly_forecast(
+    stored: DataFrame, day: date = FORECAST_DATE, half_weight_days: float = HALF_WEIGHT_DAYS
+) -> DataFrame:
+    """For each hour of ``day``, its rows and a forecast made from all earlier days.
 
-    The forecast is the median of that hour over recent days of the same kind, working day or
-    weekend. A median is not moved by one load test or outage.
+    The forecast is the median of that hour over the days of the same kind, working day or weekend,
+    with recent days weighing more. A median is not moved by one load test or outage.
     """
     event_date = F.col("event_date")
-    counts = cut_lineage(
+    days = cut_lineage(
         with_event_time(stored)
         .withColumn("event_date", date_of("event_time"))
-        .where(event_date.between(day - timedelta(days=HISTORY_DAYS), day))
+        .where(event_date <= day)
         .groupBy("event_date", F.hour("event_time").alias("hour"))
         .agg(F.count("*").alias("n_rows"))
+        .groupBy("event_date")
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "n_rows"))).alias("by_hour"))
     )
-    busy_hours = counts.where(event_date < day).groupBy("event_date").count().collect()
-    model_days = _model_days(dict(busy_hours), day)
-
-    by_date = F.map_from_entries(F.collect_list(F.struct("event_date", "n_rows")))
-    hours = stored.sparkSession.range(24).toDF("hour")
-    table = hours.join(counts.groupBy("hour").agg(by_date.alias("by_date")), "hour", "left")
-
-    def rows_on(when: date) -> Column:
-        return or_zero(F.try_element_at("by_date", F.lit(when)))
-
-    history = F.sort_array(F.array(*map(rows_on, model_days)).cast("array<long>"))
-    middle_two = F.get(history, (len(model_days) - 1) // 2) + F.get(history, len(model_days) // 2)
-    return table.select(
-        F.timestamp_add("HOUR", "hour", F.lit(day).cast("timestamp_ntz")).alias("hour_start"),
-        rows_on(day).alias("actual_rows"),
-        or_zero(middle_two / 2).alias("forecast_rows"),
+    weight = 1 / (1 + F.date_diff(F.lit(day), event_date) / half_weight_days)
+    same_hour = Window.partitionBy("hour")
+    share = F.sum(weight).over(same_hour.orderBy("n_rows")) / F.sum(weight).over(same_hour)
+    medians = (
+        _all_hours(_model_days(days.where(event_date < day), day))
+        .withColumn("share", share)
+        .where(F.col("share") >= 0.5)
+        .groupBy("hour")
+        .agg(F.min("n_rows").alias("median"))
+    )
+    return (
+        stored.sparkSession.range(24)
+        .toDF("hour")
+        .join(_all_hours(days.where(event_date == day)), "hour", "left")
+        .join(medians, "hour", "left")
+        .select(
+            F.timestamp_add("HOUR", "hour", F.lit(day).cast("timestamp_ntz")).alias("hour_start"),
+            or_zero("n_rows").alias("actual_rows"),
+            or_zero("median").cast("double").alias("forecast_rows"),
+        )
     )
 
 
-def _model_days(busy_hours: dict[date, int], day: date) -> list[date]:
-    """The latest days like ``day``, or failing that any, given how many hours of each had rows.
+def _model_days(past: DataFrame, day: date) -> DataFrame:
+    """The full days of the same kind as ``day``, or failing that of any kind.
 
     Days with rows in only a few hours are the work of wrong clocks or a partial load.
     """
-    most = max(busy_hours.values(), default=0)
-    full = sorted(past for past, n_hours in busy_hours.items() if 2 * n_hours >= most)
-    alike = [past for past in full if _is_weekend(past) == _is_weekend(day)]
-    return (alike or full)[-MAX_MODEL_DAYS:]
+    n_hours = F.size("by_hour")
+    is_alike = (F.weekday("event_date") >= SATURDAY) == (day.weekday() >= SATURDAY)
+    most, most_alike = past.agg(F.max(n_hours), F.max(F.when(is_alike, n_hours))).fillna(0).first()
+    full = past.where(2 * n_hours >= most)
+    return full.where(is_alike) if 2 * most_alike >= most else full
 
 
-def _is_weekend(day: date) -> bool:
-    return day.weekday() >= 5
+def _all_hours(days: DataFrame) -> DataFrame:
+    hours = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    return hours.withColumn("n_rows", or_zero(F.try_element_at("by_hour", "hour"))).drop("by_hour")
 
 
 def forecast_hourly_volume(

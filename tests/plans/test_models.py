@@ -66,6 +66,14 @@ def test_standstill_clusters_of_few_or_tightly_packed_places(spark, places):
     assert_well_clustered(clusters.collect())
 
 
+def test_lone_places_far_from_a_crowd_get_their_own_centres(spark):
+    crowd = [(10 + i * 1e-6, 20 + j * 1e-5) for i in range(100) for j in range(100)]
+    lone = [(10.0, 21.0 + n) for n in range(10)]
+    rows = [stored_row(latitude=y, longitude=x, speed=0.0) for y, x in crowd + lone]
+    clusters = standstills.standstill_clusters(frame(spark, "stored_locations", rows))
+    assert clusters.groupBy("cluster_id").count().where("count = 1").count() == len(lone)
+
+
 @ANY_TABLES
 def test_every_recent_device_day_gets_a_type(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -115,6 +123,18 @@ def test_durations_beat_the_median(spark, large_sample_dir):
     assert (trips["actual_seconds"] - trips["predicted_seconds"]).abs().mean() <= 0.7 * baseline
 
 
+def test_later_rows_cannot_leak_into_a_predicted_duration(spark, sample_dir):
+    stored = read_table(spark, sample_dir, "stored_locations")
+    cut_short = stored.where(F.col("timestamp") < "2025-03-10T12:00")
+    whole, blind = (
+        trip_duration.predicted_durations(rows).toPandas().set_index(["device_id", "start_time"])
+        for rows in (stored, cut_short)
+    )
+    assert 0 < len(blind) < len(whole)
+    expected = whole["predicted_seconds"][blind.index]
+    assert list(blind["predicted_seconds"]) == pytest.approx(list(expected))
+
+
 @pytest.mark.parametrize("earlier", [[], [0, 60], [0, 60, 1000, 1300]])
 def test_durations_from_little_or_no_history(spark, earlier):
     rows = [stored_row(seconds) for seconds in (*earlier, 90_000, 90_100)]
@@ -140,6 +160,29 @@ def test_the_forecast_beats_the_mean_and_sees_only_the_past(spark, large_sample_
     assert (hours["actual_rows"] - hours["forecast_rows"]).abs().mean() <= 0.5 * baseline
 
 
+def test_old_history_gives_a_forecast_and_recent_days_weigh_more(spark):
+    def forecast(rows_by_weeks_ago):
+        rows = [stored_row(-7 * 86_400 * weeks) for weeks, n in rows_by_weeks_ago for _ in range(n)]
+        hours = volume.hourly_forecast(frame(spark, "stored_locations", rows), at(0).date())
+        return hours.agg(F.max("forecast_rows")).first()[0]
+
+    old = [(weeks, 3) for weeks in range(30, 35)]
+    assert forecast(old) == 3
+    assert forecast([*old, (1, 8), (2, 8)]) == 8
+
+
+def test_more_rows_at_the_same_fault_rate_score_higher(spark):
+    sizes = {"long": 3000, "short": 300} | {f"healthy-{number}": 20 for number in range(100)}
+    rows = [
+        stored_row(timestamp="", device_id=name, speed=-1.0 if n > 20 and i % 3 == 0 else 1.0)
+        for name, n in sizes.items()
+        for i in range(n)
+    ]
+    scores = faults.fault_scores(frame(spark, "stored_locations", rows))
+    scores = dict(scores.select("device_id", "score").collect())
+    assert scores["long"] > scores["short"] > scores["healthy-0"]
+
+
 def test_faulty_devices_rank_above_healthy_ones_and_one_off_slips(spark):
     def reports(device, n_rows=60, fault=None):
         rows = [stored_row(30 * i, device_id=device, latitude=10 + i / 1000) for i in range(n_rows)]
