@@ -1,9 +1,11 @@
 """Joins that broadcast only what has been measured, and that survive a crowded key."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from fleetwake.functions.columns import or_zero
 from fleetwake.operators.slices import SLICE, KeySlices, Transform, unchanged
@@ -16,15 +18,36 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _BITS_PER_LEVEL = 6
 
 
-def measure(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Compute a table once, and tell whether it is small enough to broadcast.
+class Measured(NamedTuple):
+    """A table that has been computed, and whether it is small enough to broadcast."""
 
-    The size is that of the rows as JSON, which counts long text and arrays in full.
-    """
-    table = cut_lineage(table)
-    n_bytes = table.agg(or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
+    rows: DataFrame
+    is_small: bool
+
+
+def measure(table: DataFrame) -> Measured:
+    """Compute a table once, and add up its bytes in the same pass."""
+    seen = Observation()
+    size = F.sum(_n_bytes(F.struct("*"), table.schema)).alias("n_bytes")
+    rows = cut_lineage(table.observe(seen, size))
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return table, n_bytes <= int(limit)
+    return Measured(rows, (seen.get["n_bytes"] or 0) <= int(limit))
+
+
+def _n_bytes(value: Column, kind: DataType) -> Column:
+    """About what a value takes in a row: one word, and its text or elements in full."""
+    word = F.lit(8).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            return word + or_zero(F.octet_length(value))
+        case StructType():
+            return sum((_n_bytes(value[field.name], field.dataType) for field in kind), word)
+        case ArrayType(elementType=inner):
+            return or_zero(F.aggregate(value, word, lambda n, item: n + _n_bytes(item, inner)))
+        case MapType(keyType=key, valueType=inner):
+            keys = _n_bytes(F.map_keys(value), ArrayType(key))
+            return keys + _n_bytes(F.map_values(value), ArrayType(inner))
+    return word
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -35,7 +58,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def lookup_join(
     source: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Measured,
     keys: Sequence[str],
     how: str,
     spread_by: Sequence[str],
@@ -48,7 +71,7 @@ def lookup_join(
     every salt.
     """
     rows = prepare(source)
-    table, is_small = measure(table)
+    table, is_small = table if isinstance(table, Measured) else measure(table)
     if is_small:
         if how == "inner":
             # Spark moves a semi join ahead of any aggregate in the rows, but not an inner one.

@@ -3,6 +3,7 @@
 Output is written to a hidden staging folder and then renamed, so readers see all of it or none.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -32,7 +33,14 @@ class Folder:
         if not file_system.exists(path):
             return []
         entries = file_system.listStatus(path, self._hadoop_class("GlobFilter")(f"{prefix}*"))
-        return sorted(entry.getPath().getName() for entry in entries)
+        return self._last_parts(entries, 1)
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder that match a pattern, relative to the folder."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        file_system, path = Folder(self.spark, f"{literal}/{pattern}")._locate()
+        entries = file_system.globStatus(path)
+        return self._last_parts(entries, pattern.count("/") + 1) if entries else []
 
     def is_empty(self) -> bool:
         """Whether the folder is absent or has no entries."""
@@ -96,6 +104,12 @@ class Folder:
         if not file_system.rename(source, destination):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def _last_parts(self, entries, n_parts: int) -> list[str]:
+        """The ends of the entries' paths, fetched from the JVM all at once."""
+        paths = self._hadoop_class("FileUtil").stat2Paths(entries)
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-n_parts:]) for path in joined.split("\0") if path)
+
     def _hadoop_class(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 
