@@ -1,25 +1,35 @@
 """A keyed table that a stream keeps up to date."""
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from fleetwake.functions.clock import date_of
+from fleetwake.functions.columns import ColumnOrName
 from fleetwake.operators.keys import join_null_safe
 from fleetwake.sources.folders import Folder
 from fleetwake.sources.parquet import read_parquet, write_parquet
 
 _BOOKKEEPING = [StructField("_batch_id", LongType()), StructField("_deleted", BooleanType())]
+_SHELF = "days"
+# A day number beyond all dates, for a period without a start or an end.
+_ENDLESS = 9_999_999
 
 
 class UpsertTable:
     """Parquet folders of changed rows, in which the latest row of each key counts.
 
-    A batch writes only what it changes, to ``<batch id>-changes``. Every ``snapshot_every``-th
-    one writes the whole table to ``<batch id>-snapshot`` instead, and reading starts at the last
-    snapshot, so no key is ever read more often than that. A replayed batch finds its folder and
-    changes nothing.
+    A batch writes only what it changes, to ``<batch id>-changes``. When ``snapshot_every`` of
+    those have gathered, they are merged into ``<batch id>-snapshot``, and reading starts there. A
+    replayed batch finds its folder and changes nothing.
+
+    ``period`` names the two columns between whose times a row can be affected by new data, with
+    null for no limit. Rows are then shelved in folders ``days=<first>_<last>``, each with its own
+    changes and snapshots, and a batch neither reads nor merges the shelves of other days.
 
     The folders that this object wrote are removed once two newer snapshots exist, which keeps a
     long run from piling them up and still leaves readers time to finish.
@@ -32,32 +42,48 @@ class UpsertTable:
         schema: StructType,
         keys: Sequence[str],
         snapshot_every: int = 32,
+        period: tuple[str, str] | None = None,
     ):
         self._folder = Folder(spark, path)
         self._schema = schema
-        self._keys = list(keys)
+        self._keys = [*keys, _SHELF]
         self._snapshot_every = snapshot_every
-        self._written_here: list[str] = []
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before the given batch."""
-        live = self._live_folders(before)
-        current = self._apply(self._read_folders(live[1:]), self._read_folders(live[:1]))
-        return current.select(*self._schema.names)
+        self._is_shelved = period is not None
+        self._shelf = _shelf_of(*period) if period else F.lit("")
+        self._written_here: dict[str, list[str]] = defaultdict(list)
+
+    def read(self, before: int | None = None, days: Iterable[int] | None = None) -> DataFrame:
+        """The table as it is, or as it was before the given batch.
+
+        With ``days``, counted from 1970, only the shelves that cover one of them are read.
+        """
+        live = self._live_folders(self._shelves(days), before)
+        return self._merged(live.values()).select(*self._schema.names)
+
+    def read_near(
+        self, rows: DataFrame, start: ColumnOrName, end: ColumnOrName, before: int
+    ) -> DataFrame:
+        """At least the rows, before a batch, whose period shares a day with that of a given row."""
+        if before == 0:
+            return self.read(before, days=[])
+        days = F.explode(F.sequence(_day_number(start), _day_number(end))).alias("day")
+        return self.read(before, rows.select(days).agg(F.collect_set("day")).first()[0])
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert rows with distinct keys, each in place of any stored row with its key."""
+        """Insert rows with distinct keys, each in place of any stored one of its key and period."""
         self._write(rows.withColumn("_deleted", F.lit(False)), batch_id)
 
     def exchange(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Put ``new`` in place of the stored rows ``old``, writing only what differs."""
-        if not self._live_folders(batch_id):
+        if batch_id == 0:
             self.upsert(new, batch_id)
             return
-        row = F.struct(*self._schema.names)
-        both = old.select(*self._keys, row.alias("old")).unionByName(
-            new.select(*self._keys, row.alias("new")), allowMissingColumns=True
-        )
+
+        def side(rows: DataFrame, name: str) -> DataFrame:
+            row = F.struct(*self._schema.names).alias(name)
+            return rows.withColumn(_SHELF, self._shelf).select(*self._keys, row)
+
+        both = side(old, "old").unionByName(side(new, "new"), allowMissingColumns=True)
         paired = both.groupBy(*self._keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
         changes = paired.where(~F.col("old").eqNullSafe(F.col("new"))).select(
             F.coalesce("new", "old").alias("row"), F.isnull("new").alias("_deleted")
@@ -68,41 +94,82 @@ class UpsertTable:
         rows = changes.select(
             *self._schema.names, F.lit(batch_id).cast("long").alias("_batch_id"), "_deleted"
         )
-        live = self._live_folders(batch_id)
-        kind = "snapshot" if len(live) >= self._snapshot_every else "changes"
-        if kind == "snapshot":
-            since_last = rows.unionByName(self._read_folders(live[1:]))
-            rows = self._apply(since_last, self._read_folders(live[:1]))
         # A replayed batch is written too: Spark saves a query's state only as the batch is read.
+        touched = self._publish(rows, f"{batch_id:012d}-changes")
+        live = self._live_folders(touched, batch_id + 1) if batch_id else {}
+        full = {shelf: paths for shelf, paths in live.items() if len(paths) > self._snapshot_every}
+        if full:
+            # This batch's deletions stay in, so that a shelf that they empty gets a snapshot too.
+            merged = self._merged(full.values(), keep_deleted=F.col("_batch_id") == batch_id)
+            self._publish(merged.drop(_SHELF), f"{batch_id:012d}-snapshot")
+        for shelf, paths in full.items():
+            own = self._written_here[shelf]
+            while own and own[0] < paths[0]:
+                (self._folder / own.pop(0)).discard()
+
+    def _publish(self, rows: DataFrame, name: str) -> list[str]:
+        """Give each shelf its rows in a folder of that name, and return the shelves."""
         with self._folder.staging() as staged:
-            write_parquet(rows, staged.path)
-            name = f"{batch_id:012d}-{kind}"
-            if staged.publish_as(self._folder / name):
-                self._written_here.append(name)
-        if kind == "snapshot":
-            self._discard_before(live[0])
-
-    def _discard_before(self, name: str) -> None:
-        while self._written_here and self._written_here[0] < name:
-            (self._folder / self._written_here.pop(0)).discard()
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        live = []
-        for name in self._folder.names("[0-9]"):
-            batch_id, kind = name.split("-")
+            if self._is_shelved:
+                write_parquet(rows.withColumn(_SHELF, self._shelf), staged.path, [_SHELF])
+                shelves = [f"{shelf}/" for shelf in staged.names(_SHELF)]
+            else:
+                write_parquet(rows, staged.path)
+                shelves = [""]
+            for shelf in shelves:
+                if (staged / shelf).publish_as(self._folder / (shelf + name)):
+                    self._written_here[shelf].append(shelf + name)
+        return shelves
+
+    def _shelves(self, days: Iterable[int] | None) -> list[str]:
+        if not self._is_shelved:
+            return [""]
+        if days is None:
+            return [f"{_SHELF}=*/"]
+        days = sorted(days)
+
+        def is_wanted(shelf: str) -> bool:
+            first, last = map(int, shelf.removeprefix(f"{_SHELF}=").split("_"))
+            return bisect_left(days, first) < bisect_left(days, last + 1)
+
+        return [f"{shelf}/" for shelf in self._folder.names(_SHELF) if is_wanted(shelf)]
+
+    def _live_folders(self, shelves: Iterable[str], before: int | None) -> dict[str, list[str]]:
+        """For each shelf, the paths of its last snapshot and of the changes since."""
+        live = defaultdict(list)
+        for path in (path for shelf in shelves for path in self._folder.glob(f"{shelf}[0-9]*")):
+            name = path.rpartition("/")[2]
+            shelf, (batch_id, kind) = path.removesuffix(name), name.split("-")
             if before is None or int(batch_id) < before:
-                live = [name] if kind == "snapshot" else [*live, name]
+                live[shelf] = [path] if kind == "snapshot" else [*live[shelf], path]
         return live
 
-    def _read_folders(self, names: Sequence[str]) -> DataFrame:
-        schema = StructType([*self._schema, *_BOOKKEEPING])
-        paths = [(self._folder / name).path for name in names]
-        return read_parquet(self._folder.spark, schema, paths)
-
-    def _apply(self, changes: DataFrame, base: DataFrame) -> DataFrame:
-        """The base with the changes made. Only the changes are ranked, as the base may be large."""
+    def _merged(
+        self, shelves: Collection[list[str]], keep_deleted: Column | bool = False
+    ) -> DataFrame:
+        """The first folders with the later changes made. Only the changes are ranked."""
+        base = self._read_folders([paths[0] for paths in shelves])
+        changes = self._read_folders([path for paths in shelves for path in paths[1:]])
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_batch_id"))
         ranked = changes.withColumn("_age", F.row_number().over(newest_first))
         latest = ranked.where(F.col("_age") == 1).drop("_age")
         untouched = join_null_safe(base, changes.select(*self._keys), self._keys, "anti")
-        return untouched.unionByName(latest).where(~F.col("_deleted"))
+        return untouched.unionByName(latest).where(~F.col("_deleted") | keep_deleted)
+
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        schema = StructType([*self._schema, *_BOOKKEEPING])
+        paths = [(self._folder / name).path for name in names]
+        return read_parquet(self._folder.spark, schema, paths).withColumn(_SHELF, self._shelf)
+
+
+def _day_number(time: ColumnOrName) -> Column:
+    return F.unix_date(date_of(time))
+
+
+def _shelf_of(start: str, end: str) -> Column:
+    """A period's days, widened to a grid that suits its length so that shelves stay few."""
+    first, last = _day_number(start), _day_number(end)
+    width = F.pow(4, F.floor(F.log(4.0, F.greatest(last - first, F.lit(1))))).cast("int")
+    low = F.when(last.isNotNull(), first - F.pmod(first, width))
+    high = last - F.pmod(last, width) + width - 1
+    return F.concat_ws("_", F.coalesce(low, F.lit(-_ENDLESS)), F.coalesce(high, F.lit(_ENDLESS)))

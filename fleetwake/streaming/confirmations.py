@@ -4,6 +4,7 @@ An outer join of two streams reports an unmatched row only once a watermark has
 never matches it afterwards. Here an acknowledgement is stored at once, confirmed or not, and is
 corrected if its message comes later. Messages are remembered without their payloads in
 ``<output>/messages``, by date, so a batch reads only the dates that its acknowledgements touch.
+The few that still wait are kept apart from the confirmed ones, which no batch reads again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,20 +44,30 @@ def start_delivery_confirmation(
         date_of("timestamp").alias("sent_date"),
     )
     seen = DatedTable(spark, f"{settings.output}/messages", sent.schema, "sent_date")
-    result = UpsertTable(spark, f"{settings.output}/acks", StructType.fromDDL(_RESULT), _ACK)
+    schema, period = StructType.fromDDL(_RESULT), ("reported_at", "reported_at")
+    confirmed, waiting = (
+        UpsertTable(spark, f"{settings.output}/{name}", schema, _ACK, period=period)
+        for name in ("confirmed", "waiting")
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             new_messages = batch.where(F.isnotnull("sent_at"))
             seen.append(new_messages, batch_id)
-            waiting = result.read(before=batch_id).where(~F.col("confirmed"))
-            answered = waiting.join(new_messages, _DELIVERY, "semi").select(*_ACK)
+            latest_ack = F.col("sent_at") + interval(MAX_ACK_SECONDS)
+            in_time = waiting.read_near(new_messages, "sent_at", latest_ack, batch_id)
+            answered = in_time.join(new_messages, _DELIVERY, "semi")
             new_acks = batch.where(F.isnull("sent_at")).select(*_ACK)
-            with cached(answered.union(new_acks).distinct()) as open_acks:
-                result.upsert(_confirm(open_acks, seen), batch_id)
+            with (
+                cached(answered.select(*_ACK).union(new_acks).distinct()) as open_acks,
+                cached(_confirm(open_acks, seen)) as verdicts,
+            ):
+                confirmed.upsert(verdicts.where("confirmed"), batch_id)
+                waiting.exchange(answered, verdicts.where("NOT confirmed"), batch_id)
 
     both = acks.unionByName(sent, allowMissingColumns=True)
-    return StreamJob(start_batches("confirmations", both, update, settings), result.read)
+    query = start_batches("confirmations", both, update, settings)
+    return StreamJob(query, lambda: confirmed.read().union(waiting.read()))
 
 
 def _confirm(acks: DataFrame, seen: DatedTable) -> DataFrame:

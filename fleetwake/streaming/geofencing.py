@@ -5,20 +5,24 @@ transitions and those of the next fix, and three tables in the output folder fin
 
 ``days``
     each device's first and last fix of each date, which is all that a fix in order needs, and
-    the dates on which that day's fixes arrived;
+    the dates on which that day's fixes arrived. A day is shelved from the device's day before it
+    to its day after it, so a fix finds both its neighbours under its own date;
 ``fixes``
     every fix, read only for a day in which a new fix fell between those two. It is filed by
     date of arrival, so wrong clocks cannot scatter a batch over thousands of folders;
 ``transitions``
-    the result.
+    the result, shelved by date.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from contextlib import ExitStack
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwake.functions.clock import date_of, epoch_micros
 from fleetwake.operators.codec import decode_events
+from fleetwake.operators.joins import lookup_join
 from fleetwake.operators.slices import KeySlices
 from fleetwake.operators.zones import ZoneIndex
 from fleetwake.plans.tracks.fixes import POSITION, device_fixes
@@ -26,7 +30,7 @@ from fleetwake.sources.batches import DatedTable
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.topics import stream_messages
 from fleetwake.sources.upserts import UpsertTable
-from fleetwake.sources.workspace import cached
+from fleetwake.sources.workspace import save
 from fleetwake.streaming.runner import StreamJob, StreamSettings, start_batches
 
 _FIX = "event_time timestamp_ntz, latitude float, longitude float, zones array<bigint>"
@@ -44,23 +48,42 @@ class TransitionTracker:
         self._zones = ZoneIndex.build(geofences.select("zone_id", "ring"))
         fix = ddl(f"{_FIX}, {_DAY}, arrived_on date")
         self._fixes = DatedTable(spark, f"{output}/fixes", fix, "arrived_on")
-        day = ddl(f"{_DAY}, first struct<{_FIX}>, last struct<{_FIX}>, arrivals array<date>")
-        self._days = UpsertTable(spark, f"{output}/days", day, _DAY_KEY)
+        day = ddl(
+            f"{_DAY}, first struct<{_FIX}>, last struct<{_FIX}>, arrivals array<date>,"
+            " day_before date, day_after date"
+        )
+        self._days = UpsertTable(
+            spark, f"{output}/days", day, _DAY_KEY, period=("day_before", "day_after")
+        )
         self.transitions = UpsertTable(
-            spark, f"{output}/transitions", ddl(_TRANSITION), ["device_id", "event_time", "zone_id"]
+            spark,
+            f"{output}/transitions",
+            ddl(_TRANSITION),
+            ["device_id", "event_time", "zone_id"],
+            period=("event_time", "event_time"),
         )
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         fixes = device_fixes(events, arrived_on=date_of("message_time"))
-        with cached(self._locate(fixes)) as new_fixes:
+        with ExitStack() as scratch:
+
+            def saved(rows: DataFrame) -> DataFrame:
+                table = save(rows)
+                scratch.callback(table.discard)
+                return table.rows
+
+            new_fixes = saved(self._locate(fixes))
             self._fixes.append(new_fixes, batch_id)
-            devices = new_fixes.select("device_id").distinct()
-            known_days = self._days.read(before=batch_id).join(devices, "device_id", "semi")
-            with cached(known_days), cached(self._with_context(new_fixes, known_days)) as tracks:
-                checked = tracks.where("is_checked").select("device_id", "event_time")
-                old = self.transitions.read(before=batch_id).join(checked, checked.columns, "semi")
-                self.transitions.exchange(old, _transitions(tracks), batch_id)
-                self._days.exchange(known_days, _extend_days(known_days, new_fixes), batch_id)
+            nearby = self._days.read_near(new_fixes, "event_date", "event_date", batch_id)
+            known_days = nearby.join(new_fixes.select("device_id").distinct(), "device_id", "semi")
+            days = saved(_extend_days(known_days, new_fixes))
+            tracks = saved(self._with_context(new_fixes, days))
+
+            checked = tracks.where("is_checked").select("device_id", "event_time")
+            old = self.transitions.read_near(checked, "event_time", "event_time", batch_id)
+            old = old.join(checked, checked.columns, "semi")
+            self.transitions.exchange(old, _transitions(tracks), batch_id)
+            self._days.exchange(days.where(F.isnotnull("known")).select("known.*"), days, batch_id)
 
     def _locate(self, fixes: DataFrame) -> DataFrame:
         """Add the sorted list of the ``zones`` that contain each fix, and its date."""
@@ -71,20 +94,23 @@ class TransitionTracker:
             .withColumn("event_date", date_of("event_time"))
         )
 
-    def _with_context(self, new_fixes: DataFrame, known_days: DataFrame) -> DataFrame:
-        """The new fixes among enough old ones. ``is_checked`` if a fix's predecessor is there."""
-        start, end = F.col("first.event_time"), F.col("last.event_time")
-        late = known_days.join(new_fixes, _DAY_KEY).where(F.col("event_time").between(start, end))
-        reopened = late.select(*_DAY_KEY, F.explode("arrivals").alias("arrival")).distinct()
-        dates = reopened.agg(F.collect_set("arrival")).first()[0]
-        whole_days = self._fixes.read(dates).join(reopened, _DAY_KEY, "semi")
-
-        day_starts = known_days.select(*_DAY_KEY, "first.*")
-        checked = day_starts.unionByName(new_fixes.unionByName(whole_days).drop("arrived_on"))
-        unchecked = known_days.select(*_DAY_KEY, "last.*")
+    def _with_context(self, new_fixes: DataFrame, days: DataFrame) -> DataFrame:
+        """The new fixes among enough old ones. ``is_checked`` if a fix's transitions may change."""
+        reopened = days.where("is_reopened")
+        arrivals = reopened.select(F.explode("arrivals").alias("arrival"))
+        checked = new_fixes
+        if dates := arrivals.agg(F.collect_set("arrival")).first()[0]:
+            stored, keys = self._fixes.read(dates), reopened.select(*_DAY_KEY)
+            whole_days = lookup_join(stored, keys, _DAY_KEY, "semi", ["event_time"])
+            checked = checked.unionByName(whole_days)
+
+        known = days.where(F.isnotnull("known")).withColumnRenamed("follows_news", "is_checked")
+        starts = known.select("device_id", "known.first.*", "is_checked")
+        ends = known.select("device_id", "known.last.*", F.lit(False).alias("is_checked"))
         return (
-            checked.withColumn("is_checked", F.lit(True))
-            .unionByName(unchecked.withColumn("is_checked", F.lit(False)))
+            checked.select("device_id", *_FIX_COLUMNS, F.lit(True).alias("is_checked"))
+            .unionByName(starts)
+            .unionByName(ends)
             .groupBy("event_time", "device_id")
             .agg(
                 F.min(F.struct(*POSITION, "zones")).alias("place"),
@@ -107,18 +133,39 @@ def _transitions(tracks: DataFrame) -> DataFrame:
 
 
 def _extend_days(known_days: DataFrame, new_fixes: DataFrame) -> DataFrame:
+    """The days as they are with the new fixes, each beside the row that was ``known`` before.
+
+    A day ``is_reopened`` if new fixes reach in between its known ones, and ``follows_news`` if it
+    or the day before it has new fixes.
+    """
+
     def ends(first: Column, last: Column) -> list[Column]:
         # Of two places at the same time the smaller counts, at either end of the day.
         latest = F.min(F.struct(-epoch_micros(last["event_time"]), last.alias("fix")))
         return [F.min(first).alias("first"), latest["fix"].alias("last")]
 
     fix = F.struct(*_FIX_COLUMNS)
+    news = F.struct(F.min("event_time").alias("start"), F.max("event_time").alias("end"))
     new_days = new_fixes.groupBy(*_DAY_KEY).agg(
-        *ends(fix, fix), F.collect_set("arrived_on").alias("arrivals")
+        *ends(fix, fix), F.collect_set("arrived_on").alias("arrivals"), news.alias("news")
+    )
+    both = known_days.withColumn("known", F.struct("*")).unionByName(new_days, True)
+    days = both.groupBy(*_DAY_KEY).agg(
+        *ends(F.col("first"), F.col("last")),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("arrivals")))).alias("arrivals"),
+        F.max("known").alias("known"),
+        F.max("news").alias("news"),
+    )
+    in_order = Window.partitionBy("device_id").orderBy("event_date")
+    return days.withColumns(
+        {
+            "day_before": F.greatest(F.lag("event_date").over(in_order), "known.day_before"),
+            "day_after": F.least(F.lead("event_date").over(in_order), "known.day_after"),
+            "is_reopened": (F.col("news.start") <= F.col("known.last.event_time"))
+            & (F.col("news.end") >= F.col("known.first.event_time")),
+            "follows_news": F.isnotnull("news") | F.isnotnull(F.lag("news").over(in_order)),
+        }
     )
-    arrivals = F.sort_array(F.array_distinct(F.flatten(F.collect_list("arrivals"))))
-    days = known_days.unionByName(new_days).groupBy(*_DAY_KEY)
-    return days.agg(*ends(F.col("first"), F.col("last")), arrivals.alias("arrivals"))
 
 
 def start_zone_transitions(

@@ -2,14 +2,15 @@
 
 Spark's session windows need a watermark and cannot take back a session. Here the stored table
 is the state: each batch is merged with the stored periods of the devices it mentions, and only
-the rows that differ are written.
+the rows that differ are written. The table is shelved by date, so a batch reads the periods
+around its own times, however long the history is.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetwake.functions.clock import MICROS_PER_SECOND, epoch_micros
+from fleetwake.functions.clock import MICROS_PER_SECOND, epoch_micros, interval
 from fleetwake.functions.rules import usable_speed
 from fleetwake.operators.arrivals import timed_events
 from fleetwake.operators.codec import decode_events
@@ -32,13 +33,16 @@ def start_device_sessions(
 ) -> StreamJob:
     """Keep each device's sessions by event time. A late event extends or joins them."""
     schema = StructType.fromDDL(f"{_SPAN}, n_events bigint, max_speed float")
-    table = UpsertTable(messages.sparkSession, settings.output, schema, _SPAN_KEY)
+    period = ("first_time", "last_time")
+    table = UpsertTable(messages.sparkSession, settings.output, schema, _SPAN_KEY, period=period)
+    gap = interval(gap_seconds)
     measures = (F.sum("n_events").alias("n_events"), F.max("max_speed").alias("max_speed"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(to_spans(batch, "device_id", "event_time", gap_seconds, *measures)) as spans:
             devices = spans.select("device_id").distinct()
-            old = table.read(before=batch_id).join(devices, "device_id", "semi")
+            reach = (F.col("first_time") - gap, F.col("last_time") + gap)
+            old = table.read_near(spans, *reach, batch_id).join(devices, "device_id", "semi")
             new = merge_spans(old.unionByName(spans), "device_id", gap_seconds, *measures)
             table.exchange(old, new, batch_id)
 
@@ -59,14 +63,22 @@ def start_silence_alerts(
     Time is that of the messages, so any device's message can make another's silence long enough.
     Messages without a device are kept as the periods of a null device, which moves the clock but
     raises no alert.
+
+    A period is shelved with the silences on both sides of it, so a message finds its neighbours
+    under its own date. Each device's last period is open-ended, and all those share one shelf,
+    which also holds the end of the stream and every alert that can still fall due.
     """
-    schema = StructType.fromDDL(f"{_SPAN}, heard_again timestamp_ntz, is_alert boolean")
-    table = UpsertTable(messages.sparkSession, settings.output, schema, _SPAN_KEY)
-    next_start = F.lead("first_time").over(Window.partitionBy("device_id").orderBy("first_time"))
+    schema = StructType.fromDDL(
+        f"{_SPAN}, heard_before timestamp_ntz, heard_again timestamp_ntz, is_alert boolean"
+    )
+    period = ("heard_before", "heard_again")
+    table = UpsertTable(messages.sparkSession, settings.output, schema, _SPAN_KEY, period=period)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(to_spans(batch, "device_id", "message_time", silence_seconds)) as spans:
-            stored = table.read(before=batch_id)
+        with (
+            cached(to_spans(batch, "device_id", "message_time", silence_seconds)) as spans,
+            cached(table.read_near(spans, "first_time", "last_time", batch_id)) as stored,
+        ):
             ends = stored.select("last_time").union(spans.select("last_time"))
             now = F.lit(ends.agg(epoch_micros(F.max("last_time"))).first()[0]).cast("long")
             is_due = F.isnotnull("device_id") & (
@@ -75,9 +87,8 @@ def start_silence_alerts(
             newly_due = stored.where(~F.col("is_alert") & is_due)
             devices = spans.select("device_id").union(newly_due.select("device_id")).distinct()
             old = join_null_safe(stored, devices, ["device_id"], "semi")
-            known = old.select(*spans.columns).union(spans)
-            periods = merge_spans(known, "device_id", silence_seconds)
-            new = periods.withColumns({"heard_again": next_start, "is_alert": is_due})
+            known = old.unionByName(spans, allowMissingColumns=True)
+            new = _linked_periods(known, silence_seconds).withColumn("is_alert", is_due)
             table.exchange(old, new, batch_id)
 
     def read() -> DataFrame:
@@ -88,6 +99,23 @@ def start_silence_alerts(
     return StreamJob(start_batches("silence", heard, update, settings), read)
 
 
+def _linked_periods(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Merge spans, and link each to its neighbours: those at hand, or those it already knew."""
+    before, again = F.col("heard_before"), F.col("heard_again")
+    known = (F.min(before).alias("heard_before"), F.max(again).alias("heard_again"))
+    in_order = Window.partitionBy("device_id").orderBy("first_time")
+    return merge_spans(spans, "device_id", gap_seconds, *known).withColumns(
+        {
+            "heard_before": F.greatest(
+                F.lag("last_time").over(in_order), F.when(before < F.col("first_time"), before)
+            ),
+            "heard_again": F.least(
+                F.lead("first_time").over(in_order), F.when(again > F.col("last_time"), again)
+            ),
+        }
+    )
+
+
 def stream_device_sessions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
