@@ -1,32 +1,37 @@
 """Exact Douglas-Peucker simplification of lines of any length.
 
 The rule splits a line at its farthest point and then treats the two parts independently. Short
-parts are finished in NumPy. Parts too long for one task are halved by Spark, one aggregate per
-level for all of them together.
-
-A line that repeats itself, such as a bus route, loses only a sliver at each level. When that
-happens its ends are peeled: one task gets both ends in full and, standing in for the middle, the
-corners of its convex hull, where the middle's farthest point must lie. The task makes every split
-up to the first that falls in the middle.
+parts are finished in NumPy. A line that is too long for one task is first cut into consecutive
+lots, which are saved once together with the corners of their convex hulls. A lot's farthest point
+is always as far as one of those corners, so they stand in for the middle of a long part, and a
+pass reads only a few of its lots and writes only the new parts' bounds.
+
+Each pass splits every long part at its farthest point. A line that repeats itself, such as a bus
+route, would lose only a sliver that way, so a task also makes every split near the part's ends up
+to the first that falls in its middle.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwake.functions.columns import floor_div
 from fleetwake.kernels.polylines import hull_corners, simplify_batches
 from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.operators.slices import KeySlices
 from fleetwake.session import parallelism
-from fleetwake.sources.workspace import materialize
+from fleetwake.sources.workspace import materialize, save
 
 # A line is split if it is longer than an even share of all points, kept within these bounds.
 MIN_TASK_POINTS = 200_000
 MAX_TASK_POINTS = 1_000_000
 
-# The share of a peeling task's room that each end gets. The rest is left for the hull.
-_END_SHARE = 0.4
+# A task has room for so many lots. Each end of a part gets some, and the hulls get the rest.
+_LOTS_PER_TASK = 10
+_LOTS_PER_END = 4
 
 
 def simplify_lines(
@@ -44,30 +49,20 @@ def simplify_lines(
     if max_task_points is None:
         even_share = points.count() // parallelism(points.sparkSession)
         max_task_points = min(max(even_share, MIN_TASK_POINTS), MAX_TASK_POINTS)
-    part, no = [*keys, "part"], F.lit(False)
-    # A later half is numbered by its first step, so a whole line needs a number below all steps.
-    pending = points.withColumns({"part": F.lit(-(2**63)), "is_copy": no, "is_stand_in": no})
-    short, peeled, longest_before = [], [], None
-    while True:
-        too_long = _parts_longer_than(pending, part, max_task_points)
-        longest = too_long.agg(F.max("n_points")).first()[0]
-        if longest is None:
-            break
-        short.append(pending.join(too_long, part, "anti"))
-        long = pending.join(too_long, part, "semi")
-        if longest_before and longest_before - longest < max_task_points:
-            ends, long = _peel(long, part, tolerance, max_task_points)
-            peeled.append(ends)
-        pending, longest_before = materialize(_halve(long, part, tolerance)), longest
-
-    finished = _simplify_in_tasks(reduce(DataFrame.unionByName, short, pending), part, tolerance)
-    kept = reduce(DataFrame.unionByName, peeled, finished).where(~F.col("is_copy"))
-    return kept.select(*points.columns).drop("opens", "closes")
-
-
-def _parts_longer_than(points: DataFrame, part: list[str], n_points: int) -> DataFrame:
-    sizes = points.groupBy(*part).agg(F.count("*").alias("n_points"))
-    return broadcast_if_small(sizes.where(F.col("n_points") > max(n_points, 2)))
+    keys, max_task_points, first = list(keys), max(max_task_points, 2), F.lit(1).cast("long")
+    # A part runs from the position "head" to the position "tail", both counted from 1.
+    lines = points.groupBy(*keys).agg(first.alias("head"), F.count("*").alias("tail"))
+    long_lines = save(lines.where(F.col("tail") > max_task_points))
+    pieces = points.withColumn("head", first)
+    if long_lines.n_rows:
+        names = broadcast_if_small(long_lines.rows.select(*keys))
+        lots = _Lots.cut(points.join(names, keys, "semi"), keys, max_task_points)
+        of_long_lines = lots.in_short_parts(long_lines.rows, tolerance).select(*pieces.columns)
+        pieces = pieces.join(names, keys, "anti").unionByName(of_long_lines)
+    pieces = pieces.withColumn("is_stand_in", F.lit(False))
+    kept = _simplify_in_tasks(pieces, [*keys, "head"], tolerance)
+    closes_earlier_part = F.col("opens") & (F.col("head") > 1)
+    return kept.where(~closes_earlier_part).select(*points.columns).drop("opens", "closes")
 
 
 def _simplify_in_tasks(points: DataFrame, part: list[str], tolerance: float) -> DataFrame:
@@ -75,90 +70,108 @@ def _simplify_in_tasks(points: DataFrame, part: list[str], tolerance: float) ->
     return in_order.mapInArrow(partial(simplify_batches, tolerance=tolerance), points.schema)
 
 
-def _peel(
-    points: DataFrame, part: list[str], tolerance: float, max_task_points: int
-) -> tuple[DataFrame, DataFrame]:
-    """The kept points that each part's ends settle, and what is left of the part between them.
+@dataclass(frozen=True)
+class _Lots:
+    """The points of long lines, each with its ``position`` and ``lot``, and the lots' hulls."""
+
+    keys: list[str]
+    points: DataFrame
+    hulls: DataFrame
+    lot_points: int
+    max_task_points: int
+
+    @classmethod
+    def cut(cls, points: DataFrame, keys: list[str], max_task_points: int) -> "_Lots":
+        lot_points = max(1, max_task_points // _LOTS_PER_TASK)
+        numbered = KeySlices.fit(points, keys, "step").with_running_sum(points, F.lit(1))
+        numbered = numbered.withColumnRenamed("running_sum", "position").drop("total")
+        points = materialize(numbered.withColumn("lot", floor_div("position", lot_points)))
+        hulls = materialize(points.groupBy(*keys, "lot").applyInArrow(hull_corners, points.schema))
+        return cls(keys, points, hulls, lot_points, max_task_points)
+
+    def in_short_parts(self, parts: DataFrame, tolerance: float) -> DataFrame:
+        """Split the parts until each fits a task or is flat, and return the points of them all."""
+        is_long = ~F.col("is_flat") & (F.col("tail") - F.col("head") >= self.max_task_points)
+        settled, n_long = [], 1
+        while n_long:
+            abridged = save(self._abridged(parts))
+            split = save(self._split(abridged.rows, tolerance), n_long=F.count_if(is_long))
+            abridged.discard()
+            settled.append(split.rows.where(~is_long))
+            parts, n_long = split.rows.where(is_long).drop("is_flat"), split.metrics["n_long"]
+        parts = reduce(DataFrame.union, settled)
+        points = self._of_parts(self.points, parts, F.sequence(*self._end_lots))
+        return points.where(~F.col("is_flat") | F.col("opens") | F.col("closes"))
+
+    @property
+    def _end_lots(self) -> tuple[Column, Column]:
+        return floor_div("head", self.lot_points), floor_div("tail", self.lot_points)
+
+    def _of_parts(self, table: DataFrame, parts: DataFrame, lots: Column) -> DataFrame:
+        """The table's rows in the given lots of each part. Other lots are skipped in the scan."""
+        wanted = broadcast_if_small(parts.withColumn("lot", F.explode(lots)))
+        numbers = ", ".join(map(str, wanted.agg(F.collect_set("lot")).first()[0])) or "NULL"
+        position, head, tail = F.col("position"), F.col("head"), F.col("tail")
+        return (
+            table.where(f"lot IN ({numbers})")
+            .join(wanted, [*self.keys, "lot"])
+            .where(position.between(head, tail))
+            .withColumns({"opens": position == head, "closes": position == tail})
+        )
 
-    A part is left whole if its ends and hull turn out not to fit into a task.
-    """
-    step, start, end = F.col("step"), F.col("middle_start"), F.col("middle_end")
-    n_points = F.count("*")
-    reach = (F.max(step) - F.min(step)) * (_END_SHARE * max_task_points / n_points)
-    middles = broadcast_if_small(
-        points.groupBy(*part).agg(
-            (F.min(step) + reach.cast("long") + 1).alias("middle_start"),
-            (F.max(step) - reach.cast("long") - 1).alias("middle_end"),
-            F.ceil(n_points / max_task_points).alias("n_lots"),
+    def _abridged(self, parts: DataFrame) -> DataFrame:
+        """Both ends of each part in full, and hull corners in place of its middle."""
+        first, last = self._end_lots
+        every = F.sequence(first, last)
+        outer = F.filter(every, lambda lot: F.least(lot - first, last - lot) < _LOTS_PER_END)
+        ends = self._of_parts(self.points, parts, outer).withColumn("is_stand_in", F.lit(False))
+        middles = self._of_parts(self.hulls, parts, F.array_except(every, outer))
+        return ends.unionByName(middles.withColumn("is_stand_in", F.lit(True)))
+
+    def _split(self, abridged: DataFrame, tolerance: float) -> DataFrame:
+        """The parts between the points that a pass keeps. One that it cannot split ``is_flat``."""
+        part, position = [*self.keys, "head", "tail"], F.col("position")
+        chords = broadcast_if_small(
+            abridged.groupBy(*part).agg(
+                F.max(F.when(F.col("opens"), F.struct("x", "y"))).alias("start"),
+                F.max(F.when(F.col("closes"), F.struct("x", "y"))).alias("end"),
+                (F.count("*") <= self.max_task_points).alias("fits"),
+            )
         )
-    )
-    placed = points.join(middles, part).withColumn("is_stand_in", step.between(start, end))
-    lots = placed.where("is_stand_in").withColumn("lot", F.pmod(F.xxhash64(step), "n_lots"))
-    hulls = lots.groupBy(*part, "lot").applyInArrow(hull_corners, lots.schema).drop("lot")
-    abridged = materialize(placed.where(~F.col("is_stand_in")).unionByName(hulls))
-    fitting = abridged.join(_parts_longer_than(abridged, part, max_task_points), part, "anti")
-    kept = materialize(_simplify_in_tasks(fitting, part, tolerance))
-
-    unsettled = broadcast_if_small(
-        kept.groupBy(*part).agg(
-            F.max(F.when(step < start, step)).alias("new_head"),
-            F.min(F.when(step > end, step)).alias("new_tail"),
+        abridged = abridged.join(chords, part)
+        # A hull has the farthest distance, but only the whole lot has the earliest point at it.
+        leads = _farthest(abridged, part, tolerance)
+        lead_lot = F.array(floor_div("lead", self.lot_points))
+        rivals = self._of_parts(self.points, leads.withColumnRenamed("position", "lead"), lead_lot)
+        kept = [
+            abridged.where("opens OR closes"),
+            _farthest(rivals, part, tolerance),
+            _simplify_in_tasks(abridged.where("fits"), part, tolerance),
+        ]
+        anchors = reduce(DataFrame.union, (rows.select(*part, position) for rows in kept))
+        following = F.lead(position).over(Window.partitionBy(*part).orderBy(position))
+        pairs = anchors.distinct().withColumn("following", following).dropna(subset="following")
+        return pairs.select(
+            *self.keys,
+            position.alias("head"),
+            F.col("following").alias("tail"),
+            ((position == F.col("head")) & (F.col("following") == F.col("tail"))).alias("is_flat"),
         )
-    )
-    head, tail = F.col("new_head"), F.col("new_tail")
-    settled = kept.join(unsettled, part).where(~step.between(head, tail))
-    rest = (
-        points.join(unsettled, part, "left")
-        .where(head.isNull() | step.between(head, tail))
-        .withColumn("opens", F.coalesce(step == head, "opens"))
-        .withColumn("closes", F.coalesce(step == tail, "closes"))
-    )
-    return settled.select(*points.columns), rest.select(*points.columns)
 
 
-def _halve(points: DataFrame, part: list[str], tolerance: float) -> DataFrame:
-    """Cut each part in two at its farthest point, or reduce it to its ends if none is too far.
-
-    That point closes the first half, and a copy of it opens the second and gives it its number.
-    """
-    step, at = F.col("step"), F.col("split_step")
-    opens, closes, is_later = F.col("opens"), F.col("closes"), F.col("is_later")
-    ends = points.where(opens | closes).groupBy(*part).agg(
-        F.max(F.when(opens, F.struct("x", "y"))).alias("head"),
-        F.max(F.when(closes, F.struct("x", "y"))).alias("tail"),
-    )
-    splits = (
-        points.where(~opens & ~closes)
-        .join(broadcast_if_small(ends), part)
-        .groupBy(*part)
-        .agg(F.min(F.struct((-_distance()).alias("negated_distance"), step)).alias("farthest"))
-        .where(-F.col("farthest.negated_distance") > tolerance)
-        .select(*part, F.col("farthest.step").alias("split_step"))
-    )
-    is_split_point = step.eqNullSafe(at)
-    own_side = F.array(F.coalesce(step > at, F.lit(False)))
-    sides = F.when(is_split_point, F.lit([False, True])).otherwise(own_side)
-    return (
-        points.join(broadcast_if_small(splits), part, "left")
-        .where(at.isNotNull() | opens | closes)
-        .withColumn("is_later", F.explode(sides))
-        .withColumns(
-            {
-                "part": F.when(is_later, at).otherwise(F.col("part")),
-                "opens": opens | (is_split_point & is_later),
-                "closes": closes | (is_split_point & ~is_later),
-                "is_copy": F.col("is_copy") | (is_split_point & is_later),
-            }
-        )
-        .select(*points.columns)
-    )
+def _farthest(points: DataFrame, part: list[str], tolerance: float) -> DataFrame:
+    """The ``position`` of each part's farthest point, if that is beyond the tolerance."""
+    farthest = F.min(F.struct((-_distance()).alias("negated_distance"), "position"))
+    found = points.groupBy(*part, "start", "end").agg(farthest.alias("farthest"))
+    beyond = found.where(-F.col("farthest.negated_distance") > tolerance)
+    return beyond.select(*part, "start", "end", "farthest.position")
 
 
 def _distance() -> Column:
     """``segment_distance`` with the same operations in the same order, so that ties agree."""
-    dx, dy = (F.col(f"tail.{axis}") - F.col(f"head.{axis}") for axis in "xy")
-    px, py = (F.col(axis) - F.col(f"head.{axis}") for axis in "xy")
-    qx, qy = (F.col(axis) - F.col(f"tail.{axis}") for axis in "xy")
+    dx, dy = (F.col(f"end.{axis}") - F.col(f"start.{axis}") for axis in "xy")
+    px, py = (F.col(axis) - F.col(f"start.{axis}") for axis in "xy")
+    qx, qy = (F.col(axis) - F.col(f"end.{axis}") for axis in "xy")
     length_squared, along, across = dx * dx + dy * dy, px * dx + py * dy, px * dy - py * dx
     return F.sqrt(
         F.when(along <= 0, px * px + py * py)

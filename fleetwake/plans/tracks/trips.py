@@ -52,6 +52,8 @@ def device_trips(stored: DataFrame, **details: Column) -> DataFrame:
 def trip_fixes(stored: DataFrame) -> DataFrame:
     """The fixes of all trips, with ``trip_no`` and whether each ``opens`` or ``closes`` it."""
     fixes, slices = device_tracks(stored)
+    # What crosses the cuts is worked out from the fixes too, in each of the two steps below.
+    fixes = materialize(fixes)
     time, opens, closes = F.col("event_time"), F.col("opens"), F.col("closes")
     flagged = (
         slices.with_adjacent_orders(fixes)

@@ -5,7 +5,6 @@ import itertools
 import math
 import random
 from fractions import Fraction
-from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -156,10 +155,15 @@ def test_repeating_lines_do_not_need_a_pass_for_every_lap(spark, monkeypatch):
     }
     points = line_points(spark, lines).withColumn("step", F.sqrt("step").cast("long"))
     expected = as_tuples(simplify_lines(points, ["line"], 6.0).toArrow())
-    halve = Mock(wraps=polylines._halve)
-    monkeypatch.setattr(polylines, "_halve", halve)
+    written_per_pass, split = [], polylines._Lots._split
+
+    def counting_split(lots, abridged, tolerance):
+        written_per_pass.append(abridged.count())
+        return split(lots, abridged, tolerance)
+
+    monkeypatch.setattr(polylines._Lots, "_split", counting_split)
     assert_same_rows(simplify_lines(points, ["line"], 6.0, max_task_points=1000), expected)
-    assert halve.call_count <= 5
+    assert len(written_per_pass) <= 5 and written_per_pass[0] <= 1000 * len(lines)
 
 
 def test_spark_and_numpy_agree_where_distances_differ_in_the_last_bit(spark):
