@@ -14,15 +14,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.catalog import find_jobs
+from fleetwake.plans.producer.deliveries import republish_owed
 from fleetwake.plans.producer.publish import produce, publish_events, serve_requests
 from fleetwake.plans.producer.requests import DEFAULT_NUM_MESSAGES
-from fleetwake.plans.topic.progress import unconsumed
+from fleetwake.plans.topic.progress import committed_positions
 from fleetwake.schema import DEFAULT_TOPIC, MESSAGE_ADDRESS
 from fleetwake.session import build_session
+from fleetwake.sources.delivery_log import DeliveryLog
 from fleetwake.sources.landed import read_consumer_progress, read_landed_events
 from fleetwake.sources.parquet import write_parquet
 from fleetwake.sources.tables import read_table, stream_table, table_path
-from fleetwake.sources.topics import KAFKA_SCHEME, Topic, open_topic
+from fleetwake.sources.topics import DEFAULT_PARTITIONS, KAFKA_SCHEME, Topic, open_topic
+from fleetwake.sources.versions import VersionedTable
 from fleetwake.streaming import aggregates, archive, confirmations, geofencing, routing, sessions
 from fleetwake.streaming.consumer import start_consumer
 from fleetwake.streaming.monitor import ProgressRecorder
@@ -53,7 +56,8 @@ _PLAIN_CONSUMERS = {
     "silence": sessions.start_silence_alerts,
 }
 _CONSUMERS_WITH_TABLES = ("zones", "confirmations")
-_JOB_OPTIONS = ("work_dir", "first_date", "strict")
+_JOB_OPTIONS = ("work_dir", "first_date", "strict", "parts_per_hour")
+_PER_TASK = "per-task"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -74,9 +78,9 @@ def _produce(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     if args.data:
         requests = read_table(spark, args.data, "produce_requests")
-        print(serve_requests(requests, _topic(args), args.seed))
+        print(serve_requests(requests, _topic(args), args.seed, _log(spark, args)))
     else:
-        print(produce(spark, _topic(args), args.num_messages, args.seed))
+        print(produce(spark, _topic(args), args.num_messages, args.seed, _log(spark, args)))
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -87,20 +91,36 @@ def _publish(args: argparse.Namespace) -> None:
         _follow(start_publisher(events, _topic(args), _settings(args, args.rejected)))
     else:
         events = read_table(spark, args.data, "location_events")
-        print(publish_events(events, _topic(args), args.rejected))
+        report = publish_events(events, _topic(args), args.rejected, _log(spark, args))
+        print(report)
+        if report.n_failed:
+            raise RuntimeError(f"'fleetwake retry --log {args.log}' sends the failed events again")
+
+
+def _retry(args: argparse.Namespace) -> None:
+    """Send again the events that a delivery log has as failed."""
+    spark = build_session(args.master)
+    log, unmatched = _log(spark, args), VersionedTable(spark, f"{args.log}/unmatched")
+    print(republish_owed(log.failed_events(), log.reports(), _topic(args), unmatched, log))
 
 
 def _consume(args: argparse.Namespace) -> None:
     """Read a topic as a stream and keep a table up to date from it."""
-    if args.keep != "events" and (args.quarantine or args.with_offsets):
-        raise ValueError("--quarantine and --with-offsets go with --keep events only")
+    if args.keep != "events" and (args.quarantine or args.with_offsets or args.add_fields):
+        raise ValueError("--quarantine, --with-offsets and --add-fields go with --keep events only")
     if not args.data and (args.take_over or args.keep in _CONSUMERS_WITH_TABLES):
         raise ValueError("--take-over, zones and confirmations need --data")
     spark = build_session(args.master)
-    settings = replace(_settings(args, args.output), fail_on_data_loss=args.fail_on_data_loss)
-    messages = subscribe(spark, _topic(args), settings, args.max_per_batch)
+    files = args.files_per_batch or (_PER_TASK if args.once else 1)
+    settings = replace(
+        _settings(args, args.output),
+        fail_on_data_loss=args.fail_on_data_loss,
+        files_per_batch=None if files == _PER_TASK else files,
+    )
+    positions = None
     if args.take_over:
-        messages = unconsumed(messages, read_table(spark, args.data, "consumer_batches"))
+        positions = committed_positions(read_table(spark, args.data, "consumer_batches"))
+    messages = subscribe(spark, _topic(args), settings, args.max_per_batch, positions)
     with ExitStack() as recording:
         if args.record_batches:
             recording.enter_context(ProgressRecorder(spark, settings, args.record_batches))
@@ -130,8 +150,13 @@ def _start_consumer(
     spark: SparkSession, messages: DataFrame, settings: StreamSettings, args: argparse.Namespace
 ) -> StreamJob:
     if args.keep == "events":
-        carry = MESSAGE_ADDRESS if args.with_offsets else ()
-        return start_consumer(messages, settings, carry=carry, quarantine=args.quarantine)
+        return start_consumer(
+            messages,
+            settings,
+            carry=MESSAGE_ADDRESS if args.with_offsets else (),
+            quarantine=args.quarantine,
+            added_fields=args.add_fields,
+        )
     if args.keep == "zones":
         geofences = read_table(spark, args.data, "geofences")
         return geofencing.start_zone_transitions(messages, geofences, settings)
@@ -177,7 +202,11 @@ def _jobs(args: argparse.Namespace) -> None:
 
 
 def _topic(args: argparse.Namespace) -> Topic:
-    return open_topic(args.address, args.topic, dict(args.kafka_option))
+    return open_topic(args.address, args.topic, dict(args.kafka_option), args.partitions)
+
+
+def _log(spark: SparkSession, args: argparse.Namespace) -> DeliveryLog | None:
+    return DeliveryLog(spark, args.log) if args.log else None
 
 
 def _settings(args: argparse.Namespace, output: str) -> StreamSettings:
@@ -190,6 +219,10 @@ def _positive_int(text: str) -> int:
     return int(text)
 
 
+def _file_count(text: str) -> int | str:
+    return text if text == _PER_TASK else _positive_int(text)
+
+
 def _key_value(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
@@ -205,6 +238,12 @@ def _add_topic_options(parser: argparse.ArgumentParser, flag: str) -> None:
         help="kafka://HOST:PORT[,...] or a folder of messages (default: %(default)s)",
     )
     parser.add_argument("--topic", default=DEFAULT_TOPIC, help="default: %(default)s")
+    parser.add_argument(
+        "--partitions",
+        type=_positive_int,
+        default=DEFAULT_PARTITIONS,
+        help="how many the topic has (default: %(default)s)",
+    )
     parser.add_argument(
         "--kafka-option",
         type=_key_value,
@@ -239,16 +278,24 @@ def _add_produce_options(parser: argparse.ArgumentParser) -> None:
     )
     amount.add_argument("--data", help="serve the produce_requests table in this folder instead")
     parser.add_argument("--seed", help="makes the ids and values repeatable")
+    parser.add_argument("--log", help="folder that keeps the events of a failed send, for 'retry'")
 
 
 def _add_publish_options(parser: argparse.ArgumentParser) -> None:
     _add_topic_options(parser, "--to")
     parser.add_argument("--data", required=True, help="folder that holds location_events")
     parser.add_argument("--rejected", required=True, help="folder for the invalid events")
-    parser.add_argument("--progress", help="run as a stream that saves its progress here")
+    mode = parser.add_mutually_exclusive_group()
+    mode.add_argument("--progress", help="run as a stream that saves its progress here")
+    mode.add_argument("--log", help="record each message's outcome here, and go on after a failure")
     _add_pace_options(parser)
 
 
+def _add_retry_options(parser: argparse.ArgumentParser) -> None:
+    _add_topic_options(parser, "--to")
+    parser.add_argument("--log", required=True, help="the log of 'produce' or 'publish'")
+
+
 def _add_consume_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
     _add_topic_options(parser, "--source")
@@ -258,6 +305,13 @@ def _add_consume_options(parser: argparse.ArgumentParser) -> None:
     add("--keep", choices=kinds, default="events", help="what to store (default: %(default)s)")
     _add_pace_options(parser)
     add("--max-per-batch", type=_positive_int, metavar="N", help="Kafka messages, or folder files")
+    add(
+        "--files-per-batch",
+        type=_file_count,
+        metavar=f"N|{_PER_TASK}",
+        help=f"files for each batch of events (default: 1, or {_PER_TASK} with --once)",
+    )
+    add("--add-fields", default="", help="further payload fields to store, as in 'accuracy float'")
     add("--fail-on-data-loss", action="store_true", help="stop if planned input has been deleted")
     add("--with-offsets", action="store_true", help="store partition and offset with each event")
     add("--quarantine", help="folder for batches that cannot be written, instead of stopping")
@@ -280,6 +334,7 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
     add("--save", help="write the whole result to this new folder instead of showing its start")
     add("--work-dir", help="where a job that writes keeps its tables and progress")
     add("--first-date", type=date.fromisoformat, help="the first date that a model predicts")
+    add("--parts-per-hour", type=_positive_int, metavar="N", help="files for each backfilled hour")
     add("--strict", action="store_true", help="fail validation on the first invalid event")
 
 
@@ -291,6 +346,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, command, add_options in (
         ("produce", _produce, _add_produce_options),
         ("publish", _publish, _add_publish_options),
+        ("retry", _retry, _add_retry_options),
         ("consume", _consume, _add_consume_options),
         ("gather", _gather, _add_gather_options),
         ("run", _run, _add_run_options),

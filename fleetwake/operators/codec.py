@@ -4,11 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
 
 from fleetwake.functions.columns import ColumnOrName
 from fleetwake.functions.jsontext import STRING_TAG, is_not_number, tag_strings
-from fleetwake.schema import EVENT_FIELDS, NUMBER_FIELDS, STORED_NUMBER, event_schema
+from fleetwake.schema import EVENT_FIELDS, STORED_NUMBER, event_schema
+
+NO_FIELDS = StructType()
+ADDABLE_TYPES = ("string", "float", "double", "boolean")
 
 
 def encode_events(events: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
@@ -49,14 +52,18 @@ def decode_events(
     fields: Sequence[str] = EVENT_FIELDS,
     carry: Sequence[str] = (),
     number_type: DataType = STORED_NUMBER,
+    added: StructType = NO_FIELDS,
 ) -> DataFrame:
     """One row per message: the ``carry`` columns, then the payload's ``fields``.
 
     No payload is an error. One without a readable object gives nulls, and a number field that
     holds anything but a number is null by itself. The message's own ``timestamp`` can be carried
     as ``message_time``. Asking for fewer fields makes the parse cheaper.
+
+    ``added`` names further top-level fields of the ``ADDABLE_TYPES``, which follow the same rules.
     """
-    return diagnose_payloads(messages, fields, carry, number_type).select(*carry, *fields)
+    diagnosed = diagnose_payloads(messages, fields, carry, number_type, added)
+    return diagnosed.select(*carry, *fields, *added.names)
 
 
 def diagnose_payloads(
@@ -64,6 +71,7 @@ def diagnose_payloads(
     fields: Sequence[str] = EVENT_FIELDS,
     carry: Sequence[str] = (),
     number_type: DataType = STORED_NUMBER,
+    added: StructType = NO_FIELDS,
 ) -> DataFrame:
     """``decode_events`` with two flags that explain its nulls: ``malformed`` and ``wrong_type``.
 
@@ -71,15 +79,17 @@ def diagnose_payloads(
     the earlier value of a repeated name. So faulty payloads, and only those, are read a second
     time to see what was really written.
     """
-    numbers = [name for name in fields if name in NUMBER_FIELDS]
+    schema = StructType([*event_schema(number_type, fields), *added])
+    fields = schema.names
     as_written = StructType([StructField(STRING_TAG + name, StringType()) for name in fields])
     parsed = (
         messages.withColumnRenamed("timestamp", "message_time")
-        .select(*carry, _parse_once(payload_text(), event_schema(number_type, fields), "_faulty"))
+        .select(*carry, _parse_once(payload_text(), schema, "_faulty"))
         .select(*carry, *fields, _parse_once(tag_strings("_faulty"), as_written, "_malformed"))
     )
     malformed = F.isnotnull("_malformed")
-    wrong_type = {name: is_not_number(F.col(STRING_TAG + name)) for name in numbers}
+    typed = (field for field in schema if field.dataType != StringType())
+    wrong_type = {field.name: _has_wrong_type(field) for field in typed}
     values = (
         F.when(malformed | wrong_type.get(name, False), None).otherwise(F.col(name)).alias(name)
         for name in fields
@@ -90,6 +100,13 @@ def diagnose_payloads(
     )
 
 
+def _has_wrong_type(field: StructField) -> Column:
+    written = F.col(STRING_TAG + field.name)
+    if field.dataType == BooleanType():
+        return ~written.isin("true", "false")
+    return is_not_number(written)
+
+
 def _parse_once(text: ColumnOrName, schema: StructType, faulty_text: str) -> Column:
     """The fields as columns, plus a column that holds the text if its parse met a fault.
 

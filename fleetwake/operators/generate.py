@@ -1,15 +1,19 @@
 """Makes synthetic location events, in parallel and repeatably."""
 
+import time
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.clock import iso_text, utc_now
+from fleetwake.functions.clock import epoch_micros, from_epoch_micros, iso_text
 from fleetwake.functions.columns import computed_once
 from fleetwake.functions.draws import Draws, uuid4_text
+from fleetwake.operators.slices import KeySlices
 from fleetwake.schema import VEHICLE_TYPES
 from fleetwake.session import parallelism
+from fleetwake.sources.workspace import cut_lineage
 
 # The ranges from which the numbers of a synthetic event are drawn.
 DRAWN_RANGES = {
@@ -21,20 +25,22 @@ DRAWN_RANGES = {
 }
 DEVICE_PREFIX = "device-"
 DEVICE_DIGITS = 8
+MICROSECOND = timedelta(microseconds=1)
 
 # A request is cut into pieces of these sizes in turn, so that no list of pieces grows long.
 _PIECE_SIZES = (2**31, 2**12)
 
 
 def number_events(requests: DataFrame) -> DataFrame:
-    """One row ``(request_id, seq)`` for each of a request's ``num_messages`` events.
+    """A request's other columns and ``seq``, for each of its ``num_messages`` events.
 
     The pieces are shuffled before they are expanded, so all tasks share one huge request.
     """
     n_tasks = parallelism(requests.sparkSession)
     first, last = F.col("first"), F.col("last")
+    others = requests.drop("num_messages").columns
     pieces = requests.where(F.col("num_messages") > 0).select(
-        "request_id",
+        *others,
         F.lit(0).cast("long").alias("first"),
         (F.col("num_messages") - 1).alias("last"),
     )
@@ -44,21 +50,48 @@ def number_events(requests: DataFrame) -> DataFrame:
             .withColumn("last", first + F.least(last - first, F.lit(size - 1)))
             .repartition(n_tasks, "request_id", "first")
         )
-    return pieces.select("request_id", F.explode(F.sequence(first, last)).alias("seq"))
+    return pieces.select(*others, F.explode(F.sequence(first, last)).alias("seq"))
 
 
-def generate_events(requests: DataFrame, seed: str | None = None) -> DataFrame:
-    """The events that rows of ``(request_id, num_messages)`` ask for, stamped with the time.
+def generate_events(
+    requests: DataFrame,
+    seed: str | None = None,
+    starts_at: str | None = None,
+    step: timedelta = MICROSECOND,
+) -> DataFrame:
+    """The events that rows of ``(request_id, num_messages)`` ask for, ``step`` apart in time.
 
-    Equal seeds give equal ids and values. Without a seed, every call draws a new one.
+    A request starts at the time in its column ``starts_at``. Without one, the requests follow one
+    another from now on, so that no two events share a time. Equal seeds give equal ids and values,
+    and without a seed every call draws a new one. A task that runs again makes the same events.
     """
+    step_micros = step // MICROSECOND
+    if starts_at:
+        start = epoch_micros(starts_at).alias("start_micros")
+        requests = requests.select("request_id", "num_messages", start)
+    else:
+        requests = _one_after_another(requests, step_micros)
     draws = Draws(seed or uuid.uuid4().hex, ["request_id", "seq"])
     drawn = computed_once(
         id=uuid4_text("id_digits"),
-        timestamp=iso_text(utc_now()),
+        timestamp=iso_text("made_at"),
         **{name: draws.uniform(name, *bounds) for name, bounds in DRAWN_RANGES.items()},
         device_id=F.concat(F.lit(DEVICE_PREFIX), draws.hex_digits("device_id", DEVICE_DIGITS)),
         vehicle_type=draws.choice("vehicle_type", VEHICLE_TYPES),
     )
-    numbered = number_events(requests).withColumn("id_digits", draws.hex_digits("id", 32))
+    numbered = number_events(requests).withColumns(
+        {
+            "id_digits": draws.hex_digits("id", 32),
+            "made_at": from_epoch_micros(F.col("start_micros") + F.col("seq") * step_micros),
+        }
+    )
     return numbered.select("request_id", "seq", drawn)
+
+
+def _one_after_another(requests: DataFrame, step_micros: int) -> DataFrame:
+    """Give each request the ``start_micros`` at which the one before it has ended."""
+    wanted = requests.where(F.col("num_messages") > 0)
+    queued = cut_lineage(wanted.select("request_id", "num_messages", computed_once(queue=F.lit(0))))
+    summed = KeySlices.fit(queued, ["queue"], "request_id").with_running_sum(queued, "num_messages")
+    start = time.time_ns() // 1000 + (F.col("running_sum") - F.col("num_messages")) * step_micros
+    return summed.select("request_id", "num_messages", start.alias("start_micros"))

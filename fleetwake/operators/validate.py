@@ -24,3 +24,10 @@ def require_valid(events: DataFrame) -> DataFrame:
     complaint = F.format_string("invalid location event %s: %s", "id", violations())
     # The check is a filter, not a column, so that it still runs when columns are pruned.
     return events.where(F.assert_true(is_valid(), complaint).isNull())
+
+
+def require_offsets(messages: DataFrame) -> DataFrame:
+    """The same messages, but any job that uses a missing offset fails and says why."""
+    complaint = "this job needs offsets, which messages published to a folder do not have"
+    # A separate filter could end up behind the one for nulls that a join on the offset implies.
+    return messages.withColumn("offset", F.coalesce("offset", F.raise_error(complaint)))

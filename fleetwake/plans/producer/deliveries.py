@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from fleetwake.functions.clock import epoch_micros, hour_start, slot_number, slot_start
 from fleetwake.functions.rules import is_valid
 from fleetwake.operators.codec import header, key_text
-from fleetwake.operators.joins import lookup_join
+from fleetwake.operators.joins import lookup_join, measure
 from fleetwake.operators.keys import tally
 from fleetwake.plans.producer.publish import PublishReport, read_published, send_events
 from fleetwake.schema import EVENT_FIELDS
+from fleetwake.sources.delivery_log import DeliveryLog
 from fleetwake.sources.parquet import RowCounter
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.topics import FolderTopic, Topic
@@ -109,20 +110,27 @@ def owed_ids(reports: DataFrame) -> DataFrame:
 
 
 def republish_owed(
-    events: DataFrame, reports: DataFrame, topic: Topic, unmatched: VersionedTable
+    events: DataFrame,
+    reports: DataFrame,
+    topic: Topic,
+    unmatched: VersionedTable,
+    log: DeliveryLog | None = None,
 ) -> PublishReport:
     """Publish each distinct valid event of an owed id once, with its failures as headers.
 
-    Owed ids that have no valid event are listed in ``unmatched``.
+    Owed ids that have no valid event are listed in ``unmatched``. If the reports are those of the
+    ``log``, in which the outcome is recorded, a second retry finds nothing to send.
     """
-    owed = cut_lineage(owed_ids(reports))
-    valid = events.where(is_valid())
+    owed = measure(owed_ids(reports))
+    valid = events.select(*EVENT_FIELDS).where(is_valid())
     due = cut_lineage(
         lookup_join(valid, owed, ["id"], "inner", EVENT_FIELDS, lambda rows: rows.distinct())
     )
-    missing = RowCounter(owed.join(due.select("id").distinct(), "id", "anti"))
+    missing = RowCounter(owed.rows.join(due.select("id").distinct(), "id", "anti"))
     unmatched.replace(missing.rows)
-    report = send_events(due, topic, headers=["n_failures", "last_error"])
+    report = send_events(due, topic, headers=["n_failures", "last_error"], log=log)
+    if log:
+        log.record(due)
     logger.info("%s; %d owed ids have no valid event", report, missing.count)
     return report
 

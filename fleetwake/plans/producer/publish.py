@@ -1,28 +1,33 @@
 """The producer: makes or takes events, validates them and publishes them keyed by id."""
 
 import logging
-import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwake.functions.clock import event_time, slot_number
 from fleetwake.operators.codec import decode_events, encode_events, header, key_text, payload_text
 from fleetwake.operators.generate import generate_events
 from fleetwake.operators.validate import require_valid, split_events
 from fleetwake.plans.producer.requests import DEFAULT_NUM_MESSAGES, parse_requests
 from fleetwake.schema import DEFAULT_TOPIC, PRODUCED_NUMBER
-from fleetwake.sources.parquet import RowCounter, write_parquet
+from fleetwake.sources.delivery_log import DeliveryLog
+from fleetwake.sources.folders import Folder
+from fleetwake.sources.parquet import write_parquet
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.topics import FolderTopic, Topic
-from fleetwake.sources.workspace import work_folder
+from fleetwake.sources.workspace import save, work_folder
 
 logger = logging.getLogger(__name__)
 
 # The headers that trace a made event back to its request.
 REQUEST_HEADERS = ("request_id", "seq")
 
+# The hour under which events without an event time are sent.
+_UNDATED = -(2**40)
+
 
 @dataclass(frozen=True)
 class PublishReport:
@@ -31,30 +36,64 @@ class PublishReport:
     n_published: int
     seconds: float
     n_rejected: int = 0
+    n_failed: int = 0
 
     @property
     def messages_per_second(self) -> float:
         """The run's average rate."""
-        return self.n_published / self.seconds
+        return self.n_published / self.seconds if self.seconds else 0.0
 
     def __str__(self) -> str:
         return (
             f"published {self.n_published} messages in {self.seconds:.2f} s"
-            f" ({self.messages_per_second:.2f} per second), rejected {self.n_rejected}"
+            f" ({self.messages_per_second:.2f} per second),"
+            f" failed {self.n_failed}, rejected {self.n_rejected}"
         )
 
 
 def send_events(
-    events: DataFrame, topic: Topic, headers: Sequence[str] = (), delivery_id: str | None = None
+    events: DataFrame,
+    topic: Topic,
+    headers: Sequence[str] = (),
+    delivery_id: str | None = None,
+    log: DeliveryLog | None = None,
 ) -> PublishReport:
-    """Publish events that are known to be valid. A failed delivery is logged and raised."""
-    started = time.perf_counter()
+    """Publish events that are known to be valid. A failure is raised, once the log has it."""
     try:
-        n_published = topic.publish(encode_events(events, headers), delivery_id)
-    except Exception:
+        return PublishReport(*topic.publish(encode_events(events, headers), delivery_id))
+    except Exception as error:
         logger.exception("delivery to topic %s failed", topic.name)
+        if log:
+            log.record(events, error)
         raise
-    return PublishReport(n_published, time.perf_counter() - started)
+
+
+def send_past_failures(events: DataFrame, topic: Topic, log: DeliveryLog) -> PublishReport:
+    """Publish what the topic will take of some valid events, and log the outcome of each.
+
+    All are sent at once. A send that fails is tried again in two halves of event time, down to
+    single hours, whose events are then given up. A folder topic keeps nothing of a failed send;
+    Kafka may, and then gets those messages twice.
+    """
+    hour = F.coalesce(slot_number(event_time(), 3600), F.lit(_UNDATED))
+    ready = save(events.withColumn("hour", hour), hours=F.collect_set("hour"))
+    n_published = n_failed = seconds = 0
+    pending = [sorted(ready.metrics["hours"])] if ready.n_rows else []
+    while pending:
+        hours = pending.pop()
+        lot = ready.rows.where(F.col("hour").between(hours[0], hours[-1]))
+        try:
+            delivery = topic.publish(encode_events(lot))
+        except Exception as error:
+            if half := len(hours) // 2:
+                pending += [hours[half:], hours[:half]]
+            else:
+                n_failed += log.record(lot, error)
+        else:
+            log.record(lot)
+            n_published, seconds = n_published + delivery.n_messages, seconds + delivery.seconds
+    ready.discard()
+    return PublishReport(n_published, seconds, n_failed=n_failed)
 
 
 def produce(
@@ -62,6 +101,7 @@ def produce(
     topic: Topic,
     num_messages: int = DEFAULT_NUM_MESSAGES,
     seed: str | None = None,
+    log: DeliveryLog | None = None,
 ) -> PublishReport:
     """Make and publish the given number of synthetic events."""
     if isinstance(num_messages, bool) or not isinstance(num_messages, int) or num_messages < 1:
@@ -69,30 +109,50 @@ def produce(
     request = spark.range(1).select(
         F.col("id").alias("request_id"), F.lit(num_messages).cast("long").alias("num_messages")
     )
-    return _make_and_send(request, topic, seed)
+    return _make_and_send(request, topic, seed, log)
 
 
-def serve_requests(requests: DataFrame, topic: Topic, seed: str | None = None) -> PublishReport:
+def serve_requests(
+    requests: DataFrame, topic: Topic, seed: str | None = None, log: DeliveryLog | None = None
+) -> PublishReport:
     """Make and publish the events of every acceptable request, and pass over the others."""
-    return _make_and_send(parse_requests(requests), topic, seed)
+    return _make_and_send(parse_requests(requests), topic, seed, log)
 
 
-def _make_and_send(counts: DataFrame, topic: Topic, seed: str | None) -> PublishReport:
-    report = send_events(require_valid(generate_events(counts, seed)), topic, REQUEST_HEADERS)
+def _make_and_send(
+    counts: DataFrame, topic: Topic, seed: str | None, log: DeliveryLog | None
+) -> PublishReport:
+    events = require_valid(generate_events(counts, seed))
+    report = send_events(events, topic, REQUEST_HEADERS, log=log)
     logger.info("%s", report)
     return report
 
 
-def publish_events(events: DataFrame, topic: Topic, rejected_path: str) -> PublishReport:
-    """Publish the valid events, and append the others with their violations to a table."""
+def publish_events(
+    events: DataFrame, topic: Topic, rejected_path: str, log: DeliveryLog | None = None
+) -> PublishReport:
+    """Publish the valid events, and add the others with their violations to a table.
+
+    With a log, a failed send is recorded there and stops no other. Without one it is raised.
+    """
     valid, invalid = split_events(events)
-    rejected = RowCounter(invalid)
-    write_parquet(rejected.rows, rejected_path, mode="append")
-    report = replace(send_events(valid, topic), n_rejected=rejected.count)
+    n_rejected = _set_aside(invalid, rejected_path)
+    sent = send_past_failures(valid, topic, log) if log else send_events(valid, topic)
+    report = replace(sent, n_rejected=n_rejected)
     logger.info("%s", report)
     return report
 
 
+def _set_aside(rejected: DataFrame, path: str) -> int:
+    """Add the rows under a checksum of them, which a retry of the delivery finds already there."""
+    table, seen = Folder(rejected.sparkSession, path), Observation()
+    checksum = F.sum(F.xxhash64("*").cast("decimal(20, 0)")).alias("checksum")
+    with table.staging() as staged:
+        write_parquet(rejected.observe(seen, F.count("*").alias("n_rows"), checksum), staged.path)
+        staged.publish_as(table / "delivery={n_rows}_{checksum}".format(**seen.get))
+    return seen.get["n_rows"]
+
+
 def read_published(spark: SparkSession, topic: Topic, details: Mapping[str, Column]) -> DataFrame:
     """The given details of each message in a topic, then its event at full precision."""
     messages = topic.read(spark).withColumns(dict(details))
@@ -114,8 +174,9 @@ def produce_requested_events(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Serve all produce requests into ``<work_dir>/topic``, and return that topic decoded."""
-    topic = FolderTopic(f"{work_folder(spark, work_dir)}/topic")
-    serve_requests(read_table(spark, data_dir, "produce_requests"), topic)
+    folder = work_folder(spark, work_dir)
+    topic, log = FolderTopic(f"{folder}/topic"), DeliveryLog(spark, f"{folder}/failures")
+    serve_requests(read_table(spark, data_dir, "produce_requests"), topic, log=log)
     origin = {name: header(name).cast("long") for name in REQUEST_HEADERS}
     return read_published(spark, topic, {**origin, "message_key": key_text()})
 

@@ -12,8 +12,11 @@ DEFAULT_NUM_MESSAGES = 10
 
 _COUNT = "num_messages"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Besides null, the bodies that stand for an empty request, as they read back from tagged text.
-_EMPTY_BODIES = ("[]", STRING_TAG, "false", "0", "0.0", "-0.0")
+# Besides null and zero, the bodies that stand for an empty request, as tagged text gives them.
+_EMPTY_BODIES = ("[]", STRING_TAG, "false")
+_ZERO = r"\A\s*-?0(?:\.0+)?(?:[eE][-+]?\d+)?\s*\z"
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+_UNSIGNED_NUMBER = r"\A(\d+)(?:\.(\d+))?(?:[eE]([-+]?\d+))?\z"
 _WHOLE_NUMBER_TEXT = r"\A\s*\+?(\d+)(?:\.0+)?\s*\z"
 
 
@@ -30,10 +33,13 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     entries = F.map_entries(F.from_json(body, "map<string, string>"))
     counts = F.filter(entries, lambda entry: entry.key == STRING_TAG + _COUNT)
     last_count = F.when(F.col("is_json") & is_object, F.try_element_at(counts, F.lit(-1)))
-    read = _with_json_value(requests).select("*", computed_once(count=last_count))
+    # Quoted, a number keeps its digits, which a double or a decimal would round.
+    quoted = F.regexp_replace("body", _STRING_OR_NUMBER, '"$1$2"')
+    written = F.from_json(quoted, f"{_COUNT} string")[_COUNT]
+    read = _with_json_value(requests).select("*", computed_once(count=last_count, written=written))
 
     is_empty = body.isNull() | body.isin(*_EMPTY_BODIES) | (is_object & count.isNull())
-    used_default = F.col("is_json") & is_empty
+    used_default = F.col("is_json") & (is_empty | F.col("body").rlike(_ZERO))
     asked = F.when(used_default, DEFAULT_NUM_MESSAGES).otherwise(_whole_number(count.value))
     decided = read.select(*others, computed_once(asked=asked, used_default=used_default))
     accepted = or_zero("asked") > 0
@@ -63,17 +69,24 @@ def _with_json_value(requests: DataFrame) -> DataFrame:
 def _whole_number(tagged: Column) -> Column:
     """The whole number that a request's count stands for, or null."""
     kind = json_type(tagged)
-    # A double cannot tell large counts apart, so plausible numbers are read again as decimals.
-    is_plausible = (kind == "number") & tagged.try_cast("double").between(1, 2.0**63)
-    exact = F.from_json("body", f"{_COUNT} decimal(38, 18)")[_COUNT]
     digits = F.regexp_extract(untag(tagged), _WHOLE_NUMBER_TEXT, 1)
     return (
         F.when(tagged == "true", 1)
         .when(kind == "string", digits.try_cast("long"))
-        .when(is_plausible, F.when(exact == F.floor(exact), exact.try_cast("long")))
+        .when(kind == "number", _exact_long(F.col("written")))
     )
 
 
+def _exact_long(number: Column) -> Column:
+    """The value of a written JSON number if it is positive, whole and fits 64 bits, else null."""
+    whole, fraction, exponent = (F.regexp_extract(number, _UNSIGNED_NUMBER, n) for n in (1, 2, 3))
+    significant = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
+    n_zeros = power + F.length(whole) - F.length(significant)
+    digits = F.concat(significant, F.repeat(F.lit("0"), n_zeros.cast("int")))
+    return F.when(n_zeros.between(0, 18), digits.try_cast("long"))
+
+
 def run_throughput(runs: DataFrame) -> DataFrame:
     """Each run's workers, messages, elapsed seconds and messages per second, to two decimals.
 

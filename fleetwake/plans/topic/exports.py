@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.clock import slot_number, slot_start
 from fleetwake.functions.columns import all_null
 from fleetwake.operators.codec import decode_events
+from fleetwake.operators.validate import require_offsets
 from fleetwake.schema import EVENT_FIELDS, MESSAGE_ADDRESS, event_schema
 from fleetwake.sources.landed import batch_file_name
 from fleetwake.sources.parquet import export_parquet, write_named_files
@@ -13,16 +14,19 @@ from fleetwake.sources.tables import read_table
 from fleetwake.sources.workspace import work_folder
 
 
-def write_period_files(messages: DataFrame, path: str, period_seconds: int = 3600) -> None:
+def write_period_files(
+    messages: DataFrame, path: str, period_seconds: int = 3600, parts_per_period: int = 1
+) -> None:
     """Write one file of events per period of message time, in place of any earlier one.
 
     A file is named ``locations_<start>_<batch id>.parquet``, where the batch id counts periods
-    since 1970. Parsing is spread over all tasks, but a file has a single writer, so choose a
-    period whose messages suit one file.
+    since 1970. Parsing is spread over all tasks, but a file has a single writer, so where a
+    period is too large for one, ``parts_per_period`` deals each into that many numbered files.
     """
-    events = decode_events(messages, carry=["message_time"])
+    events = decode_events(messages, carry=["message_time", *MESSAGE_ADDRESS])
     batch_id = slot_number("message_time", period_seconds)
-    file_name = batch_file_name(slot_start(batch_id, period_seconds), batch_id)
+    part = F.pmod(F.xxhash64("*"), F.lit(parts_per_period)) if parts_per_period > 1 else None
+    file_name = batch_file_name(slot_start(batch_id, period_seconds), batch_id, part)
     write_named_files(events.select(file_name.alias("file_name"), *EVENT_FIELDS), path)
 
 
@@ -34,7 +38,7 @@ def list_period_files(spark: SparkSession, path: str) -> DataFrame:
         F.count_if(all_null(EVENT_FIELDS)).alias("n_null_rows"),
         F.count_distinct("id").alias("n_ids"),
     )
-    batch_id = F.regexp_extract("file_name", r"_(-?\d+)\.parquet$", 1).cast("long")
+    batch_id = F.regexp_extract("file_name", r"_(-?\d+)\.", 1).cast("long")
     return files.select(batch_id.alias("batch_id"), "*")
 
 
@@ -43,7 +47,8 @@ def latest_by_key(messages: DataFrame) -> DataFrame:
 
     A null value deletes its key, and messages without a key take no part.
     """
-    keyed = messages.where(F.isnotnull("key")).withColumn("is_deletion", F.isnull("value"))
+    keyed = require_offsets(messages).where(F.isnotnull("key"))
+    keyed = keyed.withColumn("is_deletion", F.isnull("value"))
     return (
         decode_events(keyed, carry=["key", *MESSAGE_ADDRESS, "is_deletion"])
         .groupBy("key", "partition")
@@ -59,11 +64,12 @@ def latest_by_key(messages: DataFrame) -> DataFrame:
 
 
 def backfill_hourly_files(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, parts_per_hour: int = 1
 ) -> DataFrame:
     """Write the topic to ``<work_dir>/hourly`` as one file per hour, and list those files."""
     path = f"{work_folder(spark, work_dir)}/hourly"
-    write_period_files(read_table(spark, data_dir, "topic_messages"), path)
+    messages = read_table(spark, data_dir, "topic_messages")
+    write_period_files(messages, path, parts_per_period=parts_per_hour)
     return list_period_files(spark, path)
 
 

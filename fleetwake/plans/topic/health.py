@@ -17,6 +17,7 @@ from fleetwake.operators.codec import decode_events, key_text
 from fleetwake.operators.joins import lookup_join
 from fleetwake.operators.quantiles import percentile_position, rank_values, values_at
 from fleetwake.operators.slices import KeySlices
+from fleetwake.operators.validate import require_offsets
 from fleetwake.schema import MESSAGE_ADDRESS
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.workspace import materialize
@@ -29,7 +30,7 @@ CLOCK_PERCENTILE = 75
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Each stretch of offsets that is missing between two messages of a partition."""
-    offsets = messages.select(*MESSAGE_ADDRESS, "timestamp")
+    offsets = require_offsets(messages).select(*MESSAGE_ADDRESS, "timestamp")
     slices = KeySlices.fit(offsets, ["partition"], "offset")
     first_missing = F.col("previous.offset") + 1
     return (

@@ -1,5 +1,7 @@
 """How far the consumer has come, going by the offset ranges that it saved."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,30 +9,25 @@ from fleetwake.functions.clock import seconds_between, slot_number, slot_start
 from fleetwake.functions.columns import or_zero
 from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.operators.slices import with_rank_among
+from fleetwake.operators.validate import require_offsets
 from fleetwake.sources.tables import read_table
+from fleetwake.sources.topics import Positions
 
 _HOUR_SECONDS = 3600
 _NEVER = 2**62
 
 
-def with_consumed_flag(messages: DataFrame, batches: DataFrame) -> DataFrame:
-    """Add ``is_consumed``: whether the offset lies below its partition's committed position.
-
-    The messages may be a stream. The positions are fixed when this is called.
-    """
-    positions = (
-        batches.where(F.isnotnull("committed_at"))
-        .groupBy("partition")
-        .agg(F.max("end_offset").alias("position"))
-    )
-    is_consumed = F.coalesce(F.col("offset") < F.col("position"), F.lit(False))
-    joined = messages.join(broadcast_if_small(positions), "partition", "left")
-    return joined.select(*messages.columns, is_consumed.alias("is_consumed"))
+def committed_positions(batches: DataFrame) -> Positions:
+    """The offset at which each partition's committed batches end: one number per partition."""
+    committed = batches.where(F.isnotnull("committed_at")).groupBy("partition")
+    return dict(committed.agg(F.max("end_offset")).dropna().collect())
 
 
-def unconsumed(messages: DataFrame, batches: DataFrame) -> DataFrame:
-    """The messages from each partition's committed position on; all of them if it has none."""
-    return with_consumed_flag(messages, batches).where(~F.col("is_consumed")).drop("is_consumed")
+def with_consumed_flag(messages: DataFrame, batches: DataFrame) -> DataFrame:
+    """Add ``is_consumed``: whether the offset lies below its partition's committed position."""
+    positions = F.from_json(F.lit(json.dumps(committed_positions(batches))), "map<string, long>")
+    is_consumed = F.col("offset") < positions[F.col("partition").cast("string")]
+    return require_offsets(messages).withColumn("is_consumed", is_consumed.eqNullSafe(True))
 
 
 def hourly_lag(messages: DataFrame, batches: DataFrame) -> DataFrame:
@@ -48,7 +45,7 @@ def hourly_lag(messages: DataFrame, batches: DataFrame) -> DataFrame:
         .withColumn("position", F.max("position").over(by_hour))
     )
     timeline = (
-        _backlog_changes(messages, commits)
+        _backlog_changes(require_offsets(messages), commits)
         .unionByName(commits, allowMissingColumns=True)
         .groupBy("partition", "hour")
         .agg(

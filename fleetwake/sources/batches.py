@@ -12,10 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetwake.functions.clock import from_time_label
 from fleetwake.sources.folders import Folder
-from fleetwake.sources.parquet import RowCounter, no_rows, read_parquet, write_parquet
-
-# About 50 MB of location events.
-SINGLE_FILE_ROWS = 1_000_000
+from fleetwake.sources.parquet import RowCounter, no_rows, write_parquet
 
 _BATCH_ID = StructField("batch_id", LongType())
 
@@ -23,8 +20,8 @@ _BATCH_ID = StructField("batch_id", LongType())
 class BatchTable:
     """A Parquet table laid out as ``batch_id=<id>/written_at=<yyyyMMdd_HHmmss>/``.
 
-    A batch is one file. Only a batch of more than ``single_file_rows`` rows, such as a backlog,
-    keeps one file per task, so that it never passes through a single one.
+    A batch is dealt into ``files_per_batch`` files, after all tasks have computed their share of
+    it. With None, each task writes its own file and nothing is shuffled.
     """
 
     def __init__(
@@ -32,11 +29,11 @@ class BatchTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        single_file_rows: int = SINGLE_FILE_ROWS,
+        files_per_batch: int | None = None,
     ):
         self._folder = Folder(spark, path)
         self._schema = schema
-        self._single_file_rows = single_file_rows
+        self._files_per_batch = files_per_batch
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch is in the table."""
@@ -45,22 +42,16 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> int:
         """Add a batch and return its number of rows. An empty one leaves no trace.
 
-        The rows are computed once, with no cache or shuffle, and counted as they are written.
-        If they turn out to be few, their files are then merged.
+        The rows are computed and written once, and counted as they are written.
         """
-        written_at = f"written_at={datetime.now(UTC):%Y%m%d_%H%M%S}"
-        batch = RowCounter(rows.select(*self._schema.names))
+        rows = rows.select(*self._schema.names)
+        if self._files_per_batch:
+            rows = rows.repartition(self._files_per_batch)
+        batch = RowCounter(rows)
         with self._folder.staging() as staged:
-            ready = staged / "parts"
-            parts = ready / written_at
-            write_parquet(batch.rows, parts.path)
-            if not batch.count:
-                return 0
-            if batch.count <= self._single_file_rows and len(parts.names("part-")) > 1:
-                ready = staged / "merged"
-                merged = read_parquet(rows.sparkSession, self._schema, [parts.path]).coalesce(1)
-                write_parquet(merged, (ready / written_at).path)
-            ready.publish_as(self._folder / f"batch_id={batch_id}")
+            write_parquet(batch.rows, f"{staged.path}/written_at={datetime.now(UTC):%Y%m%d_%H%M%S}")
+            if batch.count:
+                staged.publish_as(self._folder / f"batch_id={batch_id}")
         return batch.count
 
     def read(self) -> DataFrame:

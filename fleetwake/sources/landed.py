@@ -2,26 +2,35 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetwake.functions.clock import from_epoch_micros, from_time_label, in_utc, time_label
 from fleetwake.functions.columns import ColumnOrName, or_zero
 from fleetwake.schema import DEFAULT_TOPIC, event_schema
+from fleetwake.sources.evolution import further_columns
 
 # A batch is either one named file in a flat folder, or a folder of a BatchTable.
-_FLAT_FILE = r"_(\d{8}_\d{6})_(-?\d+)\.parquet$"
+_FLAT_FILE = r"_(\d{8}_\d{6})_(-?\d+)(?:\.part\d+)?\.parquet$"
 _BATCH_FOLDER = r"/batch_id=(\d+)/written_at=(\d{8}_\d{6})/"
 
 
-def batch_file_name(time: ColumnOrName, batch_id: ColumnOrName) -> Column:
-    """The name of a batch in a flat folder: ``locations_<yyyyMMdd_HHmmss>_<batch id>.parquet``."""
+def batch_file_name(
+    time: ColumnOrName, batch_id: ColumnOrName, part: Column | None = None
+) -> Column:
+    """The name of a batch in a flat folder: ``locations_<yyyyMMdd_HHmmss>_<batch id>.parquet``.
+
+    A batch of several files has ``.part<n>`` before the extension.
+    """
     stem = F.concat_ws("_", F.lit(DEFAULT_TOPIC), time_label(time), batch_id)
-    return F.concat(stem, F.lit(".parquet"))
+    ending = F.lit(".parquet") if part is None else F.format_string(".part%d.parquet", part)
+    return F.concat(stem, ending)
 
 
 def read_landed_events(spark: SparkSession, path: str) -> DataFrame:
     """The events in an output folder, with ``batch_id``, ``written_at`` and ``file_name``.
 
-    Files that belong to no batch, such as those of an interrupted write, are not read.
+    Files that belong to no batch, such as those of an interrupted write, are not read. Columns
+    that were added along the way are null in earlier files.
     """
 
     def part_of_path(flat_group: int, folder_group: int) -> Column:
@@ -31,7 +40,8 @@ def read_landed_events(spark: SparkSession, path: str) -> DataFrame:
         )
 
     label, batch_id = part_of_path(1, 2), part_of_path(2, 1)
-    files = spark.read.schema(event_schema()).option("recursiveFileLookup", True).parquet(path)
+    schema = StructType([*event_schema(), *further_columns(spark, path)])
+    files = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
     return files.where(label != "").select(
         "*",
         batch_id.try_cast("long").alias("batch_id"),

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from fleetwake.session import parallelism
 from fleetwake.sources.folders import Folder
 
+_RENAMES_AT_ONCE = 8
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins and unions with it vanish."""
@@ -47,15 +50,15 @@ def write_parquet(
     rows.write.parquet(path, mode=mode, partitionBy=list(partition_by), compression="snappy")
 
 
-def export_parquet(rows: DataFrame, path: str) -> DataFrame:
+def export_parquet(rows: DataFrame, path: str, made_from: DataFrame | None = None) -> DataFrame:
     """Write the rows in place of whatever is at the path, and return them read back.
 
     The old content stays until the new is complete, and is then kept in ``<path>.replaced``. A
-    path that holds any of the input files is refused.
+    path that holds any input file, of the rows or of the table they were ``made_from``, is refused.
     """
     spark = rows.sparkSession
     target = Folder(spark, path)
-    if target.holds_any(rows.inputFiles()):
+    if target.holds_any([*rows.inputFiles(), *(made_from.inputFiles() if made_from else ())]):
         raise ValueError(f"{path} holds the input, and cannot take the export")
     with target.parent().staging() as staged:
         write_parquet(rows, staged.path)
@@ -66,7 +69,7 @@ def export_parquet(rows: DataFrame, path: str) -> DataFrame:
 def write_named_files(rows: DataFrame, path: str) -> None:
     """Write the rows of each ``file_name`` as one file of that name, which appears when whole.
 
-    An earlier file of that name is kept in ``<path>.replaced``.
+    Earlier files whose name is the same up to its first dot are kept in ``<path>.replaced``.
     """
     spark = rows.sparkSession
     output = Folder(spark, path)
@@ -76,10 +79,18 @@ def write_named_files(rows: DataFrame, path: str) -> None:
         writer.option("maxRecordsPerFile", 0).parquet(
             staged.path, partitionBy="file_name", compression="snappy"
         )
-        for folder in staged.names("file_name="):
-            name = folder.removeprefix("file_name=")
-            (part,) = (staged / folder).names("part-")
-            (staged / folder / part).publish_over(output / name, replaced / name)
+        parts = staged.glob("file_name=*/part-*")
+        names = [part.partition("/")[0].removeprefix("file_name=") for part in parts]
+        stems = {name.partition(".")[0] for name in names}
+        for name in set(output.names("[^_.]")) - set(names):
+            if name.partition(".")[0] in stems:
+                (output / name).publish_as(replaced / name)
+
+        def publish(part: str, name: str) -> None:
+            (staged / part).publish_over(output / name, replaced / name)
+
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(publish, parts, names))
 
 
 def _place_for_replaced(output: Folder) -> Folder:

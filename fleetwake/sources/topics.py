@@ -1,44 +1,71 @@
 """Topics: a Kafka topic, or a folder of Parquet files whose rows have the same shape."""
 
+import json
+import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwake.functions.clock import in_utc, utc_now
+from fleetwake.operators.validate import require_offsets
 from fleetwake.schema import DEFAULT_TOPIC, HEADERS_FIELD, MESSAGE_SCHEMA
 from fleetwake.sources.folders import Folder
 from fleetwake.sources.parquet import RowCounter, stream_parquet, write_parquet
 from fleetwake.sources.tables import table_path
+from fleetwake.sources.workspace import save
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_PARTITIONS = 3
 
+# The first offset to read in each partition. One that is not listed is read from its start.
+Positions = Mapping[int, int]
+
+# Kafka's number for the earliest retained offset.
+_EARLIEST = -2
+
+
+class Delivery(NamedTuple):
+    """How many messages were sent, and how long it took until the last was acknowledged."""
+
+    n_messages: int
+    seconds: float
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on Kafka brokers. Needs Spark's Kafka connector on the class path.
 
     ``options`` go to the connector unchanged, such as ``minPartitions`` to read a topic of few
-    partitions with many tasks, or ``kafka.*`` client settings.
+    partitions with many tasks, or ``kafka.*`` client settings. The number of ``partitions`` matters
+    only when reading from given positions, where the connector refuses a list that lacks one.
     """
 
     servers: str
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = DEFAULT_PARTITIONS
 
     def read_options(
-        self, fail_on_data_loss: bool = False, max_per_batch: int | None = None
+        self,
+        fail_on_data_loss: bool = False,
+        max_per_batch: int | None = None,
+        positions: Positions | None = None,
     ) -> dict[str, str]:
-        """Connector options to read every partition from its earliest retained message."""
+        """Connector options to read every partition from its position or its earliest message."""
         limit = {"maxOffsetsPerTrigger": str(max_per_batch)} if max_per_batch else {}
+        starts = "earliest"
+        if positions:
+            partitions = range(max(self.partitions, max(positions) + 1))
+            starts = json.dumps({self.name: {n: positions.get(n, _EARLIEST) for n in partitions}})
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": "earliest",
+            "startingOffsets": starts,
             "failOnDataLoss": str(fail_on_data_loss).lower(),
             **limit,
             **self.options,
@@ -57,10 +84,14 @@ class KafkaTopic:
         """Nothing to do: topics are created by the brokers or by those who run them."""
 
     def stream(
-        self, spark: SparkSession, fail_on_data_loss: bool = False, max_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        fail_on_data_loss: bool = False,
+        max_per_batch: int | None = None,
+        positions: Positions | None = None,
     ) -> DataFrame:
         """The messages as a stream, at most ``max_per_batch`` messages at a time."""
-        options = self.read_options(fail_on_data_loss, max_per_batch)
+        options = self.read_options(fail_on_data_loss, max_per_batch, positions)
         return from_connector(spark.readStream.format("kafka").options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -68,15 +99,20 @@ class KafkaTopic:
         reader = spark.read.format("kafka").options(**self.read_options())
         return from_connector(reader.option("includeHeaders", True).load())
 
-    def publish(self, messages: DataFrame, delivery_id: str | None = None) -> int:
-        """Send ``key``, ``value`` and any ``headers``, and return the number sent.
+    def publish(self, messages: DataFrame, delivery_id: str | None = None) -> Delivery:
+        """Send ``key``, ``value`` and any ``headers``.
 
         Waits for every acknowledgement and raises if a delivery fails. Kafka has no use for
         ``delivery_id``: work that is run again sends its messages again.
         """
-        messages.write.format("kafka").options(**self.write_options()).save()
-        # The connector runs its own copy of the plan, where a RowCounter would never be told.
-        return messages.count()
+        # The connector cannot count, so the messages are made and counted once before it starts.
+        ready = save(messages)
+        try:
+            started = time.perf_counter()
+            ready.rows.write.format("kafka").options(**self.write_options()).save()
+            return Delivery(ready.n_rows, time.perf_counter() - started)
+        finally:
+            ready.discard()
 
 
 def from_connector(messages: DataFrame) -> DataFrame:
@@ -101,13 +137,19 @@ class FolderTopic:
         (Folder(spark, self.path) / "_topic").touch()
 
     def stream(
-        self, spark: SparkSession, fail_on_data_loss: bool = False, max_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        fail_on_data_loss: bool = False,
+        max_per_batch: int | None = None,
+        positions: Positions | None = None,
     ) -> DataFrame:
         """The messages as a stream, oldest first, at most ``max_per_batch`` files at a time."""
         options = {"recursiveFileLookup": True, "ignoreMissingFiles": not fail_on_data_loss}
         if max_per_batch:
             options["maxFilesPerTrigger"] = max_per_batch
         messages = stream_parquet(spark, MESSAGE_SCHEMA, self.path, **options)
+        if positions:
+            messages = require_offsets(messages.where(_from_positions(positions)))
         return messages.select(*MESSAGE_SCHEMA.names)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -115,11 +157,12 @@ class FolderTopic:
         schema = StructType([*MESSAGE_SCHEMA, HEADERS_FIELD])
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
 
-    def publish(self, messages: DataFrame, delivery_id: str | None = None) -> int:
-        """Append ``key``, ``value`` and any ``headers`` all at once, and return their number.
+    def publish(self, messages: DataFrame, delivery_id: str | None = None) -> Delivery:
+        """Append ``key``, ``value`` and any ``headers`` all at once.
 
         Publishing again under the same ``delivery_id`` adds nothing.
         """
+        started = time.perf_counter()
         sent = RowCounter(
             messages.withColumns(
                 {
@@ -136,19 +179,35 @@ class FolderTopic:
             write_parquet(sent.rows, staged.path)
             if sent.count:
                 staged.publish_as(folder / f"delivery-{delivery_id or uuid.uuid4().hex}")
-        return sent.count
+        return Delivery(sent.count, time.perf_counter() - started)
+
+
+def _from_positions(positions: Positions) -> Column:
+    """A condition of literals only, so that Parquet's statistics skip what lies before it."""
+    partition, offset = F.col("partition"), F.col("offset")
+    reached = [(partition == number) & (offset >= first) for number, first in positions.items()]
+    return _any_of([offset.isNull(), ~partition.isin(*positions), *reached])
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced disjunction, which stays shallow with thousands of partitions."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
 
 
 Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(
-    address: str, name: str = DEFAULT_TOPIC, kafka_options: Mapping[str, str] | None = None
+    address: str,
+    name: str = DEFAULT_TOPIC,
+    kafka_options: Mapping[str, str] | None = None,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> Topic:
     """The topic at ``kafka://host:port[,host:port]`` or in the folder at any other address."""
     if address.startswith(KAFKA_SCHEME):
-        return KafkaTopic(address.removeprefix(KAFKA_SCHEME), name, kafka_options or {})
-    return FolderTopic(address, name)
+        return KafkaTopic(address.removeprefix(KAFKA_SCHEME), name, kafka_options or {}, partitions)
+    return FolderTopic(address, name, partitions)
 
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:

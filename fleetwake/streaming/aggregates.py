@@ -83,7 +83,8 @@ def start_deduplicating_consumer(messages: DataFrame, settings: StreamSettings)
         .where("is_new")
         .drop("is_new")
     )
-    table = BatchTable(messages.sparkSession, settings.output, new_events.schema)
+    spark = messages.sparkSession
+    table = BatchTable(spark, settings.output, new_events.schema, settings.files_per_batch)
     query = start_batches("distinct-events", new_events, BatchLander(table), settings, "update")
     return StreamJob(query, table.read)
 

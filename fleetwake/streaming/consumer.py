@@ -6,20 +6,30 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from fleetwake.operators.codec import decode_events
-from fleetwake.plans.topic.progress import unconsumed
+from fleetwake.operators.codec import ADDABLE_TYPES, NO_FIELDS, decode_events
+from fleetwake.plans.topic.progress import committed_positions
 from fleetwake.schema import EVENT_FIELDS, MESSAGE_ADDRESS
-from fleetwake.sources.batches import SINGLE_FILE_ROWS, BatchTable
-from fleetwake.sources.tables import read_table
-from fleetwake.sources.topics import stream_messages
-from fleetwake.streaming.runner import StreamJob, StreamSettings, claim_output, start_batches
+from fleetwake.sources.batches import BatchTable
+from fleetwake.sources.evolution import admit_columns
+from fleetwake.sources.tables import read_table, table_path
+from fleetwake.sources.topics import FolderTopic, Topic, stream_messages
+from fleetwake.streaming.runner import (
+    StreamJob,
+    StreamSettings,
+    claim_output,
+    start_batches,
+    subscribe,
+)
 
 logger = logging.getLogger(__name__)
 
 # Called with a batch's id and its number of rows per destination, once they are written.
 BatchReporter = Callable[[int, Mapping[str, int]], None]
 
+# Columns that the parser or a landed table adds by itself.
+_RESERVED_NAMES = ("batch_id", "written_at", "file_name", "malformed", "wrong_type")
 # How a write ends when its query is stopped, which says nothing against the batch or the table.
 _STOPPING = re.compile(r"SPARK_JOB_CANCELLED|Interrupted(IO)?Exception|ClosedByInterruptException")
 
@@ -66,33 +76,50 @@ def start_consumer(
     *,
     carry: Sequence[str] = (),
     quarantine: str | None = None,
-    single_file_rows: int = SINGLE_FILE_ROWS,
+    added_fields: str = "",
     report: BatchReporter = log_batch,
 ) -> StreamJob:
     """Parse a stream of messages and land one row for each, readable or not, exactly once.
 
     ``carry`` names message columns to store beside the event, such as ``partition`` and
     ``offset``. ``quarantine`` is a folder for batches that cannot be written to the output.
+
+    ``added_fields`` names further payload fields to store, as in ``"accuracy float"``. They may
+    change from one start to the next: earlier files stay as they are, and read as null there.
     """
     spark = messages.sparkSession
-    events = decode_events(messages, carry=carry)
-    table = BatchTable(spark, settings.output, events.schema, single_file_rows)
+    events = decode_events(messages, carry=carry, added=_added_schema(added_fields, carry))
+    claim_output(spark, settings)
+    whole = BatchTable(spark, settings.output, admit_columns(spark, settings.output, events.schema))
+    table = BatchTable(spark, settings.output, events.schema, settings.files_per_batch)
     aside = None
     if quarantine:
         claim_output(spark, replace(settings, output=quarantine))
-        aside = BatchTable(spark, quarantine, events.schema, single_file_rows)
+        aside = BatchTable(spark, quarantine, events.schema)
     query = start_batches("events", events, BatchLander(table, aside, report), settings)
-    return StreamJob(query, table.read)
+    return StreamJob(query, whole.read)
 
 
-def consume_from_positions(
-    messages: DataFrame, batches: DataFrame, settings: StreamSettings
-) -> DataFrame:
+def _added_schema(ddl: str, carry: Sequence[str]) -> StructType:
+    added = StructType.fromDDL(ddl) if ddl else NO_FIELDS
+    taken = [*EVENT_FIELDS, *carry, *_RESERVED_NAMES]
+    for field in added:
+        if field.name.lower() in taken or not field.name.isidentifier():
+            raise ValueError(f"an added field cannot be called {field.name}")
+        if field.dataType.simpleString() not in ADDABLE_TYPES:
+            raise ValueError(f"{field.name} must be one of {', '.join(ADDABLE_TYPES)}")
+        taken.append(field.name.lower())
+    return added
+
+
+def consume_from_positions(topic: Topic, batches: DataFrame, settings: StreamSettings) -> DataFrame:
     """Take over from an earlier consumer: land what lies beyond its committed offsets, and stop.
 
-    Returns the table. Calling this again with the same settings lands only what is new by then.
+    The source itself starts at those offsets. Returns the table. Calling this again with the same
+    settings lands only what is new by then.
     """
-    unread = unconsumed(messages, batches)
+    positions = committed_positions(batches)
+    unread = subscribe(batches.sparkSession, topic, settings, positions=positions)
     job = start_consumer(unread, replace(settings, interval_seconds=None), carry=MESSAGE_ADDRESS)
     try:
         table = job.wait()
@@ -114,7 +141,7 @@ def ingest_topic_to_parquet(
 def ingest_on_request(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land the messages that the recorded consumer has not committed, and return them."""
     table = consume_from_positions(
-        stream_messages(spark, data_dir),
+        FolderTopic(table_path(data_dir, "topic_messages")),
         read_table(spark, data_dir, "consumer_batches"),
         StreamSettings.catch_up(spark, work_dir),
     )

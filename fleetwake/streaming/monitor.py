@@ -1,7 +1,8 @@
 """Records how each batch of a running stream performed."""
 
-import logging
+import queue
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
 
@@ -11,46 +12,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.types import StructType
 
-from fleetwake.sources.batches import BatchTable
+from fleetwake.sources.parquet import read_parquet, write_parquet
+from fleetwake.sources.tables import table_path
+from fleetwake.sources.topics import FolderTopic
+from fleetwake.sources.workspace import work_folder
+from fleetwake.streaming.consumer import start_consumer
 from fleetwake.streaming.runner import (
     DEFAULT_INTERVAL_SECONDS,
     StreamSettings,
     claim_output,
     query_name,
+    subscribe,
 )
 
-logger = logging.getLogger(__name__)
+SAVE_EVERY_SECONDS = 60
 
-_RECORD = "started_at timestamp_ntz, n_rows bigint, duration_ms bigint, write_ms bigint"
+_RECORD = (
+    "batch_id bigint, started_at timestamp_ntz, n_rows bigint, duration_ms bigint, write_ms bigint"
+)
 _DRAIN_SECONDS = 60
 
 
 class ProgressRecorder(StreamingQueryListener):
-    """Appends a row to a table for every batch of the stream that has the given settings.
+    """Keeps a table with a row for every batch of the stream that has the given settings.
 
-    Start the stream, and wait for it, inside a ``with`` block on the recorder.
+    Start the stream, and wait for it, inside a ``with`` block on the recorder. Spark's listener
+    thread only queues the rows. Another saves them once a minute and at the end of the block.
     """
 
     def __init__(self, spark: SparkSession, settings: StreamSettings, path: str):
-        self._session = spark
+        self._session, self._path = spark, path
         self._name = query_name(spark, settings)
         self._interval_seconds = settings.interval_seconds or DEFAULT_INTERVAL_SECONDS
         self._schema = StructType.fromDDL(_RECORD)
         claim_output(spark, replace(settings, output=path))
-        self._table = BatchTable(spark, path, self._schema)
         self._run_id = None
-        self._drained = threading.Event()
+        self._unsaved = queue.SimpleQueue()
+        self._drained, self._closing = threading.Event(), threading.Event()
 
     def __enter__(self) -> "ProgressRecorder":
+        self._closing.clear()
+        saver = ThreadPoolExecutor(1)
+        self._saving = saver.submit(self._save_until_closed)
+        saver.shutdown(wait=False)
         self._session.streams.addListener(self)
         return self
 
     def __exit__(self, *error) -> None:
         # Spark reports progress from another thread, so the last batches may still be on the way.
         is_running = any(query.name == self._name for query in self._session.streams.active)
-        if self._run_id and not is_running and not self._drained.wait(_DRAIN_SECONDS):
-            logger.warning("the last batches of %s may not have been recorded", self._name)
+        is_complete = not self._run_id or is_running or self._drained.wait(_DRAIN_SECONDS)
         self._session.streams.removeListener(self)
+        self._closing.set()
+        self._saving.result()
+        if not is_complete:
+            raise TimeoutError(f"Spark did not report the last batches of {self._name}")
 
     def onQueryStarted(self, event) -> None:
         if event.name == self._name:
@@ -59,25 +75,33 @@ class ProgressRecorder(StreamingQueryListener):
 
     def onQueryProgress(self, event) -> None:
         progress = event.progress
-        if progress.name != self._name or "addBatch" not in progress.durationMs:
-            return
-        record = {
-            "started_at": datetime.fromisoformat(progress.timestamp).replace(tzinfo=None),
-            "n_rows": progress.numInputRows,
-            "duration_ms": progress.durationMs["triggerExecution"],
-            "write_ms": progress.durationMs["addBatch"],
-        }
-        row = self._session.createDataFrame(pa.Table.from_pylist([record]), self._schema)
-        self._table.append(row, progress.batchId)
+        if progress.name == self._name and "addBatch" in progress.durationMs:
+            self._unsaved.put(
+                {
+                    "batch_id": progress.batchId,
+                    "started_at": datetime.fromisoformat(progress.timestamp).replace(tzinfo=None),
+                    "n_rows": progress.numInputRows,
+                    "duration_ms": progress.durationMs["triggerExecution"],
+                    "write_ms": progress.durationMs["addBatch"],
+                }
+            )
 
     def onQueryTerminated(self, event) -> None:
         if event.runId == self._run_id:
             self._drained.set()
 
-    def report(self) -> DataFrame:
-        """Each batch's rows, seconds and rate, and whether it ``overran`` the interval."""
+    def report(self, allow_gaps: bool = False) -> DataFrame:
+        """Each batch's rows, seconds and rate, and whether it ``overran`` the interval.
+
+        Unless ``allow_gaps`` is set, this raises if a batch before the last recorded one has no
+        row, because it ran without a recorder or the process was killed before saving it.
+        """
+        records = read_parquet(self._session, self._schema, [self._path])
+        n_missing = records.agg(F.max("batch_id") + 1 - F.count_distinct("batch_id")).first()[0]
+        if n_missing and not allow_gaps:
+            raise RuntimeError(f"{n_missing} committed batches have no record in {self._path}")
         seconds = F.col("duration_ms") / 1000
-        return self._table.read().select(
+        return records.select(
             "batch_id",
             "started_at",
             "n_rows",
@@ -86,3 +110,26 @@ class ProgressRecorder(StreamingQueryListener):
             F.try_divide("n_rows", seconds).alias("rows_per_second"),
             (seconds > self._interval_seconds).alias("overran"),
         )
+
+    def _save_until_closed(self) -> None:
+        is_closed = False
+        while not is_closed:
+            is_closed = self._closing.wait(SAVE_EVERY_SECONDS)
+            if records := [self._unsaved.get() for _ in range(self._unsaved.qsize())]:
+                rows = self._session.createDataFrame(pa.Table.from_pylist(records), self._schema)
+                write_parquet(rows.coalesce(1), self._path, mode="append")
+
+
+def stream_progress_report(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    max_per_batch: int | None = None,
+) -> DataFrame:
+    """Land the topic, and report the rows, duration and rate of each batch."""
+    folder = work_folder(spark, work_dir)
+    settings = StreamSettings.catch_up(spark, folder)
+    topic = FolderTopic(table_path(data_dir, "topic_messages"))
+    with ProgressRecorder(spark, settings, f"{folder}/batches") as recorder:
+        start_consumer(subscribe(spark, topic, settings, max_per_batch), settings).wait()
+    return recorder.report()

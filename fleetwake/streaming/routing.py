@@ -52,7 +52,10 @@ def start_validating_consumer(
     columns = {"table": EVENT_FIELDS, "dead_letter": ("key", "value", "reason")}
     tables = {
         name: BatchTable(
-            spark, f"{settings.output}/{name}", judged.select(*MESSAGE_ADDRESS, *kept).schema
+            spark,
+            f"{settings.output}/{name}",
+            judged.select(*MESSAGE_ADDRESS, *kept).schema,
+            settings.files_per_batch if name == "table" else None,
         )
         for name, kept in columns.items()
     }

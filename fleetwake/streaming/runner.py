@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetwake.sources.folders import Folder
-from fleetwake.sources.topics import Topic
+from fleetwake.sources.topics import Positions, Topic
 from fleetwake.sources.workspace import work_folder
 
 DEFAULT_INTERVAL_SECONDS = 5.0
@@ -38,18 +38,25 @@ class StreamSettings:
 
     With ``interval_seconds=None`` it reads what is there at the start and then stops by itself.
     Input that is deleted after it was planned is passed over, unless ``fail_on_data_loss`` is set.
+    ``files_per_batch`` is how many files a batch of landed events becomes, whatever its size; None
+    gives one for each task.
     """
 
     output: str
     progress: str
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS
     fail_on_data_loss: bool = False
+    files_per_batch: int | None = 1
 
     @classmethod
     def catch_up(cls, spark: SparkSession, work_dir: str | None = None) -> "StreamSettings":
-        """Settings for one bounded run, with ``output`` and ``progress`` in a work folder."""
+        """Settings for one bounded run, with ``output`` and ``progress`` in a work folder.
+
+        Such a run takes a whole backlog as one batch, so each task writes its own file.
+        """
         folder = work_folder(spark, work_dir)
-        return cls(f"{folder}/output", f"{folder}/progress", interval_seconds=None)
+        output, progress = f"{folder}/output", f"{folder}/progress"
+        return cls(output, progress, interval_seconds=None, files_per_batch=None)
 
 
 @dataclass(frozen=True)
@@ -77,10 +84,14 @@ class StreamJob:
 
 
 def subscribe(
-    spark: SparkSession, topic: Topic, settings: StreamSettings, max_per_batch: int | None = None
+    spark: SparkSession,
+    topic: Topic,
+    settings: StreamSettings,
+    max_per_batch: int | None = None,
+    positions: Positions | None = None,
 ) -> DataFrame:
     """A topic's messages as the stream for a job with the given settings."""
-    return topic.stream(spark, settings.fail_on_data_loss, max_per_batch)
+    return topic.stream(spark, settings.fail_on_data_loss, max_per_batch, positions)
 
 
 def claim_output(spark: SparkSession, settings: StreamSettings) -> str:

@@ -4,6 +4,7 @@ import json
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -96,3 +97,13 @@ def test_filters_do_not_repeat_the_parse(spark, sample_dir):
     assert plan.count("cast(value#") == 1
     assert "ReadSchema: struct<value:binary>" in plan
     assert "Python" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    "excess",
+    ['"x": ' + "1" * 1001, '"x": ' + "[" * 1001 + "]" * 1001, f'"{"x" * 50_001}": 1'],
+    ids=["digits", "nesting", "name"],
+)
+def test_a_payload_beyond_the_limits_of_sparks_parser_is_unreadable(spark, excess):
+    messages = frame(spark, "topic_messages", [message(0, f'{{"id": "a", {excess}}}')])
+    assert decode_events(messages).first() == (None,) * 9

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from fleetwake.plans.producer import deliveries, publish
 from fleetwake.plans.producer.requests import parse_requests
+from fleetwake.sources.delivery_log import DeliveryLog
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.topics import FolderTopic
+from fleetwake.sources.versions import VersionedTable
 from fleetwake.sqltext import load_sql
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import at, event, frame, write_tables
@@ -28,6 +30,14 @@ COUNTS = {
     '"9223372036854775808"': None,
     "1e999999999": None,
     "0.999": None,
+    "0.9999999999999999999": None,
+    "1.0000000000000000001": None,
+    "1." + "0" * 60: 1,
+    "1200e-2": 12,
+    "0.025E+3": 25,
+    "125e-2": None,
+    "-3": None,
+    "0e5": None,
     "NaN": None,
     "01": None,
     "3,": None,
@@ -37,7 +47,7 @@ COUNTS = {
     '4, "other": {"a": 1, "a": 2}': 4,
 }
 BODIES = {" [ ] ": 10, "0.0": 10, '{"Num_Messages": 3}': 10, '"{}"': None, '"s"': None}
-BODIES |= dict.fromkeys([" ", "true", "{}, {}", "{}]", "{} {}", "null null", "nul"])
+BODIES |= dict.fromkeys([" ", "true", "{}, {}", "{}]", "{} {}", "null null", "nul", "1e-400"])
 
 
 def test_unusual_requests(spark):
@@ -53,8 +63,10 @@ def test_unusual_requests(spark):
     "job", [publish.produce_requested_events, publish.generate_requested_events]
 )
 def test_each_accepted_request_gets_exactly_its_events(spark, awkward_dir, job):
-    made = job(spark, awkward_dir).dropna().groupBy("request_id")
-    counts = made.agg(
+    made = job(spark, awkward_dir).dropna()
+    first, again = (sorted(made.select("timestamp").collect()) for _ in range(2))
+    assert first == again and len(set(first)) == len(first)
+    counts = made.groupBy("request_id").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("id").alias("n_ids"),
         (F.max("seq") + 1).alias("n_numbered"),
@@ -88,6 +100,47 @@ def test_a_failed_delivery_is_reported_and_fails_the_run(spark, caplog):
     assert "failed" in caplog.text
 
 
+def test_a_failed_send_leaves_what_a_retry_needs(spark, tmp_path):
+    down = Mock(**{"publish.side_effect": OSError("no broker")})
+    with pytest.raises(OSError, match="no broker"):
+        publish.produce(spark, down, 3, log=DeliveryLog(spark, str(tmp_path)))
+    resent = deliveries.retry_failed_deliveries(spark, str(tmp_path))
+    assert_same_rows(resent.select("n_failures", "last_error"), [(1, "OSError: no broker")] * 3)
+
+
+def test_an_outage_stops_no_other_send_and_is_made_good_once(spark, tmp_path):
+    topic, log = FolderTopic(f"{tmp_path}/topic"), DeliveryLog(spark, f"{tmp_path}/log")
+
+    def refuse_one(messages):
+        return topic.publish(messages.where(F.assert_true(F.col("key") != b"late").isNull()))
+
+    rows = [event(0), event(3600, id="late"), event(3600, id="late"), event(timestamp="no fix")]
+    events = frame(spark, "location_events", [*rows, event(speed=-1.0)])
+    report = publish.publish_events(events, Mock(publish=refuse_one), f"{tmp_path}/rejected", log)
+    assert (report.n_published, report.n_failed, report.n_rejected) == (2, 2, 1)
+    assert (log.reports().count(), topic.read(spark).count()) == (4, 2)
+    unmatched = VersionedTable(spark, f"{tmp_path}/unmatched")
+    for n_owed in (1, 0):
+        retry = deliveries.republish_owed(log.failed_events(), log.reports(), topic, unmatched, log)
+        assert retry.n_published == n_owed
+
+
+def test_a_retried_delivery_does_not_double_the_rejected_rows(spark, tmp_path):
+    events = frame(spark, "location_events", [event(), event(speed=-1.0), event(speed=-1.0)])
+    with pytest.raises(OSError):
+        publish.publish_events(events, Mock(**{"publish.side_effect": OSError}), f"{tmp_path}/bad")
+    publish.publish_events(events, FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/bad")
+    assert spark.read.parquet(f"{tmp_path}/bad").count() == 2
+
+
+def test_valid_events_are_shown_with_their_key_and_payload(spark, tmp_path):
+    valid = [event(id="é\"", latitude=1e-5), event(id="", direction=359.999999)]
+    data_dir = write_tables(tmp_path, location_events=[*valid, event(device_id=None)])
+    shown = publish.encode_location_events(spark, data_dir).collect()
+    found = {row.key: list(json.loads(row.value).items()) for row in shown}
+    assert found == {row["id"]: list(row.items()) for row in valid}
+
+
 def test_published_and_rejected_events_add_up(spark, awkward_dir, tmp_path):
     events = read_table(spark, awkward_dir, "location_events")
     topic = FolderTopic(f"{tmp_path}/topic")

@@ -1,7 +1,7 @@
 """The table layouts that jobs write."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,16 +26,18 @@ def failing_halfway(spark):
 
 def test_a_batch_is_one_snappy_file_named_by_id_and_time(spark, tmp_path):
     rows = spark.range(100, numPartitions=4)
-    assert BatchTable(spark, tmp_path, rows.schema).append(rows, 7) == 100
+    assert BatchTable(spark, tmp_path, rows.schema, files_per_batch=1).append(rows, 7) == 100
     (file,) = data_files(tmp_path)
     assert re.match(r"batch_id=7/written_at=\d{8}_\d{6}/part-", file)
     assert pq.read_metadata(tmp_path / file).row_group(0).column(0).compression == "SNAPPY"
 
 
-def test_a_large_batch_keeps_one_file_per_task(spark, tmp_path):
-    rows = spark.range(100, numPartitions=4)
-    BatchTable(spark, tmp_path, rows.schema, single_file_rows=99).append(rows, 0)
-    assert len(data_files(tmp_path)) == 4
+@pytest.mark.parametrize("n_rows", [100, 1_000_001])
+@pytest.mark.parametrize(("files_per_batch", "n_files"), [(1, 1), (3, 3), (None, 4)])
+def test_the_setting_alone_decides_the_files(spark, tmp_path, n_rows, files_per_batch, n_files):
+    rows = spark.range(n_rows, numPartitions=4)
+    assert BatchTable(spark, tmp_path, rows.schema, files_per_batch).append(rows, 0) == n_rows
+    assert len(data_files(tmp_path)) == n_files
 
 
 def test_empty_failed_and_repeated_batches_add_nothing(spark, tmp_path):
@@ -97,11 +99,26 @@ def test_a_run_removes_its_own_superseded_folders_and_no_others(spark, tmp_path)
     for batch_id in range(7):
         table = this_run if batch_id else earlier_run
         table.upsert(spark.range(batch_id, batch_id + 1), batch_id)
-    remaining = sorted(int(folder.name.split("-")[0]) for folder in tmp_path.glob("0*"))
-    assert remaining == [0, 4, 5, 6]
+    remaining = sorted(folder.name[11:] for folder in tmp_path.glob("0*"))
+    assert remaining == ["0-changes", "4-snapshot", "5-changes", "6-changes", "6-snapshot"]
     assert (this_run.read().count(), this_run.read(before=6).count()) == (7, 6)
 
 
+def test_rows_move_between_shelves_and_other_shelves_are_left_alone(spark, tmp_path):
+    def day(number):
+        return number and date(1970, 1, 1) + timedelta(number)
+
+    schema = StructType.fromDDL("key string, start date, end date")
+    table = UpsertTable(spark, tmp_path, schema, ["key"], 2, period=("start", "end"))
+    periods = [(50, 50), (50, None), (50, 50), (50, 70), (None, 50), (50, 50)]
+    for batch_id, (start, end) in enumerate(periods):
+        rows = [("old", day(-3), day(-2)), ("moving", day(start), day(end))]
+        table.exchange(table.read(before=batch_id), spark.createDataFrame(rows, schema), batch_id)
+        assert_same_rows(table.read(days=[50]), rows[1:])
+    assert_same_rows(table.read(), rows)
+    assert len(data_files(tmp_path / "days=-3_-2")) == 1
+
+
 def test_an_export_replaces_the_last_one_but_never_its_input(spark, tmp_path):
     target = str(tmp_path / "my export")
     export_parquet(spark.range(9), target)

@@ -1,5 +1,6 @@
 """The broker addresses here are made up. No test talks to Kafka."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -7,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 
 from fleetwake.operators.codec import encode_events
 from fleetwake.sources.topics import FolderTopic, KafkaTopic, from_connector, open_topic
-from tests.support.tables import event, frame
+from tests.support.compare import assert_same_rows
+from tests.support.tables import event, frame, message, write_table
 
 
 def test_an_address_names_brokers_or_a_folder():
@@ -32,6 +34,24 @@ def test_kafka_settings_reach_the_connector():
     assert writing.items() <= topic.write_options().items()
 
 
+def test_kafka_starts_at_the_positions_and_otherwise_at_the_earliest_message():
+    starts = KafkaTopic("a:1").read_options(positions={1: 2**40})["startingOffsets"]
+    assert json.loads(starts) == {"locations": {"0": -2, "1": 2**40, "2": -2}}
+
+
+def test_a_folder_pushes_the_positions_into_its_scan(spark, tmp_path):
+    rows = [message(offset, None, partition=n) for n in range(3) for offset in (76, 77)]
+    write_table(tmp_path / "messages.parquet", "topic_messages", rows)
+    writer = FolderTopic(str(tmp_path)).stream(spark, positions={0: 77, 1: 78}).writeStream
+    query = writer.trigger(availableNow=True).start(format="memory", queryName="unread")
+    query.awaitTermination()
+    unread = spark.table("unread").select("partition", "offset")
+    assert_same_rows(unread, [(0, 77), (2, 76), (2, 77)])
+    spark.catalog.dropTempView("unread")
+    scan = query._jsq.streamingQuery().lastExecution().executedPlan().collectLeaves().head()
+    assert "GreaterThanOrEqual(offset,77)" in scan.metadata().apply("PushedFilters")
+
+
 def test_publishing_hands_keys_and_values_to_the_connector(spark, monkeypatch):
     handed_over, choose_format = [], DataFrameWriter.format
 
@@ -41,7 +61,11 @@ def test_publishing_hands_keys_and_values_to_the_connector(spark, monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "format", discard_instead)
     messages = encode_events(frame(spark, "location_events", [event(), event()]))
-    assert KafkaTopic("a:1").publish(messages) == 2
+    n_computed = spark.sparkContext.accumulator(0)
+    messages = messages.mapInArrow(
+        lambda batches: (n_computed.add(len(batch)) or batch for batch in batches), messages.schema
+    )
+    assert KafkaTopic("a:1").publish(messages).n_messages == n_computed.value == 2
     assert handed_over == [("kafka", [("key", "binary"), ("value", "binary")])]
 
 
@@ -56,7 +80,7 @@ def test_a_folder_appends_deliveries_but_not_replays(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
     messages = encode_events(frame(spark, "location_events", [event(id=str(i)) for i in range(30)]))
     for delivery_id in ("first", "first", None):
-        assert topic.publish(messages, delivery_id) == 30
+        assert topic.publish(messages, delivery_id).n_messages == 30
     stored = topic.read(spark)
     assert stored.count() == 60
     assert stored.select("key", "partition").distinct().count() == 30

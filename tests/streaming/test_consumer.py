@@ -8,14 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetwake.sources.batches import BatchTable
+from fleetwake.sources.landed import read_landed_events
 from fleetwake.sqltext import load_sql
 from fleetwake.streaming.archive import ingest_from_archive
 from fleetwake.streaming.consumer import start_consumer
-from fleetwake.streaming.monitor import ProgressRecorder
+from fleetwake.streaming.monitor import ProgressRecorder, stream_progress_report
 from fleetwake.streaming.routing import start_validating_consumer
 from fleetwake.streaming.runner import StreamSettings, subscribe
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.tables import event, message
+from tests.support.tables import add_files, event, message
 
 THREE_BATCHES = [(0, "a"), (1, "b"), (2, "c")]
 
@@ -46,7 +47,8 @@ def fail_writes(monkeypatch, should_fail):
 
 
 def test_a_running_consumer_lands_backlog_and_news_and_skips_empty_batches(inbox, settings):
-    assert StreamSettings("output", "progress").interval_seconds == 5
+    live = StreamSettings("output", "progress")
+    assert (live.interval_seconds, live.files_per_batch) == (5, 1)
     reported = {}
     inbox.add(message(0, event(id="a")), message(1, None))
     on_a_timer = replace(settings, interval_seconds=0.1)
@@ -190,6 +192,39 @@ def test_every_batch_is_recorded_and_slow_ones_flagged(spark, three_batches, set
     assert patient.report().where("overran").count() == 0
 
 
+def test_a_report_that_lacks_a_committed_batch_is_refused(spark, inbox, settings, tmp_path):
+    inbox.add(message(0, event()))
+    start_consumer(inbox.stream(), settings).wait()
+    inbox.add(message(1, event()))
+    with ProgressRecorder(spark, settings, str(tmp_path / "batches")) as recorder:
+        start_consumer(inbox.stream(), settings).wait()
+    with pytest.raises(RuntimeError, match="1 committed batches have no record"):
+        recorder.report()
+    assert_same_rows(recorder.report(allow_gaps=True).select("batch_id"), [(1,)])
+
+
+def test_the_progress_job_saves_the_batches_of_a_run_in_one_file(spark, tmp_path):
+    for n_messages in (1, 2):
+        data_dir = add_files(tmp_path, topic_messages=[message(0, event())] * n_messages)
+    report = stream_progress_report(spark, data_dir, str(tmp_path / "work"), max_per_batch=1)
+    assert_same_rows(report.select("n_rows"), [(1,), (2,)])
+    assert len(report.inputFiles()) == 1
+
+
+def test_fields_can_be_added_and_dropped_but_not_retyped(spark, inbox, settings):
+    newer = event(accuracy=2.5, charging=True)
+    for added, value in (("", newer), ("accuracy float, charging boolean", newer), ("", newer)):
+        inbox.add(message(0, value), message(1, event(accuracy="2.5", charging="true")))
+        table = start_consumer(inbox.stream(), settings, added_fields=added).wait()
+    expected = [(1, 2.5, True), *((batch_id, None, None) for batch_id in (0, 0, 1, 2, 2))]
+    for rows in (table, read_landed_events(spark, settings.output)):
+        assert_same_rows(rows.select("batch_id", "accuracy", "charging"), expected)
+    assert "accuracy" not in spark.read.parquet(f"{settings.output}/batch_id=0").columns
+    for refused in ("accuracy string", "Accuracy float", "speed double", "tags array<string>"):
+        with pytest.raises(ValueError):
+            start_consumer(inbox.stream(), settings, added_fields=refused)
+
+
 def test_the_archive_can_be_consumed_like_the_topic(spark, awkward_dir, tmp_path):
     table = ingest_from_archive(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(table, load_sql("decoded_messages"), awkward_dir)

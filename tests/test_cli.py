@@ -34,6 +34,16 @@ def test_publish(spark, tmp_path, as_stream):
     assert spark.read.parquet(f"{tmp_path}/bad").count() == 1
 
 
+def test_a_failed_send_is_retried_from_its_log(spark, tmp_path):
+    (tmp_path / "blocked").touch()
+    assert run(f"produce --to {tmp_path}/blocked/topic --log {tmp_path}/log") == 1
+    assert run(f"retry --to {tmp_path}/topic --log {tmp_path}/log") == 0
+    folders = f"--source {tmp_path}/topic --output {tmp_path}/out --progress {tmp_path}/p"
+    assert run(f"consume --once --files-per-batch 2 {folders}") == 0
+    landed = spark.read.parquet(f"{tmp_path}/out")
+    assert (landed.count(), len(landed.inputFiles())) == (10, 2)
+
+
 @pytest.mark.parametrize(
     "options",
     ["--keep sessions", "--keep zones", "--keep confirmations", "--take-over --with-offsets"],
