@@ -1,17 +1,20 @@
-"""Jobs that rewrite the stored table. Each publishes a new version and leaves its input alone."""
+"""Jobs that rewrite the stored table. Each publishes its own table and leaves the input alone."""
 
 import logging
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.clock import date_of, event_time
 from fleetwake.functions.columns import all_null, or_zero
 from fleetwake.operators.codec import decode_events
 from fleetwake.operators.joins import lookup_join, range_join
+from fleetwake.operators.validate import require_offsets
 from fleetwake.schema import EVENT_FIELDS, MESSAGE_ADDRESS, event_schema
 from fleetwake.sources.parquet import RowCounter
 from fleetwake.sources.tables import read_table
+from fleetwake.sources.tiers import TieredTable
 from fleetwake.sources.versions import VersionedTable
 from fleetwake.sources.workspace import cut_lineage, work_folder
 
@@ -25,16 +28,20 @@ def compact(stored: DataFrame, target: VersionedTable) -> DataFrame:
 
     Nothing is published unless the written ``n_copies`` account for every non-empty input row.
     """
-    events = stored.where(~all_null(EVENT_FIELDS))
+    events, read = stored.where(~all_null(EVENT_FIELDS)), Observation()
     distinct = (
-        events.groupBy(*EVENT_FIELDS)
+        events.observe(read, F.count("*").alias("n_rows"))
+        .groupBy(*EVENT_FIELDS)
         .agg(F.count("*").alias("n_copies"), F.min("written_at").alias("first_written_at"))
         .withColumn("event_date", date_of(event_time()))
     )
 
     def check_counts(written: DataFrame) -> None:
-        n_expected, n_written = events.count(), written.agg(or_zero(F.sum("n_copies"))).first()[0]
-        if n_written != n_expected:
+        n_written = written.agg(or_zero(F.sum("n_copies"))).first()[0]
+        if n_written and n_written == read.get["n_rows"]:
+            return
+        # A task that had to run again has counted its rows twice, so only a recount can convict.
+        if n_written != (n_expected := events.count()):
             raise RuntimeError(f"the new table stands for {n_written} rows, not {n_expected}")
 
     return target.replace(distinct, ["event_date"], check_counts)
@@ -98,6 +105,7 @@ def repair(
     lost = batches.join(writes.select("batch_id").union(uncommitted), "batch_id", "anti").select(
         "batch_id", "partition", "start_offset", "end_offset"
     )
+    messages = require_offsets(messages)
     retained = range_join(messages, lost, ["partition"], "offset", "start_offset", "end_offset")
     restored = decode_events(retained, carry=["batch_id"])
 
@@ -124,18 +132,22 @@ def _incomplete_batches(lost: DataFrame, repaired: DataFrame) -> DataFrame:
 
 
 def apply_retention(
-    stored: DataFrame, target: VersionedTable, retention_days: int = RETENTION_DAYS
+    stored: DataFrame, target: TieredTable, retention_days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """Publish the rows as two tables by date written, ``tier=live`` and ``tier=archive``.
+    """Take in the rows that the tiers lack, archive the dates that have expired, and return both.
 
-    The live one covers the last ``retention_days`` dates up to the latest write. Both appear in
-    the same version, so a row is never in both or in neither.
+    The live tier covers the last ``retention_days`` dates up to the latest write. Rows are known
+    by their batch file, so the input may be the whole table, the live tier with new rows, or just
+    new rows, and no row is written twice.
     """
-    latest = stored.agg(date_of(F.max("written_at"))).first()[0]
-    age_days = F.date_diff(F.lit(latest), "written_date")
-    tier = F.when(age_days < retention_days, "live").otherwise("archive")
-    tiered = stored.withColumn("written_date", date_of("written_at")).withColumn("tier", tier)
-    return target.replace(tiered, ["tier", "written_date"])
+    file = ["batch_id", "written_at"]
+    dates = stored.agg(F.collect_set(date_of("written_at"))).first()[0]
+    latest = max([*dates, *target.dates("live")], default=date.min)
+    first_live = date.fromordinal(max(1, latest.toordinal() - retention_days + 1))
+    held = target.read(dates).select(*file).distinct()
+    target.add(lookup_join(stored, held, file, "anti", EVENT_FIELDS), first_live)
+    target.archive_before(first_live)
+    return target.read()
 
 
 def tier_summary(tiered: DataFrame) -> DataFrame:
@@ -183,5 +195,6 @@ def expire_old_locations(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Split the table into a live week and an archive in ``<work_dir>/tiers``, and sum them up."""
-    target = VersionedTable(spark, f"{work_folder(spark, work_dir)}/tiers")
-    return tier_summary(apply_retention(read_table(spark, data_dir, "stored_locations"), target))
+    stored = read_table(spark, data_dir, "stored_locations")
+    target = TieredTable(spark, f"{work_folder(spark, work_dir)}/tiers", stored.schema)
+    return tier_summary(apply_retention(stored, target))

@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwake.plans.store import maintenance
-from fleetwake.plans.topic import exports
+from fleetwake.plans.store import audits, maintenance
+from fleetwake.plans.topic import exports, health, progress
 from fleetwake.sources import versions
 from fleetwake.sources.parquet import write_parquet
+from fleetwake.sources.tiers import TieredTable
+from fleetwake.streaming import consumer
 from tests.support.compare import as_tuples, assert_same_rows
-from tests.support.tables import at, event, message, stored_row, write_tables
+from tests.support.tables import at, event, frame, message, stored_row, write_table, write_tables
 
 DAY = 86_400
 
@@ -73,10 +75,54 @@ def test_compaction_publishes_nothing_if_rows_went_missing(spark, data_dir, tmp_
     assert visible(tmp_path / "compacted") == []
 
 
-def test_retention_files_each_tier_by_date(spark, data_dir, tmp_path):
+def test_retention_files_each_tier_by_date_and_a_rerun_writes_nothing(spark, data_dir, tmp_path):
     maintenance.expire_old_locations(spark, data_dir, str(tmp_path))
-    folders = visible(tmp_path / "tiers" / "version-1", "tier=*/*")
+    folders, files = visible(tmp_path / "tiers", "tier=*/*"), visible(tmp_path, "**/*.parquet")
     assert folders == ["tier=archive/written_date=2025-03-09", "tier=live/written_date=2025-03-16"]
+    maintenance.expire_old_locations(spark, data_dir, str(tmp_path))
+    assert visible(tmp_path, "**/*.parquet") == files
+
+
+def test_daily_retention_of_the_live_tier_keeps_every_row_once(spark, tmp_path):
+    def written_on(*days):
+        rows = [stored_row(day * DAY, id=str(day), batch_id=day) for day in days]
+        return frame(spark, "stored_locations", rows * 2)
+
+    stored = written_on(0, 1)
+    target = TieredTable(spark, str(tmp_path), stored.schema)
+    for day in (2, 3, 4):
+        tiers = maintenance.apply_retention(stored.union(written_on(day)), target, retention_days=2)
+        stored = tiers.where("tier = 'live'").select(*stored.columns)
+    expected = [(str(day), "live" if day >= 3 else "archive") for day in range(5)]
+    assert_same_rows(tiers.select("id", "tier"), expected * 2)
+    assert len(visible(tmp_path, "**/*.parquet")) == 5
+
+
+def test_a_busy_hour_is_split_on_request_and_replaces_its_single_file(spark, tmp_path):
+    data_dir = write_tables(tmp_path, topic_messages=[message(n, event()) for n in range(300)])
+    for parts, endings in ((1, [""]), (3, [".part0", ".part1", ".part2"]), (1, [""])):
+        files = exports.backfill_hourly_files(spark, data_dir, str(tmp_path), parts).collect()
+        names = [f"locations_20250309_010000_483745{ending}.parquet" for ending in endings]
+        assert sorted(file.file_name for file in files) == visible(tmp_path / "hourly") == names
+        assert sum(file.n_rows for file in files) == 300
+        assert max(file.n_rows for file in files) < 1.3 * 300 / parts
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        audits.reconcile_topic_and_store,
+        consumer.ingest_on_request,
+        exports.topic_snapshot_by_key,
+        health.topic_offset_gaps,
+        maintenance.repair_lost_and_doubled_batches,
+        progress.consumer_lag,
+    ],
+)
+def test_jobs_that_need_offsets_refuse_messages_without_them(spark, data_dir, job):
+    write_table(f"{data_dir}/topic_messages.parquet", "topic_messages", [message(None, event())])
+    with pytest.raises(Exception, match="needs offsets"):
+        job(spark, data_dir).collect()
 
 
 def test_repair_reports_what_the_topic_no_longer_holds(spark, data_dir, tmp_path):
