@@ -11,25 +11,34 @@ Continues = Callable[[Column, Column], Column]
 
 
 def find_runs(
-    rows: DataFrame, slices: KeySlices, columns: Sequence[str], continues: Continues
+    rows: DataFrame,
+    slices: KeySlices,
+    columns: Sequence[str],
+    continues: Continues,
+    min_rows: int = 2,
+    peak: Column | None = None,
 ) -> DataFrame:
-    """One row per maximal run of two or more rows: the keys, ``first``, ``last`` and ``n_rows``.
+    """One row per maximal run of ``min_rows`` or more: its keys, ``first``, ``last``, ``n_rows``.
 
     ``first`` and ``last`` are structs of the order column and ``columns``. Given two such
     structs of neighbouring rows, ``continues`` tells whether they belong to one run. The order
-    column must be unique within a key.
+    column must be unique within a key. ``peak`` is returned as its largest value in each run.
     """
 
     def breaks(earlier: Column, later: Column) -> Column:
         return ~F.coalesce(continues(earlier, later), F.lit(False))
 
-    has_several = F.col("n_rows") > 1
-    pieces = _pieces(rows, slices, columns, breaks).where(has_several | F.col("is_outer"))
-    return _stitch(pieces, slices, breaks).where(has_several)
+    has_enough = F.col("n_rows") >= min_rows
+    pieces = _pieces(rows, slices, columns, breaks, peak).where(has_enough | F.col("is_outer"))
+    return _stitch(pieces, slices, breaks).where(has_enough)
 
 
 def _pieces(
-    rows: DataFrame, slices: KeySlices, columns: Sequence[str], breaks: Continues
+    rows: DataFrame,
+    slices: KeySlices,
+    columns: Sequence[str],
+    breaks: Continues,
+    peak: Column | None,
 ) -> DataFrame:
     """The runs within each slice, with flags for those that touch either end of it."""
     point, before, after = F.col("point"), F.col("before"), F.col("after")
@@ -41,9 +50,16 @@ def _pieces(
             "position": F.row_number().over(slices.window),
         }
     )
-    ends = neighbours.withColumns(
+    marked = neighbours.withColumns(
         {"opens": breaks(before, point), "closes": breaks(point, after)}
-    ).where(F.col("opens") | F.col("closes"))
+    )
+    highest = F.lit(0)
+    if peak is not None:
+        # Of the pairs so far, the largest has the latest opening, and so is the piece's own peak.
+        opened = F.max(F.when(F.col("opens"), F.col("position"))).over(slices.window)
+        marked = marked.withColumn("opened", opened)
+        highest = F.max(F.struct("opened", peak.alias("peak"))).over(slices.window)["peak"]
+    ends = marked.withColumn("peak", highest).where(F.col("opens") | F.col("closes"))
 
     # Among the ends alone, a piece's first row is its last row itself or the one just before.
     here = F.struct(point, "position", before.isNull().alias("opens_slice"))
@@ -57,6 +73,7 @@ def _pieces(
             F.col("start.point").alias("first"),
             point.alias("last"),
             (F.col("position") - F.col("start.position") + 1).alias("n_rows"),
+            "peak",
             "start.opens_slice",
             (F.col("start.opens_slice") | after.isNull()).alias("is_outer"),
         )
@@ -77,6 +94,7 @@ def _stitch(pieces: DataFrame, slices: KeySlices, breaks: Continues) -> DataFram
             F.min("first").alias("first"),
             F.max("last").alias("last"),
             F.sum("n_rows").alias("n_rows"),
+            F.max("peak").alias("peak"),
         )
         .drop("lane", "run")
     )

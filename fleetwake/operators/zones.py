@@ -17,6 +17,7 @@ from fleetwake.operators.joins import broadcast_if_small
 # into the wrong cell.
 _MIN_LEVEL, _MAX_LEVEL = -8, 3
 _MAX_CELLS_ACROSS = 16
+_AXES = ("latitude", "longitude")
 _CELL = ["_level", "_row", "_column"]
 
 
@@ -54,6 +55,23 @@ class ZoneIndex:
         matches = probes.join(self.cells.withColumnsRenamed(aliases), [*same_cell, inside], how)
         return matches.drop(*_CELL, *aliases.values(), "_edges")
 
+    def near(self, positions: DataFrame) -> DataFrame:
+        """The positions that may lie in a zone, by one cheap lookup each, and few others."""
+        level = self.levels[-1] if self.levels else _MAX_LEVEL
+        coarse = (F.floor(F.col(name) * _cell_size() / 4.0**level) for name in _CELL[1:])
+        cells = broadcast_if_small(self.cells.select(*coarse).toDF(*_CELL[1:]).distinct())
+        own = (F.floor(F.col(axis).cast("double") / 4.0**level) for axis in _AXES)
+        same_cell = [at == F.col(name) for at, name in zip(own, _CELL[1:])]
+        return positions.join(cells, same_cell, "semi")
+
+
+def has_usable_ring() -> Column:
+    """Whether a ``ring`` has three corners, not counting a closing repeat, and all are finite."""
+    ring = F.col("ring")
+    is_closed = F.get(ring, 0) == F.get(ring, F.size(ring) - 1)
+    is_whole = F.forall(ring, lambda at: is_finite(at.latitude) & is_finite(at.longitude))
+    return is_whole & (F.size(ring) - is_closed.cast("int") >= 3)
+
 
 def _cell_size() -> Column:
     return F.pow(4.0, "_level")
@@ -62,12 +80,9 @@ def _cell_size() -> Column:
 def _outlines(geofences: DataFrame) -> DataFrame:
     """The usable zones, each with its ``_edges`` and the ``_level`` of its grid."""
     ring = F.col("ring")
-    n_points = F.size(ring)
-    is_closed = F.get(ring, 0) == F.get(ring, n_points - 1)
-    is_whole = F.forall(ring, lambda at: is_finite(at.latitude) & is_finite(at.longitude))
 
     def edge_from(corner: Column, index: Column) -> Column:
-        following = F.get(ring, (index + 1) % n_points)
+        following = F.get(ring, (index + 1) % F.size(ring))
         return F.struct(
             corner.latitude.alias("y1"),
             corner.longitude.alias("x1"),
@@ -75,11 +90,9 @@ def _outlines(geofences: DataFrame) -> DataFrame:
             following.longitude.alias("x2"),
         )
 
-    extent = F.greatest(
-        *(F.array_max(ring[axis]) - F.array_min(ring[axis]) for axis in ("latitude", "longitude"))
-    )
+    extent = F.greatest(*(F.array_max(ring[axis]) - F.array_min(ring[axis]) for axis in _AXES))
     level = F.ceil(F.least(F.log(4.0, extent / _MAX_CELLS_ACROSS), F.lit(_MAX_LEVEL)))
-    return geofences.where(is_whole & (n_points - is_closed.cast("int") >= 3)).withColumns(
+    return geofences.where(has_usable_ring()).withColumns(
         {
             "_edges": F.transform(ring, edge_from),
             "_level": F.greatest(level, F.lit(_MIN_LEVEL)).cast("int"),

@@ -54,14 +54,17 @@ def tile_density(stored: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
 
 def zone_traffic(stored: DataFrame, geofences: DataFrame) -> DataFrame:
     """Distinct events, devices and events above the speed limit, per zone and event date."""
-    events = with_event_time(stored.where(has_position()).select(*EVENT_FIELDS).distinct())
-    positions = events.where(F.isnotnull("event_time")).select(
-        date_of("event_time").alias("event_date"), "device_id", "latitude", "longitude", "speed"
+    zones = ZoneIndex.build(geofences.select("zone_id", "speed_limit", "ring"))
+    nearby = with_event_time(zones.near(stored.where(has_position())))
+    positions = (
+        nearby.where(F.isnotnull("event_time"))
+        .select(*EVENT_FIELDS, date_of("event_time").alias("event_date"))
+        .distinct()
+        .select("event_date", "device_id", "latitude", "longitude", "speed")
     )
     is_speeding = is_finite("speed") & (F.col("speed") > F.col("speed_limit"))
     return (
-        ZoneIndex.build(geofences.select("zone_id", "speed_limit", "ring"))
-        .locate(positions)
+        zones.locate(positions)
         .groupBy("zone_id", "event_date")
         .agg(
             F.count("*").alias("n_events"),

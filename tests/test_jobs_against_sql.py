@@ -6,9 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from fleetwake.plans.maps import density, travel
+from fleetwake.plans.maps import coverage, density, release, travel, visits
 from fleetwake.plans.producer import checks, deliveries, publish, requests
-from fleetwake.plans.store import activity, audits, maintenance, quality
+from fleetwake.plans.store import activity, audits, erasure, maintenance, quality
 from fleetwake.plans.topic import exports, health, payloads, progress
 from fleetwake.plans.tracks import encounters, legs, trips
 from fleetwake.sqltext import load_sql
@@ -18,6 +18,7 @@ from fleetwake.streaming import (
     confirmations,
     consumer,
     geofencing,
+    load_test,
     publisher,
     routing,
     sessions,
@@ -77,6 +78,12 @@ BATCH_JOBS = {
     "zone_traffic": density.zone_daily_traffic,
     "busy_regions": density.hotspot_regions,
     "travel_times": travel.travel_time_from_centres,
+    "visits": visits.zone_visits,
+    "speeding": visits.speeding_episodes,
+    "nearest_vehicles": coverage.nearest_vehicles_to_zones,
+    "released_traffic": release.release_coarsened_traffic,
+    "unerased_rows": erasure.erase_deleted_events,
+    "rehearsed_load": load_test.load_test_from_requests,
 }
 STREAM_JOBS = {
     "landed_events": consumer.ingest_topic_to_parquet,

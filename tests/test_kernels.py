@@ -4,13 +4,14 @@ import sys
 
 from pyspark import cloudpickle
 
-from fleetwake.kernels import grids, polylines, smoothing
+from fleetwake.kernels import grids, nearest, polylines, smoothing
 
 
 def test_tasks_need_no_copy_of_the_library(tmp_path):
     kernels = [
         grids.merge_labels,
         grids.relax_tile,
+        nearest.shortlist_batches,
         polylines.simplify_batches,
         polylines.hull_corners,
         smoothing.smooth_batches,
