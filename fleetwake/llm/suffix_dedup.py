@@ -15,7 +15,7 @@ from fleetwake.llm.kernels import suffixes
 from fleetwake.llm.suffix_index import MIN_BYTES, PLACE, SORT_DEPTH, SuffixIndex
 from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.session import parallelism
-from fleetwake.sources.workspace import SavedTable, save
+from fleetwake.sources.workspace import SavedTable, cached, save
 
 N_BATCHES = 4
 # The most stretches of one suffix that a task compares. It shapes the plan, not the result.
@@ -57,14 +57,21 @@ def remove_matches(
 ) -> DataFrame:
     """``remove_repeated_passages``, given all regions that a ``SuffixIndex`` found in the docs."""
     texts = docs.select(document_key().alias("doc"), utf8("text").alias("text"))
-    # Both joins read this one shuffle. What does not fit in memory is fetched from it again.
     texts = texts.repartition(parallelism(docs.sparkSession), "doc")
-    texts = texts.persist(StorageLevel.MEMORY_ONLY)
-    stretches = texts.join(_by_document(regions, "regions"), "doc").mapInArrow(
-        lambda batches: suffixes.cut_stretches(batches, min_bytes, depth),
-        f"{PLACE}, text binary, lead int",
-    )
-    spans = _repeated_spans(save(stretches), min_bytes, depth, group_rows)
+    # Both joins read this one shuffle. What does not fit in memory is fetched from it again.
+    with cached(texts, StorageLevel.MEMORY_ONLY):
+        stretches = save(
+            texts.join(_by_document(regions, "regions"), "doc").mapInArrow(
+                lambda batches: suffixes.cut_stretches(batches, min_bytes, depth),
+                f"{PLACE}, text binary, lead int",
+            )
+        )
+        cleaned = save(_without(texts, _repeated_spans(stretches, min_bytes, depth, group_rows)))
+    stretches.discard()
+    return cleaned.rows
+
+
+def _without(texts: DataFrame, spans: DataFrame) -> DataFrame:
     outcome = F.arrow_udf(lambda text, found: suffixes.cut_out(text, found), _OUTCOME)
     return (
         texts.join(_by_document(spans, "spans"), "doc", "left")
