@@ -44,6 +44,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     # mapInArrow would read a dot in a column's name as a path.
     names = docs.columns
     docs = docs.toDF(*(name if name == "text" else f"_{n}" for n, name in enumerate(names)))
+    # A fixed order lets a lost task pack the same blocks again, even if its rows were shuffled.
+    docs = docs.sortWithinPartitions(F.xxhash64(*(F.col(n).cast("string") for n in docs.columns)))
     blocks = docs.mapInArrow(pieces.pack_blocks, "block binary, rows binary")
     blocks = blocks.repartition(n_tasks, "block")
     requests = blocks.mapInArrow(
