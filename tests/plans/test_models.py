@@ -130,7 +130,9 @@ def test_later_rows_cannot_leak_into_a_predicted_duration(spark, sample_dir):
         trip_duration.predicted_durations(rows).toPandas().set_index(["device_id", "start_time"])
         for rows in (stored, cut_short)
     )
-    assert 0 < len(blind) < len(whole)
+    # A trip that is cut short has another destination, which is a fair input.
+    blind = blind[blind["actual_seconds"] == whole["actual_seconds"][blind.index]]
+    assert 10 < len(blind) < len(whole)
     expected = whole["predicted_seconds"][blind.index]
     assert list(blind["predicted_seconds"]) == pytest.approx(list(expected))
 

@@ -67,9 +67,9 @@ def test_the_nearest_are_ranked_by_their_latest_fresh_fix(spark, zones):
 
 
 def test_sparse_fixes_are_coarsened_and_at_last_withheld(spark, tmp_path, caplog):
-    def five(seconds_apart, south, degrees_apart):
+    def five(seconds, south, degrees):
         return [
-            stored_row(n * seconds_apart, device_id=str(n), latitude=south + n * degrees_apart)
+            stored_row(n * seconds, device_id=f"{south}-{n}", latitude=south + n * degrees)
             for n in range(5)
         ]
 
