@@ -11,6 +11,8 @@ from fleetwake.llm.kernels.arrays import bounds_of, cut_bytes, flat_bytes, text_
 
 STEM_LENGTHS = (4, 5, 6, 7)
 STEM_MARK = "*"
+# A term is dense in a text if it makes up this share of its words.
+DENSE_SHARE = 0.004
 
 _BYTES_AT_ONCE = 2**22
 # Lower-cases ASCII letters, and turns ASCII other than letters and digits into spaces.
@@ -18,21 +20,25 @@ _ASCII_FOLD = np.frombuffer(re.sub(rb"[^a-z0-9\x80-\xff]", b" ", bytes(range(256
 
 
 def count_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From ``(text, toxic)``, in how many texts and in how many toxic ones each term occurs."""
+    """From ``(text, toxic)``, in how many texts and in how many toxic ones each term occurs.
+
+    Harmless words share their stems with others, so a stem counts only where it recurs densely.
+    """
     for batch in batches:
         for rows in text_portions(batch["text"], _BYTES_AT_ONCE):
             row, word, vocabulary = _words(batch["text"][rows])
             is_toxic = batch["toxic"][rows].to_numpy(False)
-            row, word, _ = _distinct_pairs(row, word)
-            for terms in _terms(vocabulary):
+            dense = np.maximum(2, DENSE_SHARE * np.bincount(row))
+            for kind, terms in enumerate(_terms(vocabulary)):
                 coded = terms.dictionary_encode(null_encoding="encode")
-                text, term, _ = _distinct_pairs(row, coded.indices.to_numpy()[word])
-                counts = {
-                    "term": coded.dictionary,
-                    "n_texts": np.bincount(term, minlength=len(coded.dictionary)),
-                    "n_toxic": np.bincount(term[is_toxic[text]], minlength=len(coded.dictionary)),
-                }
-                yield pa.record_batch(counts).drop_null()
+                text, term, n_hits = _distinct_pairs(row, coded.indices.to_numpy()[word])
+                counted = n_hits >= (dense[text] if kind else 1)
+                n_texts, n_toxic = (
+                    np.bincount(term[chosen], minlength=len(coded.dictionary))
+                    for chosen in (counted, counted & is_toxic[text])
+                )
+                counts = {"term": coded.dictionary, "n_texts": n_texts, "n_toxic": n_toxic}
+                yield pa.record_batch(counts).filter(n_texts > 0).drop_null()
 
 
 def gather_evidence(texts: pa.Array, terms: Sequence[str], patterns: Sequence[str]) -> pa.Array:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.llm.frames import let
-from fleetwake.llm.kernels.terms import STEM_MARK, count_by_label, gather_evidence
+from fleetwake.llm.kernels.terms import DENSE_SHARE, STEM_MARK, count_by_label, gather_evidence
 from fleetwake.llm.label_model import LabelModel
 from fleetwake.llm.voters import SEED_VOTERS, Lexicon, Pattern, Voter
 from fleetwake.operators.joins import broadcast_if_small
@@ -38,8 +38,7 @@ _MIN_PRECISION = 0.5
 _SURE_PRECISION = 0.9
 # The log-likelihood ratio against the base rate that a mined term must reach.
 _MIN_STRENGTH = 6.0
-_LEADING_TERMS_PER_TEXT = 2
-_DENSE_SHARE = 0.004
+_LEADING_TERMS_PER_TEXT = 3
 _MAX_ITERATIONS = 30
 _EVIDENCE = "n_words long, hits array<struct<term: string, count: long>>, matched array<boolean>"
 
@@ -207,9 +206,9 @@ def _mined_voters(seen: DataFrame, precisions: dict[str, float]) -> list[Lexicon
         Lexicon("sure_word", sure),
         Lexicon("leading_words", words, min_hits=2),
         Lexicon("many_leading_words", words, min_hits=4),
-        Lexicon("dense_words", words, min_share=_DENSE_SHARE),
-        Lexicon("dense_stems", stems, min_hits=2, min_share=_DENSE_SHARE),
-        Lexicon("very_dense_stems", stems, min_hits=4, min_share=4 * _DENSE_SHARE),
+        Lexicon("dense_words", words, min_share=DENSE_SHARE),
+        Lexicon("dense_stems", stems, min_hits=2, min_share=DENSE_SHARE),
+        Lexicon("very_dense_stems", stems, min_hits=4, min_share=4 * DENSE_SHARE),
     ]
 
 
