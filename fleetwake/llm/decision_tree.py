@@ -1,6 +1,6 @@
 """A small classification tree that becomes a column expression.
 
-Unlike an MLlib model, it can judge the elements of an array in place, with no explode and regroup.
+Unlike an MLlib model, it can classify an array's elements in place, with no explode and regroup.
 """
 
 from collections.abc import Mapping

@@ -22,7 +22,7 @@ from fleetwake.llm.frames import let, utf8
 from fleetwake.llm.kernels.markup import text_blocks
 
 MAX_TRAINING_BLOCKS = 100_000
-MAX_DEPTH = 6
+MAX_DEPTH = 8
 BLOCK_SEPARATOR = "\n\n"
 
 _MAIN_MARK = "¶"
@@ -118,6 +118,6 @@ def _features(blocks: Column, n: Column, has_main: Column) -> dict[str, Column]:
     features = {flag: block[flag] for flag in _FLAGS}
     features["outside_main"] = has_main & ~block["in_main"]
     for prefix, neighbour in around.items():
-        for measure in ("link_density", "n_words"):
-            features[prefix + measure] = or_zero(neighbour[measure])
+        for measure in ("in_densest", "link_density", "n_words"):
+            features[prefix + measure] = or_zero(neighbour[measure].cast("double"))
     return {name: value.cast("double") for name, value in features.items()}

@@ -37,7 +37,11 @@ _FURNITURE_WORDS = frozenset(
     " replies reply share side sidebar social sponsor sponsored subscribe widget".split()
 )
 
-_FAIR_SHARE = 0.2
+# Text beside the title is taken for the article from this share of the page, or these characters.
+_FAIR_SHARE, _FAIR_CHARS = 0.2, 200
+_BYLINE_BLOCKS = 1
+# What a block that has a container to itself counts for the container around that.
+_WRAPPED_WEIGHT = 0.75
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
@@ -59,10 +63,15 @@ class _Element:
     in_link: bool = False
     in_heading: bool = False
     is_hidden: bool = False
+    parent: "_Element | None" = None
     main: "_Element | None" = None
     furniture: "_Element | None" = None
     container: "_Element | None" = None
 
+    @property
+    def blocks(self) -> range:
+        return range(self.first_block, self.end_block)
+
 
 @dataclass(slots=True)
 class _Block:
@@ -76,7 +85,7 @@ class _Flattener:
         root = _Element("", 0)
         root.container = root
         self.open, self.n_open = [root], Counter()
-        self.blocks, self.is_in_block = [], False
+        self.blocks, self.is_in_block, self.is_at_line_start = [], False, False
         self.title: _Element | None = None
 
     def read(self, page: str) -> None:
@@ -102,24 +111,34 @@ class _Flattener:
             return
         # No code point has this many digits, and Python refuses to read thousands of them.
         text = html.unescape(re.sub(r"&#\d{20,};?", "�", raw)) if "&" in raw else raw
+        if text.strip():
+            self.is_at_line_start = False
+        elif not self.is_in_block:
+            return
         if not self.is_in_block:
-            if not text.strip():
-                return
             self.blocks.append(_Block(place))
             self.is_in_block = True
         self.blocks[-1].parts.append(text)
         if place.in_link:
             self.blocks[-1].n_link_chars += len("".join(text.split()))
 
+    def _line_break(self) -> None:
+        """One line break is white space, and two in a row end the block."""
+        self.is_in_block &= not self.is_at_line_start
+        self._text(" ")
+        self.is_at_line_start = True
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in _INLINE:
             self._end("p")
             while tag in _ENDED_BY.get(self.open[-1].tag, ()):
                 self._end(self.open[-1].tag)
+        if tag == "br":
+            self._line_break()
         if tag in _VOID:
-            self._text(" " if tag == "br" else "")
             return
-        around, element = self.open[-1], _Element(tag, len(self.blocks))
+        around = self.open[-1]
+        element = _Element(tag, len(self.blocks), parent=around)
         named = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(named.get(name, "") for name in ("class", "id", "role")) if named else ""
         words = {word.lower() for word in _NAME_WORD.findall(names)}
@@ -166,6 +185,8 @@ def text_blocks(page: str) -> list[dict]:
         wrapper = None
     is_furniture = [block.place.furniture not in (None, wrapper) for block in flat.blocks]
     densest = _densest(flat, [0 if skip else amount for amount, skip in zip(plain, is_furniture)])
+    core = _with_title(densest, flat.title)
+    main = _with_title(_main_around(densest, flat.title), flat.title)
     return [
         {
             "text": " ".join(words[n]),
@@ -173,28 +194,47 @@ def text_blocks(page: str) -> list[dict]:
             "link_density": block.n_link_chars / n_chars[n],
             "is_heading": block.place.in_heading,
             "in_furniture": is_furniture[n],
-            "in_main": block.place.main is not None and not is_furniture[n],
-            "in_densest": n in densest,
+            "in_main": n in main and not is_furniture[n],
+            "in_densest": n in core,
         }
         for n, block in enumerate(flat.blocks)
     ]
 
 
-def _densest(flat: _Flattener, amounts: list[int]) -> range:
-    """The blocks of the container with the most text of its own, and a title just before it.
-
-    If the title's own container holds a fair share of all text, only that is searched.
-    """
-    searched, title = range(len(amounts)), flat.title
-    if title:
+def _densest(flat: _Flattener, amounts: list[int]) -> _Element | None:
+    """The container with the most text of its own, looked for beside the title if any is there."""
+    searched, titled = range(len(amounts)), None
+    if title := flat.title:
         beside = range(title.end_block, title.container.end_block)
-        if sum(amounts[n] for n in beside) > _FAIR_SHARE * sum(amounts):
+        if sum(amounts[n] for n in beside) > min(_FAIR_SHARE * sum(amounts), _FAIR_CHARS):
             searched = beside
+            titled = title.container if title.container.first_block == title.first_block else None
+        elif title.main and title.main.end_block > title.end_block:
+            searched = title.main.blocks
     totals = Counter()
     for n in searched:
-        totals[flat.blocks[n].place.container] += amounts[n]
-    if not totals.total():
-        return range(0)
-    best = max(totals, key=totals.get)
-    is_titled = title and title.end_block == best.first_block
-    return range((title if is_titled else best).first_block, best.end_block)
+        around = own = flat.blocks[n].place.container
+        totals[own] += amounts[n]
+        while len(around.blocks) == 1 and around.parent:
+            around = around.parent.container
+        if around is not own:
+            totals[around] += amounts[n] * (1 if around is titled else _WRAPPED_WEIGHT)
+    return max(+totals, key=lambda found: (totals[found], len(found.blocks)), default=None)
+
+
+def _main_around(densest: _Element | None, title: _Element | None) -> _Element | None:
+    """The closest element marked as main that has the densest text, and if possible the title.
+
+    Teasers and comments are often marked as articles too, and whole layouts as content.
+    """
+    closest = main = densest and densest.main
+    while title and main and title.first_block not in main.blocks:
+        main = main.parent.main
+    return main or closest
+
+
+def _with_title(element: _Element | None, title: _Element | None) -> range:
+    """An element's blocks, from the title on if that stands just before it."""
+    if element and title and 0 <= element.first_block - title.end_block <= _BYLINE_BLOCKS:
+        return range(title.first_block, element.end_block)
+    return element.blocks if element else range(0)

@@ -110,6 +110,6 @@ def collision_counts(queries: np.ndarray, stored: np.ndarray, half_width: float)
         order = np.argsort(values)
         first = np.searchsorted(values[order], centres - half_width, "left").astype(rank_type)
         beyond = np.searchsorted(values[order], centres + half_width, "right").astype(rank_type)
-        # A rank before the window wraps round to a large number.
+        # A rank before the window wraps around to a large number.
         counts += np.argsort(order).astype(rank_type) - first[:, None] < (beyond - first)[:, None]
     return counts

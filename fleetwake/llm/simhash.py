@@ -2,7 +2,7 @@
 
 The join walks pairs of trie nodes, adds up the bits in which their prefixes differ, and prunes a
 pair that exceeds its budget. The budget is released gradually: cut a fingerprint into ``k + 1``
-blocks, and two that differ in at most ``k`` bits have a starting block from which, going round,
+blocks, and two that differ in at most ``k`` bits have a starting block from which, cyclically,
 the first ``j`` blocks differ in fewer than ``j`` bits. So one trie per rotation finds every link,
 while almost all pairs die at the top.
 

@@ -47,7 +47,7 @@ def test_sample_vectors_match_brute_force(spark, sample_dir):
 def test_clusters_and_odd_rows_match_brute_force(spark, large_scale_paths, block_rows):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((40, 16))
-    # A third of the vectors crowd round one centre, at distances on both sides of the threshold.
+    # A third of the vectors crowd near one centre, at distances on both sides of the threshold.
     vectors = centres[np.maximum(0, rng.integers(-20, 40, 400))] + rng.normal(0, 0.14, (400, 16))
     rows = [(n, vector.tolist(), n % 2) for n, vector in enumerate(vectors)]
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e300, 1e300]]
@@ -59,7 +59,7 @@ def test_clusters_and_odd_rows_match_brute_force(spark, large_scale_paths, block
     assert rows_of(found) == brute_force(rows)
 
 
-def test_collisions_are_counted_in_windows_round_the_query():
+def test_collisions_are_counted_in_windows_around_the_query():
     rng = np.random.default_rng(1)
     queries, stored = rng.standard_normal((50, 8)), rng.standard_normal((300, 8))
     expected = (np.abs(queries[:, None] - stored) <= 0.4).sum(axis=2)

@@ -28,7 +28,13 @@ LAYOUTS = [
     '<div class="sidebar">{x}</div></div>',
     '<div class="k1">{m}</div><div class="k2">{a}</div><div class="k3">{x}</div>',
     "<table><tr><td>{m}<td>{a}<td>{x}</table><center>{x}</center>",
+    '<main class="content"><div>{x}</div><article>{a}</article><section><p>{x}</section></main>',
+    "<div>{m}</div><div>{a}</div><div><article><h3>{x}</h3><p>{x}</article></div>",
+    "<div><div>{m}</div><div>{a}</div><div><div><p>{x}</div><div><p>{x}</div></div><p>{x}</div>",
+    '<article>{a}</article><ul><li><a href="/">Next</a></ul>',
+    "<nav>{m}</nav><article>{a}",
 ]
+PARAGRAPHS = ["<p>{}</p>", "<div>{}</div>", "{}<br>\n<br>"]
 
 
 def extracted(spark, pages, tree=None):
@@ -53,7 +59,7 @@ def test_held_out_layouts(spark, rng):
     for layout in LAYOUTS * 20:
         lengths = [*rng.choices([1, 3, 12, 40, 150], k=rng.randint(1, 6)), 60]
         title, *paragraphs = (prose(rng, n) for n in [6, *rng.sample(lengths, len(lengths))])
-        article = f"<h1>{title}</h1>" + "".join(f"<p>{text}</p>" for text in paragraphs)
+        article = f"<h1>{title}</h1>" + "".join(map(rng.choice(PARAGRAPHS).format, paragraphs))
         pages.append(layout.format(a=article, m=MENU, x=prose(rng, rng.randint(2, 40))))
         expected.append("\n\n".join([title, *paragraphs]))
     assert extracted(spark, pages) == expected
