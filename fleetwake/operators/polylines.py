@@ -94,8 +94,9 @@ class _Lots:
         is_long = ~F.col("is_flat") & (F.col("tail") - F.col("head") >= self.max_task_points)
         settled, n_long = [], 1
         while n_long:
-            abridged = save(self._abridged(parts))
-            split = save(self._split(abridged.rows, tolerance), n_long=F.count_if(is_long))
+            ends, middles = self._ends_and_middles(parts)
+            abridged = save(ends.unionByName(self._merged_hulls(middles)))
+            split = save(self._split(abridged.rows, middles, tolerance), n_long=F.count_if(is_long))
             abridged.discard()
             settled.append(split.rows.where(~is_long))
             parts, n_long = split.rows.where(is_long).drop("is_flat"), split.metrics["n_long"]
@@ -119,16 +120,22 @@ class _Lots:
             .withColumns({"opens": position == head, "closes": position == tail})
         )
 
-    def _abridged(self, parts: DataFrame) -> DataFrame:
+    def _ends_and_middles(self, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Both ends of each part in full, and hull corners in place of its middle."""
         first, last = self._end_lots
         every = F.sequence(first, last)
         outer = F.filter(every, lambda lot: F.least(lot - first, last - lot) < _LOTS_PER_END)
         ends = self._of_parts(self.points, parts, outer).withColumn("is_stand_in", F.lit(False))
         middles = self._of_parts(self.hulls, parts, F.array_except(every, outer))
-        return ends.unionByName(middles.withColumn("is_stand_in", F.lit(True)))
+        return ends, middles.withColumn("is_stand_in", F.lit(True))
 
-    def _split(self, abridged: DataFrame, tolerance: float) -> DataFrame:
+    def _merged_hulls(self, corners: DataFrame) -> DataFrame:
+        """The corners that remain when the hulls of as many lots as fit a task are made one."""
+        grouped = corners.withColumn("task", floor_div("lot", _LOTS_PER_TASK))
+        by_task = grouped.groupBy(*self.keys, "head", "task")
+        return by_task.applyInArrow(hull_corners, grouped.schema).drop("task")
+
+    def _split(self, abridged: DataFrame, middles: DataFrame, tolerance: float) -> DataFrame:
         """The parts between the points that a pass keeps. One that it cannot split ``is_flat``."""
         part, position = [*self.keys, "head", "tail"], F.col("position")
         chords = broadcast_if_small(
@@ -138,15 +145,14 @@ class _Lots:
                 (F.count("*") <= self.max_task_points).alias("fits"),
             )
         )
-        abridged = abridged.join(chords, part)
         # A hull has the farthest distance, but only the whole lot has the earliest point at it.
-        leads = _farthest(abridged, part, tolerance)
+        leads = _farthest(abridged.unionByName(middles).join(chords, part), part, tolerance)
         lead_lot = F.array(floor_div("lead", self.lot_points))
         rivals = self._of_parts(self.points, leads.withColumnRenamed("position", "lead"), lead_lot)
         kept = [
             abridged.where("opens OR closes"),
             _farthest(rivals, part, tolerance),
-            _simplify_in_tasks(abridged.where("fits"), part, tolerance),
+            _simplify_in_tasks(abridged.join(chords.where("fits"), part, "semi"), part, tolerance),
         ]
         anchors = reduce(DataFrame.union, (rows.select(*part, position) for rows in kept))
         following = F.lead(position).over(Window.partitionBy(*part).orderBy(position))

@@ -157,13 +157,14 @@ def test_repeating_lines_do_not_need_a_pass_for_every_lap(spark, monkeypatch):
     expected = as_tuples(simplify_lines(points, ["line"], 6.0).toArrow())
     written_per_pass, split = [], polylines._Lots._split
 
-    def counting_split(lots, abridged, tolerance):
+    def counting_split(lots, abridged, *others):
         written_per_pass.append(abridged.count())
-        return split(lots, abridged, tolerance)
+        assert len(written_per_pass) <= 5
+        return split(lots, abridged, *others)
 
     monkeypatch.setattr(polylines._Lots, "_split", counting_split)
     assert_same_rows(simplify_lines(points, ["line"], 6.0, max_task_points=1000), expected)
-    assert len(written_per_pass) <= 5 and written_per_pass[0] <= 1000 * len(lines)
+    assert written_per_pass[0] <= 1000 * len(lines)
 
 
 def test_spark_and_numpy_agree_where_distances_differ_in_the_last_bit(spark):
