@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.columns import floor_div
 from fleetwake.kernels.grids import relax_tile
 from fleetwake.operators.grid import Grid
-from fleetwake.sources.workspace import cut_lineage, materialize
+from fleetwake.sources.workspace import cut_lineage, save
 
 GRID = Grid(wraps=False)
 TILE_SIDE = 256
@@ -39,6 +39,7 @@ def least_costs(
     tiled_edges = in_tiles(edges.select("source", "target", "cost"), "source")
     best = cut_lineage(starts.select("cell", F.lit(0).cast("long").alias("cost")))
     behind = in_tiles(best, "cell").select("tile").distinct()
+    tables = []
     while True:
         found = cut_lineage(
             tiled_edges.join(behind, "tile", "semi")
@@ -55,10 +56,12 @@ def least_costs(
         best = _lowest(best.unionByName(found.drop("tile")))
         # A tile is behind if it sees a cell whose new cost it did not find by itself.
         news = in_tiles(improved, "cell").join(found, ["tile", "cell", "cost"], "anti")
-        behind = materialize(news.select("tile").distinct())
-        if behind.isEmpty():
+        superseded, tables = tables, [save(news.select("tile").distinct()), save(best)]
+        for table in superseded:
+            table.discard()
+        behind, best = (table.rows for table in tables)
+        if not tables[0].n_rows:
             return best
-        best = materialize(best)
 
 
 def _tiles_seeing(index: Column, side: int, margin: int) -> Column:
