@@ -6,13 +6,18 @@ import pytest
 from fleetwake.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.extreme import extreme_tables
-from tests.support.session import DAYLIGHT_SAVING_ZONE, LARGE_SCALE_PATHS, session_settings
+from tests.support.session import (
+    DAYLIGHT_SAVING_ZONE,
+    LARGE_SCALE_PATHS,
+    MANY_SMALL_JOBS,
+    session_settings,
+)
 from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", **{"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", **MANY_SMALL_JOBS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -5,6 +5,21 @@ from contextlib import contextmanager
 from fleetwake.operators.joins import BROADCAST_LIMIT_SETTING
 from fleetwake.operators.slices import MIN_SLICE_ROWS_SETTING
 
+# The tests run thousands of tiny jobs, whose time goes into compiling code and touching files.
+MANY_SMALL_JOBS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 # Sends small tables down the paths meant for huge ones: many slices and no broadcast.
 LARGE_SCALE_PATHS = {
     MIN_SLICE_ROWS_SETTING: "2",
