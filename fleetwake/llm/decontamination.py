@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.llm.frames import document_key, keyed_rows, stacked, utf8
+from fleetwake.llm.frames import document_key, keyed_rows, limit_arrow_batches, stacked, utf8
 from fleetwake.llm.kernels import qgrams
 from fleetwake.operators.joins import broadcast_if_small
 
@@ -92,6 +92,7 @@ def drop_contaminated(
 
 
 def _found_passages(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(document_key().alias("doc"), utf8("text").alias("text"))
     q, error_rate = rule.q, rule.error_rate
 

@@ -14,6 +14,19 @@ from pyspark.sql import functions as F
 from fleetwake.session import parallelism
 from fleetwake.sources.tables import table_path
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has its own limit.
+
+    Spark's default suits short rows. With documents, the JVM and every worker would each keep
+    several buffers of tens of megabytes outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table, with whatever columns it has."""

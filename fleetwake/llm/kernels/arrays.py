@@ -58,3 +58,9 @@ def join_trees(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(jumped := roots[roots], roots):
             roots = jumped
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since Spark keeps a worker for later tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

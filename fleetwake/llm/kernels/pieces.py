@@ -13,7 +13,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from fleetwake.llm.kernels.arrays import cut_bytes, flat_bytes, portions, text_portions
+from fleetwake.llm.kernels.arrays import (
+    cut_bytes,
+    flat_bytes,
+    portions,
+    release_memory,
+    text_portions,
+)
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # No piece holds this character, so it is always a word of its own and can separate the others.
@@ -66,13 +72,17 @@ def request_words(
     """For each block and shard of the vocabulary, the distinct words that the block needs."""
     for batch in batches:
         for block, packed in zip(batch["block"], batch["rows"]):
-            words, _ = _split(_unpack(packed)["text"], spelling)
-            distinct = pc.unique(words)
-            _, shards, listed = _by_shard(distinct, n_shards)
-            joined = pc.binary_join(listed, SEPARATOR.encode()).cast(pa.string())
+            shards, words = _requests(_unpack(packed)["text"], spelling, n_shards)
             yield pa.record_batch(
-                {"block": pa.repeat(block, len(shards)), "shard": shards, "words": joined}
+                {"block": pa.repeat(block, len(shards)), "shard": shards, "words": words}
             )
+    release_memory()
+
+
+def _requests(texts: pa.ChunkedArray, spelling: Spelling, n_shards: int) -> tuple:
+    words, _ = _split(texts, spelling)
+    _, shards, listed = _by_shard(pc.unique(words), n_shards)
+    return shards, pc.binary_join(listed, SEPARATOR.encode()).cast(pa.string())
 
 
 def answer_requests(requests: pa.Table, lexicon: pa.Table) -> pa.Table:
@@ -86,7 +96,7 @@ def answer_requests(requests: pa.Table, lexicon: pa.Table) -> pa.Table:
 
 def assemble(blocks: pa.Table, answers: pa.Table, spelling: Spelling, n_shards: int) -> pa.Table:
     """The rows of a block, as often as it occurs, with the ``token_ids`` of their texts."""
-    pa.default_memory_pool().release_unused()
+    release_memory()
     rows = _unpack(blocks["rows"][0])
     words, firsts = _split(rows["text"], spelling)
     words = words.dictionary_encode().combine_chunks()
@@ -96,6 +106,7 @@ def assemble(blocks: pa.Table, answers: pa.Table, spelling: Spelling, n_shards:
     parts.append(_encode_directly(words.dictionary.take(order[len(listed.values) :]), spelling))
     lexicon = pa.concat_arrays([part.cast(pa.list_(pa.int32())) for part in parts])
     lexicon = lexicon.take(np.argsort(order))
+    release_memory()
 
     token_ids = []
     for texts in portions(np.diff(firsts), _ITEMS_AT_ONCE):

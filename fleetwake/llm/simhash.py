@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.llm.components import label_components
-from fleetwake.llm.frames import document_key, keyed_rows, lot_count, stacked, utf8
+from fleetwake.llm.frames import (
+    document_key,
+    keyed_rows,
+    limit_arrow_batches,
+    lot_count,
+    stacked,
+    utf8,
+)
 from fleetwake.llm.kernels import hamming
 from fleetwake.llm.kernels.hamming import BITS
 from fleetwake.sources.workspace import SavedTable, save
@@ -105,6 +112,7 @@ def near_links(nodes: SavedTable, max_distance: int, node_rows: int = NODE_ROWS)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, node_rows: int) -> DataFrame:
+    limit_arrow_batches(docs.sparkSession)
     printed = save(
         docs.select(document_key().alias("doc"), fingerprint("text", shingle_words).alias("node"))
     ).rows

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from fleetwake.functions.columns import computed_once
-from fleetwake.llm.frames import let
+from fleetwake.llm.frames import let, limit_arrow_batches
 from fleetwake.llm.kernels import pieces
 from fleetwake.llm.piece_model import PieceModel
 from fleetwake.session import parallelism
@@ -38,6 +38,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     ``pieces.MAX_LATTICE_BYTES`` with no place to cut, such as one letter repeated, is encoded by
     the library inside the task.
     """
+    limit_arrow_batches(docs.sparkSession)
     n_tasks = _TASKS_PER_PARTITION * parallelism(docs.sparkSession)
     n_shards, spelling = _SHARDS_PER_TASK * n_tasks, model.spelling()
     docs = docs.drop("token_ids").withColumn("text", F.make_valid_utf8("text"))

@@ -21,7 +21,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.llm.frames import let
+from fleetwake.llm.frames import let, limit_arrow_batches
 from fleetwake.llm.kernels.terms import DENSE_SHARE, STEM_MARK, count_by_label, gather_evidence
 from fleetwake.llm.label_model import LabelModel
 from fleetwake.llm.voters import SEED_VOTERS, Lexicon, Pattern, Voter
@@ -127,6 +127,7 @@ def fit_toxicity(
     Labels with a null are ignored, and so is an id whose labels disagree. Repeated documents count
     each time. With no documents at all, the model trusts every voter alike.
     """
+    limit_arrow_batches(docs.sparkSession)
     known = labels.groupBy("doc_id").agg(F.min("toxic").alias("low"), F.max("toxic").alias("high"))
     known = known.where("low = high").select("doc_id", F.col("low").cast("boolean").alias("toxic"))
     texts = docs.select("doc_id", "text").join(broadcast_if_small(known), "doc_id", "left")
