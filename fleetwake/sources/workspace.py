@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,11 +80,9 @@ def save(rows: DataFrame, **metrics: Column) -> SavedTable:
 
 
 @contextmanager
-def cached(
-    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
-) -> Iterator[DataFrame]:
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Lost parts are recomputed from their lineage."""
-    rows.persist(level)
+    rows.persist()
     try:
         yield rows
     finally:
