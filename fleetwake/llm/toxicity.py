@@ -223,7 +223,8 @@ def _fit_label_model(kinds: DataFrame, panel: Panel) -> tuple[LabelModel, DataFr
         votes,
         counts=np.array([row.n for row in patterns], float),
         labels=np.array([row.toxic for row in patterns], float),
-        guess=1 - 0.5 ** by_lexicon.sum(axis=1),
+        # One lexicon alone may have met a harmless word, but two that agree seldom have.
+        guess=1 - 0.5 ** np.square(by_lexicon.sum(axis=1)),
     )
     distinct = np.unique(votes, axis=0)
     posteriors = {
