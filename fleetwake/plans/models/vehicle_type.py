@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +66,15 @@ def _class_name(index: Column) -> Column:
     return F.get(F.lit(CLASSES), index.cast("int"))
 
 
+def _likeliest_class(model: LogisticRegressionModel) -> Column:
+    """The prediction as an expression. A model of one or two classes cannot be sent to tasks."""
+    margins, intercepts = [], model.interceptVector.toArray()
+    for weights, intercept in zip(model.coefficientMatrix.toArray(), intercepts):
+        terms = (F.col("measures")[n] * float(weight) for n, weight in enumerate(weights))
+        margins.append(sum(terms, F.lit(float(intercept))))
+    return F.array_position(F.array(*margins), F.array_max(F.array(*margins))) - 1
+
+
 def predicted_types(stored: DataFrame, first_date: date = FIRST_PREDICTED_DATE) -> DataFrame:
     """Learn from the labelled days before ``first_date``, and predict every day from then on."""
     examples = cut_lineage(device_days(stored)).withColumn("features", array_to_vector("measures"))
@@ -83,7 +92,7 @@ def predicted_types(stored: DataFrame, first_date: date = FIRST_PREDICTED_DATE)
         learner = LogisticRegression(
             family="multinomial", weightCol="weight", regParam=1e-4, maxIter=50, tol=1e-4
         )
-        predicted = learner.fit(training).transform(unseen)
+        predicted = unseen.withColumn("prediction", _likeliest_class(learner.fit(training)))
     return predicted.select(
         "device_id",
         "event_date",
