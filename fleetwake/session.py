@@ -12,8 +12,6 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             # Recording the Python call site of every column triples the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            # Every micro-batch runs the same plans, and they overflow the default of 100 classes.
-            "spark.sql.codegen.cache.maxEntries": "5000",
             **settings,
         }
     )
