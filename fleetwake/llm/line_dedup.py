@@ -1,14 +1,17 @@
 """Removes runs of lines that occurred earlier in the corpus, by winnowing over line hashes.
 
 Every few consecutive lines are hashed together into a gram, and the smallest gram of each window
-is a fingerprint (Schleimer, Wilkerson and Aiken, 2003). A window spans ``min_lines`` lines, so two
-equal runs of that length are sure to share one. Only the positions whose fingerprint is shared are
-extended both ways into runs. Each run is then compared with its first occurrence and not with
-every other, so a passage that a million documents share costs a million rows.
+is a fingerprint (Schleimer, Wilkerson and Aiken, 2003). A window spans a whole run, so two equal
+runs are sure to share one. Runs of few but long lines, such as a copied paragraph, get narrower
+windows of their own. Only the positions whose fingerprint is shared are extended both ways into
+runs. Each run is then compared with its first occurrence and not with every other, so a passage
+that a million documents share costs a million rows.
 
 The search shuffles hashes only. Texts move once, to meet the numbers of their deleted lines.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,26 +20,31 @@ from fleetwake.llm.frames import document_key, indices, keyed_rows, let, summari
 from fleetwake.sources.workspace import save
 
 MIN_LINES = 3
+MIN_CHARS = 200
 
 _PADDING = " \t\r"
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, count_as: str | None = None
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    count_as: str | None = None,
+    min_chars: int | None = MIN_CHARS,
 ) -> DataFrame:
     """Every row, with repeated runs deleted from its ``text``.
 
-    A line goes if it lies in a run of ``min_lines`` non-blank lines that also starts earlier: in a
+    A line goes if it lies in a run of non-blank lines that also starts earlier, and that has
+    ``min_lines`` lines or, unless that is None, ``min_chars`` characters. Earlier means in a
     document with a smaller ``doc_id``, or further up in the same one. Null ids come first, and a
-    hash of the text breaks ties. Lines end at ``\\n`` and are compared without the spaces, tabs and
-    carriage returns around them. Blank lines inside a deleted run go with it.
+    hash of the text breaks ties. Lines end at ``\\n`` and are compared and measured without the
+    spaces, tabs and carriage returns around them. Blank lines inside a deleted run go with it.
 
     Null and empty texts stay as they are, and a text that loses all its lines becomes empty. Rows
     with the same id and text count as one document and get the same result. Other columns pass
     through. If ``count_as`` names a column, it is added or replaced to count the deleted lines.
     """
     deleted = (
-        repeated_runs(docs, min_lines)
+        repeated_runs(docs, min_lines, min_chars)
         .select("doc", F.explode(F.sequence("first_line", "last_line")).alias("line"))
         .groupBy("doc")
         .agg(F.collect_set("line").alias("deleted"))
@@ -49,29 +57,34 @@ def drop_repeated_lines(
     return keyed_rows(docs).join(deleted, "doc", "left").select(row.alias("row")).select("row.*")
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int | None = MIN_CHARS
+) -> DataFrame:
     """``doc``, ``first_line`` and ``last_line`` (from 0) of each run that also starts earlier.
 
-    A longer match is reported as its overlapping runs of ``min_lines``, since they may each have
-    been seen first in another place.
+    A longer match is reported as its overlapping runs of up to ``min_lines``, since they may each
+    have been seen first in another place.
     """
     if min_lines < 1:
         raise ValueError("a run needs at least one line")
-    gram_lines = (min_lines + 1) // 2
-    window = min_lines - gram_lines + 1
+    shapes = [_RunShape(min_lines)]
+    if min_chars is not None:
+        shapes += [_RunShape(n_lines, min_chars) for n_lines in range(1, min_lines)]
     outlines = save(docs.select(document_key().alias("doc"), _outline("text").alias("lines"))).rows
-    outlines = outlines.where(F.size("lines") >= min_lines).select(
-        "doc", F.col("lines.hash").alias("hashes"), F.col("lines.number").alias("numbers")
+    outlines = outlines.select(
+        "doc",
+        F.col("lines.hash").alias("hashes"),
+        F.col("lines.number").alias("numbers"),
+        F.col("lines.n_chars").alias("lengths"),
     )
 
-    winnowed = let(_grams(F.col("hashes"), gram_lines), lambda grams: _winnow(grams, window))
-    marks = outlines.select("doc", F.inline(winnowed))
+    marks = outlines.select("doc", F.inline(F.concat(*(shape.winnowed() for shape in shapes))))
     shared = summarize(marks, ["fingerprint"], n=F.count("*")).where("n > 1")
     seeds = marks.join(shared, "fingerprint", "semi").groupBy("doc")
     seeds = seeds.agg(F.collect_set("position").alias("positions"))
 
-    runs = outlines.join(seeds, "doc").select("doc", F.inline(_extended(min_lines, window)))
-    runs = save(runs).rows
+    extended = F.concat(*(shape.extended() for shape in shapes))
+    runs = save(outlines.join(seeds, "doc").select("doc", F.inline(extended))).rows
     place = F.struct("doc", "first_line")
     earliest = summarize(runs, ["run"], origin=F.min(place), n=F.count("*")).where("n > 1")
     later = runs.join(earliest, "run").where(place > F.col("origin"))
@@ -79,48 +92,72 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
 
 
 def _outline(text: str) -> Column:
-    """The number and hash of each line that is not blank."""
+    """The number, hash and length of each line that is not blank."""
     lines = F.transform(
-        F.split(text, "\n"),
+        F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_PADDING))),
         lambda line, number: F.struct(
-            number.alias("number"), F.xxhash64(F.btrim(line, F.lit(_PADDING))).alias("hash")
+            number.alias("number"), F.xxhash64(line).alias("hash"), F.length(line).alias("n_chars")
         ),
     )
-    return F.filter(lines, lambda line: line["hash"] != F.xxhash64(F.lit("")))
+    return F.filter(lines, lambda line: line["n_chars"] > 0)
 
 
-def _grams(hashes: Column, gram_lines: int) -> Column:
-    starts = indices(F.size(hashes) - gram_lines + 1)
-    return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start + 1, gram_lines)))
+@dataclass(frozen=True)
+class _RunShape:
+    """The runs of an outline that have ``n_lines`` lines and at least ``min_chars`` characters."""
 
+    n_lines: int
+    min_chars: int = 0
 
-def _winnow(grams: Column, window: int) -> Column:
-    def smallest(start: Column) -> Column:
-        seen = F.slice(grams, start + 1, window)
-        return start + F.array_position(seen, F.array_min(seen)).cast("int") - 1
+    @property
+    def gram_lines(self) -> int:
+        return (self.n_lines + 1) // 2
 
-    chosen = F.array_distinct(F.transform(indices(F.size(grams) - window + 1), smallest))
-    return F.transform(
-        chosen, lambda at: F.struct(at.alias("position"), grams[at].alias("fingerprint"))
-    )
+    @property
+    def window(self) -> int:
+        return self.n_lines - self.gram_lines + 1
 
+    def winnowed(self) -> Column:
+        """The ``position`` and ``fingerprint`` of the smallest gram of each run."""
 
-def _extended(min_lines: int, window: int) -> Column:
-    """Every run that a shared fingerprint grows into, by some lines up and the rest down."""
-    hashes, numbers = F.col("hashes"), F.col("numbers")
-    last_start = F.size(hashes) - min_lines
-    reach = F.transform(
-        "positions",
-        lambda at: F.sequence(F.greatest(at - window + 1, F.lit(0)), F.least(at, last_start)),
-    )
-    return F.transform(
-        F.array_distinct(F.flatten(reach)),
-        lambda start: F.struct(
-            F.slice(hashes, start + 1, min_lines).alias("run"),
-            numbers[start].alias("first_line"),
-            numbers[start + min_lines - 1].alias("last_line"),
-        ),
-    )
+        def gram(start: Column) -> Column:
+            # Without the salt, a line chosen for two shapes would look shared with itself.
+            return F.xxhash64(F.slice("hashes", start + 1, self.gram_lines), F.lit(self.n_lines))
+
+        def minima(grams: Column) -> Column:
+            def smallest(start: Column) -> Column:
+                seen = F.slice(grams, start + 1, self.window)
+                return start + F.array_position(seen, F.array_min(seen)).cast("int") - 1
+
+            chosen = F.array_distinct(F.transform(self._starts(indices(F.size(grams))), smallest))
+            return F.transform(
+                chosen, lambda at: F.struct(at.alias("position"), grams[at].alias("fingerprint"))
+            )
+
+        return let(F.transform(indices(F.size("hashes") - self.gram_lines + 1), gram), minima)
+
+    def extended(self) -> Column:
+        """Every run that the ``positions`` grow into, by some lines up and the rest down."""
+        numbers = F.col("numbers")
+        reach = F.transform("positions", lambda at: F.sequence(at - self.window + 1, at))
+        return F.transform(
+            self._starts(F.array_distinct(F.flatten(reach))),
+            lambda start: F.struct(
+                F.slice("hashes", start + 1, self.n_lines).alias("run"),
+                numbers[start].alias("first_line"),
+                numbers[start + self.n_lines - 1].alias("last_line"),
+            ),
+        )
+
+    def _starts(self, positions: Column) -> Column:
+        """Those of the positions at which such a run starts."""
+
+        def is_long(start: Column) -> Column:
+            lengths = F.slice("lengths", start + 1, self.n_lines)
+            return F.aggregate(lengths, F.lit(0), lambda total, n: total + n) >= self.min_chars
+
+        inside = F.filter(positions, lambda at: at.between(0, F.size("hashes") - self.n_lines))
+        return F.filter(inside, is_long) if self.min_chars else inside
 
 
 def _without(lines: Column, deleted: Column) -> Column:

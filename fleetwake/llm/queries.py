@@ -55,7 +55,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occurred before."""
+    """Each document's text without the runs of three lines or 200 characters seen before."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return drop_repeated_lines(docs.select("doc_id", "text"), count_as="n_lines_removed")
 

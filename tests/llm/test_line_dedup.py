@@ -1,24 +1,27 @@
 from collections import Counter
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 
 from fleetwake.llm.line_dedup import drop_repeated_lines
 from fleetwake.llm.queries import lines_deduplicated
-from tests.llm.corpora import CLASHING, documents, odd_documents, rows_of
+from tests.llm.corpora import CLASHING, documents, odd_documents, prose, rows_of
 from tests.support.session import physical_plan
 
 
-def brute_force(rows, min_lines):
+def brute_force(rows, min_lines, min_chars=200):
     """Takes rows with distinct ids in the order of those."""
     seen = set()
     for doc_id, text in rows:
         lines = text.split("\n")
         filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
         gone = set()
-        for at in range(len(filled) - min_lines + 1):
-            numbers = filled[at : at + min_lines]
+        for at, n_lines in product(range(len(filled)), range(1, min_lines + 1)):
+            numbers = filled[at : at + n_lines]
             run = tuple(lines[number].strip(" \t\r") for number in numbers)
+            if len(run) < n_lines or (n_lines < min_lines and sum(map(len, run)) < min_chars):
+                continue
             if run in seen:
                 gone.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
@@ -32,13 +35,14 @@ def test_sample_documents_match_brute_force(spark, sample_dir):
     assert "Python" not in physical_plan(result)
 
 
-@pytest.mark.parametrize("min_lines", [1, 3, 6])
-def test_random_lines_match_brute_force(spark, rng, large_scale_paths, min_lines):
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 200), (3, 200), (6, 200), (3, 2), (6, 4)])
+def test_random_lines_match_brute_force(spark, rng, large_scale_paths, min_lines, min_chars):
     lines = ["a", " a\r", "b", "c", "é", "", "\t"]
     texts = ["\n".join(rng.choices(lines, k=rng.randint(0, 30))) for _ in range(80)]
     rows = list(enumerate([*texts, "\n".join(str(n % 15_000) for n in range(20_000))]))
-    result = drop_repeated_lines(documents(spark, rows), min_lines, count_as="count")
-    assert rows_of(result, "doc_id", "text", "count") == Counter(brute_force(rows, min_lines))
+    result = drop_repeated_lines(documents(spark, rows), min_lines, "count", min_chars)
+    expected = Counter(brute_force(rows, min_lines, min_chars))
+    assert rows_of(result, "doc_id", "text", "count") == expected
 
 
 def test_the_first_occurrence_and_short_repeats_stay(spark):
@@ -48,6 +52,17 @@ def test_the_first_occurrence_and_short_repeats_stay(spark):
     assert rows_of(result, "doc_id", "text") == Counter(expected)
 
 
+def test_one_or_two_lines_go_from_200_characters(spark, rng):
+    long = [prose(rng, 60), "é" * 200, "a" * 199 + "\n\nb"]
+    short = [" " + "ü" * 199 + "\t", "c" * 100 + "\n" + "d" * 99]
+    rows = [(n, f"above {n}\n{run}\nbelow {n}") for n, run in enumerate((long + short) * 2)]
+    shortened = {n: f"above {n}\nbelow {n}" for n in (5, 6, 7)}
+    docs = documents(spark, rows)
+    expected = Counter((dict(rows) | shortened).items())
+    assert rows_of(drop_repeated_lines(docs), "doc_id", "text") == expected
+    assert rows_of(drop_repeated_lines(docs, min_chars=None), "doc_id", "text") == Counter(rows)
+
+
 def test_odd_rows_pass_unchanged(spark, rng):
     rows = odd_documents(rng)
     result = drop_repeated_lines(documents(spark, rows))
