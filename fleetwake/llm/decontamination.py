@@ -5,6 +5,7 @@ diagonal bands, keeps the bands that could hold a match within the edit budget,
 those (Rasmussen, Stoye and Myers, 2006). The filter loses no match, and no text is shuffled.
 
 The benchmark is sent to the tasks in blocks of measured size, with one scan of the corpus for each.
+A block's findings are saved before the next is cut, so memory does not grow with the benchmark.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetwake.llm.frames import document_key, keyed_rows, limit_arrow_batches, stacked, utf8
 from fleetwake.llm.kernels import qgrams
 from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.sources.workspace import materialize
 
 _FOUND = "doc struct<doc_id: long, hash: long>, item_id long, passage long, edits int"
 
@@ -102,7 +104,7 @@ def _found_passages(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> D
             lambda batches: qgrams.find_passages(batches, passages, item_ids, q, error_rate), _FOUND
         )
 
-    scans = [scan(block) for block in _blocks(benchmark, rule)]
+    scans = [materialize(scan(block)) for block in _blocks(benchmark, rule)]
     scans = scans or [docs.sparkSession.createDataFrame([], _FOUND)]
     return stacked([found.withColumn("block", F.lit(n)) for n, found in enumerate(scans)])
 
