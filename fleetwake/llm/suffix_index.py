@@ -12,7 +12,7 @@ and a suffix is rewritten as often.
 """
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,22 +33,31 @@ class _Level:
     table: str
     folder: Folder
     n_batches: int
+    is_own: bool = True
 
 
 class SuffixIndex:
     """Finds the regions of documents that may hold a long match, as batches of them are added.
 
-    Use it in a ``with`` block: the levels are tables in the session's catalog, with files in the
-    shared folder, and are dropped at its end. What ``add`` returned stays readable.
+    Use it in a ``with`` block: the levels are tables in the session's catalog, with files below
+    ``home`` or else the shared folder, and are dropped at its end. What ``add`` returned stays
+    readable. ``suffix_store`` keeps an index from one run to the next.
     """
 
-    def __init__(self, spark: SparkSession, min_bytes: int = MIN_BYTES, depth: int = SORT_DEPTH):
+    def __init__(
+        self,
+        spark: SparkSession,
+        min_bytes: int = MIN_BYTES,
+        depth: int = SORT_DEPTH,
+        n_buckets: int | None = None,
+        home: Folder | None = None,
+    ):
         if not suffixes.HASHED_BYTES <= depth <= min_bytes <= suffixes.MAX_WINDOW_BYTES:
             raise ValueError(
                 f"need {suffixes.HASHED_BYTES} <= depth <= min_bytes <= {suffixes.MAX_WINDOW_BYTES}"
             )
         self.spark, self.min_bytes, self.depth = spark, min_bytes, depth
-        self._n_buckets = parallelism(spark)
+        self._n_buckets, self._home = n_buckets or parallelism(spark), home
         self._levels: list[_Level] = []
 
     def __enter__(self) -> "SuffixIndex":
@@ -63,6 +72,22 @@ class SuffixIndex:
         """The number of batches in each level, oldest first."""
         return [level.n_batches for level in self._levels]
 
+    def attach(self, folder: Folder, n_batches: int) -> None:
+        """Take as the newest level one that an index with the same settings has detached."""
+        table = _table_name()
+        self.spark.sql(
+            f"CREATE TABLE {table} (prefix binary, place struct<{PLACE}>, is_first boolean)"
+            " USING parquet CLUSTERED BY (prefix) SORTED BY (prefix)"
+            f" INTO {self._n_buckets} BUCKETS LOCATION :path",
+            {"path": folder.qualified()},
+        )
+        self._levels.append(_Level(table, folder, n_batches, is_own=False))
+
+    def detach(self) -> list[tuple[Folder, int]]:
+        """Let the levels' files outlive the index, and return each one's folder and size."""
+        self._levels = [replace(level, is_own=False) for level in self._levels]
+        return [(level.folder, level.n_batches) for level in self._levels]
+
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch, and return regions ``(doc, start, stop)`` of it and of earlier batches.
 
@@ -125,11 +150,17 @@ class SuffixIndex:
         )
 
     def _write(self, entries: DataFrame, n_batches: int) -> _Level:
-        table, path = f"suffix_level_{uuid.uuid4().hex}", work_folder(self.spark)
+        table = _table_name()
+        path = (self._home / table).qualified() if self._home else work_folder(self.spark)
         writer = entries.write.bucketBy(self._n_buckets, "prefix").sortBy("prefix")
         writer.saveAsTable(table, format="parquet", path=path, compression="zstd")
         return _Level(table, Folder(self.spark, path), n_batches)
 
     def _drop(self, level: _Level) -> None:
         self.spark.sql(f"DROP TABLE {level.table}")
-        level.folder.discard()
+        if level.is_own:
+            level.folder.discard()
+
+
+def _table_name() -> str:
+    return f"suffix_level_{uuid.uuid4().hex}"
