@@ -70,25 +70,34 @@ def repeated_runs(
     shapes = [_RunShape(min_lines)]
     if min_chars is not None:
         shapes += [_RunShape(n_lines, min_chars) for n_lines in range(1, min_lines)]
-    outlines = save(docs.select(document_key().alias("doc"), _outline("text").alias("lines"))).rows
-    outlines = outlines.select(
+    runs = _candidate_runs(docs, shapes)
+    place = F.struct("doc", "first_line")
+    earliest = summarize(runs, ["run"], origin=F.min(place), n=F.count("*")).where("n > 1")
+    later = runs.join(earliest, "run").where(place > F.col("origin"))
+    return later.select("doc", "first_line", "last_line")
+
+
+def _candidate_runs(docs: DataFrame, shapes: list["_RunShape"]) -> DataFrame:
+    """The runs around every fingerprint that occurs more than once."""
+    lines = save(docs.select(document_key().alias("doc"), _outline("text").alias("lines")))
+    outlines = lines.rows.select(
         "doc",
         F.col("lines.hash").alias("hashes"),
         F.col("lines.number").alias("numbers"),
         F.col("lines.n_chars").alias("lengths"),
     )
-
-    marks = outlines.select("doc", F.inline(F.concat(*(shape.winnowed() for shape in shapes))))
-    shared = summarize(marks, ["fingerprint"], n=F.count("*")).where("n > 1")
-    seeds = marks.join(shared, "fingerprint", "semi").groupBy("doc")
+    # Winnowing is the costliest step, and both sides of the next join read its result.
+    winnowed = F.concat(*(shape.winnowed() for shape in shapes))
+    marks = save(outlines.select("doc", F.inline(winnowed)))
+    shared = summarize(marks.rows, ["fingerprint"], n=F.count("*")).where("n > 1")
+    seeds = marks.rows.join(shared, "fingerprint", "semi").groupBy("doc")
     seeds = seeds.agg(F.collect_set("position").alias("positions"))
 
     extended = F.concat(*(shape.extended() for shape in shapes))
-    runs = save(outlines.join(seeds, "doc").select("doc", F.inline(extended))).rows
-    place = F.struct("doc", "first_line")
-    earliest = summarize(runs, ["run"], origin=F.min(place), n=F.count("*")).where("n > 1")
-    later = runs.join(earliest, "run").where(place > F.col("origin"))
-    return later.select("doc", "first_line", "last_line")
+    runs = save(outlines.join(seeds, "doc").select("doc", F.inline(extended)))
+    for table in (lines, marks):
+        table.discard()
+    return runs.rows
 
 
 def _outline(text: str) -> Column:
