@@ -56,7 +56,9 @@ def _evidence(texts: pa.Array, wanted: pa.Array, patterns: Sequence[str]) -> pa.
     text, term, count = _distinct_pairs(row[is_hit][hit], numbers[kind, word[is_hit][hit]])
     hits = pa.ListArray.from_arrays(
         bounds_of(np.bincount(text, minlength=len(texts))),
-        pa.StructArray.from_arrays([wanted.take(term), count], ["term", "count"]),
+        pa.StructArray.from_arrays(
+            [wanted.take(term), term.astype(np.int32), count], ["term", "number", "count"]
+        ),
     )
     matched = np.array([pc.match_substring_regex(texts, pattern) for pattern in patterns], bool)
     matched = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(patterns), matched.T.ravel())

@@ -29,8 +29,6 @@ from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.sources.workspace import save
 
 THRESHOLD = 0.5
-# The size of the model's vocabulary: so many of the terms most tied to the label are features.
-MAX_TERMS = 5_000
 # Bounds the distinct patterns of votes, which the label model holds in memory.
 MAX_VOTERS = 20
 
@@ -40,7 +38,10 @@ _SURE_PRECISION = 0.9
 _MIN_STRENGTH = 6.0
 _LEADING_TERMS_PER_TEXT = 3
 _MAX_ITERATIONS = 30
-_EVIDENCE = "n_words long, hits array<struct<term: string, count: long>>, matched array<boolean>"
+_EVIDENCE = (
+    "n_words long, hits array<struct<term: string, number: int, count: long>>, "
+    "matched array<boolean>"
+)
 
 
 @dataclass(frozen=True)
@@ -105,10 +106,17 @@ class ToxicityModel:
         return docs.where(self._score() < threshold)
 
     def _score(self) -> Column:
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "map<string, double>")
-        names = let(self.panel.evidence("text"), self.panel.features)
-        margin = F.aggregate(names, F.lit(self.intercept), lambda sum_, name: sum_ + weights[name])
-        return 1 / (1 + F.exp(-margin))
+        # Spark searches a map entry by entry, so the weights are looked up by position.
+        in_order = [self.weights[name] for name in self.panel.feature_names]
+        weights = F.from_json(F.lit(json.dumps(in_order)), "array<double>")
+
+        def margin(evidence: Column) -> Column:
+            fired = F.transform(self.panel.votes(evidence), lambda fires, n: F.when(fires, n))
+            found = F.transform(evidence["hits"]["number"], lambda n: n + len(self.panel.voters))
+            numbers = F.concat(F.array_compact(fired), found)
+            return F.aggregate(numbers, F.lit(self.intercept), lambda sum_, n: sum_ + weights[n])
+
+        return 1 / (1 + F.exp(-let(self.panel.evidence("text"), margin)))
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
@@ -117,25 +125,24 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    voters: Sequence[Voter] = SEED_VOTERS,
-    max_terms: int = MAX_TERMS,
+    docs: DataFrame, labels: DataFrame, voters: Sequence[Voter] = SEED_VOTERS
 ) -> ToxicityModel:
     """Train on all documents, with the help of ``(doc_id, toxic)`` for some or none of them.
 
-    Labels with a null are ignored, and so is an id whose labels disagree. Repeated documents count
-    each time. With no documents at all, the model trusts every voter alike.
+    Labels with a null are ignored, and so is an id whose labels disagree. Copies of a text with
+    the same label count once, so copying documents does not change the model. Every term that goes
+    with the label is a feature. With no documents at all, the model trusts every voter alike.
     """
     limit_arrow_batches(docs.sparkSession)
     known = labels.groupBy("doc_id").agg(F.min("toxic").alias("low"), F.max("toxic").alias("high"))
     known = known.where("low = high").select("doc_id", F.col("low").cast("boolean").alias("toxic"))
     texts = docs.select("doc_id", "text").join(broadcast_if_small(known), "doc_id", "left")
 
-    precisions = _mine_terms(texts.where(F.isnotnull("toxic")), max_terms)
+    precisions = _mine_terms(texts.where(F.isnotnull("toxic")))
     listed = (term for voter in voters if isinstance(voter, Lexicon) for term in voter.terms)
     panel = Panel(tuple(voters), tuple(dict.fromkeys([*precisions, *listed])))
-    seen = save(texts.select("toxic", panel.evidence("text").alias("evidence")))
+    seen = texts.select(_text_hash(), "toxic", panel.evidence("text").alias("evidence"))
+    seen = save(seen.distinct().drop("hash"))
     panel = Panel((*voters, *_mined_voters(seen.rows, precisions)), panel.terms)
     if len(panel.voters) > MAX_VOTERS:
         raise ValueError(f"{len(panel.voters)} voters with the mined ones, over {MAX_VOTERS}")
@@ -167,14 +174,18 @@ def _readable(text: str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def _mine_terms(labelled: DataFrame, max_terms: int) -> dict[str, float]:
-    """The terms that go with the label, strongest first, with the share of toxic texts of each."""
-    base = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+def _text_hash() -> Column:
+    return F.xxhash64(_readable("text")).alias("hash")
+
+
+def _mine_terms(labelled: DataFrame) -> dict[str, float]:
+    """All terms that go with the label, strongest first, with the share of toxic texts of each."""
+    distinct = labelled.select(_text_hash(), "toxic").distinct()
+    base = distinct.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if base in (None, 0, 1):
         return {}
-    counts = labelled.select(_readable("text").alias("text"), "toxic").mapInArrow(
-        count_by_label, "term string, n_texts long, n_toxic long"
-    )
+    texts = labelled.select(_readable("text").alias("text"), "toxic").distinct()
+    counts = texts.mapInArrow(count_by_label, "term string, n_texts long, n_toxic long")
     # One imagined text at the base rate keeps rare terms from looking certain.
     n_texts, n_toxic = F.sum("n_texts"), F.sum("n_toxic")
     precision = (n_toxic + base) / (n_texts + 1)
@@ -184,15 +195,15 @@ def _mine_terms(labelled: DataFrame, max_terms: int) -> dict[str, float]:
     telling = rated.where(
         (F.col("precision") > max(_MIN_PRECISION, base)) & (F.col("strength") >= _MIN_STRENGTH)
     )
-    best = telling.orderBy(F.desc("strength"), "term").limit(max_terms)
-    return {row.term: row.precision for row in best.collect()}
+    ranked = sorted(telling.collect(), key=lambda row: (-row.strength, row.term))
+    return {row.term: row.precision for row in ranked}
 
 
 def _mined_voters(seen: DataFrame, precisions: dict[str, float]) -> list[Lexicon]:
     """Lexicons of the mined terms, from lenient to strict.
 
-    Any rare word of a toxic text that was copied often looks toxic too. A term *leads* if it is
-    among the strongest of two toxic texts or more, which such a bystander is not.
+    A rare word that a few toxic texts happen to share looks toxic too. A term *leads* if it is
+    among the strongest of two distinct toxic texts or more, which such a bystander is not.
     """
     found = F.col("evidence.hits.term")
     found_stems = F.filter(found, lambda term: term.endswith(STEM_MARK))

@@ -63,6 +63,34 @@ def test_without_usable_labels_the_voters_alone_teach(spark, rng, large_scale_pa
     assert rows_of(model.drop_toxic(docs)) == Counter((*row, *CLASHING) for row in clean)
 
 
+def fit_labelled(spark, toxic, clean):
+    rows = list(enumerate(toxic + clean))
+    known = [(n, int(n < len(toxic))) for n, _ in rows]
+    return fit_toxicity(documents(spark, rows), labels(spark, known))
+
+
+def test_hundreds_of_copies_of_long_toxic_texts_change_nothing(spark, rng):
+    long = [" ".join(f"w{n}x{k}" for k in range(2600)) + " stupid idiot" for n in range(2)]
+    toxic = [abusive(rng, SLURS) for _ in range(30)] + long
+    clean = [prose(rng, 40) for _ in range(600)]
+    plain, copied = (fit_labelled(spark, toxic + long * n, clean) for n in (0, 200))
+    assert set(SLURS) <= set(copied.panel.terms)
+    assert copied.panel == plain.panel
+    assert copied.weights == pytest.approx(plain.weights, abs=1e-4)
+    unseen = documents(spark, [(1, abusive(rng, SLURS)), (2, prose(rng, 40))])
+    assert [row.doc_id for row in copied.drop_toxic(unseen).collect()] == [2]
+
+
+def test_every_telling_term_is_a_feature_and_counts_in_the_score(spark, rng):
+    words = [f"w{n:04}" for n in range(6000)]
+    toxic = [" ".join([*words, prose(rng, 5)]) for _ in range(8)]
+    model = fit_labelled(spark, toxic, [prose(rng, 40) for _ in range(100)])
+    assert set(words) <= set(model.panel.terms)
+    score = model.score(documents(spark, [(1, words[-1])])).first().score
+    assert model.weights[words[-1]] > 0
+    assert np.log(score / (1 - score)) == pytest.approx(model.intercept + model.weights[words[-1]])
+
+
 def test_empty_tables(spark):
     model = fit_toxicity(documents(spark, []), labels(spark, []))
     assert model.score(documents(spark, [])).collect() == []
