@@ -1,8 +1,9 @@
 """Finds documents that quote a benchmark, even with small changes, by q-gram lemma filtering.
 
 Each task counts the character q-grams that its texts share with the benchmark in overlapping
-diagonal bands, keeps the bands that could hold a match within the edit budget, and aligns only
-those (Rasmussen, Stoye and Myers, 2006). The filter loses no match, and no text is shuffled.
+diagonal bands, in a window that slides along each band, and aligns only the windows that could hold
+a match within the edit budget (Rasmussen, Stoye and Myers, 2006). The filter loses no match,
+wherever in an item it starts, and no text is shuffled.
 
 The benchmark is sent to the tasks in blocks of measured size, with one scan of the corpus for each.
 A block's findings are saved before the next is cut, so memory does not grow with the benchmark.
@@ -27,11 +28,11 @@ _FOUND = "doc struct<doc_id: long, hash: long>, item_id long, passage long, edit
 class MatchRule:
     """What counts as quoting a benchmark item.
 
-    Only letters and digits are compared, without regard to case. An item is cut into passages of
-    ``passage_chars`` that overlap by half, and is quoted where one of them occurs with at most
+    Only letters and digits are compared, without regard to case. Every stretch of ``passage_chars``
+    in an item is a passage, and the item is quoted where one of them occurs with at most
     ``error_rate`` edits per character and fewer edits than it has whole q-grams end to end. A
     shorter item is one passage; one below ``min_chars`` would match by chance, and matches nothing.
-    ``block_chars`` is the most passage text in one block, and does not change the result.
+    ``block_chars`` is the most item text in one block, and does not change the result.
     """
 
     passage_chars: int = 80
@@ -46,13 +47,14 @@ class MatchRule:
         if not 0 <= self.error_rate < 0.5:
             raise ValueError("the error rate must be at least 0 and below 0.5")
 
-    def passages(self, item: np.ndarray) -> list[np.ndarray]:
-        """The passages of an item, given as its letters."""
+    def pieces(self, item: np.ndarray) -> list[np.ndarray]:
+        """An item's letters in pieces that fit a block. Each passage lies whole in exactly one."""
         if len(item) < self.min_chars:
             return []
+        size = max(self.block_chars, self.passage_chars)
         last = max(0, len(item) - self.passage_chars)
-        starts = [*range(0, last, (self.passage_chars + 1) // 2), last]
-        return [item[start : start + self.passage_chars] for start in starts]
+        starts = range(0, last + 1, size - self.passage_chars + 1)
+        return [item[start : start + size] for start in starts]
 
 
 def find_contamination(
@@ -64,6 +66,7 @@ def find_contamination(
     and the ``fewest_edits`` of any, which is null for a clean document. Null and empty texts match
     nothing on either side. An item without an id contaminates, but is not listed. Repeated
     documents are each returned, repeated items count twice, and other columns are ignored.
+    Passages overlap, so each further letter of a quote adds one to ``n_passages``.
     """
     found = _found_passages(docs, benchmark, rule).groupBy("doc", "block", "passage", "item_id")
     found = found.agg(F.min("edits").alias("edits")).groupBy("doc")
@@ -96,12 +99,12 @@ def drop_contaminated(
 def _found_passages(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(document_key().alias("doc"), utf8("text").alias("text"))
-    q, error_rate = rule.q, rule.error_rate
+    settings = rule.q, rule.error_rate, rule.passage_chars
 
     def scan(block: list[tuple]) -> DataFrame:
-        passages, item_ids = zip(*block)
+        pieces, item_ids = zip(*block)
         return texts.mapInArrow(
-            lambda batches: qgrams.find_passages(batches, passages, item_ids, q, error_rate), _FOUND
+            lambda batches: qgrams.find_passages(batches, pieces, item_ids, *settings), _FOUND
         )
 
     scans = [materialize(scan(block)) for block in _blocks(benchmark, rule)]
@@ -110,14 +113,15 @@ def _found_passages(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> D
 
 
 def _blocks(benchmark: DataFrame, rule: MatchRule) -> Iterator[list[tuple]]:
-    """The benchmark's ``(passage, item_id)``, in lists within the size of a block."""
+    """The benchmark's ``(piece, item_id)``, in lists within the size of a block."""
     alphanumeric = qgrams.alphanumeric_table()
-    block = []
+    block, n_chars = [], 0
     for item_id, text in benchmark.select("item_id", utf8("text")).toLocalIterator():
-        for passage in rule.passages(qgrams.letters(text, alphanumeric)):
-            block.append((passage, item_id))
-            if (len(block) + 1) * rule.passage_chars > rule.block_chars:
+        for piece in rule.pieces(qgrams.letters(text, alphanumeric)):
+            if block and n_chars + len(piece) > rule.block_chars:
                 yield block
-                block = []
+                block, n_chars = [], 0
+            block.append((piece, item_id))
+            n_chars += len(piece)
     if block:
         yield block

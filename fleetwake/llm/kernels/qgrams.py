@@ -1,17 +1,18 @@
-"""Approximate search for a bounded set of passages in a batch of texts."""
+"""Approximate search for every passage of a bounded set of items in a batch of texts."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from fleetwake.llm.kernels.arrays import bounds_of, ranges, text_portions
+from fleetwake.llm.kernels.arrays import bounds_of, portions, ranges, text_portions
 
 _MULTIPLIER = 0x9E3779B1
 _TEXT_BYTES_AT_ONCE = 2**21
 _CHARS_AT_ONCE = 2**17
 _HITS_AT_ONCE = 2**21
 _BANDS_AT_ONCE = 2**13
+_PLACE_MASK = 2**32 - 1
 
 
 def alphanumeric_table() -> np.ndarray:
@@ -36,29 +37,43 @@ def gram_hashes(points: np.ndarray, q: int) -> np.ndarray:
 
 
 class PassageIndex:
-    """The q-grams of some passages, and how many of them an occurrence must share.
+    """The q-grams of some items, and how many of them an occurrence of a passage must share.
+
+    Every stretch of ``passage_chars`` in an item is a passage. A shorter item is one passage, as is
+    any item if no length is given. Passages are numbered by item and then by offset.
 
     An edit spoils at most ``q`` of a passage's grams and moves the rest by at most one diagonal.
     So an occurrence with ``e`` edits leaves ``length + 1 - q * (e + 1)`` shared grams on ``e + 1``
     neighbouring diagonals. Bands twice that wide, overlapping by half, always contain it.
+
+    The items lie end to end. A *place* is an offset into them, and a *diagonal* is a position in
+    the text less the place that it is compared with.
     """
 
-    def __init__(self, passages: Sequence[np.ndarray], q: int, error_rate: float):
+    def __init__(
+        self,
+        items: Sequence[np.ndarray],
+        q: int,
+        error_rate: float,
+        passage_chars: int | None = None,
+    ):
         self.q = q
-        self.lengths = np.array([len(passage) for passage in passages])
-        self.points = np.zeros((len(passages), self.lengths.max()), np.uint32)
-        self.points[np.arange(self.lengths.max()) < self.lengths[:, None]] = np.concat(passages)
+        sizes = np.array([len(item) for item in items])
+        self.points, self.starts = np.concat(items), bounds_of(sizes)[:-1]
+        self.item_at = np.repeat(np.arange(len(items), dtype=np.int32), sizes)
+        self.lengths = np.minimum(sizes, passage_chars or sizes)
+        self.last_starts = self.starts + sizes - self.lengths
+        self.first_passages = bounds_of(sizes - self.lengths + 1)
         # The second bound keeps the lemma's count above zero for short passages.
         self.budgets = np.minimum(self.lengths * error_rate, self.lengths // q - 1).astype(int)
         self.needed = self.lengths + 1 - q * (self.budgets + 1)
         self.stride = int(self.budgets.max()) + 1
         self.reach = int(self.lengths.max()) + 2 * self.stride
 
-        hashes = np.concatenate([gram_hashes(passage, q) for passage in passages])
-        order, n_grams = np.argsort(hashes), self.lengths - q + 1
-        self.hashes = hashes[order]
-        self.passage_of = np.repeat(np.arange(len(passages)), n_grams)[order]
-        self.offset_of = ranges(np.zeros_like(n_grams), n_grams)[order]
+        places = ranges(self.starts, sizes - q + 1)
+        hashes = gram_hashes(self.points, q)[places]
+        order = np.argsort(hashes)
+        self.hashes, self.place_of = hashes[order], places[order]
         slot_bits = min(len(hashes).bit_length() + 4, 24)
         self.shift = np.uint32(32 - slot_bits)
         slots = np.arange(2**slot_bits + 1, dtype=np.uint32)
@@ -70,25 +85,32 @@ class PassageIndex:
         gap = np.zeros(self.reach, np.uint32)
         joined = np.concatenate([gap, *(part for text in texts for part in (text, gap))])
         starts = bounds_of([len(text) + len(gap) for text in texts]) + len(gap) // 2
-        for passage, diagonal in self._promising_bands(joined):
-            edits = self._align(joined, passage, diagonal)
-            found = edits <= self.budgets[passage]
-            middle = diagonal + self.stride + self.lengths[passage] // 2
-            yield np.searchsorted(starts, middle[found]) - 1, passage[found], edits[found]
-
-    def _promising_bands(self, text: np.ndarray) -> Iterator[np.ndarray]:
-        bunch = np.empty((2, 0), np.int64)
+        for runs in self._promising_runs(joined):
+            for place, diagonal in self._promising_passages(joined, *runs):
+                item = self.item_at[place]
+                edits = self._align(joined, place, diagonal, self.lengths[item])
+                found = edits <= self.budgets[item]
+                middle = place + diagonal + self.stride + self.lengths[item] // 2
+                passage = self.first_passages[item] + place - self.starts[item]
+                yield np.searchsorted(starts, middle[found]) - 1, passage[found], edits[found]
+
+    def item_of(self, passage: np.ndarray) -> np.ndarray:
+        """The number of the item that each passage belongs to."""
+        return np.searchsorted(self.first_passages, passage, "right") - 1
+
+    def _promising_runs(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        bunch = np.empty((3, 0), np.int64)
         for start in range(0, len(text), _CHARS_AT_ONCE):
-            for bands in self._count_grams(text, start, start + _CHARS_AT_ONCE):
-                bunch = np.concatenate([bunch, bands], axis=1)
+            for shared in self._shared_grams(text, start, start + _CHARS_AT_ONCE):
+                bunch = np.concatenate([bunch, self._count_grams(*shared)], axis=1)
                 while bunch.shape[1] >= _BANDS_AT_ONCE:
                     yield bunch[:, :_BANDS_AT_ONCE]
                     bunch = bunch[:, _BANDS_AT_ONCE:]
         if bunch.size:
             yield bunch
 
-    def _count_grams(self, text: np.ndarray, start: int, stop: int) -> Iterator[np.ndarray]:
-        """The passage and lowest diagonal of each band with enough grams, for one part of a text.
+    def _shared_grams(self, text: np.ndarray, start: int, stop: int) -> Iterator[tuple]:
+        """The places and positions of the grams that the items share with one part of a text.
 
         Parts overlap by the reach of an occurrence. One with too many hits is done in halves.
         """
@@ -98,28 +120,67 @@ class PassageIndex:
         first = self.slot_starts[slots[positions]]
         counts = self.slot_starts[slots[positions] + 1] - first
         if counts.sum() > _HITS_AT_ONCE and stop - start > self.reach:
-            yield from self._count_grams(text, start, (start + stop) // 2)
-            yield from self._count_grams(text, (start + stop) // 2, stop)
+            yield from self._shared_grams(text, start, (start + stop) // 2)
+            yield from self._shared_grams(text, (start + stop) // 2, stop)
             return
         grams, positions = ranges(first, counts), np.repeat(positions, counts)
         same = self.hashes[grams] == hashes[positions]
-        grams, positions = grams[same], start + positions[same]
-        strips = (positions - self.offset_of[grams]) // self.stride
-        strips, shared = np.unique(self.passage_of[grams] << 32 | strips, return_counts=True)
-        shared[:-1] += np.where(np.diff(strips) == 1, shared[1:], 0)
-        strips = strips[shared >= self.needed[strips >> 32]]
-        # An occurrence may also begin on the strip before the first one with a shared gram.
-        bands = np.union1d(strips, strips - 1)
-        yield np.stack([bands >> 32, (bands & 0xFFFFFFFF) * self.stride])
-
-    def _align(self, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """The fewest edits that turn each passage into any piece of the text within its band."""
+        yield self.place_of[grams[same]], start + positions[same]
+
+    def _count_grams(self, places: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Slide a passage along each band, and find the runs of starts that have enough grams.
+
+        A run is its first place, the band's lowest diagonal and its number of passages.
+        """
+        strips = (positions - places) // self.stride
+        hits = np.sort(np.concat([strips << 32 | places, (strips - 1) << 32 | places]))
+        item = self.item_at[hits & _PLACE_MASK]
+        # A passage must start by one hit, and reach the later one that makes the count full.
+        closing = np.arange(len(hits)) + self.needed[item] - 1
+        low = hits.take(closing, mode="clip") + self.q - self.lengths[item]
+        enough = (low <= hits) & (closing < len(hits))
+        low, high, item = low[enough], hits[enough], item[enough]
+        band = high & ~_PLACE_MASK
+        low = np.maximum(low, band | self.starts[item])
+        high = np.minimum(high, band | self.last_starts[item])
+        low, high = low[low <= high], high[low <= high]
+
+        opens = np.ones(len(low), bool)
+        opens[1:] = (low[1:] > high[:-1]) | (np.diff(self.item_at[low & _PLACE_MASK]) != 0)
+        low, high = low[opens], high[np.roll(opens, -1)]
+        # Long runs are divided, so that the passages of each have half their letters in common.
+        step = (self.lengths[self.item_at[low & _PLACE_MASK]] + 1) // 2
+        n_runs = (high - low) // step + 1
+        low, high, step = (np.repeat(values, n_runs) for values in (low, high, step))
+        low += step * ranges(np.zeros_like(n_runs), n_runs)
+        n_passages = np.minimum(step, high - low + 1)
+        return np.stack([low & _PLACE_MASK, (low >> 32) * self.stride, n_passages])
+
+    def _promising_passages(
+        self, text: np.ndarray, first: np.ndarray, diagonal: np.ndarray, n_passages: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The place and diagonal of each passage in the runs whose common letters align.
+
+        A passage takes no fewer edits than any part of it, so the other runs hold no match.
+        """
+        item, last = self.item_at[first], first + n_passages - 1
+        edits = self._align(text, last, diagonal, first + self.lengths[item] - last)
+        kept = np.flatnonzero(edits <= self.budgets[item])
+        for some in portions(n_passages[kept], _BANDS_AT_ONCE):
+            runs = kept[some]
+            yield ranges(first[runs], n_passages[runs]), np.repeat(diagonal[runs], n_passages[runs])
+
+    def _align(
+        self, text: np.ndarray, place: np.ndarray, diagonal: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """The fewest edits that turn each stretch into any piece of the text within its band."""
         width = 2 * self.stride
         across = np.arange(width, dtype=np.int32)[:, None]
-        seen = text.take(diagonal + np.arange(self.reach)[:, None], mode="clip")
-        wanted, lengths = self.points[passage].T, self.lengths[passage]
-        costs = np.zeros((width, len(passage)), np.int32)
-        edits = np.zeros(len(passage), np.int32)
+        along = np.arange(lengths.max() + width)[:, None]
+        seen = text.take(place + diagonal + along, mode="clip")
+        wanted = self.points.take(place + along[:-width], mode="clip")
+        costs = np.zeros((width, len(place)), np.int32)
+        edits = np.zeros(len(place), np.int32)
         for done in range(lengths.max()):
             step = costs + (seen[done : done + width] != wanted[done])
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
@@ -131,14 +192,15 @@ class PassageIndex:
 
 def find_passages(
     batches: Iterable[pa.RecordBatch],
-    passages: Sequence[np.ndarray],
+    items: Sequence[np.ndarray],
     item_ids: Sequence[int | None],
     q: int,
     error_rate: float,
+    passage_chars: int,
 ) -> Iterator[pa.RecordBatch]:
     """From ``(doc, text)``, each ``passage`` found, with its ``item_id`` and fewest ``edits``."""
-    index, alphanumeric = PassageIndex(passages, q, error_rate), alphanumeric_table()
-    items = pa.array(item_ids, pa.int64())
+    index, alphanumeric = PassageIndex(items, q, error_rate, passage_chars), alphanumeric_table()
+    ids = pa.array(item_ids, pa.int64())
     for batch in batches:
         for rows in text_portions(batch["text"], _TEXT_BYTES_AT_ONCE):
             texts = [letters(text, alphanumeric) for text in batch["text"][rows].to_pylist()]
@@ -148,7 +210,7 @@ def find_passages(
                 yield pa.record_batch(
                     {
                         "doc": batch["doc"][rows].take(row[best]),
-                        "item_id": items.take(passage[best]),
+                        "item_id": ids.take(index.item_of(passage[best])),
                         "passage": passage[best],
                         "edits": edits[best],
                     }

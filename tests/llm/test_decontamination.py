@@ -67,6 +67,48 @@ def test_the_filter_loses_no_match_and_alignment_is_exact(seed):
     }
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_every_passage_of_a_long_item_gets_its_exact_edits(seed):
+    rng = random.Random(seed)
+
+    def noise(n):
+        return "".join(rng.choices("ab" if seed % 2 else "abcdefghijkl", k=n))
+
+    items = [noise(n) for n in (30, 40, 41, 75, 130)]
+    texts = [
+        noise(rng.choice([0, 1, 50]))
+        + corrupted(rng, item[rng.randrange(len(item) // 2) :][:60], rng.randint(0, 6))
+        + noise(rng.choice([0, 1, 50]))
+        for item in rng.choices([*items, items[1] + items[2], items[4]], k=20)
+    ]
+    items, texts = list(map(points, items)), list(map(points, texts))
+    found = {}
+    for bunch in PassageIndex(items, rng.choice([4, 8]), 0.1, passage_chars=40).search(texts):
+        for text, passage, edits in zip(*bunch):
+            found[text, passage] = min(edits, found.get((text, passage), edits))
+    passages = [item[at : at + 40] for item in items for at in range(max(1, len(item) - 39))]
+    assert found and found == {
+        (t, p): edits
+        for t, text in enumerate(texts)
+        for p, passage in enumerate(passages)
+        if (edits := fewest_edits(passage, text)) <= len(passage) // 10
+    }
+
+
+def test_excerpts_are_found_at_every_offset_with_any_size_of_block(spark, rng):
+    item = "".join(rng.choices("abcdefghijkl", k=186))
+    excerpts = [item[at : at + 80] for at in range(107)]
+    excerpts += [corrupted(rng, excerpt, 8) for excerpt in excerpts]
+    too_short = [item[at : at + 71] for at in range(116)]
+    rows = [(n, "x" * 30 + text + "y" * 30) for n, text in enumerate(excerpts + too_short)]
+    whole, in_pieces = (
+        rows_of(find_contamination(documents(spark, rows), benchmark(spark, [(1, item)]), rule))
+        for rule in (MatchRule(), MatchRule(block_chars=120))
+    )
+    assert sorted(row[0] for row in whole if row[1]) == list(range(len(excerpts)))
+    assert in_pieces == whole
+
+
 def test_sample_documents_that_hold_an_item_are_the_ones_found(spark, sample_dir):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     items = pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()
