@@ -9,12 +9,12 @@ import re
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from fleetwake.functions.columns import floor_div
-from fleetwake.llm.kernels.turn_spans import Template, Turn, locate_turns
+from fleetwake.llm.kernels.turn_spans import Template, Turn, locate_part
 
 TURNS_PER_PART = 128
 
@@ -62,20 +62,32 @@ def format_conversations(
     points. Where history is rewritten, only the spans of the texts are known, and a text that the
     template leaves out has an empty one.
 
-    ``part`` is the turn number divided by ``turns_per_part``, so that an endless conversation is
-    many samples in many tasks and loses no turn. Turns are ordered by number, role and text, and
-    repeated rows are all kept. Turns without a number form a last part, null. A null role or text
-    is empty, rows without an id form one conversation, and other columns are ignored.
+    ``part`` is a turn's rank in its conversation divided by ``turns_per_part``, so that an endless
+    conversation is many samples in many tasks and loses no turn. A part is rendered after the one
+    before it and ahead of the next turn, so prefixes are compared across each cut, and the
+    template's opening and closing are written once. Only a part whose history is rewritten is
+    rendered by itself. The template never sees further back than the part before.
+
+    Turns are ordered by number, role and text, those without a number last, and repeated rows are
+    all kept. A null role or text is empty, rows without an id form one conversation, and other
+    columns are ignored.
     """
 
-    def render(samples: pa.Array) -> pa.Array:
-        said = ([(turn["role"], turn["text"]) for turn in sample.as_py()] for sample in samples)
-        return pa.array((locate_turns(template, sample) for sample in said), _FORMATTED)
+    def render_part(said: list[dict]) -> dict:
+        own = [number for number, turn in enumerate(said) if turn["is_own"]]
+        around = [(turn["role"], turn["text"]) for turn in said]
+        return locate_part(template, around, own[0], own[-1] + 1)
 
-    role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")) for name in ("role", "text"))
-    turn = F.struct("turn", role.alias("role"), text.alias("text"))
-    samples = turns.groupBy("conv_id", floor_div("turn", turns_per_part).alias("part"))
-    samples = samples.agg(F.sort_array(F.collect_list(turn)).alias("said"))
+    def render(samples: pa.Array) -> pa.Array:
+        return pa.array((render_part(sample.as_py()) for sample in samples), _FORMATTED)
+
+    home = floor_div("rank", turns_per_part)
+    opens_part = (F.col("rank") % turns_per_part == 0) & (home > 0)
+    has_next_part = (home + 1) * turns_per_part < F.col("n_turns")
+    seen_by = F.array(F.when(opens_part, home - 1), home, F.when(has_next_part, home + 1))
+    dealt = _ranked(turns, turns_per_part).withColumn("part", F.explode(F.array_compact(seen_by)))
+    turn = F.struct("rank", "role", "text", (F.col("part") == home).alias("is_own"))
+    samples = dealt.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("said"))
     formatted = F.arrow_udf(render, from_arrow_type(_FORMATTED))("said")
     trained = F.filter("turns", lambda span: span["role"].isin(*loss_roles))
     loss_spans = F.transform(
@@ -87,3 +99,25 @@ def format_conversations(
         .select("conv_id", "part", "formatted.*")
         .withColumn("loss_spans", loss_spans)
     )
+
+
+def _ranked(turns: DataFrame, numbers_per_lot: int) -> DataFrame:
+    """Each turn with its ``rank``, from 0, among the ``n_turns`` of its conversation.
+
+    Turns are sorted in lots of neighbouring numbers, and only the lots' sizes meet in one task.
+    """
+    role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")) for name in ("role", "text"))
+    turn = F.struct("turn", role.alias("role"), text.alias("text"))
+    lot = F.struct("conv_id", floor_div("turn", numbers_per_lot).alias("number"))
+    lots = turns.select(lot.alias("lot"), turn.alias("turn")).groupBy("lot")
+    conversation = Window.partitionBy("lot.conv_id")
+    so_far = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("lot.number")))
+    places = lots.count().select(
+        "lot",
+        (so_far - F.col("count")).alias("n_before"),
+        F.sum("count").over(conversation).alias("n_turns"),
+    )
+    placed = lots.agg(F.sort_array(F.collect_list("turn")).alias("said")).join(places, "lot")
+    placed = placed.select("lot", "n_before", "n_turns", F.posexplode("said").alias("at", "turn"))
+    rank = F.col("n_before") + F.col("at")
+    return placed.select("lot.conv_id", rank.alias("rank"), "n_turns", "turn.role", "turn.text")

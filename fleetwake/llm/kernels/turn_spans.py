@@ -28,6 +28,26 @@ def locate_turns(template: Template, turns: Sequence[Turn]) -> dict:
     return {"text": rendered, "turns": spans, "rewrites_history": False}
 
 
+def locate_part(template: Template, turns: Sequence[Turn], first: int, stop: int) -> dict:
+    """Like ``locate_turns`` for ``turns[first:stop]``, rendered between the turns around them.
+
+    The text is the part's own share of the rendering. Where history is rewritten there is no such
+    share, and the part is rendered by itself.
+    """
+    found = locate_turns(template, turns)
+    if stop - first == len(turns):
+        return found
+    if found["rewrites_history"]:
+        return _located_in_whole(template, turns[first:stop])
+    own = found["turns"][first:stop]
+    start = own[0]["start"]
+    spans = [
+        {name: value if name == "role" else max(0, value - start) for name, value in span.items()}
+        for span in own
+    ]
+    return found | {"text": found["text"][start : own[-1]["stop"]], "turns": spans}
+
+
 def _located_in_whole(template: Template, turns: Sequence[Turn]) -> dict:
     rendered, spans = template(turns), []
     for number, (role, _) in enumerate(turns):

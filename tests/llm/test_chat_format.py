@@ -78,9 +78,11 @@ def test_odd_rows_are_all_formatted_in_order(spark):
         for row in format_conversations(conversations(spark, rows)).collect()
     }
     assert found == {
-        (1, 0): ([("", ""), ("user", "b"), *[("assistant", "🙂</turn>")] * 2], ["🙂</turn>"] * 2),
-        (1, None): ([("assistant", "last")], ["last"]),
-        (None, -1): ([("assistant", long)], [long]),
+        (1, 0): (
+            [("", ""), ("user", "b"), *[("assistant", "🙂</turn>")] * 2, ("assistant", "last")],
+            ["🙂</turn>", "🙂</turn>", "last"],
+        ),
+        (None, 0): ([("assistant", long)], [long]),
     }
 
 
@@ -92,6 +94,24 @@ def test_an_endless_conversation_becomes_parts_that_hold_every_turn(spark):
     assert "".join(part.text for part in parts) == tagged_turns(turns)
 
 
+def test_sparse_turns_are_cut_by_rank_and_the_parts_join_up(spark):
+    turns = [(("user", "assistant")[n % 2], str(n)) for n in range(10)]
+    table = conversations(spark, [(1, 1000 * n - 2000, *turn) for n, turn in enumerate(turns)])
+    parts = format_conversations(table, json.dumps, turns_per_part=4).orderBy("part").collect()
+    assert [(part.part, len(part.turns)) for part in parts] == [(0, 4), (1, 4), (2, 2)]
+    assert "".join(part.text for part in parts) == json.dumps(turns)
+    masked = [part.text[start:stop] for part in parts for start, stop in part.loss_spans]
+    assert masked == ["1", "3", "5", "7", "9"]
+
+
+def test_history_that_is_rewritten_across_a_cut_is_detected(spark):
+    table = conversations(spark, [(1, n, "assistant", str(n)) for n in range(4)])
+    parts = format_conversations(table, lambda turns: json.dumps(turns[-2:]), turns_per_part=2)
+    parts = parts.orderBy("part").collect()
+    assert [part.rewrites_history for part in parts] == [True, True]
+    assert [texts_of(part) for part in parts] == [["0", "1"], ["2", "3"]]
+
+
 def test_another_template_and_an_empty_table(spark):
     table = conversations(spark, [(1, n, *turn) for n, turn in enumerate(CHAT)])
     (sample,) = format_conversations(table, lambda turns: f"{len(turns)} {turns}").collect()
