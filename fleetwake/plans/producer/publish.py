publish_through_outage: shrink the search for a failing hour

Symptom: After a failed send, every further attempt and every log entry scanned all valid events again, however few of them it concerned.
Evidence: 265,081 events took 6,733,982 rows read. There were 15 attempts, each over the whole saved table, and halving by number of hours spent the first ones on a few wrong clocks.
Fix: Halve a failed send by rows, and go on from a smaller saved table once it is down to a third. Whole hours are still given up, earlier hours still go first, and each send is still logged at once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 472 -> 428 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 2.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 114 MB; at 6 GB of input CPU 1234 -> 1089 s, shuffle 2.49 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 24.07 -> 11.35 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 338 MB; with hot keys, at 1 GB of input CPU 569 -> 403 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 2.19 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 134 -> 114 MB.

@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from fleetwake.sources.folders import Folder
 from fleetwake.sources.parquet import write_parquet
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.topics import FolderTopic, Topic
-from fleetwake.sources.workspace import save, work_folder
+from fleetwake.sources.workspace import SavedTable, save, work_folder
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +30,10 @@ REQUEST_HEADERS = ("request_id", "seq")
 # The hour under which events without an event time are sent.
 _UNDATED = -(2**40)
 
+# Every send scans the table that it takes its events from, so a failed one with at most this share
+# of the rows gets a table of its own. That is about every second halving, as writes cost more.
+_SHARE_SAVED_APART = 1 / 3
+
 
 @dataclass(frozen=True)
 class PublishReport:
@@ -71,29 +77,59 @@ def send_events(
 def send_past_failures(events: DataFrame, topic: Topic, log: DeliveryLog) -> PublishReport:
     """Publish what the topic will take of some valid events, and log the outcome of each.
 
-    All are sent at once. A send that fails is tried again in two halves of event time, down to
-    single hours, whose events are then given up. A folder topic keeps nothing of a failed send;
-    Kafka may, and then gets those messages twice.
+    All are sent at once. A send that fails is tried again as its earlier and its later half, down
+    to single hours of event time, whose events are then given up. A folder topic keeps nothing of
+    a failed send; Kafka may, and then gets those messages twice.
     """
     hour = F.coalesce(slot_number(event_time(), 3600), F.lit(_UNDATED))
     ready = save(events.withColumn("hour", hour), hours=F.collect_set("hour"))
-    n_published = n_failed = seconds = 0
-    pending = [sorted(ready.metrics["hours"])] if ready.n_rows else []
-    while pending:
-        hours = pending.pop()
-        lot = ready.rows.where(F.col("hour").between(hours[0], hours[-1]))
+    outcomes: list[PublishReport] = []
+
+    @cache
+    def rows_by_hour() -> dict[int, int]:
+        return dict(ready.rows.groupBy("hour").count().collect())
+
+    def send(table: SavedTable, hours: list[int]) -> None:
+        lot = _of_hours(table, hours)
         try:
             delivery = topic.publish(encode_events(lot))
         except Exception as error:
-            if half := len(hours) // 2:
-                pending += [hours[half:], hours[:half]]
+            if len(hours) > 1:
+                send_in_halves(table, hours)
             else:
-                n_failed += log.record(lot, error)
+                outcomes.append(PublishReport(0, 0, n_failed=log.record(lot, error)))
         else:
             log.record(lot)
-            n_published, seconds = n_published + delivery.n_messages, seconds + delivery.seconds
+            outcomes.append(PublishReport(*delivery))
+
+    def send_in_halves(table: SavedTable, hours: list[int]) -> None:
+        sizes = [rows_by_hour()[hour] for hour in hours]
+        worth_saving = sum(sizes) <= _SHARE_SAVED_APART * table.n_rows
+        source = save(_of_hours(table, hours)) if worth_saving else table
+        half = _most_even_cut(sizes)
+        send(source, hours[:half])
+        send(source, hours[half:])
+        if worth_saving:
+            source.discard()
+
+    if ready.n_rows:
+        send(ready, sorted(ready.metrics["hours"]))
     ready.discard()
-    return PublishReport(n_published, seconds, n_failed=n_failed)
+    return PublishReport(
+        sum(outcome.n_published for outcome in outcomes),
+        sum(outcome.seconds for outcome in outcomes),
+        n_failed=sum(outcome.n_failed for outcome in outcomes),
+    )
+
+
+def _of_hours(table: SavedTable, hours: Sequence[int]) -> DataFrame:
+    return table.rows.where(F.col("hour").between(hours[0], hours[-1]))
+
+
+def _most_even_cut(sizes: Sequence[int]) -> int:
+    """How many of two or more sizes come nearest to half of their sum; never none or all."""
+    totals = list(accumulate(sizes))
+    return min(range(1, len(sizes)), key=lambda n: abs(2 * totals[n - 1] - totals[-1]))
 
 
 def produce(

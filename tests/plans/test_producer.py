@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from fleetwake.plans.producer import deliveries, publish
 from fleetwake.plans.producer.requests import parse_requests
 from fleetwake.sources.delivery_log import DeliveryLog
+from fleetwake.sources.folders import Folder
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.topics import FolderTopic
 from fleetwake.sources.versions import VersionedTable
+from fleetwake.sources.workspace import shared_folder
 from fleetwake.sqltext import load_sql
 from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.session import new_job_group, records_read
 from tests.support.tables import at, event, frame, write_tables
 
 # How a count is written, and what it asks for.
@@ -125,6 +128,48 @@ def test_an_outage_stops_no_other_send_and_is_made_good_once(spark, tmp_path):
         assert retry.n_published == n_owed
 
 
+def refusing(topic, key):
+    def publish_unless_refused(messages):
+        return topic.publish(messages.where(F.assert_true(F.col("key") != key).isNull()))
+
+    return Mock(**{"publish.side_effect": publish_unless_refused})
+
+
+def test_the_search_for_a_failing_hour_reads_fewer_and_fewer_rows(spark, tmp_path):
+    topic, log = FolderTopic(f"{tmp_path}/topic"), DeliveryLog(spark, f"{tmp_path}/log")
+    wrong_clocks = [event(-3600 * hour) for hour in range(1, 17)]
+    rows = [event(3600 * (n % 16), id=f"hour {n % 16}") for n in range(1600)] + wrong_clocks
+    events = read_table(spark, write_tables(tmp_path, location_events=rows), "location_events")
+    shared, failing = Folder(spark, shared_folder(spark)), refusing(topic, b"hour 5")
+    saved_before = shared.names()
+    with new_job_group(spark) as jobs:
+        report = publish.send_past_failures(events, failing, log)
+    assert (report.n_published, report.n_failed) == (1516, 100)
+    assert records_read(spark, jobs) < 13 * len(rows)
+    assert failing.publish.call_count == 9
+    assert shared.names() == saved_before
+
+
+@pytest.mark.parametrize("n_copies", [0, 1, 40])
+def test_just_the_hours_with_a_refused_message_are_given_up(spark, tmp_path, n_copies):
+    topic, log = FolderTopic(f"{tmp_path}/topic"), DeliveryLog(spark, f"{tmp_path}/log")
+    topic.prepare(spark)
+    sent = [event(0, id=""), event(7200), event(7200)]
+    failed = [event(3600), event(timestamp="", id="refused"), event(timestamp="no fix")]
+    failed += [event(3600, id="refused")] * n_copies
+    rejected = [event(id=None), event(timestamp=None)]
+    if not n_copies:
+        sent = failed = []
+    events = frame(spark, "location_events", sent + failed + rejected)
+    report = publish.publish_events(events, refusing(topic, b"refused"), f"{tmp_path}/bad", log)
+    assert (report.n_published, report.n_failed, report.n_rejected) == (len(sent), len(failed), 2)
+    outcomes = [(row["id"], True) for row in sent] + [(row["id"], False) for row in failed]
+    assert_same_rows(log.reports().select("event_id", F.isnull("error")), outcomes)
+    assert_same_rows(log.failed_events(), [tuple(row.values()) for row in failed])
+    keys = topic.read(spark).select(F.col("key").cast("string"))
+    assert_same_rows(keys, [(row["id"],) for row in sent])
+
+
 def test_a_retried_delivery_does_not_double_the_rejected_rows(spark, tmp_path):
     events = frame(spark, "location_events", [event(), event(speed=-1.0), event(speed=-1.0)])
     with pytest.raises(OSError):

@@ -1,5 +1,6 @@
 """Helpers for changing a session and looking at its plans."""
 
+import uuid
 from contextlib import contextmanager
 
 from fleetwake.operators.joins import BROADCAST_LIMIT_SETTING
@@ -49,6 +50,17 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def new_job_group(spark):
+    """Puts the jobs of a block into a group of their own, and gives its name."""
+    name = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        yield name
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def records_read(spark, job_group):
     """The rows that the jobs of a group, such as one run of a stream, read from files or caches."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
