publish_through_outage: count each delivery report once

Symptom: The counts per id read and shuffled the first run's reports twice, alone and within the whole log, to get the retry's share by subtraction.
Evidence: That stage read 774,837 rows and shuffled 28.5 MB, for 519,952 reports and messages.
Fix: DeliveryLog.reports(after=...) reads only the sends logged since an earlier call of sends(), so the retry's reports are counted directly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 472 -> 428 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 2.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 114 MB; at 6 GB of input CPU 1234 -> 1089 s, shuffle 2.49 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 24.07 -> 11.35 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 338 MB; with hot keys, at 1 GB of input CPU 569 -> 403 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 2.19 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 134 -> 114 MB.

@@ -1,6 +1,7 @@
 """The producer's record of how each of its messages fared."""
 
 import uuid
+from collections.abc import Set
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.clock import utc_now
 from fleetwake.schema import EVENT_FIELDS
 from fleetwake.sources.folders import Folder
-from fleetwake.sources.parquet import RowCounter, write_parquet
+from fleetwake.sources.parquet import RowCounter, read_parquet, write_parquet
 from fleetwake.sources.tables import TABLE_SCHEMAS, table_path
 
 _REPORTS, _EVENTS = "delivery_reports", "location_events"
@@ -40,9 +41,19 @@ class DeliveryLog:
         )
         return self._append(_REPORTS, reports)
 
-    def reports(self) -> DataFrame:
-        """The reports that have been written up to now."""
-        return self._read(_REPORTS)
+    def sends(self) -> set[str]:
+        """The names under which reports have been written up to now."""
+        return set(self._table(_REPORTS).names("[^_.]"))
+
+    def reports(self, after: Set[str] = frozenset()) -> DataFrame:
+        """The reports that have been written up to now.
+
+        Given the ``sends`` of an earlier moment, only what came ``after`` them is read.
+        """
+        if not after:
+            return self._read(_REPORTS)
+        paths = [(self._table(_REPORTS) / name).path for name in self.sends() - after]
+        return read_parquet(self._spark, TABLE_SCHEMAS[_REPORTS], paths)
 
     def failed_events(self) -> DataFrame:
         """The events of every failed send up to now."""

@@ -170,6 +170,18 @@ def test_just_the_hours_with_a_refused_message_are_given_up(spark, tmp_path, n_c
     assert_same_rows(keys, [(row["id"],) for row in sent])
 
 
+def test_later_reports_are_read_without_the_earlier_ones(spark, tmp_path):
+    log = DeliveryLog(spark, f"{tmp_path}/the log")
+    log.record(frame(spark, "location_events", [event(id="a")]), OSError("no broker"))
+    earlier_files, sends = log.reports().inputFiles(), log.sends()
+    assert_same_rows(log.reports(after=sends), [])
+    log.record(frame(spark, "location_events", [event(id="a"), event(id="a"), event(id="")]))
+    later = log.reports(after=sends)
+    assert_same_rows(later.select("event_id", "error"), [("a", None), ("a", None), ("", None)])
+    assert later.schema == log.reports().schema
+    assert set(later.inputFiles()) == set(log.reports().inputFiles()) - set(earlier_files)
+
+
 def test_a_retried_delivery_does_not_double_the_rejected_rows(spark, tmp_path):
     events = frame(spark, "location_events", [event(), event(speed=-1.0), event(speed=-1.0)])
     with pytest.raises(OSError):
