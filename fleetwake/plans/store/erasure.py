@@ -71,7 +71,8 @@ class ErasableTable:
             touched = self._read_parts((part, current[part]) for part in n_hits)
             with self._folder.staging() as staged:
                 remaining = lookup_join(touched, doomed, ["id"], "anti", EVENT_FIELDS)
-                write_parquet(remaining, staged.path, ["part"])
+                # A join to broadcast ids leaves the rows together by part, as they are stored.
+                write_parquet(remaining, staged.path, ["part"], is_grouped=doomed.is_small)
                 for part in n_hits:
                     rewritten, path = staged / f"part={part}", _path(part, current[part] + 1)
                     (rewritten / "_SUCCESS").touch()

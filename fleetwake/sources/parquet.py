@@ -1,8 +1,9 @@
 """Snappy Parquet in and out."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from fleetwake.sources.folders import Folder
 
 _RENAMES_AT_ONCE = 8
 
+# Spark's setting for how many folders a task writes to at once before it sorts its other rows.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 32
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins and unions with it vanish."""
@@ -38,16 +43,32 @@ def stream_parquet(
 
 
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "errorifexists",
+    is_grouped: bool = False,
 ) -> None:
     """Write Snappy Parquet, in folders by the ``partition_by`` columns if there are any.
 
     Rebalancing gives each folder a few large files, while a crowded folder is still written by
-    many tasks.
+    many tasks. ``is_grouped`` says that the rows come straight from files laid out that way, so
+    they are written as they are read, with neither a shuffle nor a sort.
     """
-    if partition_by:
+    if partition_by and not is_grouped:
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.parquet(path, mode=mode, partitionBy=list(partition_by), compression="snappy")
+    with _unsorted_writes(rows.sparkSession) if is_grouped else nullcontext():
+        rows.write.parquet(path, mode=mode, partitionBy=list(partition_by), compression="snappy")
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
 
 
 def export_parquet(rows: DataFrame, path: str, made_from: DataFrame | None = None) -> DataFrame:

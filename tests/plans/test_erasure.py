@@ -3,6 +3,7 @@ import pytest
 from fleetwake.plans.store.erasure import ErasableTable, ErasureReport, deleted_ids
 from fleetwake.sources.folders import Folder
 from tests.support.compare import assert_same_rows
+from tests.support.session import LARGE_SCALE_PATHS, plan_of_last_write, session_settings
 from tests.support.tables import frame, message, stored_row
 
 KEPT = [None, None, *"cdefgh"]
@@ -50,6 +51,27 @@ def test_erased_rows_leave_the_disk_and_other_parts_stay(spark, table, doomed, t
     assert table.erase(doomed).n_erased_rows == 0 and set(table.read().inputFiles()) == after
 
 
+def test_parts_are_rewritten_without_a_shuffle_or_a_sort(spark, table, doomed):
+    table.erase(doomed)
+    plan = plan_of_last_write(spark)
+    assert "BroadcastHashJoin LeftAnti" in plan
+    assert "hashpartitioning" not in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("settings", [{}, LARGE_SCALE_PATHS])
+@pytest.mark.parametrize("kept", [[], [None, None, "A", "a ", "", "c", "c"]])
+def test_every_copy_goes_and_all_other_rows_stay(spark, doomed, tmp_path, settings, kept):
+    stored = frame(spark, "stored_locations", [stored_row(id=name) for name in [*"aaab", *kept]])
+    table = ErasableTable(spark, f"{tmp_path}/the events", stored.schema)
+    table.create(stored, n_parts=2)
+    with session_settings(spark, settings):
+        assert table.erase(doomed.limit(0)) == ErasureReport(0, 0, None)
+        assert table.erase(doomed) == ErasureReport(3, 4, None)
+        assert table.erase(doomed) == ErasureReport(3, 0, None)
+    assert_same_rows(table.read(), [tuple(stored_row(id=name).values()) for name in kept])
+
+
 def test_a_later_run_finishes_an_interrupted_erasure(
     spark, stored, table, doomed, tmp_path, monkeypatch
 ):

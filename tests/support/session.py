@@ -50,6 +50,14 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_of_last_write(spark):
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    latest_first = map(executions.apply, reversed(range(executions.size())))
+    plans = (execution.physicalPlanDescription() for execution in latest_first)
+    return next(plan for plan in plans if "WriteFiles" in plan)
+
+
 @contextmanager
 def new_job_group(spark):
     """Puts the jobs of a block into a group of their own, and gives its name."""
