@@ -12,7 +12,7 @@ from fleetwake.operators.codec import key_text
 from fleetwake.operators.joins import lookup_join, measure
 from fleetwake.schema import EVENT_FIELDS, MESSAGE_ADDRESS
 from fleetwake.sources.folders import Folder
-from fleetwake.sources.parquet import read_parquet, write_parquet
+from fleetwake.sources.parquet import RowCounter, read_parquet, write_parquet
 from fleetwake.sources.tables import read_table
 from fleetwake.sources.workspace import work_folder
 
@@ -64,7 +64,8 @@ class ErasableTable:
 
     def erase(self, ids: DataFrame) -> ErasureReport:
         """Erase every row whose ``id`` is in a table of distinct ids."""
-        doomed, current = measure(ids), self._generations()
+        keys = RowCounter(ids)
+        doomed, current = measure(keys.rows), self._generations()
         hits = lookup_join(self._read_parts(current.items()), doomed, ["id"], "semi", EVENT_FIELDS)
         n_hits = dict(hits.groupBy("part").count().collect())
         if n_hits:
@@ -81,7 +82,7 @@ class ErasableTable:
                     self._written_here.add(path)
         self._retire_old_generations()
         left_to_delete = None if self._outside.is_empty() else self._outside.path
-        return ErasureReport(doomed.rows.count(), sum(n_hits.values()), left_to_delete)
+        return ErasureReport(keys.count, sum(n_hits.values()), left_to_delete)
 
     def _retire_old_generations(self) -> None:
         paths = set(self._folder.glob("part=*/generation=*"))

@@ -3,7 +3,12 @@ import pytest
 from fleetwake.plans.store.erasure import ErasableTable, ErasureReport, deleted_ids
 from fleetwake.sources.folders import Folder
 from tests.support.compare import assert_same_rows
-from tests.support.session import LARGE_SCALE_PATHS, plan_of_last_write, session_settings
+from tests.support.session import (
+    LARGE_SCALE_PATHS,
+    new_job_group,
+    plan_of_last_write,
+    session_settings,
+)
 from tests.support.tables import frame, message, stored_row
 
 KEPT = [None, None, *"cdefgh"]
@@ -59,6 +64,13 @@ def test_parts_are_rewritten_without_a_shuffle_or_a_sort(spark, table, doomed):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_the_deleted_keys_are_counted_without_a_job_of_their_own(spark, table, doomed):
+    with new_job_group(spark) as jobs:
+        assert table.erase(doomed).n_deleted_keys == 3
+    n_jobs = {"save the keys": 1, "search the parts": 3, "rewrite them": 2}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(jobs)) <= sum(n_jobs.values())
+
+
 @pytest.mark.parametrize("settings", [{}, LARGE_SCALE_PATHS])
 @pytest.mark.parametrize("kept", [[], [None, None, "A", "a ", "", "c", "c"]])
 def test_every_copy_goes_and_all_other_rows_stay(spark, doomed, tmp_path, settings, kept):
