@@ -111,9 +111,11 @@ def _own_part() -> Column:
 
 def deleted_ids(messages: DataFrame) -> DataFrame:
     """The keys whose last message, across all partitions, has a null value."""
-    last = F.max(F.struct("timestamp", *MESSAGE_ADDRESS, F.isnull("value").alias("deletes")))
-    keys = messages.where(F.isnotnull("key")).groupBy(key_text().alias("id"))
-    return keys.agg(last["deletes"].alias("is_deleted")).where("is_deleted").select("id")
+    # The aggregate sorts its input, so the payload is reduced to a flag before that.
+    mark = F.struct("timestamp", *MESSAGE_ADDRESS, F.isnull("value").alias("deletes"))
+    marks = messages.where(F.isnotnull("key")).select(key_text().alias("id"), mark.alias("mark"))
+    keys = marks.groupBy("id").agg(F.max("mark")["deletes"].alias("is_deleted"))
+    return keys.where("is_deleted").select("id")
 
 
 def erase_deleted_events(

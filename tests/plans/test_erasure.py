@@ -6,6 +6,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.session import (
     LARGE_SCALE_PATHS,
     new_job_group,
+    physical_plan,
     plan_of_last_write,
     session_settings,
 )
@@ -47,6 +48,12 @@ def test_only_a_last_null_value_deletes(spark):
     assert_same_rows(deleted_ids(frame(spark, "topic_messages", rows)), [("gone",), ("",)])
 
 
+def test_payloads_do_not_reach_the_aggregate_by_key(spark):
+    plan = physical_plan(deleted_ids(frame(spark, "topic_messages", [message(0, "{}")])))
+    aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert aggregates and not any("value#" in line for line in aggregates)
+
+
 def test_erased_rows_leave_the_disk_and_other_parts_stay(spark, table, doomed, tmp_path):
     before = set(table.read().inputFiles())
     assert table.erase(doomed) == ErasureReport(3, 3, None)
